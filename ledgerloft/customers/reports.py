@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from ledgerloft.customers.history import customer_purchases, usable_amount, with_calendar_parts
 from ledgerloft.customers.loading import LATE_AFTER_HOURS
-from ledgerloft.functions.numbers import count_at_or_below
 from ledgerloft.functions.times import more_than_hours
+from ledgerloft.operators.binning import with_bin
 from ledgerloft.sources.folders import materialize
 
 # Estimated quantiles are off by at most one part in this many, by rank.
@@ -125,7 +125,6 @@ def spend_percentiles(transactions: DataFrame, steps: int = 500) -> DataFrame:
     )
     shares = F.expr(f"array({', '.join(f'{step / steps}D' for step in range(1, steps + 1))})")
     marks = totals.agg(F.percentile_approx("total_amount", shares, _QUANTILE_ACCURACY)).scalar()
-    passed = count_at_or_below(F.col("total_amount"), F.col("marks"), steps)
-    return totals.withColumn("marks", marks).select(
-        "customer_id", "total_amount", (passed / steps).alias("spend_percentile")
+    return with_bin(totals, "passed", F.col("total_amount"), marks, steps).select(
+        "customer_id", "total_amount", (F.col("passed") / steps).alias("spend_percentile")
     )

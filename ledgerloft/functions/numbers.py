@@ -1,4 +1,4 @@
-"""Missing numbers, 0/1 flags, money and lookups in sorted values."""
+"""Missing numbers, 0/1 flags and money."""
 
 import math
 
@@ -34,14 +34,3 @@ def clamp(value: Column, low: float, high: float) -> Column:
 def round_to_cents(dollars: Column) -> Column:
     """Dollars with two decimals, halves going to the even cent."""
     return F.bround(dollars, 2)
-
-
-def count_at_or_below(value: Column, ascending: Column, size: int) -> Column:
-    """How many of the `size` elements of a sorted array are at most `value`, by binary search."""
-    steps = F.array(*[F.lit(1 << bit) for bit in reversed(range(max(size, 1).bit_length()))])
-
-    def advance(found: Column, step: Column) -> Column:
-        probe = found + step
-        return F.when(F.try_element_at(ascending, probe) <= value, probe).otherwise(found)
-
-    return F.aggregate(steps, F.lit(0), advance)

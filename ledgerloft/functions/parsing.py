@@ -16,7 +16,7 @@ _MONTH_FIRST_DATE = r"\A([0-9]{2})/([0-9]{2})/([0-9]{4})\z"
 
 def marker_to_null(text: Column) -> Column:
     """Null for text that is exactly a missing marker, otherwise the text, untrimmed."""
-    return F.when(~text.isin(*MISSING_MARKERS), text)
+    return F.when(~F.array_contains(F.expr(f"array{MISSING_MARKERS}"), text), text)
 
 
 def parse_decimal(text: Column) -> Column:

@@ -25,7 +25,7 @@ LOADED_COLUMNS = ("listing_id", "file_id", "record_no", *LISTING_COLUMNS)
 _OWN_COLUMNS = (*LOADED_COLUMNS, "other_fields")
 
 
-class Sorted(NamedTuple):
+class Screened(NamedTuple):
     """Clean listings, and the rejected records with their `reason` and `record_text`."""
 
     accepted: DataFrame
@@ -56,11 +56,16 @@ def file_inventory(files: DataFrame) -> DataFrame:
     )
 
 
-def sort_feeds(feeds: Mapping[str, DataFrame]) -> Sorted:
+def preview(listings: DataFrame) -> DataFrame:
+    """The main columns of the listings with the lowest ids, for a person to look at."""
+    return listings.select(*PREVIEW_COLUMNS).orderBy("listing_id").limit(PREVIEW_ROWS)
+
+
+def screen_feeds(feeds: Mapping[str, DataFrame]) -> Screened:
     """Clean feeds that are already split into standard text columns."""
     texts = unite_feeds(feeds)
     keys = texts.drop(*LISTING_COLUMNS).columns
-    return _sort(clean(texts.withColumn("record_text", F.to_json(F.struct(*LISTING_COLUMNS)))), keys)
+    return _screen(clean(texts.withColumn("record_text", F.to_json(F.struct(*LISTING_COLUMNS)))), keys)
 
 
 class ListingStore:
@@ -73,18 +78,18 @@ class ListingStore:
     def replace_from_files(self, files: DataFrame, *batches: Batch) -> LoadReport:
         """Replace both tables with the records of CSV files. Unknown headers become text columns."""
         records = _clean_files(files)
-        accepted, rejected = _sort(records, ["file_id", "record_no"])
-        return self._replace(Sorted(_with_extra_columns(accepted, []), rejected), batches)
+        accepted, rejected = _screen(records, ["file_id", "record_no"])
+        return self._replace(Screened(_with_extra_columns(accepted, []), rejected), batches)
 
     def replace_from_feeds(self, feeds: Mapping[str, DataFrame]) -> LoadReport:
         """Replace both tables with the rows of text feeds."""
-        return self._replace(sort_feeds(feeds), [])
+        return self._replace(screen_feeds(feeds), [])
 
     def append_files(self, files: DataFrame, batch: Batch) -> None:
         """Add the records of CSV files once, widening the table for headers that are new."""
         if self.listings.holds(batch):
             return
-        accepted, rejected = _sort(_clean_files(files), ["file_id", "record_no"])
+        accepted, rejected = _screen(_clean_files(files), ["file_id", "record_no"])
         self.quarantine.append(rejected, batch)
         stored = self.listings.schema() if self.listings.exists() else StructType()
         accepted = _with_extra_columns(accepted, stored.names)
@@ -93,14 +98,14 @@ class ListingStore:
             self.listings.widen(StructType([*stored, *added]))
         self.listings.append(accepted, batch)
 
-    def _replace(self, records: Sorted, batches: Sequence[Batch]) -> LoadReport:
+    def _replace(self, records: Screened, batches: Sequence[Batch]) -> LoadReport:
         # The listings go last, so a finished listings table means a finished load.
         quarantined = self.quarantine.replace(records.rejected, *batches)
         loaded = self.listings.replace(records.accepted, *batches)
-        preview = loaded.rows.select(*PREVIEW_COLUMNS).take(PREVIEW_ROWS)
+        first_rows = preview(loaded.rows).collect()
         report("loaded and verified %d listings, quarantined %d", loaded.count, quarantined.count)
-        report_list(f"first rows of {self.listings.location}", preview)
-        return LoadReport(loaded.count, quarantined.count, preview)
+        report_list(f"first rows of {self.listings.location}", first_rows)
+        return LoadReport(loaded.count, quarantined.count, first_rows)
 
 
 def ingest_files(
@@ -126,8 +131,8 @@ def _clean_files(files: DataFrame) -> DataFrame:
     return materialize(cleaned.withColumns({"reason": reason, "record_text": evidence}).drop("too_long"))
 
 
-def _sort(cleaned: DataFrame, keys: Sequence[str]) -> Sorted:
-    return Sorted(
+def _screen(cleaned: DataFrame, keys: Sequence[str]) -> Screened:
+    return Screened(
         cleaned.where("reason IS NULL").drop("reason", "record_text"),
         cleaned.where("reason IS NOT NULL").select(*keys, "reason", "record_text"),
     )
@@ -138,25 +143,25 @@ def _with_extra_columns(listings: DataFrame, stored_columns: Sequence[str]) -> D
 
     Once a table has `MAX_EXTRA_COLUMNS` of them, the values of further headers stay in the map.
     """
-    found = listings.select(F.explode(F.map_keys("other_fields")).alias("header")).groupBy("header")
-    commonest = found.count().orderBy(F.desc("count"), "header").take(MAX_EXTRA_COLUMNS)
-    header_of = dict.fromkeys(name for name in stored_columns if name not in _OWN_COLUMNS)
-    for header, _ in commonest:
-        name = _extra_column_name(header, list(header_of))
-        if header_of.get(name) is None and (name in header_of or len(header_of) < MAX_EXTRA_COLUMNS):
-            header_of[name] = header
+    names = {_header_of(name): name for name in stored_columns if name not in _OWN_COLUMNS}
+    found = listings.select(F.explode(F.map_keys("other_fields")).alias("header"))
+    new = found.where(~F.col("header").isin(list(names))).groupBy("header").count()
+    for header, _ in new.orderBy(F.desc("count"), "header").take(max(MAX_EXTRA_COLUMNS - len(names), 0)):
+        names[header] = _column_name(header, [*_OWN_COLUMNS, *names.values()])
     fields = F.col("other_fields")
-    moved = [header for header in header_of.values() if header is not None]
     return listings.select(
         *listings.drop("other_fields").columns,
-        F.map_filter(fields, lambda header, _: ~header.isin(moved)).alias("other_fields"),
-        *[fields[F.lit(header).cast("string")].alias(name) for name, header in header_of.items()],
+        F.map_filter(fields, lambda header, _: ~header.isin(list(names))).alias("other_fields"),
+        *[fields[header].alias(name) for header, name in names.items()],
     )
 
 
-def _extra_column_name(header: str, extra_columns: Sequence[str]) -> str:
+def _column_name(header: str, taken: Sequence[str]) -> str:
     """The header itself, unless it is empty or Spark would confuse it with another column."""
-    taken = {name.lower() for name in (*_OWN_COLUMNS, *extra_columns)}
-    if header in extra_columns or (header and header.lower() not in taken):
-        return header
-    return f"{header}__{fingerprint(header)}"
+    is_free = header and header.lower() not in map(str.lower, taken)
+    return header if is_free else f"{header}__{fingerprint(header)}"
+
+
+def _header_of(column_name: str) -> str:
+    header, _, suffix = column_name.rpartition("__")
+    return header if suffix == fingerprint(header) else column_name

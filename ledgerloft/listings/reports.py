@@ -185,7 +185,9 @@ def clipped_price_ranges(listings: DataFrame, deviations: float = 3.0) -> DataFr
         for kind, logs, mean, std, cheapest, dearest in found.collect():
             sizes.setdefault(kind, logs["count"])
             results[kind] = (kind, sizes[kind], logs["count"], step, cheapest, dearest)
-            low, high = mean - deviations * std, mean + deviations * std
+            # A price exactly on the limit stays, so rounding must not push it out.
+            reach = deviations * std * (1 + 1e-12)
+            low, high = mean - reach, mean + reach
             if logs["low"] < low or logs["high"] > high:
                 intervals[kind] = (max(low, logs["low"]), min(high, logs["high"]))
                 inside = (F.col("property_type") == kind) & log_price.between(*intervals[kind])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerloft.errors import TrainingDataError
 from ledgerloft.functions.numbers import clamp
 from ledgerloft.models.inputs import InputLayout
+from ledgerloft.operators.skew import for_every_core, join_lookup
 from ledgerloft.sources.folders import materialize
 from ledgerloft.sources.schemas import require_columns
 from ledgerloft.sources.versions import Versions
@@ -94,7 +95,8 @@ class Forest:
         """Grow the trees with MLlib."""
         # A leaf's size is its weight, which counts rows. Half a row less absorbs rounding.
         leaf_share = min((settings.min_leaf_rows - 0.5) / examples.row_count, 0.49)
-        can_split = examples.row_count >= 2 * settings.min_leaf_rows
+        low, high = examples.label_range
+        can_split = low < high and examples.row_count >= 2 * settings.min_leaf_rows
         estimator = RandomForestRegressor(
             featuresCol="_inputs",
             weightCol="weight",
@@ -122,6 +124,13 @@ class Forest:
         prediction = F.when(is_complete, clamp(F.col("prediction"), *self.label_range))
         return scored.withColumn("prediction", prediction).drop("_values", "_inputs")
 
+    def predict_repeating(self, rows: DataFrame) -> DataFrame:
+        """As `predict`, for a table in which inputs repeat a lot: each is scored only once."""
+        columns = self.layout.columns
+        require_columns(rows, columns, "rows to score")
+        distinct = for_every_core(rows.select(*columns).distinct(), *columns)
+        return join_lookup(rows, materialize(self.predict(distinct)), columns, match_nulls=True)
+
     def importances(self) -> list[tuple[str, float]]:
         """Each input's share of the fall in squared error, highest first, ties by name."""
         shares = zip(self.layout.names, self.model.featureImportances.toArray().tolist(), strict=True)

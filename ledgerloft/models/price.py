@@ -58,9 +58,18 @@ def fit(rows: DataFrame, settings: ForestSettings = PRICE_FOREST) -> Forest:
     return Forest.fit(examples, settings)
 
 
+def dollars() -> Column:
+    """The price that a `prediction` stands for."""
+    return F.expm1("prediction")
+
+
 def with_predicted_price(forest: Forest, rows: DataFrame) -> DataFrame:
-    """Add the `prediction` in log space and the unrounded `predicted_price` in dollars."""
-    return forest.predict(rows).withColumn("predicted_price", F.expm1("prediction"))
+    """Add the `prediction` in log space and the unrounded `predicted_price` in dollars.
+
+    Beds, ratings, flags and types make few combinations, so a table is scored by combination.
+    """
+    scored = forest.predict(rows) if rows.isStreaming else forest.predict_repeating(rows)
+    return scored.withColumn("predicted_price", dollars())
 
 
 def error_columns() -> list[Column]:
@@ -70,7 +79,7 @@ def error_columns() -> list[Column]:
         F.count("*").alias("row_count"),
         mean_squared_error(label, prediction).alias("mse"),
         r_squared(label, prediction).alias("r2"),
-        mean_absolute_error(F.col("final_price"), F.expm1(prediction)).alias("dollar_mae"),
+        mean_absolute_error(F.col("final_price"), dollars()).alias("dollar_mae"),
     ]
 
 
@@ -99,10 +108,11 @@ def retrain(
     listings: DataFrame, model_location: str, settings: ForestSettings = PRICE_FOREST
 ) -> DataFrame:
     """Replace the saved model by one trained on `listings`; compare both on its held-out rows."""
-    old = Forest.load(listings.sparkSession, model_location)
+    spark = listings.sparkSession
+    old = Forest.load(spark, model_location)
     rows = split_listings(listings)
-    new = fit(rows, settings)
-    new.save(listings.sparkSession, model_location)
+    fit(rows, settings).save(spark, model_location)
+    new = Forest.load(spark, model_location)
 
     def judged(name: str, forest: Forest) -> DataFrame:
         errors = forest.predict(rows.where("split = 'test'")).agg(*error_columns())
@@ -114,7 +124,7 @@ def retrain(
             F.col("dollar_mae").alias("test_mae"),
         )
 
-    return judged("old", old).unionByName(judged("new", Forest.load(listings.sparkSession, model_location)))
+    return judged("old", old).unionByName(judged("new", new))
 
 
 def request_inputs(requests: DataFrame) -> DataFrame:
@@ -155,9 +165,9 @@ def align_requests(requests: DataFrame, layout: InputLayout) -> DataFrame:
     )
 
 
-def quote(forest: Forest, inputs: DataFrame) -> DataFrame:
-    """Price every row of `request_inputs`, a table or a stream, to the cent."""
-    return with_predicted_price(forest, inputs).select(
+def quote(forest: Forest, requests: DataFrame) -> DataFrame:
+    """Price every row of a table or stream of requests, retries included, to the cent."""
+    return with_predicted_price(forest, request_inputs(requests)).select(
         "request_id",
         "property_type",
         can_be_scored().alias("scored"),
@@ -168,4 +178,4 @@ def quote(forest: Forest, inputs: DataFrame) -> DataFrame:
 def score_requests(model_location: str, requests: DataFrame) -> DataFrame:
     """Price each distinct request with the model saved in a folder."""
     forest = Forest.load(requests.sparkSession, model_location)
-    return quote(forest, request_inputs(requests).distinct())
+    return quote(forest, requests).distinct()

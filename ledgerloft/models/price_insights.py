@@ -6,19 +6,20 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloft.functions.numbers import round_to_cents
+from ledgerloft.functions.numbers import clamp, round_to_cents
 from ledgerloft.listings.reports import SEGMENT
 from ledgerloft.models.forest import Forest
 from ledgerloft.models.price import (
     PRICE_INPUTS,
     REPORTED_IMPORTANCE,
     can_be_scored,
+    dollars,
     request_inputs,
     with_predicted_price,
 )
 from ledgerloft.operators.ordering import top_per_key
 from ledgerloft.operators.scaling import stack_columns
-from ledgerloft.operators.skew import join_lookup
+from ledgerloft.operators.skew import for_every_core, join_lookup
 from ledgerloft.sources.datasets import small_frame
 from ledgerloft.sources.folders import materialize
 
@@ -38,10 +39,9 @@ def ranked_importances(spark: SparkSession, forest: Forest) -> DataFrame:
 def errors_by_segment(forest: Forest, rows: DataFrame) -> DataFrame:
     """Size and mean price of each segment of the split rows, and the errors on its held-out ones."""
     held_out = F.col("split") == "test"
-    scored = with_predicted_price(forest, rows.where(held_out))
-    miss = F.col("predicted_price") - F.col("final_price")
+    miss = F.when(held_out, F.col("predicted_price") - F.col("final_price"))
     return (
-        scored.unionByName(rows.where(~held_out), allowMissingColumns=True)
+        with_predicted_price(forest, rows)
         .groupBy(*SEGMENT)
         .agg(
             F.count("*").alias("listings"),
@@ -49,7 +49,7 @@ def errors_by_segment(forest: Forest, rows: DataFrame) -> DataFrame:
             F.count(miss).alias("test_rows"),
             F.avg(F.abs(miss)).alias("dollar_mae"),
             F.avg(miss).alias("dollar_bias"),
-            F.avg(F.col("prediction") - F.col("label")).alias("log_bias"),
+            F.avg(F.when(held_out, F.col("prediction") - F.col("label"))).alias("log_bias"),
         )
     )
 
@@ -70,15 +70,16 @@ def what_if(
         name: F.when(F.col("feature") == name, F.col("set_value")).otherwise(F.col(name))
         for name in values
     }
-    distinct = _for_every_core(rows.groupBy(*forest.layout.columns).count())
+    names = forest.layout.columns
+    distinct = for_every_core(rows.groupBy(*names).count(), *names)
     changed = distinct.select("*", F.inline(F.array(*scenarios))).withColumns(overrides)
     weight = F.col("count")
     return (
-        with_predicted_price(forest, changed)
+        forest.predict(changed)
         .groupBy("feature", "set_value")
         .agg(
             F.sum(weight).alias("listings"),
-            (F.sum(weight * F.col("predicted_price")) / F.sum(weight)).alias("mean_predicted_price"),
+            (F.sum(weight * dollars()) / F.sum(weight)).alias("mean_predicted_price"),
         )
     )
 
@@ -96,6 +97,33 @@ def bargains(forest: Forest, rows: DataFrame, per_type: int = 20) -> DataFrame:
     )
 
 
+def price_ranges(forest: Forest, rows: DataFrame, requests: DataFrame, coverage: float = 0.8) -> DataFrame:
+    """Each distinct request's price, with a range around it that holds `coverage` of real prices.
+
+    The range comes from the model's errors on the held-out part of the split rows. Those are taken
+    in log space, so it widens with the price.
+    """
+    tail = (1 - coverage) / 2
+    held_out = with_predicted_price(forest, rows.where("split = 'test'"))
+    errors = F.percentile_approx(F.col("label") - F.col("prediction"), [tail, 1 - tail])
+    below, above = held_out.agg(errors).first()[0]
+
+    def shifted(error: float) -> Column:
+        return round_to_cents(clamp(F.expm1(F.col("prediction") + error), 0.0, math.inf))
+
+    return (
+        with_predicted_price(forest, request_inputs(requests))
+        .select(
+            "request_id",
+            can_be_scored().alias("scored"),
+            shifted(below).alias("low_price"),
+            shifted(0.0).alias("predicted_price"),
+            shifted(above).alias("high_price"),
+        )
+        .distinct()
+    )
+
+
 def request_skew(rows: DataFrame, requests: DataFrame) -> DataFrame:
     """Per input: its range in the training set, and how the distinct requests compare with it."""
     layout = PRICE_INPUTS.with_levels_of(rows)
@@ -141,8 +169,8 @@ def explain(forest: Forest, requests: DataFrame, base: Mapping[str, object]) ->
     """
     names = forest.layout.columns
     mixtures = list(range(1 << len(names)))
-    asked = materialize(request_inputs(requests).distinct())
-    distinct = _for_every_core(asked.where(can_be_scored()).select(*names).distinct())
+    asked = request_inputs(requests)
+    distinct = for_every_core(asked.where(can_be_scored()).select(*names).distinct(), *names)
 
     def mixed_input(bit: int, name: str) -> Column:
         return F.when(F.bit_get("mixture", F.lit(bit)) == 1, F.col(name)).otherwise(base[name])
@@ -152,10 +180,10 @@ def explain(forest: Forest, requests: DataFrame, base: Mapping[str, object]) ->
     )
 
     def weighted(weights: list[float]) -> Column:
-        return F.sum(F.get(F.lit(weights), "mixture") * F.col("predicted_price"))
+        return F.sum(F.get(F.lit(weights), "mixture") * dollars())
 
     def price_of(mixture: int) -> Column:
-        return F.max(F.when(F.col("mixture") == mixture, F.col("predicted_price")))
+        return F.max(F.when(F.col("mixture") == mixture, dollars()))
 
     parts = {"base_price": price_of(mixtures[0])}
     for bit, name in enumerate(names):
@@ -163,12 +191,12 @@ def explain(forest: Forest, requests: DataFrame, base: Mapping[str, object]) ->
         parts[f"{name}_contribution"] = F.round(weighted(weights), 9)
     parts["predicted_price"] = round_to_cents(price_of(mixtures[-1]))
     explained = (
-        with_predicted_price(forest, mixed)
+        forest.predict(mixed)
         .groupBy("asked")
         .agg(*[column.alias(name) for name, column in parts.items()])
         .select("asked.*", *parts)
     )
-    return join_lookup(asked, materialize(explained), names).select(
+    return join_lookup(asked.distinct(), materialize(explained), names).select(
         "request_id", can_be_scored().alias("scored"), *parts
     )
 
@@ -178,8 +206,3 @@ def _shapley_weight(mixture: int, bit: int, inputs: int) -> float:
     is_changed = mixture >> bit & 1
     others_changed = mixture.bit_count() - is_changed
     return (1 if is_changed else -1) / (inputs * math.comb(inputs - 1, others_changed))
-
-
-def _for_every_core(rows: DataFrame) -> DataFrame:
-    """Spread rows that are few in bytes but costly to score, which Spark would give to one task."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *rows.columns)

@@ -1,14 +1,13 @@
 """K-means whose result can be checked from the returned rows alone."""
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloft.functions.text import quoted
 from ledgerloft.session import shuffle_partitions
 from ledgerloft.sources.folders import materialize
 
@@ -73,8 +72,8 @@ def _settle(
 
 def _distances(columns: Sequence[str], centres: list[list[float]]) -> Column:
     def squared_distance(centre: list[float]) -> Column:
-        offsets = [F.col(name) - value for name, value in zip(columns, centre, strict=True)]
-        return reduce(operator.add, [offset * offset for offset in offsets])
+        pairs = zip(columns, centre, strict=True)
+        return F.expr(" + ".join(f"pow({quoted(name)} - double('{value}'), 2)" for name, value in pairs))
 
     return F.array(*map(squared_distance, centres))
 

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloft.session import shuffle_partitions
+from ledgerloft.session import fits_broadcast, shuffle_partitions
 
 # Session setting: groups are never cut into shares of fewer rows than this.
 MIN_SHARE_ROWS_SETTING = "spark.ledgerloft.minShareRows"
@@ -55,9 +55,10 @@ def join_lookup(
 ) -> DataFrame:
     """Join rows, however skewed, to a table of any size that has at most one row per key.
 
-    Rows of hot keys are not shuffled. Their partners are broadcast instead: one row per hot key,
-    which is at most two per shuffle partition. All other rows take an ordinary join. The key
-    columns have the same names and types on both sides; `how` is inner, left or left semi or anti.
+    Spark broadcasts a small table by itself. Of a larger one, only the partners of hot keys are
+    broadcast: one row per hot key, so at most about two per shuffle partition. All other rows take
+    an ordinary join. The key columns have the same names and types on both sides, and `how` is
+    inner, left, left_semi or left_anti.
     """
 
     def join(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -68,9 +69,14 @@ def join_lookup(
         joined = left.join(right.withColumnsRenamed(renamed), reduce(operator.and_, equal), how)
         return joined.drop(*renamed.values())
 
-    hot = hot_keys(rows, keys)
+    hot = None if fits_broadcast(lookup) else hot_keys(rows, keys)
     if hot is None:
         return join(rows, lookup)
     return join(rows.where(~hot), lookup).unionByName(
         join(rows.where(hot), F.broadcast(lookup.where(hot)))
     )
+
+
+def for_every_core(rows: DataFrame, *keys: str) -> DataFrame:
+    """Spread rows that are few in bytes but costly to process, which Spark would give to one task."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)

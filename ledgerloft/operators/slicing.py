@@ -12,23 +12,19 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from ledgerloft.functions.numbers import count_at_or_below
+from ledgerloft.operators.binning import with_bin
 from ledgerloft.operators.skew import PROBES_PER_SHARE, probe
+from ledgerloft.sources.folders import materialize
 
 SLICE = "_slice"
 
 _BORROWED = "_borrowed"
-_EXACT_JSON = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
 
 
 @dataclass(frozen=True)
 class _Cuts:
-    """The sorted (group, place) pairs at which a new slice starts, as a constant array."""
+    """The sorted keys and order values at which a new slice starts, and the rows they concern."""
 
     starts: Column
     count: int
@@ -50,15 +46,14 @@ class Slices:
         """The window of one slice, in order."""
         return Window.partitionBy(*self.keys, SLICE).orderBy(*self.order)
 
-    @property
-    def is_first(self) -> Column:
-        """Whether a row lies in the first slice of its group."""
-        return ~self._continues(-1)
-
     @property
     def is_last(self) -> Column:
         """Whether a row lies in the last slice of its group."""
-        return ~self._continues(0)
+        if self.cuts is None:
+            return F.lit(True)
+        next_start = F.get(self.cuts.starts, SLICE)
+        next_group = F.struct(*[next_start[key].alias(key) for key in self.keys])
+        return ~(self.cuts.applies & next_start.isNotNull() & (next_group == F.struct(*self.keys)))
 
     def with_columns(
         self, columns: Mapping[str, Column], before: int = 0, after: int = 0
@@ -76,9 +71,9 @@ class Slices:
             return step(self.rows)
         rows = self.rows.withColumn(_BORROWED, F.lit(False))
         if before:
-            rows = rows.unionByName(self._lent(before, F.desc, ~self.is_last, 1))
+            rows = rows.unionByName(self._lent(before, F.desc, 1))
         if after:
-            rows = rows.unionByName(self._lent(after, F.asc, ~self.is_first, -1))
+            rows = rows.unionByName(self._lent(after, F.asc, -1))
         return step(rows).where(~F.col(_BORROWED)).drop(_BORROWED)
 
     def with_running_sum(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -104,17 +99,11 @@ class Slices:
             dataclasses.replace(self, rows=self.rows.where(self.cuts.applies)),
         ]
 
-    def _continues(self, offset: int) -> Column:
-        if self.cuts is None:
-            return F.lit(False)
-        neighbour = F.get(self.cuts.starts, F.col(SLICE) + offset)["group"]
-        return self.cuts.applies & neighbour.eqNullSafe(F.struct(*self.keys))
-
-    def _lent(self, count: int, direction: Callable, has_neighbour: Column, shift: int) -> DataFrame:
+    def _lent(self, count: int, direction: Callable, shift: int) -> DataFrame:
         """Copies of the rows at one end of each slice, moved into the neighbouring slice."""
         from_end = Window.partitionBy(*self.keys, SLICE).orderBy(*map(direction, self.order))
         return (
-            self.rows.where(has_neighbour)
+            self.rows.where(self.cuts.applies)
             .withColumn(_BORROWED, F.row_number().over(from_end))
             .where(F.col(_BORROWED) <= count)
             .withColumns({SLICE: F.col(SLICE) + shift, _BORROWED: F.lit(True)})
@@ -154,38 +143,30 @@ def slice_groups(
     shuffle partition, and they are fixed here, so a task that is run again slices the same way.
     """
     reach = max(reach, PROBES_PER_SHARE)
-    position = F.struct(F.struct(*keys).alias("group"), F.struct(*order).alias("place"))
-    cuts = _find_cuts(rows.select(*keys, *order), keys, order, position, reach)
+    probed = probe(rows.select(*keys, *order), reach)
+    cuts = None if probed is None else _find_cuts(probed, keys, order, reach)
     if cuts is None:
-        number = F.lit(0)
-    else:
-        number = F.when(cuts.applies, count_at_or_below(position, cuts.starts, cuts.count)).otherwise(0)
-    return Slices(rows.withColumn(SLICE, number), keys, order, reach, cuts)
+        return Slices(rows.withColumn(SLICE, F.lit(0)), keys, order, reach)
+    position = F.when(cuts.applies, F.struct(*keys, *order))
+    return Slices(with_bin(rows, SLICE, position, cuts.starts, cuts.count), keys, order, reach, cuts)
 
 
-def _find_cuts(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], position: Column, spacing: int
-) -> _Cuts | None:
-    probed = probe(rows, spacing)
-    if probed is None:
-        return None
+def _find_cuts(probed: DataFrame, keys: Sequence[str], order: Sequence[str], spacing: int) -> _Cuts | None:
+    """Cut at every `spacing`-th probed row of a group, as long as that many are still to come."""
     group = Window.partitionBy(*keys)
     passed, size = F.col("_passed"), F.col("_size")
-    starts, count, hashes = (
+    chosen = (
         probed.repartition(*keys)
         .distinct()
         .withColumn("_passed", F.row_number().over(group.orderBy(*order)) - 1)
         .withColumn("_size", F.count("*").over(group))
         .where((passed > 0) & (passed % spacing == 0) & (size - passed >= spacing))
-        .agg(
-            F.to_json(F.sort_array(F.collect_list(position)), _EXACT_JSON),
-            F.count("*"),
-            F.collect_set(F.xxhash64(*keys)),
-        )
-        .first()
+        .select(*probed.columns, F.xxhash64(*keys).alias("_hash"))
     )
-    if not count:
+    found = chosen.toArrow()
+    if not found.num_rows:
         return None
-    array_type = ArrayType(rows.select(position).schema[0].dataType)
-    constant = F.from_json(F.lit(starts), array_type, _EXACT_JSON)
-    return _Cuts(constant, count, F.xxhash64(*keys).isin(hashes))
+    in_order = F.sort_array(F.collect_list(F.struct(*probed.columns))).alias("starts")
+    starts = materialize(probed.sparkSession.createDataFrame(found, chosen.schema).agg(in_order))
+    hashes = found["_hash"].unique().to_pylist()
+    return _Cuts(starts.scalar(), found.num_rows, F.xxhash64(*keys).isin(hashes))

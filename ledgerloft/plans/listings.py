@@ -37,6 +37,18 @@ def ingest_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(name).select(*loading.LOADED_COLUMNS)
 
 
+def quarantined_listing_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that a load of the delivered files sets aside, as delivered and with the reason."""
+    store = loading.ListingStore(spark, new_work_folder(spark, "listings"))
+    store.replace_from_files(read_listing_files(spark, data_dir))
+    return store.quarantine.read()
+
+
+def preview_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five stored listings, to check a load by eye."""
+    return loading.preview(read_listings(spark, data_dir))
+
+
 def listing_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered file's encoding, headers and damaged records."""
     return loading.file_inventory(read_listing_files(spark, data_dir))
@@ -50,7 +62,7 @@ def union_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_listing_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feeds as one typed table. Rows with an unreadable price go to a quarantine table."""
-    accepted, rejected = loading.sort_feeds(read_feeds(spark, data_dir))
+    accepted, rejected = loading.screen_feeds(read_feeds(spark, data_dir))
     Table(spark, new_work_folder(spark, "feed-quarantine")).replace(rejected)
     return accepted
 

@@ -60,6 +60,11 @@ USABLE_LISTINGS = f"SELECT * FROM ({_PRICED}) WHERE final_price > 0 AND final_pr
 
 TRAINING_SET = f"SELECT * EXCLUDE (title, listing_date) FROM ({USABLE_LISTINGS})"
 
+FIRST_LISTINGS = """
+SELECT listing_id, title, regular_price, number_of_beds, rating
+FROM stored_listings ORDER BY listing_id LIMIT 5
+"""
+
 CLEAN_FEEDS = f"""
 SELECT * REPLACE (
     coalesce({_time("t.listing_date")}, TIMESTAMP '1900-01-01') AS listing_date,
@@ -99,7 +104,8 @@ _NUMBERS = ("regular_price", "desert_price", "offer_price", "number_of_beds", "r
 
 
 def _profile_of(name: str) -> str:
-    value = f"CASE WHEN NOT isnan({name}) THEN {name} END" if name in _NUMBERS else name
+    # DuckDB would answer isnan() from the Parquet statistics, which leave NaN out.
+    value = f"CASE WHEN {name}::VARCHAR NOT LIKE '%nan' THEN {name} END" if name in _NUMBERS else name
     return f"""
     SELECT '{name}' AS column_name, count(*) AS row_count, count(*) - count({value}) AS null_rows,
            count(*) FILTER ({name} = {_DEFAULTS.get(name, "NULL")}) AS default_rows,

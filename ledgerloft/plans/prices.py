@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloft import workflows
 from ledgerloft.functions.times import time_literal
-from ledgerloft.listings.loading import sort_feeds
+from ledgerloft.listings.loading import screen_feeds
 from ledgerloft.listings.training_set import training_set
 from ledgerloft.models import price, price_baselines, price_insights
 from ledgerloft.plans.listings import read_feeds, read_listing_files, read_listings
@@ -69,9 +69,15 @@ def score_price_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return price.score_requests(save_price_model(spark, data_dir), read_requests(spark, data_dir))
 
 
+def price_request_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request's price, with the range in which four of five such listings are priced."""
+    rows = _split(spark, data_dir)
+    return price_insights.price_ranges(price.fit(rows), rows, read_requests(spark, data_dir))
+
+
 def retrain_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model and its replacement, trained on the new feeds, on the same held-out rows."""
-    delivered = sort_feeds(read_feeds(spark, data_dir)).accepted
+    delivered = screen_feeds(read_feeds(spark, data_dir)).accepted
     listings = delivered.withColumn("listing_id", F.concat_ws(":", "feed", "row_no"))
     return price.retrain(listings, save_price_model(spark, data_dir))
 

@@ -1,7 +1,8 @@
 """CSV files that each have their own headers and encoding.
 
-Spark's CSV reader takes one header layout and one encoding per call. Here a file is a row with
-its bytes, and column expressions split it, so any mix of files is read in one pass.
+Spark's CSV reader takes one header layout and one encoding per call. Here a delivery is a table of
+`file_id`, `file_name` and `file_bytes`, and column expressions split the bytes, so any mix of files
+is read at once. A row without bytes stands for a large file that is read in splits from its name.
 """
 
 from collections.abc import Mapping
@@ -9,49 +10,44 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloft.functions.csv_text import decode, encoding_name, split_fields, split_records, unquote
 from ledgerloft.functions.parsing import marker_to_null
+from ledgerloft.operators.skew import for_every_core, join_lookup
+from ledgerloft.sources.folders import materialize
+from ledgerloft.sources.large_csv import read_large_files
 
 CSV_FILE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.[cC][sS][vV]"}
+MAX_WHOLE_FILE_BYTES = 64 << 20
+MIN_SHARED_FILE_BYTES = 1 << 20
 
-# A quote is special only at the start of a field. The possessive quantifiers keep matching linear
-# and off the call stack, however long a field is.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_LINE = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
+def read_files(spark: SparkSession, location: str, max_whole_bytes: int = MAX_WHOLE_FILE_BYTES) -> DataFrame:
+    """The CSV files at or below a path, as a delivery."""
+    found = spark.read.format("binaryFile").options(**CSV_FILE_OPTIONS).load(location)
+    return as_delivery(found, max_whole_bytes)
 
-def read_files(spark: SparkSession, location: str) -> DataFrame:
-    """The CSV files at or below a path, one row each: `file_id`, `file_name` and `file_bytes`."""
-    return identify_files(spark.read.format("binaryFile").options(**CSV_FILE_OPTIONS).load(location))
 
-
-def identify_files(binary_files: DataFrame) -> DataFrame:
-    """Turn rows of Spark's `binaryFile` source into delivered files with stable ids."""
-    return binary_files.select(
-        F.xxhash64("path").alias("file_id"),
-        F.col("path").alias("file_name"),
-        F.col("content").alias("file_bytes"),
-    )
+def as_delivery(binary_files: DataFrame, max_whole_bytes: int = MAX_WHOLE_FILE_BYTES) -> DataFrame:
+    """Turn a table or stream from Spark's `binaryFile` source into a delivery with stable ids."""
+    names = [F.xxhash64("path").alias("file_id"), F.col("path").alias("file_name")]
+    fits = F.col("length") <= max_whole_bytes
+    whole = binary_files.where(fits).select(*names, F.col("content").alias("file_bytes"))
+    return whole.unionByName(binary_files.where(~fits).select(*names), allowMissingColumns=True)
 
 
 def describe_files(files: DataFrame) -> DataFrame:
     """Per file: its encoding, its headers, and how many records it has, too short and too long."""
-    lines = F.col("lines")
-    records = F.slice(lines, 2, F.size(lines))
-    measured = _split_lines(files).withColumn(
-        "surplus", F.transform(records, lambda line: F.size(_fields(line)) - F.size("headers"))
-    )
-
-    def count(condition) -> Column:
-        return F.size(F.filter("surplus", condition)).cast("long")
-
-    return measured.select(
-        "file_id",
-        "encoding",
-        "headers",
-        F.size("surplus").cast("long").alias("record_count"),
-        count(lambda surplus: surplus < 0).alias("short_records"),
-        count(lambda surplus: surplus > 0).alias("long_records"),
+    fields = F.when(F.col("record_no") > 0, F.size(split_fields(F.col("record_text"))))
+    surplus = F.col("surplus")
+    return (
+        _records(files, {})
+        .withColumn("surplus", fields - F.size("headers"))
+        .groupBy("file_id", "encoding", "headers")
+        .agg(
+            F.count(surplus).alias("record_count"),
+            F.count_if(surplus < 0).alias("short_records"),
+            F.count_if(surplus > 0).alias("long_records"),
+        )
     )
 
 
@@ -63,71 +59,84 @@ def read_records(files: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     the map `other_fields` for the remaining headers, and the unparsed `record_text`.
     """
     headers = F.col("headers")
-    places = F.transform(headers, lambda header, index: F.when(~header.isin(*columns), index + 1))
-    layouts = _split_lines(files).select(
-        "file_id",
-        "lines",
-        "headers",
-        F.array_compact(places).alias("other_places"),
-        *[F.array_position(headers, header).cast("int").alias(name) for header, name in columns.items()],
-    )
-    # An inner explode would make the optimizer infer a filter that splits every file again.
-    lines = layouts.select("*", F.posexplode_outer("lines").alias("record_no", "record_text"))
-    records = lines.where("record_no > 0").withColumn("fields", _fields(F.col("record_text")))
-    picked = records.withColumns({name: _field_at(F.col(name)) for name in columns.values()})
+    known = F.lit(list(columns))
+    others = F.transform(headers, lambda header, place: F.when(~F.array_contains(known, header), place))
+    layout = {
+        "places": F.transform(known, lambda header: F.array_position(headers, header).cast("int") - 1),
+        "other_places": F.array_compact(others),
+    }
+    fields = F.transform(split_fields(F.col("record_text")), lambda field: marker_to_null(unquote(field)))
     other_fields = F.map_from_arrays(
         F.transform("other_places", lambda place: _unique_header(headers, place)),
-        F.transform("other_places", lambda place: marker_to_null(_field_at(place))),
+        F.transform("other_places", lambda place: F.get("fields", place)),
     )
-    return picked.select(
-        "file_id",
-        F.col("record_no").cast("long"),
-        *[marker_to_null(F.col(name)).alias(name) for name in columns.values()],
-        (F.size("fields") > F.size(headers)).alias("too_long"),
-        other_fields.alias("other_fields"),
-        "record_text",
-    )
-
-
-def _split_lines(files: DataFrame) -> DataFrame:
-    """Decode each file as UTF-8 if all of it is valid, else as Latin-1, and cut it into lines."""
-    as_utf8 = F.col("file_bytes").cast("string")
-    text = (
-        F.when(F.col("encoding") != "UTF-8", F.decode("file_bytes", "ISO-8859-1"))
-        .when(as_utf8.startswith(_BYTE_ORDER_MARK), F.substr(as_utf8, F.lit(2)))
-        .otherwise(as_utf8)
-    )
-    headers = F.transform(_fields(F.get("lines", 0)), _unquote)
     return (
-        _spread(files.select("file_id", "file_bytes"))
-        .withColumn("encoding", F.when(F.is_valid_utf8(as_utf8), "UTF-8").otherwise("ISO-8859-1"))
-        .withColumn("lines", F.array_remove(F.regexp_extract_all(text, F.lit(_LINE), 1), ""))
-        .withColumn("headers", F.coalesce(headers, F.array()))
+        _records(files, layout)
+        .where("record_no > 0")
+        .withColumn("fields", fields)
+        .select(
+            "file_id",
+            "record_no",
+            *[F.expr(f"get(fields, places[{at}])").alias(name) for at, name in enumerate(columns.values())],
+            (F.size("fields") > F.size(headers)).alias("too_long"),
+            other_fields.alias("other_fields"),
+            "record_text",
+        )
     )
 
 
-def _spread(files: DataFrame) -> DataFrame:
-    """Use every core on a delivery that compresses into few splits. Others are not shuffled."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(cores, "file_id") if files.rdd.getNumPartitions() < cores else files
-
+def _records(files: DataFrame, layout: Mapping[str, Column]) -> DataFrame:
+    """Every record with its file's `encoding`, `headers` and the `layout` worked out from those.
 
-def _fields(line: Column) -> Column:
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    The header is record 0, and an empty file gives one row without a record.
+    """
+    size = F.octet_length("file_bytes")
+    total, largest, unread = files.agg(F.sum(size), F.max(size), F.count_if(size.isNull())).first()
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    share = max((total or 0) // cores, MIN_SHARED_FILE_BYTES)
+
+    small = files.where(size <= share)
+    if files.rdd.getNumPartitions() < cores:
+        small = for_every_core(small, "file_id")
+    records = _records_from_bytes(small, layout)
+    if (largest or 0) > share:
+        # Parsing fields is most of the work, so the records of an outsized file are shared out.
+        outsized = _records_from_bytes(files.where(size > share), layout)
+        records = records.unionByName(for_every_core(outsized, "file_id", "record_no"))
+    if unread:
+        records = records.unionByName(_records_from_splits(files.where(size.isNull()), layout))
+    return records
+
+
+def _records_from_bytes(files: DataFrame, layout: Mapping[str, Column]) -> DataFrame:
+    data = F.col("file_bytes")
+    split = (
+        files.withColumn("encoding", encoding_name(F.is_valid_utf8(data.cast("string"))))
+        .withColumn("text", decode(data, F.col("encoding")))
+        .select("file_id", "encoding", split_records(F.col("text")).alias("records"))
+    )
+    described = _with_layout(split, F.get("records", 0), layout)
+    exploded = described.select("*", F.posexplode_outer("records").alias("record_no", "record_text"))
+    return exploded.withColumn("record_no", F.col("record_no").cast("long")).drop("records")
 
 
-def _field_at(place: Column) -> Column:
-    return _unquote(F.get("fields", place - 1))
+def _records_from_splits(files: DataFrame, layout: Mapping[str, Column]) -> DataFrame:
+    files = files.select("file_id", "file_name")
+    # As for any scan, Spark needs the list of paths to plan the splits.
+    records = read_large_files(files.sparkSession, sorted({row.file_name for row in files.collect()}))
+    firsts = files.join(records.where("record_no = 0"), "file_name")
+    layouts = _with_layout(firsts, F.col("record_text"), layout).select(*files.columns, "headers", *layout)
+    return join_lookup(records, materialize(layouts), ["file_name"], "inner").drop("file_name")
 
 
-def _unquote(field: Column) -> Column:
-    is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def _with_layout(files: DataFrame, header_record: Column, layout: Mapping[str, Column]) -> DataFrame:
+    headers = F.coalesce(F.transform(split_fields(header_record), unquote), F.array())
+    return files.withColumn("headers", headers).withColumns(dict(layout))
 
 
 def _unique_header(headers: Column, place: Column) -> Column:
-    """The header at a place, followed by that place if it repeats an earlier one."""
-    header = F.get(headers, place - 1)
-    is_first = F.array_position(headers, header) == place
-    return F.when(is_first, header).otherwise(F.concat_ws("_", header, place.cast("string")))
+    """The header at a place, followed by its column number if it repeats an earlier one."""
+    header, number = F.get(headers, place), place + 1
+    return F.when(F.array_position(headers, header) == number, header).otherwise(
+        F.concat_ws("_", header, number.cast("string"))
+    )

@@ -2,11 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloft.errors import LedgerloftError
 
+_CLEANUP: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 class Folder:
     """Small-file access to a folder through Hadoop's file system API."""
@@ -47,10 +52,14 @@ class Folder:
         return not self.has(name) and self._files.rename(draft, self._child(name))
 
     def new_temporary_folder(self) -> str:
-        """Make a new subfolder that is removed when this application ends."""
+        """Make a new subfolder that is removed when the current `short_lived_steps` or the application ends."""
         made = self._child(uuid.uuid4().hex)
         self._files.mkdirs(made)
-        self._files.deleteOnExit(made)
+        cleanup = _CLEANUP.get()
+        if cleanup is None:
+            self._files.deleteOnExit(made)
+        else:
+            cleanup.callback(self._files.delete, made, True)
         return made.toString()
 
     def _child(self, name: str):
@@ -84,3 +93,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     location = Folder(spark, f"{shared_folder(spark)}/ledgerloft/steps").new_temporary_folder()
     rows.write.mode("append").parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
+
+
+@contextmanager
+def short_lived_steps() -> Iterator[None]:
+    """Remove on leaving the copies that `materialize` makes inside, as an endless stream must."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_CLEANUP.reset, _CLEANUP.set(cleanup))
+        yield

@@ -111,7 +111,7 @@ class Table:
         if self.id_column in rows.columns:
             raise SchemaMismatchError(f"{self.id_column} is generated and cannot be appended")
         state = self._state_or_empty()
-        rows = self._with_ids(rows, state)
+        rows = self._with_generated(rows, state)
         if state.version:
             rows = self._conform(rows, state)
         return self._write(rows, state, batches)
@@ -119,27 +119,30 @@ class Table:
     def replace(self, rows: DataFrame, *batches: Batch) -> Written:
         """Swap contents and schema for those of `rows`. Until then, readers see the old ones."""
         state = dataclasses.replace(self._state_or_empty(), parts=())
-        return self._write(self._with_ids(rows, state), state, batches)
+        return self._write(self._with_generated(rows, state), state, batches)
 
-    def consolidate(self) -> None:
-        """Rewrite the same rows into one folder, after many small writes."""
-        self.replace(self.read())
+    def consolidate(self, keep: int = 0) -> None:
+        """After many small writes, rewrite all but the first `keep` folders into one."""
+        state = self._state()
+        rows = self._scan(state.schema, state.parts[keep:])
+        self._write(rows, dataclasses.replace(state, parts=state.parts[:keep]), [])
 
     def _write(self, rows: DataFrame, state: _State, batches: Sequence[Batch]) -> Written:
         if batches and all(map(state.holds, batches)):
             return Written(self._scan(rows.schema, []), 0)
-        sent = Observation()
-        parts = self._write_files(rows.observe(sent, F.count("*").alias("rows")))
+        observation = Observation()
+        highest_id = F.max(self.id_column or F.lit(0)).alias("highest_id")
+        parts = self._write_files(rows.observe(observation, F.count("*").alias("rows"), highest_id))
         stored = self._scan(rows.schema, parts)
-        count, highest_id = stored.agg(F.count("*"), F.max(self.id_column or F.lit(0))).first()
-        if count != sent.get["rows"]:
-            raise RowCountError(f"sent {sent.get['rows']} rows to {self.location}, found {count}")
+        sent, count = observation.get, stored.count()
+        if count != sent["rows"]:
+            raise RowCountError(f"sent {sent['rows']} rows to {self.location}, found {count}")
         self._publish(
             dataclasses.replace(
                 state,
                 columns=stored.schema.jsonValue(),
                 parts=[*state.parts, *parts],
-                highest_id=max(state.highest_id, highest_id or 0),
+                highest_id=max(state.highest_id, sent["highest_id"] or 0),
                 batches=state.batches | {batch.name: batch.number for batch in batches},
             )
         )
@@ -150,7 +153,7 @@ class Table:
         rows.write.parquet(f"{self.location}/{part}")
         return [part]
 
-    def _with_ids(self, rows: DataFrame, state: _State) -> DataFrame:
+    def _with_generated(self, rows: DataFrame, state: _State) -> DataFrame:
         if self.id_column is None or self.id_column in rows.columns:
             return rows
         new_id = F.monotonically_increasing_id() + (state.highest_id + 1)
@@ -195,21 +198,16 @@ class KeyedTable(Table):
 
     def read(self, version: int | None = None) -> DataFrame:
         """The newest rows of every key."""
-        return self._newest(self._state(version)).drop(self._WRITTEN_IN)
+        return super().read(version).drop(self._WRITTEN_IN)
 
     def upsert(self, rows: DataFrame, *batches: Batch) -> Written:
         """Put `rows` in the place of all stored rows with the same keys."""
         state = self._state_or_empty()
         if len(state.parts) >= self.MAX_PARTS:
             self.consolidate()
-        stamped = rows.withColumn(self._WRITTEN_IN, F.lit(self.versions.current() + 1))
-        written = self.append(stamped, *batches)
+        written = self.append(rows, *batches)
         return Written(written.rows.drop(self._WRITTEN_IN), written.count)
 
-    def consolidate(self) -> None:
-        """Fold all upserts into one folder."""
-        self.replace(self._newest(self._state()))
-
     def outcomes_since(self, version: int) -> DataFrame:
         """The current rows, with `outcome` 'kept', 'updated' or 'inserted' against a version."""
         earlier = self.read(version).select(*self.keys, F.lit(True).alias("_known")).distinct()
@@ -218,17 +216,20 @@ class KeyedTable(Table):
             .when(F.col("_known"), "updated")
             .otherwise("inserted")
         )
-        rows = self._newest(self._state()).join(earlier, self.keys, "left")
-        names = [name for name in self.schema().names if name != self._WRITTEN_IN]
-        return rows.select(*names, outcome.alias("outcome"))
+        rows = super().read()
+        names = rows.drop(self._WRITTEN_IN).columns
+        return rows.join(earlier, self.keys, "left").select(*names, outcome.alias("outcome"))
 
-    def _newest(self, state: _State) -> DataFrame:
-        base = self._scan(state.schema, state.parts[:1])
-        if len(state.parts) < 2:
+    def _with_generated(self, rows: DataFrame, state: _State) -> DataFrame:
+        return rows.withColumn(self._WRITTEN_IN, F.lit(state.version + 1))
+
+    def _scan(self, schema: StructType, parts: Sequence[str]) -> DataFrame:
+        base = super()._scan(schema, parts[:1])
+        if len(parts) < 2:
             return base
-        changes = self._scan(state.schema, state.parts[1:])
+        changes = super()._scan(schema, parts[1:])
         unchanged = base.join(changes, self.keys, "left_anti")
-        if len(state.parts) > 2:
+        if len(parts) > 2:
             age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(self._WRITTEN_IN)))
             changes = changes.withColumn("_age", age).where("_age = 1").drop("_age")
         return changes.unionByName(unchanged)

@@ -38,7 +38,7 @@ def of_customers(store: DataFrame, customers: DataFrame | Iterable[str] | None)
             return store
         wanted = customers.select("customer_id").distinct()
         return join_lookup(store, wanted, ["customer_id"], "left_semi").select(*store.columns)
-    ids = list(customers or ())
+    ids = [customers] if isinstance(customers, str) else list(customers or ())
     return store.where(F.col("customer_id").isin(ids)) if ids else store
 
 

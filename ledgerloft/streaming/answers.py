@@ -34,7 +34,7 @@ def price_requests(
     """Price requests with the model that is saved in a folder when the stream starts."""
     forest = Forest.load(requests.sparkSession, model_location)
     # Scoring the stream itself ships the trees to the executors once, not once per batch.
-    quotes = price.quote(forest, price.request_inputs(requests))
+    quotes = price.quote(forest, requests)
     return start(quotes, schedule, _once_per_id(answers, "request_id", lambda new: new))
 
 

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
-from ledgerloft.sources.csv_files import CSV_FILE_OPTIONS, identify_files
+from ledgerloft.sources.csv_files import CSV_FILE_OPTIONS, as_delivery
+from ledgerloft.sources.folders import short_lived_steps
 from ledgerloft.sources.tables import Batch
 
 _BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
@@ -38,7 +39,7 @@ def parquet_stream(
 def csv_file_stream(spark: SparkSession, location: str, files_per_batch: int | None = None) -> DataFrame:
     """CSV files as they arrive in a folder, one row each."""
     reader = _reader(spark, files_per_batch).format("binaryFile").options(**CSV_FILE_OPTIONS)
-    return identify_files(reader.schema(_BINARY_FILE_COLUMNS).load(location))
+    return as_delivery(reader.schema(_BINARY_FILE_COLUMNS).load(location))
 
 
 def start(
@@ -52,7 +53,8 @@ def start(
     def write_named(rows: DataFrame, number: int) -> None:
         # The id lives in the checkpoint, so a new checkpoint never reuses old batch names.
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        write(rows, Batch(f"stream {query_id or schedule.checkpoint}", number))
+        with short_lived_steps():
+            write(rows, Batch(f"stream {query_id or schedule.checkpoint}", number))
 
     trigger = {"processingTime": schedule.interval} if schedule.interval else {"availableNow": True}
     return (

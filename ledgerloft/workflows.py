@@ -57,8 +57,9 @@ def files_to_prices(
     forest = Forest.load(spark, model_location)
     metrics = price.evaluate(forest, rows).metrics
 
-    written = prices.replace(price.quote(forest, price.request_inputs(requests).distinct()), batch)
-    report("wrote %d prices to %s", written.count, prices.location)
+    if not prices.holds(batch):
+        written = prices.replace(price.quote(forest, requests).distinct(), batch)
+        report("wrote %d prices to %s", written.count, prices.location)
     usable, test = sum(split.row_count for split in metrics.values()), metrics["test"]
     return PricingRun(prices.read(), listings.count(), usable, test.row_count, test.r2)
 

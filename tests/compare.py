@@ -45,6 +45,11 @@ def assert_same_rows(actual, expected) -> None:
         assert found == wanted or _close(found, wanted), f"\n   found {found}\nexpected {wanted}"
 
 
+def r_squared(labels, predictions) -> float:
+    """The share of variance explained, for two arrays."""
+    return 1 - ((labels - predictions) ** 2).sum() / ((labels - labels.mean()) ** 2).sum()
+
+
 def _sorted_rows(rows) -> list[tuple]:
     rows = rows.collect() if isinstance(rows, DataFrame) else rows
     return sorted(map(tuple, rows), key=_sort_key)
