@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloft.customers.history import customer_purchases
-from ledgerloft.customers.profiles import named
+from ledgerloft.functions.names import fingerprint, named
 from ledgerloft.functions.numbers import flag
-from ledgerloft.functions.text import fingerprint, lower_ascii
+from ledgerloft.functions.text import lower_ascii
 from ledgerloft.sources.datasets import small_frame
 from ledgerloft.sources.folders import materialize
 

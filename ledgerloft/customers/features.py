@@ -19,8 +19,9 @@ from ledgerloft.customers.history import (
     in_time_order,
     rolling_name,
 )
-from ledgerloft.customers.profiles import named, profile_columns, tally_columns
+from ledgerloft.customers.profiles import profile_columns, tally_columns
 from ledgerloft.functions import moments
+from ledgerloft.functions.names import named
 from ledgerloft.functions.times import whole_days
 from ledgerloft.operators.scaling import Scaler
 from ledgerloft.operators.slicing import SLICE, Slices

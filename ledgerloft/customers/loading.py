@@ -56,12 +56,19 @@ def load_batches(table: Table, delivery: DataFrame, save_points: int = 4) -> int
     table.create_if_missing(TRANSACTIONS)
     time_of = {Batch(f"delivery {time.isoformat()}"): time for time in sorted(times)}
     pending = table.pending(time_of)
-    rows = _without_nan(delivery).select(*PURCHASES.names, F.col("delivered_at").alias("created_at"))
+    loaded = set(times) - {time_of[batch] for batch in pending}
+    delivered_at = F.col("delivered_at")
     step, added = max(1, math.ceil(len(pending) / save_points)), 0
     for start in range(0, len(pending), step):
         batches = pending[start : start + step]
-        wanted = F.col("created_at").isin([time_literal(time_of[batch]) for batch in batches])
-        added += table.append(rows.where(wanted), *batches).count
+        first, last = time_of[batches[0]], time_of[batches[-1]]
+        rows = (
+            _without_nan(delivery)
+            .where(delivered_at.between(time_literal(first), time_literal(last)))
+            .where(~delivered_at.isin([time_literal(time) for time in loaded if first < time < last]))
+            .select(*PURCHASES.names, delivered_at.alias("created_at"))
+        )
+        added += table.append(rows, *batches).count
     report("loaded %d of %d batches, %d rows, into %s", len(pending), len(times), added, table.location)
     return added
 

@@ -4,7 +4,7 @@ All three go through tallies: one row of mergeable totals per customer and categ
 plain aggregates, so the largest account costs no task more than the smallest.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,16 +12,12 @@ from pyspark.sql import functions as F
 
 from ledgerloft.customers.history import customer_purchases
 from ledgerloft.functions import moments
+from ledgerloft.functions.names import named
 from ledgerloft.functions.numbers import flag
 from ledgerloft.functions.times import is_business_hour, is_weekend, time_literal, whole_days
 from ledgerloft.sources.tables import Batch, KeyedTable, SnapshotTable, Written
 
 
-def named(columns: Mapping[str, Column]) -> list[Column]:
-    """The columns of a mapping under their names."""
-    return [column.alias(name) for name, column in columns.items()]
-
-
 def tally_columns() -> dict[str, Column]:
     """Aggregates that turn purchases into a tally."""
     time = F.col("transaction_date")
@@ -96,15 +92,15 @@ class ProfileStore:
 def profiles_as_of(transactions: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
     """The profiles at midnight of each cutoff, in `as_of`, from the rows loaded before it.
 
-    The history is read once. A row is tallied under the first cutoff that knows it, and only
-    tallies are repeated for the later ones.
+    The history is read once. A row is tallied under the first cutoff that knows it. Only tallies
+    are repeated for the later cutoffs, and only after the last shuffle.
     """
     cutoffs = sorted(set(cutoffs))
     loaded = F.col("created_at")
     missed = sum((flag(loaded >= time_literal(cutoff)) for cutoff in cutoffs[:-1]), F.lit(0))
     known = transactions.where(loaded < time_literal(cutoffs[-1])).withColumn("missed", missed)
     reached = F.slice(F.lit(cutoffs), F.col("missed") + 1, len(cutoffs))
-    tallies = _tally(known, "missed").withColumn("as_of", F.explode(reached))
+    tallies = _tally(known, "missed").repartition("customer_id").withColumn("as_of", F.explode(reached))
     return _profiles(_merge_tallies(tallies, "as_of"), "as_of")
 
 

@@ -1,6 +1,5 @@
-"""Keyword matching, and column names that come from data."""
+"""Matching words in text."""
 
-import hashlib
 import string
 from collections.abc import Sequence
 
@@ -16,13 +15,3 @@ def lower_ascii(text: Column) -> Column:
 def first_keyword(text: Column, keywords: Sequence[str], default: str) -> Column:
     """The first of `keywords` that occurs anywhere in the text. Case matters."""
     return F.coalesce(*[F.when(text.contains(word), word) for word in keywords], F.lit(default))
-
-
-def quoted(name: str) -> str:
-    """A name that Spark takes literally, even if it holds dots, spaces or backticks."""
-    return "`" + name.replace("`", "``") + "`"
-
-
-def fingerprint(text: str) -> str:
-    """A short, stable suffix that tells apart texts which would share a column name."""
-    return hashlib.sha256(text.encode()).hexdigest()[:8]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerloft.errors import RowCountError
-from ledgerloft.functions.text import fingerprint
+from ledgerloft.functions.names import fingerprint
 from ledgerloft.listings.cleaning import LISTING_COLUMNS, STANDARD_COLUMNS, clean, unite_feeds
 from ledgerloft.reporting import report, report_list
 from ledgerloft.sources import catalog

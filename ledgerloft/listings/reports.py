@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField
 
 from ledgerloft.functions import moments
+from ledgerloft.functions.names import named, quoted
 from ledgerloft.functions.numbers import finite, nan_to_null
-from ledgerloft.functions.text import lower_ascii, quoted
+from ledgerloft.functions.text import lower_ascii
 from ledgerloft.listings.cleaning import default_value
 from ledgerloft.listings.training_set import (
     PRICE_BOUNDS,
@@ -24,6 +25,8 @@ from ledgerloft.sources.folders import materialize
 
 SEGMENT = ("property_type", "is_desert", "is_luxe")
 
+_WHOLE_TABLE = {"property_type": "all", "is_desert": -1, "is_luxe": -1}
+
 
 def load_totals(listings: DataFrame) -> DataFrame:
     """One row to compare loads by: rows, distinct ids, and the rows that each feed's columns fill."""
@@ -137,9 +140,12 @@ def price_summary(listings: DataFrame) -> DataFrame:
             *SEGMENT,
         )
         .agg(*[F.sum(name).alias(name) for name in addends])
-        .fillna({"property_type": "all", "is_desert": -1, "is_luxe": -1})
+        .fillna(_WHOLE_TABLE)
     )
-    summary = by_price.groupBy(*SEGMENT).agg(
+    # The total is there even without listings.
+    total = listings.sparkSession.range(1).select(*named(_WHOLE_TABLE | {"listings": 0}))
+    grouped = by_price.unionByName(total, allowMissingColumns=True).groupBy(*SEGMENT)
+    summary = grouped.agg(
         F.sum("listings").alias("listings"),
         (F.sum(price * F.col("listings")) / F.sum("listings")).alias("mean_price"),
         F.min(price).alias("min_price"),
@@ -148,7 +154,7 @@ def price_summary(listings: DataFrame) -> DataFrame:
         (F.sum("rating_sum") / F.sum("rated")).alias("mean_rating"),
     )
     medians = exact_median(by_price, SEGMENT, "final_price", "listings", "median_price")
-    return summary.join(medians, list(SEGMENT)).select(
+    return summary.join(medians, list(SEGMENT), "left").select(
         *SEGMENT,
         "listings",
         "mean_price",

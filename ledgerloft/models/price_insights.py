@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloft.functions.names import named
 from ledgerloft.functions.numbers import clamp, round_to_cents
 from ledgerloft.listings.reports import SEGMENT
 from ledgerloft.models.forest import Forest
@@ -193,7 +194,7 @@ def explain(forest: Forest, requests: DataFrame, base: Mapping[str, object]) ->
     explained = (
         forest.predict(mixed)
         .groupBy("asked")
-        .agg(*[column.alias(name) for name, column in parts.items()])
+        .agg(*named(parts))
         .select("asked.*", *parts)
     )
     return join_lookup(asked.distinct(), materialize(explained), names).select(

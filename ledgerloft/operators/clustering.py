@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloft.functions.text import quoted
+from ledgerloft.functions.names import quoted
 from ledgerloft.session import shuffle_partitions
 from ledgerloft.sources.folders import materialize
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-from ledgerloft.functions.text import quoted
+from ledgerloft.functions.names import quoted
 from ledgerloft.sources.tables import Table
 
 

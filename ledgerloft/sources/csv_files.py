@@ -18,7 +18,7 @@ from ledgerloft.sources.large_csv import read_large_files
 
 CSV_FILE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.[cC][sS][vV]"}
 MAX_WHOLE_FILE_BYTES = 64 << 20
-MIN_SHARED_FILE_BYTES = 1 << 20
+MIN_SHARE_BYTES = 256 << 10
 
 
 def read_files(spark: SparkSession, location: str, max_whole_bytes: int = MAX_WHOLE_FILE_BYTES) -> DataFrame:
@@ -91,16 +91,20 @@ def _records(files: DataFrame, layout: Mapping[str, Column]) -> DataFrame:
     The header is record 0, and an empty file gives one row without a record.
     """
     size = F.octet_length("file_bytes")
-    total, largest, unread = files.agg(F.sum(size), F.max(size), F.count_if(size.isNull())).first()
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    share = max((total or 0) // cores, MIN_SHARED_FILE_BYTES)
+    per_task = files.groupBy(F.spark_partition_id()).agg(
+        F.sum(size).alias("bytes"), F.max(size).alias("largest"), F.count_if(size.isNull()).alias("unread")
+    )
+    sizes = per_task.agg(F.sum("bytes"), F.max("bytes"), F.max("largest"), F.sum("unread")).first()
+    total, busiest_task, largest_file, unread = (value or 0 for value in sizes)
+    share = max(total // files.sparkSession.sparkContext.defaultParallelism, MIN_SHARE_BYTES)
 
+    # Parsing costs far more than moving bytes, so uneven input is shared out first: by file, or by
+    # record for a file that alone exceeds a core's share. Even input is not shuffled.
     small = files.where(size <= share)
-    if files.rdd.getNumPartitions() < cores:
+    if busiest_task > 2 * share:
         small = for_every_core(small, "file_id")
     records = _records_from_bytes(small, layout)
-    if (largest or 0) > share:
-        # Parsing fields is most of the work, so the records of an outsized file are shared out.
+    if largest_file > share:
         outsized = _records_from_bytes(files.where(size > share), layout)
         records = records.unionByName(for_every_core(outsized, "file_id", "record_no"))
     if unread:

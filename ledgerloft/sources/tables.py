@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerloft.errors import RowCountError, SchemaMismatchError
-from ledgerloft.functions.text import quoted
+from ledgerloft.functions.names import quoted
 from ledgerloft.sources.folders import Folder
 from ledgerloft.sources.schemas import require_schema
 from ledgerloft.sources.versions import Versions

@@ -3,9 +3,7 @@
 A run is the rows that share a `created_at`.
 """
 
-import operator
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,8 +20,8 @@ DRIFT_CUTS = (-2.0, -1.0, 0.0, 1.0, 2.0)
 
 def audit_runs(store: DataFrame) -> DataFrame:
     """Per run and numeric feature: whether it is complete and a z-score, and repeated customers."""
-    value, values = finite(F.col("value")), F.col("values")
-    per_feature = _per_run_and_feature(store, moments.summarize(value).alias("values"))
+    values = F.col("values")
+    per_feature = _per_run_and_feature(store, finite, moments.summarize(F.col("value")).alias("values"))
     per_run = store.groupBy("created_at").agg(
         F.count("*").alias("row_count"),
         (F.count("*") - F.count_distinct("customer_id")).alias("repeated_customers"),
@@ -51,30 +49,23 @@ def drift_between_runs(store: DataFrame, cuts: Sequence[float] = DRIFT_CUTS) ->
     Values are binned at `cuts`, with one more bin for missing ones. Half a row is added to every
     bin, which keeps the index finite when a bin is empty.
     """
-    value = F.col("value")
     bins = range(len(cuts) + 2)
-    bin_of_value = F.when(finite(value).isNull(), bins[-1]).otherwise(
-        reduce(operator.add, [flag(value >= cut) for cut in cuts])
-    )
-    shares = [
-        (F.count_if(bin_of_value == number) + 0.5) / (F.count("*") + 0.5 * len(bins))
-        for number in bins
-    ]
+
+    def bin_of(value: Column) -> Column:
+        return F.when(finite(value).isNull(), bins[-1]).otherwise(sum(flag(value >= cut) for cut in cuts))
+
+    counts = [F.count_if(F.col("value") == number) for number in bins]
+    shares = [(count + 0.5) / (F.count("*") + 0.5 * len(bins)) for count in counts]
     runs = Window.partitionBy("feature").orderBy("created_at")
     now, before = F.col("shares"), F.col("previous_shares")
     terms = [(now[number] - before[number]) * F.ln(now[number] / before[number]) for number in bins]
     return (
-        _per_run_and_feature(store, F.array(*shares).alias("shares"))
+        _per_run_and_feature(store, bin_of, F.array(*shares).alias("shares"))
         .withColumns(
             {"previous_run": F.lag("created_at").over(runs), "previous_shares": F.lag(now).over(runs)}
         )
         .where("previous_run IS NOT NULL")
-        .select(
-            "created_at",
-            "feature",
-            "previous_run",
-            reduce(operator.add, terms).alias("stability_index"),
-        )
+        .select("created_at", "feature", "previous_run", sum(terms).alias("stability_index"))
     )
 
 
@@ -102,8 +93,11 @@ def freshness(transactions: DataFrame, store: DataFrame) -> DataFrame:
     )
 
 
-def _per_run_and_feature(store: DataFrame, aggregate: Column) -> DataFrame:
-    """Aggregate `value` for every run and numeric feature."""
+def _per_run_and_feature(
+    store: DataFrame, prepare: Callable[[Column], Column], aggregate: Column
+) -> DataFrame:
+    """Aggregate the prepared `value` for every run and numeric feature."""
     names = numeric_columns(store, exclude=["feature_id", "customer_id"])
-    grouped = stack_columns(store, names, keep=["created_at"]).groupBy("created_at", "place")
+    stacked = stack_columns(store, names, keep=["created_at"])
+    grouped = stacked.withColumn("value", prepare(F.col("value"))).groupBy("created_at", "place")
     return grouped.agg(aggregate).withColumn("feature", F.get(F.lit(names), "place"))

@@ -59,7 +59,7 @@ def test_other_headers_are_kept_even_if_they_repeat(spark):
 
 
 def test_the_records_of_an_outsized_file_are_shared_out(spark, odd_dir):
-    with mock.patch.object(csv_files, "MIN_SHARED_FILE_BYTES", 10):
+    with mock.patch.object(csv_files, "MIN_SHARE_BYTES", 10):
         content = b"A\n" + b"text\n" * 500
         assert records_of(spark, content).select(F.spark_partition_id()).distinct().count() > 1
         assert_same_rows(listings.union_listing_files(spark, odd_dir), plain_listings.raw_rows(odd_dir))
