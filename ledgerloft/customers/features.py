@@ -23,6 +23,7 @@ from ledgerloft.customers.profiles import profile_columns, tally_columns
 from ledgerloft.functions import moments
 from ledgerloft.functions.names import named
 from ledgerloft.functions.times import whole_days
+from ledgerloft.operators.reshaping import union_all
 from ledgerloft.operators.scaling import Scaler
 from ledgerloft.operators.slicing import SLICE, Slices
 from ledgerloft.sources.folders import materialize
@@ -82,15 +83,14 @@ def purchase_frequency(transactions: DataFrame) -> DataFrame:
 def _per_customer(history: Slices, blocks: Sequence[_Block], lookback: int, split_by: str) -> DataFrame:
     partial = [column for block in blocks for column in named(block.partial)]
     final = [column for block in blocks for column in named(block.final)]
-    whole, *cut = [
+    return union_all(
         _with_neighbours(part, lookback)
         .groupBy("customer_id", split_by)
         .agg(*partial)
         .groupBy("customer_id")
         .agg(*final)
         for part in history.parts()
-    ]
-    return whole.unionByName(*cut) if cut else whole
+    )
 
 
 def _with_neighbours(history: Slices, lookback: int) -> DataFrame:

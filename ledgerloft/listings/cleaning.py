@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +14,7 @@ from ledgerloft.functions.parsing import (
     parse_time,
 )
 from ledgerloft.functions.times import time_literal
+from ledgerloft.operators.reshaping import union_all
 
 # The headers that feeds use, and the standard column for each. Two differ only in case.
 STANDARD_COLUMNS = {
@@ -63,10 +63,7 @@ def unite_feeds(feeds: Mapping[str, DataFrame]) -> DataFrame:
 
     Absent columns and missing markers become null. Repeated rows stay.
     """
-    united = reduce(
-        lambda left, right: left.unionByName(right, allowMissingColumns=True),
-        [rows.select(F.lit(feed).alias("feed"), "*") for feed, rows in feeds.items()],
-    )
+    united = union_all(rows.select(F.lit(feed).alias("feed"), "*") for feed, rows in feeds.items())
 
     def text(name: str) -> Column:
         value = F.col(name) if name in united.columns else F.lit(None)

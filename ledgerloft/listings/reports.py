@@ -1,6 +1,9 @@
 """Checks and summaries of a loaded listings table."""
 
+import itertools
 import math
+import operator
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +29,9 @@ from ledgerloft.sources.folders import materialize
 SEGMENT = ("property_type", "is_desert", "is_luxe")
 
 _WHOLE_TABLE = {"property_type": "all", "is_desert": -1, "is_luxe": -1}
+_CLIPPED_COLUMNS = (
+    "property_type string, listings long, kept long, rounds int, low_price double, high_price double"
+)
 
 
 def load_totals(listings: DataFrame) -> DataFrame:
@@ -175,29 +181,30 @@ def clipped_price_ranges(listings: DataFrame, deviations: float = 3.0) -> DataFr
     prices = materialize(
         training_set(listings, bounds=(0, math.inf)).groupBy("property_type", "final_price").count()
     )
-    log_price = F.log1p("final_price")
-    summary = moments.merge(moments.repeated(log_price, F.col("count")))
-    sizes, intervals, results = {}, {}, {}
-    remaining, step = F.lit(True), 0
-    while remaining is not None:
-        found = prices.where(remaining).groupBy("property_type").agg(
-            summary,
-            moments.mean(summary),
-            moments.population_std(summary),
-            F.min("final_price"),
-            F.max("final_price"),
-        )
-        remaining = None
-        for kind, logs, mean, std, cheapest, dearest in found.collect():
-            sizes.setdefault(kind, logs["count"])
-            results[kind] = (kind, sizes[kind], logs["count"], step, cheapest, dearest)
+    remaining, sizes, results = prices, {}, {}
+    for removals in itertools.count():
+        still_clipped = []
+        for left in _log_price_statistics(remaining).collect():
+            kind = left.property_type
+            sizes.setdefault(kind, left.listings)
+            results[kind] = (kind, sizes[kind], left.listings, removals, left.cheapest, left.dearest)
             # A price exactly on the limit stays, so rounding must not push it out.
-            reach = deviations * std * (1 + 1e-12)
-            low, high = mean - reach, mean + reach
-            if logs["low"] < low or logs["high"] > high:
-                intervals[kind] = (max(low, logs["low"]), min(high, logs["high"]))
-                inside = (F.col("property_type") == kind) & log_price.between(*intervals[kind])
-                remaining = inside if remaining is None else remaining | inside
-        step += 1
-    columns = "property_type string, listings long, kept long, rounds int, low_price double, high_price double"
-    return small_frame(listings.sparkSession, results.values(), columns)
+            reach = deviations * left.std + 1e-12
+            low, high = math.expm1(left.mean - reach), math.expm1(left.mean + reach)
+            if left.cheapest < low or left.dearest > high:
+                inside = F.col("final_price").between(max(low, left.cheapest), min(high, left.dearest))
+                still_clipped.append((F.col("property_type") == kind) & inside)
+        if not still_clipped:
+            return small_frame(listings.sparkSession, results.values(), _CLIPPED_COLUMNS)
+        remaining = prices.where(reduce(operator.or_, still_clipped))
+
+
+def _log_price_statistics(prices: DataFrame) -> DataFrame:
+    logs = moments.merge(moments.repeated(F.log1p("final_price"), F.col("count")))
+    return prices.groupBy("property_type").agg(
+        logs["count"].alias("listings"),
+        moments.mean(logs).alias("mean"),
+        moments.population_std(logs).alias("std"),
+        F.min("final_price").alias("cheapest"),
+        F.max("final_price").alias("dearest"),
+    )

@@ -19,7 +19,7 @@ from ledgerloft.models.price import (
     with_predicted_price,
 )
 from ledgerloft.operators.ordering import top_per_key
-from ledgerloft.operators.scaling import stack_columns
+from ledgerloft.operators.reshaping import stack_columns
 from ledgerloft.operators.skew import for_every_core, join_lookup
 from ledgerloft.sources.datasets import small_frame
 from ledgerloft.sources.folders import materialize

@@ -9,7 +9,7 @@ def with_bin(rows: DataFrame, name: str, value: Column, boundaries: Column, size
 
     Values are of any orderable type. Give the array as a scalar subquery: it then reaches each task
     once and is never copied into a row. Every halving is a projection of its own, which Spark
-    compiles, where a lambda would be interpreted. Filter before this step, not on its result.
+    compiles, where a lambda would be interpreted.
     """
     rows = rows.withColumns({"_binned": value, name: F.lit(0)})
     found = F.col(name)
@@ -17,4 +17,6 @@ def with_bin(rows: DataFrame, name: str, value: Column, boundaries: Column, size
         further = found + (1 << bit)
         reached = F.col("_binned") >= F.try_element_at(boundaries, further)
         rows = rows.withColumn(name, F.when(reached, further).otherwise(found))
-    return rows.drop("_binned")
+    # A later filter would be pushed through all those projections, tripling in size at each.
+    # Filters do not pass a generator.
+    return rows.withColumn(name, F.explode(F.array(found))).drop("_binned")

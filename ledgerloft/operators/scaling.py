@@ -4,14 +4,14 @@ MLlib's `StandardScaler` uses the sample deviation and works on vectors, not on
 """
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
+from ledgerloft.operators.reshaping import numeric_columns, stack_columns
 from ledgerloft.sources.versions import Versions
 
 # Values that differ by no more than this share of their size differ by rounding error alone.
@@ -31,24 +31,6 @@ class Statistics(NamedTuple):
         return self.std or 1.0
 
 
-def numeric_columns(rows: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
-    """The names of the numeric columns, in order."""
-    numeric = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
-    return [name for name in numeric if name not in exclude]
-
-
-def stack_columns(
-    rows: DataFrame, columns: Iterable[str | Column], keep: Sequence[str] = ()
-) -> DataFrame:
-    """One row per row and numeric column: `keep`, the column's `place` in `columns`, and `value`.
-
-    Grouping these compiles to one small loop, where a few aggregates for each of many columns
-    would be too wide for Spark to generate code.
-    """
-    values = F.array(*columns).cast("array<double>")
-    return rows.select(*keep, F.posexplode(values).alias("place", "value"))
-
-
 @dataclass(frozen=True)
 class Scaler:
     """Statistics per column name, learned once and applied to any rows."""

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerloft.functions import moments
 from ledgerloft.functions.times import DAY_MICROS, MINUTE_MICROS, epoch_micros
+from ledgerloft.operators.reshaping import union_all
 from ledgerloft.operators.skew import hot_keys, join_lookup
 from ledgerloft.sources.folders import materialize
 
@@ -39,31 +40,32 @@ def with_trailing_summaries(
     timed = rows.withColumn("_at", epoch_micros(F.col(time)))
     quiet, busy = _split_by_size(timed, key, busy_rows)
     history = Window.partitionBy(key).orderBy("_at")
-    quiet = quiet.withColumns(
+    summarized = quiet.withColumns(
         {
             name: moments.summarize(F.col(value), history.rangeBetween(1 - days * DAY_MICROS, 0))
             for name, days in spans.items()
         }
     )
-    busy = join_lookup(busy, _frames_per_instant(busy, key, value, spans), [key, "_at"], "inner")
-    return quiet.unionByName(busy).select(*rows.columns, *spans)
+    if busy is not None:
+        frames = _frames_per_instant(busy, key, value, spans)
+        summarized = summarized.unionByName(join_lookup(busy, frames, [key, "_at"], "inner"))
+    return summarized.select(*rows.columns, *spans)
 
 
-def _split_by_size(rows: DataFrame, key: str, busy_rows: int) -> tuple[DataFrame, DataFrame]:
-    """The rows of quiet and of busy keys. The hottest keys are set aside before any join."""
+def _split_by_size(rows: DataFrame, key: str, busy_rows: int) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of quiet keys, and of busy ones if there are any. Hot keys never enter a join."""
     hot = hot_keys(rows, [key])
     others = rows if hot is None else rows.where(~hot)
     busy_keys = materialize(others.groupBy(key).count().where(F.col("count") > busy_rows).select(key))
-    busy = others.join(busy_keys, key, "left_semi")
-    return (
-        others.join(busy_keys, key, "left_anti"),
-        busy if hot is None else busy.unionByName(rows.where(hot)),
-    )
+    busy = [] if hot is None else [rows.where(hot)]
+    if not busy_keys.isEmpty():
+        busy.append(others.join(busy_keys, key, "left_semi"))
+        others = others.join(busy_keys, key, "left_anti")
+    return others, materialize(union_all(busy)) if busy else None
 
 
 def _frames_per_instant(rows: DataFrame, key: str, value: str, spans: Mapping[str, int]) -> DataFrame:
     instants = rows.groupBy(key, "_at").agg(moments.summarize(F.col(value)).alias("_own"))
-    instants = materialize(instants)
     minutes = _coarsen(instants, key, MINUTE_MICROS)
     days = _coarsen(minutes, key, DAY_MICROS)
     calendar = Window.partitionBy(key).orderBy("_at")
@@ -109,12 +111,11 @@ def _add_ends(
     def copied(days: int) -> Column:
         return F.when(F.col("_ahead") == days, F.col("_own"))
 
-    ends = copies.withColumns(
-        {"_near": moments.merge(copied(0), earlier)}
-        | {f"_far_{name}": moments.merge(copied(days), later) for name, days in spans.items()}
-    )
+    far_ends = {f"_far_{name}": moments.merge(copied(days), later) for name, days in spans.items()}
     return (
-        ends.where("_ahead = 0")
+        copies.withColumns(far_ends)
+        .where("_ahead = 0")
+        .withColumn("_near", moments.merge(F.col("_own"), earlier))
         .join(middles.withColumnRenamed("_at", "_period"), [key, "_period"])
         .select(
             key,

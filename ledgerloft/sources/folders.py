@@ -52,7 +52,7 @@ class Folder:
         return not self.has(name) and self._files.rename(draft, self._child(name))
 
     def new_temporary_folder(self) -> str:
-        """Make a new subfolder that is removed when the current `short_lived_steps` or the application ends."""
+        """Make a subfolder that is removed when `short_lived_steps`, or else the application, ends."""
         made = self._child(uuid.uuid4().hex)
         self._files.mkdirs(made)
         cleanup = _CLEANUP.get()

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from ledgerloft.customers.categories import CATEGORIES, categories_in
 from ledgerloft.functions.times import time_literal
-from ledgerloft.operators.scaling import numeric_columns
+from ledgerloft.operators.reshaping import numeric_columns
 from ledgerloft.reporting import report
 from ledgerloft.sources.schemas import require_columns
 from ledgerloft.sources.tables import Batch, Table, Written

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerloft.functions import moments
 from ledgerloft.functions.numbers import finite, flag
-from ledgerloft.operators.scaling import numeric_columns, stack_columns
+from ledgerloft.operators.reshaping import numeric_columns, stack_columns
 from ledgerloft.operators.skew import join_lookup
 from ledgerloft.sources.folders import materialize
 

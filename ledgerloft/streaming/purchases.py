@@ -15,6 +15,7 @@ from ledgerloft.customers.profiles import ProfileStore
 from ledgerloft.customers.reports import daily_spend
 from ledgerloft.functions import moments
 from ledgerloft.operators.ordering import top_per_key
+from ledgerloft.session import changed_settings
 from ledgerloft.sources.folders import materialize
 from ledgerloft.sources.tables import Batch, KeyedTable, Table
 from ledgerloft.streaming.runner import Schedule, start
@@ -34,8 +35,14 @@ def maintain_profiles(purchases: DataFrame, store: ProfileStore, schedule: Sched
     return start(purchases, schedule, store.add)
 
 
-def maintain_daily_spend(transactions: DataFrame, table: KeyedTable, schedule: Schedule) -> StreamingQuery:
-    """Upsert, by `DAILY_SPEND_KEYS`, the days that each batch changes. Spark's state has the sums."""
+def maintain_daily_spend(
+    transactions: DataFrame, table: KeyedTable, schedule: Schedule, state_partitions: int = 4
+) -> StreamingQuery:
+    """Upsert, by `DAILY_SPEND_KEYS`, the days that each batch changes.
+
+    Spark's state store keeps the sums. It has one row per day and category however many purchases
+    there are, so it gets a few partitions and not as many as the session's shuffles.
+    """
 
     def write(changed: DataFrame, batch: Batch) -> None:
         if table.holds(batch):
@@ -44,7 +51,8 @@ def maintain_daily_spend(transactions: DataFrame, table: KeyedTable, schedule: S
         else:
             table.upsert(changed, batch)
 
-    return start(daily_spend(transactions), schedule, write, mode="update")
+    with changed_settings(transactions.sparkSession, {"spark.sql.shuffle.partitions": str(state_partitions)}):
+        return start(daily_spend(transactions), schedule, write, mode="update")
 
 
 def maintain_rolling_features(

@@ -5,9 +5,8 @@ import os
 import pytest
 
 from ledgerloft.operators.skew import MIN_SHARE_ROWS_SETTING
-from ledgerloft.session import build_session
+from ledgerloft.session import build_session, changed_settings
 from tests.odd_data import write_odd_data
-from tests.support import settings
 
 
 @pytest.fixture(scope="session")
@@ -54,5 +53,6 @@ def data_dir(request):
 @pytest.fixture
 def as_if_large(spark):
     """Take the paths meant for large data: cut even small groups, and broadcast nothing by size."""
-    with settings(spark, {MIN_SHARE_ROWS_SETTING: "1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    settings = {MIN_SHARE_ROWS_SETTING: "1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with changed_settings(spark, settings):
         yield

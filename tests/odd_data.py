@@ -140,8 +140,8 @@ def _feature_store(rng: random.Random) -> list[dict]:
     rows = []
     for number in rng.sample(range(2000), 400):
         customer = _customer(rng) or rng.choice(["", f"former {number}"])
-        version = rng.choice([*recurring, features()])
-        rows.append({"feature_id": number, "customer_id": customer, **version, "created_at": rng.choice(runs)})
+        version = rng.choice([*recurring, features()]) | {"created_at": rng.choice(runs)}
+        rows.append({"feature_id": number, "customer_id": customer, **version})
     return rows
 
 
@@ -150,7 +150,9 @@ def _lookups(rng: random.Random, store: list[dict]) -> list[dict]:
         offset = timedelta(days=rng.choice([0, 0, -70, 9]), microseconds=rng.randint(-1, 1))
         return None if rng.random() < 0.1 else rng.choice(store)["created_at"] + offset
 
-    rows = [{"lookup_id": number, "customer_id": _customer(rng), "asked_at": moment()} for number in range(400)]
+    rows = [
+        {"lookup_id": number, "customer_id": _customer(rng), "asked_at": moment()} for number in range(400)
+    ]
     return rows + rng.choices(rows, k=100)
 
 

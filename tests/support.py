@@ -35,22 +35,6 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
-@contextmanager
-def settings(spark: SparkSession, changed: dict[str, str]):
-    """Change session settings for the time being."""
-    before = {name: spark.conf.get(name, None) for name in changed}
-    try:
-        for name, value in changed.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 @contextmanager
 def stopped_before(owner: object, method: str, call: int = 1):
     """Expect the code inside to crash in place of the n-th call of a method."""

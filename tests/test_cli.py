@@ -41,5 +41,6 @@ def test_from_purchases_to_exported_features(spark, small_dir, tmp_path):
 
 
 def test_a_missing_model_is_one_line_and_a_failing_status(spark, small_dir, tmp_path, capsys):
-    assert run("score-spend", model=tmp_path, store=f"{small_dir}/feature_store.parquet", output=tmp_path) == 1
+    store = f"{small_dir}/feature_store.parquet"
+    assert run("score-spend", model=tmp_path, store=store, output=tmp_path) == 1
     assert capsys.readouterr().err.startswith("error: no model is saved")

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from ledgerloft.listings.cleaning import STANDARD_COLUMNS
 from ledgerloft.plans import listings
+from ledgerloft.session import changed_settings
 from ledgerloft.sources import csv_files
 from ledgerloft.sources.csv_files import describe_files, read_files, read_records
 from ledgerloft.sources.schemas import DELIVERED_FILES
 from tests import plain_listings
 from tests.compare import assert_same_rows
-from tests.support import frame, plan_of, settings, values
+from tests.support import frame, plan_of, values
 
 
 def records_of(spark, content: bytes):
@@ -72,7 +73,8 @@ def test_files_read_in_splits_equal_files_read_whole(spark, odd_dir, tmp_path):
     whole, split = read_files(spark, str(tmp_path)), read_files(spark, str(tmp_path), max_whole_bytes=12)
     expected = read_records(whole, STANDARD_COLUMNS).collect()
     assert len(expected) == len(plain_listings.raw_rows(odd_dir))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "150", "spark.sql.files.maxPartitionNum": "8"}):
+    tiny_splits = {"spark.sql.files.maxPartitionBytes": "150", "spark.sql.files.maxPartitionNum": "8"}
+    with changed_settings(spark, tiny_splits):
         records, described = read_records(split, STANDARD_COLUMNS), describe_files(split)
     assert "Scan parquet" in plan_of(records)
     assert_same_rows(records, expected)

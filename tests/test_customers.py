@@ -43,12 +43,15 @@ def two_customers(spark):
 
 def test_features_of_a_worked_example(two_customers):
     std = math.sqrt(500 / 3)
+    profile = {
+        "A": (25, std, 10, 40, 4, 100, "clothing", 2, 3, 4, 0.25, 0.5),
+        "B": (50, 0, 50, 50, 1, 50, "grocery", 1, 0, 1, 1, 1),
+    }
+    pivot = {"A": (2, 2, 30, 20, 60, 40), "B": (0, 1, 0, 50, 0, 50)}
+    rolling_and_gap = {"A": (25, std, 40, 2 / 3), "B": (50, 0, 50, 0)}
     assert_same_rows(
         features.unscaled_features(two_customers, ["clothing", "grocery"], sizes=[7]),
-        [
-            ("A", 25, std, 10, 40, 4, 100, "clothing", 2, 3, 4, 0.25, 0.5, 2, 2, 30, 20, 60, 40, 25, std, 40, 2 / 3),
-            ("B", 50, 0, 50, 50, 1, 50, "grocery", 1, 0, 1, 1, 1, 0, 1, 0, 50, 0, 50, 50, 0, 50, 0),
-        ],
+        [(name, *profile[name], *pivot[name], *rolling_and_gap[name]) for name in "AB"],
     )
 
 

@@ -48,7 +48,13 @@ CASES = {
     ),
     property_type: (
         "string",
-        {"house with cabin": "cabin", "Treehouse": "house", "Cabin": "other", "village": "villa", None: "other"},
+        {
+            "house with cabin": "cabin",
+            "Treehouse": "house",
+            "Cabin": "other",
+            "village loft": "villa",
+            None: "other",
+        },
     ),
 }
 

@@ -24,7 +24,8 @@ def store(spark, tmp_path):
 
 
 def delivery(spark, *texts):
-    return frame(spark, DELIVERED_FILES, [(number, "a.csv", text.encode()) for number, text in enumerate(texts)])
+    files = [(number, f"{number}.csv", text.encode()) for number, text in enumerate(texts)]
+    return frame(spark, DELIVERED_FILES, files)
 
 
 def test_every_record_is_loaded_or_quarantined_as_a_plain_reader_would(spark, data_dir):
@@ -59,8 +60,9 @@ def test_a_second_ingest_replaces_the_rows_and_columns_of_a_catalog_table(spark,
 
 
 def test_later_files_widen_the_table_and_headers_beyond_the_limit_stay_in_a_map(spark, store):
+    texts = ["Title,Note\na,1", "Title,note\nb,2", "Title,note,Note,More\nc,3,4,5"]
     with mock.patch.object(loading, "MAX_EXTRA_COLUMNS", 2):
-        for number, text in enumerate(["Title,Note\na,1", "Title,note\nb,2", "Title,note,Note,More\nc,3,4,5"]):
+        for number, text in enumerate(texts):
             store.append_files(delivery(spark, text), Batch("files", number))
     table = store.listings.read()
     assert_same_rows(

@@ -92,9 +92,14 @@ def test_bins_count_the_boundaries_reached(spark, boundaries):
     assert_same_rows(found, [(value, sum(edge <= value for edge in boundaries)) for value in range(-1, 10)])
 
 
+def test_a_filter_on_bins_does_not_repeat_the_search(spark):
+    binned = with_bin(spark.range(10), "bin", F.col("id"), F.sequence(F.lit(1), F.lit(100)), 100)
+    assert plan_of(binned.where("bin > 3")).count("element_at") == plan_of(binned).count("element_at") > 0
+
+
 def test_the_median_is_exact(spark, as_if_large):
-    rng = random.Random(2)
-    groups = {"one": [4], "even": [1, 2, 7, 9], "tied": [1, 5, 5, 9], "large": rng.choices(range(900), k=2000)}
+    large = random.Random(2).choices(range(900), k=2000)
+    groups = {"one": [4], "even": [1, 2, 7, 9], "tied": [1, 5, 5, 9], "large": large}
     counts = [(name, value, size) for name in groups for value, size in Counter(groups[name]).items()]
     rows = frame(spark, "name string, value double, size long", counts)
     expected = [(name, float(statistics.median(numbers))) for name, numbers in groups.items()]

@@ -43,4 +43,5 @@ def test_the_training_set_reads_no_descriptions_and_shuffles_nothing(spark, odd_
 
 
 def test_listed_customers_are_filtered_in_the_scan(spark, odd_dir):
-    assert "PushedFilters: [In(customer_id" in plan_of(of_customers(store.read_store(spark, odd_dir), ["a", "b"]))
+    wanted = of_customers(store.read_store(spark, odd_dir), ["a", "b"])
+    assert "PushedFilters: [In(customer_id" in plan_of(wanted)

@@ -61,8 +61,9 @@ def test_training_is_repeatable_and_reports_the_errors_of_its_rows(spark, sample
     assert_same_rows(again.select(columns), training.scored.select(columns))
     for _, split in again.toPandas().groupby("split"):
         r2 = r_squared(np.log1p(split.final_price), np.log1p(split.predicted_price))
+        error = (split.final_price - split.predicted_price).abs().mean()
         assert split.split_r2.to_numpy() == pytest.approx(r2)
-        assert split.split_mae.to_numpy() == pytest.approx((split.final_price - split.predicted_price).abs().mean())
+        assert split.split_mae.to_numpy() == pytest.approx(error)
 
 
 def test_beds_matter_most(spark, training):
@@ -84,11 +85,16 @@ def test_saving_and_loading_changes_no_price(spark, odd_dir, training, model_loc
 
 
 def test_left_out_fields_mean_a_plain_house_but_beds_and_rating_are_needed(spark, training):
-    asked = [(1, 2, 4.5, "house", False, False), (2, 2, 4.5, None, None, None)]
-    asked += [(3, None, 4.5, "villa", True, True), (4, 2, math.nan, "", None, None), (5, -9, 48.0, "yurt", True, None)]
+    asked = [
+        (1, 2, 4.5, "house", False, False),
+        (2, 2, 4.5, None, None, None),
+        (3, None, 4.5, "villa", True, True),
+        (4, 2, math.nan, "", None, None),
+        (5, -9, 48.0, "yurt", True, None),
+    ]
     requests = frame(spark, PRICE_REQUESTS, asked)
     quotes = price.quote(training.forest, requests).orderBy("request_id").collect()
-    bare = price.quote(training.forest, requests.where("request_id = 1").select("request_id", "beds", "rating"))
+    bare = price.quote(training.forest, frame(spark, PRICE_REQUESTS[:3], [asked[0][:3]]))
     assert quotes[0][1:] == quotes[1][1:] == bare.first()[1:]
     assert [row.scored for row in quotes] == [True, True, False, False, True]
     assert [row.predicted_price is not None for row in quotes] == [row.scored for row in quotes]

@@ -79,8 +79,8 @@ def test_customers_stay_on_one_side_however_many_versions_they_have(spark, data_
 def test_nothing_after_the_cutoff_reaches_the_inputs_of_the_forecast(spark, odd_dir, tmp_path):
     transactions = read_transactions(spark, odd_dir)
     is_history = "transaction_date < '2024-10-01' AND created_at < '2024-10-01'"
-    amount = F.col("transaction_amount")
-    altered = transactions.withColumn("transaction_amount", F.when(F.expr(is_history), amount).otherwise(-amount))
+    amount = F.expr(f"if({is_history}, transaction_amount, -transaction_amount)")
+    altered = transactions.withColumn("transaction_amount", amount)
     first, second = (
         spend.forecast(rows, *FORECAST_QUARTER, str(tmp_path), SMALL_FOREST).scored
         for rows in (transactions, altered)

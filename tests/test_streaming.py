@@ -60,13 +60,13 @@ def crash_after_second_write(table):
             raise Stop
         return writes[-1]
 
-    with mock.patch.object(table, "append", append_or_crash), pytest.raises(StreamingQueryException, match="Stop"):
+    with mock.patch.object(table, "append", append_or_crash):
         yield
 
 
 def crash_and_resume(table, job, *arguments):
     """Crash when `table` has a batch that Spark has not marked as done, so that it comes again."""
-    with crash_after_second_write(table):
+    with crash_after_second_write(table), pytest.raises(StreamingQueryException, match="Stop"):
         job(*arguments).awaitTermination()
     job(*arguments).awaitTermination()
 

@@ -46,7 +46,7 @@ def test_ids_are_never_given_twice_even_after_a_replacement(spark, table):
     assert table.read().count() == 20
 
 
-@pytest.mark.parametrize("columns", ["other long", "id string", "id long, extra long", "row_id long, id long"])
+@pytest.mark.parametrize("columns", ["other long", "id string", "id long, more int", "row_id long, id long"])
 def test_rows_with_other_columns_are_rejected(spark, table, columns):
     table.append(spark.range(2))
     with pytest.raises(SchemaMismatchError):
@@ -104,7 +104,13 @@ def test_upserts_replace_all_rows_of_a_key_and_survive_consolidation(spark, tmp_
     assert len(table.folders()) == 2
     assert_same_rows(
         table.outcomes_since(1),
-        [("a", 1, "kept"), ("b", 3, "updated"), ("c", 4, "inserted"), ("c", 5, "inserted"), ("d", 6, "inserted")],
+        [
+            ("a", 1, "kept"),
+            ("b", 3, "updated"),
+            ("c", 4, "inserted"),
+            ("c", 5, "inserted"),
+            ("d", 6, "inserted"),
+        ],
     )
     with pytest.raises(NothingSavedError, match="holds a keyed table"):
         Table(spark, str(tmp_path)).read()
@@ -123,7 +129,8 @@ def test_sorted_files_hold_the_rows_in_name_order(spark, tmp_path, size):
     folder = tmp_path / "export"
     write_sorted(spark.range(size).repartition(3), [F.desc("id")], str(folder))
     files = sorted(folder.glob("*.parquet"))
-    assert [number for file in files for number in pq.read_table(file)["id"].to_pylist()] == [*range(size)][::-1]
+    stored = [number for file in files for number in pq.read_table(file)["id"].to_pylist()]
+    assert stored == list(reversed(range(size)))
     assert_same_rows(read_numbered(spark, str(folder), "position"), [(size - n, n) for n in range(size)])
 
 
