@@ -10,6 +10,7 @@ import sys
 from collections.abc import Sequence
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from ledgerloft import workflows
@@ -126,8 +127,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     LOGGER.setLevel(logging.INFO)
     try:
         command(build_session(master), **options)
-    except LedgerloftError as error:
-        print(f"error: {error}", file=sys.stderr)
+    except (LedgerloftError, AnalysisException) as error:
+        print(f"error: {str(error).splitlines()[0]}", file=sys.stderr)
         return 1
     return 0
 

@@ -10,6 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloft.errors import LedgerloftError
 from ledgerloft.functions.csv_text import decode, encoding_name, split_fields, split_records, unquote
 from ledgerloft.functions.parsing import marker_to_null
 from ledgerloft.operators.skew import for_every_core, join_lookup
@@ -22,8 +23,10 @@ MIN_SHARE_BYTES = 256 << 10
 
 
 def read_files(spark: SparkSession, location: str, max_whole_bytes: int = MAX_WHOLE_FILE_BYTES) -> DataFrame:
-    """The CSV files at or below a path, as a delivery."""
+    """The CSV files at or below a path. Finding none is an error, as loading that would empty a table."""
     found = spark.read.format("binaryFile").options(**CSV_FILE_OPTIONS).load(location)
+    if found.select("path").isEmpty():
+        raise LedgerloftError(f"there is no CSV file with any content in {location}")
     return as_delivery(found, max_whole_bytes)
 
 

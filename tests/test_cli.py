@@ -44,3 +44,10 @@ def test_a_missing_model_is_one_line_and_a_failing_status(spark, small_dir, tmp_
     store = f"{small_dir}/feature_store.parquet"
     assert run("score-spend", model=tmp_path, store=store, output=tmp_path) == 1
     assert capsys.readouterr().err.startswith("error: no model is saved")
+
+
+def test_a_wrong_path_or_an_empty_inbox_writes_nothing(spark, tmp_path, capsys):
+    for files in (tmp_path, tmp_path / "misspelled"):
+        assert run("ingest-listings", files=files, listings=tmp_path / "listings") == 1
+        assert capsys.readouterr().err.count("\n") == 1
+    assert not list(tmp_path.iterdir())
