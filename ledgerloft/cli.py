@@ -6,12 +6,13 @@ An input is a catalog name or, if it holds a slash, a table folder or a Parquet
 import argparse
 import inspect
 import logging
+import pkgutil
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloft import workflows
 from ledgerloft.customers.loading import load_batches, transactions_table
@@ -22,10 +23,15 @@ from ledgerloft.reporting import LOGGER, report
 from ledgerloft.session import build_session
 from ledgerloft.sources.csv_files import read_files
 from ledgerloft.sources.datasets import open_input
+from ledgerloft.sources.schemas import PRICE_REQUESTS, PURCHASES
 from ledgerloft.sources.sorted_files import write_sorted
 from ledgerloft.sources.tables import Table
 from ledgerloft.store import publishing, versions
 from ledgerloft.store.feature_store import FeatureStore
+from ledgerloft.streaming.answers import price_requests
+from ledgerloft.streaming.listings import load_files
+from ledgerloft.streaming.purchases import append_transactions
+from ledgerloft.streaming.runner import Schedule, csv_file_stream, parquet_stream
 
 
 def ingest_listings(spark: SparkSession, files: str, listings: str) -> None:
@@ -93,6 +99,35 @@ def transactions_to_model(spark: SparkSession, transactions: str, output: str, r
     workflows.transactions_to_model(open_input(spark, transactions), output, run_at)
 
 
+def stream_listings(
+    spark: SparkSession, inbox: str, listings: str, progress: str, interval: str | None
+) -> None:
+    """Append the cleaned records of arriving CSV files, each file once."""
+    store, schedule = ListingStore(spark, listings), Schedule(progress, interval)
+    load_files(csv_file_stream(spark, inbox), store, schedule).awaitTermination()
+
+
+def stream_transactions(
+    spark: SparkSession, inbox: str, transactions: str, progress: str, interval: str | None
+) -> None:
+    """Append the purchases of arriving Parquet files, each once."""
+    table, schedule = transactions_table(spark, transactions), Schedule(progress, interval)
+    append_transactions(parquet_stream(spark, inbox, PURCHASES), table, schedule).awaitTermination()
+
+
+def stream_prices(
+    spark: SparkSession, inbox: str, model: str, output: str, progress: str, interval: str | None
+) -> None:
+    """Price the requests in arriving Parquet files, each once."""
+    table, schedule = Table(spark, output), Schedule(progress, interval)
+    price_requests(parquet_stream(spark, inbox, PRICE_REQUESTS), model, table, schedule).awaitTermination()
+
+
+def run_query(spark: SparkSession, query: Callable[..., DataFrame], data: str, output: str) -> None:
+    """Write the result of a ready-made query to a new Parquet folder."""
+    query(spark, data).write.parquet(output)
+
+
 _COMMANDS = (
     ingest_listings,
     train_price,
@@ -105,6 +140,10 @@ _COMMANDS = (
     train_spend,
     score_spend,
     transactions_to_model,
+    stream_listings,
+    stream_transactions,
+    stream_prices,
+    run_query,
 )
 
 _REQUIRED_OPTIONS = {
@@ -116,6 +155,9 @@ _REQUIRED_OPTIONS = {
     "store": "the feature store",
     "model": "the model folder",
     "output": "the folder to write",
+    "inbox": "the folder in which files arrive",
+    "progress": "the folder in which the stream keeps its checkpoint",
+    "data": "a folder with one <table>.parquet per table",
 }
 
 
@@ -133,9 +175,18 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _find_query(name: str) -> Callable[..., DataFrame]:
+    try:
+        return pkgutil.resolve_name(f"ledgerloft.plans.{name.replace('.', ':')}")
+    except (ImportError, AttributeError, ValueError):
+        raise argparse.ArgumentTypeError(f"ledgerloft.plans has no query {name}") from None
+
+
 def _parser() -> argparse.ArgumentParser:
     options = {name: {"help": text, "required": True} for name, text in _REQUIRED_OPTIONS.items()}
     options["customers"] = {"help": "customer ids; all if none is given", "nargs": "*"}
+    options["interval"] = {"help": "how often to look, as in '1 minute'; by default just once"}
+    options["query"] = {"help": "as in store.feature_store_audit", "type": _find_query, "required": True}
     options["run_at"] = {
         "help": "the time that names this run, as in 2025-02-01T00:00; by default now",
         "type": datetime.fromisoformat,

@@ -54,18 +54,19 @@ def unscaled_features(
     return _per_customer(history, blocks, max(sizes), "category").drop("gap_count").fillna(0)
 
 
-def scaled_features(
-    transactions: DataFrame,
-    categories: Sequence[str] = CATEGORIES,
-    scaler: Scaler | None = None,
-    ties_by_amount: bool = False,
-) -> DataFrame:
-    """All features as z-scores, over these customers or by the statistics of a saved `scaler`."""
-    features = unscaled_features(transactions, categories, ties_by_amount=ties_by_amount)
+def standardize(features: DataFrame, scaler: Scaler | None = None) -> tuple[DataFrame, Scaler]:
+    """Features as z-scores, over these customers or by a saved `scaler`, and the statistics used."""
     if scaler is None:
         features = materialize(features)
         scaler = Scaler.fit(features, exclude=["customer_id"])
-    return scaler.transform(features)
+    return scaler.transform(features), scaler
+
+
+def scaled_features(
+    transactions: DataFrame, categories: Sequence[str] = CATEGORIES, scaler: Scaler | None = None
+) -> DataFrame:
+    """All features of a history, standardized."""
+    return standardize(unscaled_features(transactions, categories), scaler)[0]
 
 
 def latest_rolling(transactions: DataFrame, sizes: Sequence[int] = ROLLING_SIZES) -> DataFrame:

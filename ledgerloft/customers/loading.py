@@ -85,11 +85,13 @@ def merge_purchases(table: Table, delivery: DataFrame) -> DataFrame:
         .groupBy(*PURCHASES.names)
         .agg(F.min("delivered_at").alias("created_at"), F.count("*").alias("copies"))
     )
-    # The table is far larger than a delivery, so it is cut down to the offered purchases first.
-    stored = _without_nan(table.read()).select(*PURCHASES.names)
-    held = _join_purchases(stored, offered, "left_semi")
-    new = offered.select(*PURCHASES.names).subtract(held)
-    inserted = table.append(_join_purchases(offered, new, "left_semi").drop("copies"))
+    # The table is far larger than a delivery, so it is cut down to the offered purchases first:
+    # by their dates in the scan, and then exactly.
+    time = F.col("transaction_date")
+    (earliest,) = offered.agg(F.min(time)).first()
+    recent = table.read().where(time.isNull() | (time >= time_literal(earliest or datetime.max)))
+    held = _join_purchases(_without_nan(recent).select(*PURCHASES.names), offered, "left_semi").distinct()
+    inserted = table.append(_join_purchases(offered, held, "left_anti").drop("copies"))
     report("merged %d new purchases into %s", inserted.count, table.location)
     return _join_purchases(inserted.rows, offered.drop("created_at"), "inner")
 

@@ -124,7 +124,8 @@ def spend_percentiles(transactions: DataFrame, steps: int = 500) -> DataFrame:
         .agg(F.coalesce(F.sum("amount"), F.lit(0.0)).alias("total_amount"))
     )
     shares = F.expr(f"array({', '.join(f'{step / steps}D' for step in range(1, steps + 1))})")
-    marks = totals.agg(F.percentile_approx("total_amount", shares, _QUANTILE_ACCURACY)).scalar()
+    quantiles = F.percentile_approx("total_amount", shares, _QUANTILE_ACCURACY).alias("marks")
+    marks = materialize(totals.agg(quantiles)).scalar()
     return with_bin(totals, "passed", F.col("total_amount"), marks, steps).select(
         "customer_id", "total_amount", (F.col("passed") / steps).alias("spend_percentile")
     )

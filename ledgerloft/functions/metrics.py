@@ -1,4 +1,4 @@
-"""Regression metrics as aggregates, so that all splits or segments are judged in one pass."""
+"""Regression metrics as aggregates, so that all splits or segments are measured in one pass."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

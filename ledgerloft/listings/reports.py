@@ -181,10 +181,11 @@ def clipped_price_ranges(listings: DataFrame, deviations: float = 3.0) -> DataFr
     prices = materialize(
         training_set(listings, bounds=(0, math.inf)).groupBy("property_type", "final_price").count()
     )
+    statistics = _log_price_statistics()
     remaining, sizes, results = prices, {}, {}
     for removals in itertools.count():
         still_clipped = []
-        for left in _log_price_statistics(remaining).collect():
+        for left in remaining.groupBy("property_type").agg(*statistics).collect():
             kind = left.property_type
             sizes.setdefault(kind, left.listings)
             results[kind] = (kind, sizes[kind], left.listings, removals, left.cheapest, left.dearest)
@@ -199,12 +200,12 @@ def clipped_price_ranges(listings: DataFrame, deviations: float = 3.0) -> DataFr
         remaining = prices.where(reduce(operator.or_, still_clipped))
 
 
-def _log_price_statistics(prices: DataFrame) -> DataFrame:
+def _log_price_statistics() -> list[Column]:
     logs = moments.merge(moments.repeated(F.log1p("final_price"), F.col("count")))
-    return prices.groupBy("property_type").agg(
+    return [
         logs["count"].alias("listings"),
         moments.mean(logs).alias("mean"),
         moments.population_std(logs).alias("std"),
         F.min("final_price").alias("cheapest"),
         F.max("final_price").alias("dearest"),
-    )
+    ]

@@ -114,7 +114,7 @@ def retrain(
     fit(rows, settings).save(spark, model_location)
     new = Forest.load(spark, model_location)
 
-    def judged(name: str, forest: Forest) -> DataFrame:
+    def errors_of(name: str, forest: Forest) -> DataFrame:
         errors = forest.predict(rows.where("split = 'test'")).agg(*error_columns())
         return errors.select(
             F.lit(name).alias("model"),
@@ -124,7 +124,7 @@ def retrain(
             F.col("dollar_mae").alias("test_mae"),
         )
 
-    return judged("old", old).unionByName(judged("new", new))
+    return errors_of("old", old).unionByName(errors_of("new", new))
 
 
 def request_inputs(requests: DataFrame) -> DataFrame:

@@ -95,7 +95,7 @@ def cross_validate(
         others = rows.where(F.col("fold") != fold)
         return Examples.of(others, layout.with_scaling_of(others), "listing_id")
 
-    def judge(trial: tuple[int, int, int]) -> Row:
+    def errors_of(trial: tuple[int, int, int]) -> Row:
         depth, leaf, fold = trial
         shape = dataclasses.replace(settings, max_depth=depth, min_leaf_rows=leaf)
         forest = Forest.fit(examples[fold], shape)
@@ -107,7 +107,7 @@ def cross_validate(
         return {key: future.result() for key, future in started.items()}
 
     examples = side_by_side(examples_without, numbers)
-    errors = side_by_side(judge, product(sorted(depths, reverse=True), sorted(leaf_sizes), numbers))
+    errors = side_by_side(errors_of, product(sorted(depths, reverse=True), sorted(leaf_sizes), numbers))
     mean_r2 = {
         (depth, leaf): fmean(errors[depth, leaf, fold].r2 for fold in numbers)
         for depth, leaf in product(depths, leaf_sizes)

@@ -37,7 +37,7 @@ def draw(keys: DataFrame, key: str, share: Fraction, seed: int = SEED) -> Column
                 keys = keys.where(bucket_of_lot == bucket)
                 break
             wanted -= size
-        if wanted <= _SORTABLE_KEYS:
+        if size <= _SORTABLE_KEYS:
             break
     last = keys.select(ticket.alias("ticket")).orderBy("ticket").take(wanted)[-1].ticket
     return (lot < last.lot) | ((lot == last.lot) & (F.col(key) <= last.key))

@@ -23,7 +23,7 @@ def read_numbered(spark: SparkSession, location: str, name: str) -> DataFrame:
     """Read a folder made by `write_sorted`, with each row's position from 1 in column `name`.
 
     A position is the row's place in its file plus the sizes of the files before, so numbering
-    needs one count per file and no shuffle of the rows.
+    needs no shuffle of the rows, only one count for each of at most `MAX_FILES` files.
     """
     stored = spark.read.parquet(location)
     rows = stored.select(

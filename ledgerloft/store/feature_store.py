@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from ledgerloft.customers.categories import CATEGORIES, categories_in
 from ledgerloft.functions.times import time_literal
 from ledgerloft.operators.reshaping import numeric_columns
+from ledgerloft.operators.scaling import Scaler
 from ledgerloft.reporting import report
 from ledgerloft.sources.schemas import require_columns
 from ledgerloft.sources.tables import Batch, Table, Written
@@ -34,11 +35,17 @@ class FeatureStore(Table):
         """The snapshot of one run."""
         return self.read().where(F.col("created_at") == time_literal(run_at))
 
-    def publish(self, features: DataFrame, run_at: datetime) -> Written:
-        """Append a snapshot whole, unless that run is published already.
+    def read_run_in_units(self, run_at: datetime) -> DataFrame:
+        """The snapshot of a run that was published with its scaler, in dollars, counts and days."""
+        return Scaler.load(self.spark, self._scaler_location(run_at)).restore(self.read_run(run_at))
+
+    def publish(self, features: DataFrame, run_at: datetime, scaler: Scaler | None = None) -> Written:
+        """Append a snapshot whole, unless that run is published already, and keep its scaler.
 
         The first snapshot creates the store and fixes its columns. One with others is rejected.
         """
+        if scaler is not None and not self.has_run(run_at):
+            scaler.save(self.spark, self._scaler_location(run_at))
         written = self.append(_snapshot(features, run_at), run_batch(run_at))
         report("published features of %d customers to %s", written.count, self.location)
         return written
@@ -58,6 +65,9 @@ class FeatureStore(Table):
         """Drop versions that only repeat the one before. No lookup's features change."""
         return self.replace(versions.without_repeats(self.read()))
 
+    def _scaler_location(self, run_at: datetime) -> str:
+        return f"{self.location}/scalers/{run_at:%Y%m%dT%H%M%S%f}"
+
 
 def run_batch(run_at: datetime) -> Batch:
     """The name under which tables remember a run."""

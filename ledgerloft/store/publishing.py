@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgerloft.customers.categories import column_stem
-from ledgerloft.customers.features import scaled_features
+from ledgerloft.customers.features import standardize, unscaled_features
 from ledgerloft.customers.loading import append_purchases
 from ledgerloft.errors import SchemaMismatchError
 from ledgerloft.functions.times import time_literal
@@ -42,7 +42,8 @@ def publish_history(
     if store.has_run(run_at):
         report("the run of %s is published already", run_at)
         return 0
-    return store.publish(scaled_features(transactions, store.categories(), scaler), run_at).count
+    features, scaler = standardize(unscaled_features(transactions, store.categories()), scaler)
+    return store.publish(features, run_at, scaler).count
 
 
 def load_and_publish(
@@ -56,8 +57,8 @@ def load_and_publish(
         stored = loaded.rows
         if resumed:
             stored = transactions.read().where(F.col("created_at") == time_literal(run_at))
-        features = scaled_features(stored, store.categories(), ties_by_amount=True)
-        customers = store.publish(features, run_at).count
+        features, scaler = standardize(unscaled_features(stored, store.categories(), ties_by_amount=True))
+        customers = store.publish(features, run_at, scaler).count
     return DeliveryRun(loaded.count, customers, _preview(store, run_at))
 
 
@@ -67,13 +68,13 @@ def publish_with_category(
     """Publish a history with one more category, widening the store if it rejects the snapshot."""
     if column_stem(category) != category:
         raise ValueError(f"a stored category must be a lower-case identifier, not {category!r}")
-    features = scaled_features(transactions, sorted({*store.categories(), category}))
+    features, scaler = standardize(unscaled_features(transactions, sorted({*store.categories(), category})))
     try:
-        return store.publish(features, run_at).count
+        return store.publish(features, run_at, scaler).count
     except SchemaMismatchError as rejection:
         report("widening the store: %s", rejection)
     store.widen_for(features)
-    return store.publish(features, run_at).count
+    return store.publish(features, run_at, scaler).count
 
 
 def _preview(store: FeatureStore, run_at: datetime) -> list[Row]:

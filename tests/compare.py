@@ -56,7 +56,7 @@ def _sorted_rows(rows) -> list[tuple]:
 
 
 def _sort_key(row: tuple) -> tuple:
-    """Exact values first. Floats are shifted so that round amounts lie far from a rounding edge."""
+    """Exact values first. Floats are shifted so that whole cents lie far from a rounding edge."""
     exact = ["" if isinstance(value, float) else repr(value) for value in row]
     return exact, [f"{value + 1.234e-7:.5f}" for value in row if isinstance(value, float)]
 

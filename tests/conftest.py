@@ -34,7 +34,7 @@ def small_dir():
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    """Sample data that is large enough to judge models and estimates by."""
+    """Sample data that is large enough to measure models and estimates by."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -3,6 +3,7 @@
 import logging
 
 import pyarrow.parquet as pq
+import pytest
 
 from ledgerloft.cli import main
 from ledgerloft.sources.datasets import open_input
@@ -40,6 +41,24 @@ def test_from_purchases_to_exported_features(spark, small_dir, tmp_path):
     assert values(open_input(spark, str(export)), "customer_id") == [customer] * 2
 
 
+def test_a_stream_command_takes_only_what_is_new_each_time(spark, small_dir, tmp_path):
+    inbox, table, progress = (tmp_path / name for name in ("inbox", "transactions", "progress"))
+    purchases = pq.read_table(f"{small_dir}/incoming_transactions.parquet")
+    inbox.mkdir()
+    for name in ("monday", "tuesday"):
+        pq.write_table(purchases, inbox / f"{name}.parquet")
+        assert run("stream-transactions", inbox=inbox, transactions=table, progress=progress) == 0
+    assert open_input(spark, str(table)).count() == 2 * len(purchases)
+
+
+def test_a_ready_made_query_is_found_by_name(spark, small_dir, tmp_path, capsys):
+    assert run("run-query", query="listings.preview_listings", data=small_dir, output=tmp_path / "rows") == 0
+    assert len(pq.read_table(tmp_path / "rows")) == 5
+    with pytest.raises(SystemExit):
+        run("run-query", query="listings.misspelled", data=small_dir, output=tmp_path)
+    assert "no query listings.misspelled" in capsys.readouterr().err
+
+
 def test_a_missing_model_is_one_line_and_a_failing_status(spark, small_dir, tmp_path, capsys):
     store = f"{small_dir}/feature_store.parquet"
     assert run("score-spend", model=tmp_path, store=store, output=tmp_path) == 1

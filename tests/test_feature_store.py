@@ -3,10 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerloft.customers.features import unscaled_features
 from ledgerloft.customers.loading import transactions_table
 from ledgerloft.errors import SchemaMismatchError
 from ledgerloft.plans.store import copy_store, read_lookups, read_store
-from ledgerloft.plans.transactions import read_delivery
+from ledgerloft.plans.transactions import read_delivery, read_transactions
 from ledgerloft.store import publishing, versions
 from ledgerloft.store.feature_store import FeatureStore
 from ledgerloft.store.serving import ServingTable
@@ -60,7 +61,7 @@ def test_retrieval_takes_ids_literally_and_no_ids_as_everyone(spark, store, snap
 
 def test_a_delivery_run_that_stopped_before_publishing_does_not_load_twice(spark, small_dir, store, tmp_path):
     delivery, table = read_delivery(spark, small_dir), transactions_table(spark, str(tmp_path / "table"))
-    with stopped_before(publishing, "scaled_features"):
+    with stopped_before(publishing, "unscaled_features"):
         publishing.load_and_publish(delivery, table, store, MONDAY)
     run = publishing.load_and_publish(delivery, table, store, MONDAY)
     customers = set(values(delivery, "customer_id")) - {None}
@@ -69,6 +70,14 @@ def test_a_delivery_run_that_stopped_before_publishing_does_not_load_twice(spark
     assert table.read().count() == delivery.count()
 
 
+def test_a_published_run_can_be_read_back_in_its_own_units(spark, odd_dir, store):
+    history = read_transactions(spark, odd_dir)
+    publishing.publish_history(history, store, MONDAY)
+    assert publishing.publish_history(history.where("category = 'grocery'"), store, MONDAY) == 0
+    restored = store.read_run_in_units(MONDAY).drop("feature_id", "created_at")
+    assert_same_rows(restored, unscaled_features(history).to(restored.schema))
+
+
 def test_compacting_changes_no_answer_and_leaves_nothing_to_compact(spark, odd_dir):
     store, lookups = copy_store(spark, odd_dir), read_lookups(spark, odd_dir)
 

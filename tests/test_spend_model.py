@@ -1,4 +1,4 @@
-"""The spend model, the forecast and the segments, judged on held-out rows."""
+"""The spend model, the forecast and the segments, measured on held-out rows."""
 
 import math
 
