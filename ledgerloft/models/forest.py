@@ -1,6 +1,7 @@
 """A random regression forest, together with everything needed to apply it to new rows."""
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
@@ -9,28 +10,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloft.errors import TrainingDataError
+from ledgerloft.functions.names import quoted
 from ledgerloft.functions.numbers import clamp
 from ledgerloft.models.inputs import InputLayout
 from ledgerloft.operators.skew import for_every_core, join_lookup
+from ledgerloft.session import side_by_side
 from ledgerloft.sources.folders import materialize
 from ledgerloft.sources.schemas import require_columns
 from ledgerloft.sources.versions import Versions
 
 POOLS_PER_INPUT = 16
 
-_MIN_POOLS_PER_TASK = 1_000
-_MAX_POOLS_PER_TASK = 500_000
+# Every task shuffles a histogram for every node of a grove, so training uses few, large tasks.
+_USUAL_TASKS = 8
+_POOLS_PER_TASK = (10_000, 500_000)
+# MLlib adds the partition number to the seed, so groves with nearby seeds would share samples.
+_SEED_SPACING = 1_000_003
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The shape of a forest. Every input is eligible at every split."""
+    """The shape of a forest. Every input is eligible at every split.
+
+    MLlib leaves the executors idle between the levels of its trees. Trees are independent of each
+    other, so they are dealt into `groves` that grow side by side and fill each other's pauses.
+    """
 
     trees: int = 100
     max_depth: int = 10
     min_leaf_rows: int = 1
     max_bins: int = 32
     seed: int = 42
+    groves: int = 4
 
 
 @dataclass(frozen=True)
@@ -71,11 +82,8 @@ class Examples:
 
     def vectors(self) -> DataFrame:
         """The pools for MLlib, placed by their values so that a retried task draws the same sample."""
-        cores = self.pools.sparkSession.sparkContext.defaultParallelism
-        tasks = max(
-            min(cores, math.ceil(self.pool_count / _MIN_POOLS_PER_TASK)),
-            math.ceil(self.pool_count / _MAX_POOLS_PER_TASK),
-        )
+        fewest, most = _POOLS_PER_TASK
+        tasks = math.ceil(self.pool_count / min(max(self.pool_count / _USUAL_TASKS, fewest), most))
         identity = [*self.layout.columns, "pool"]
         placed = self.pools.repartition(tasks, *identity).sortWithinPartitions(*identity)
         return placed.select(array_to_vector(self.layout.array()).alias("_inputs"), "label", "weight")
@@ -85,44 +93,56 @@ class Examples:
 class Forest:
     """Trees, input order, levels and scaling. They are saved and loaded only together."""
 
-    model: RandomForestRegressionModel
+    groves: Sequence[RandomForestRegressionModel]
     layout: InputLayout
     training_rows: int
     label_range: tuple[float, float]
 
     @classmethod
     def fit(cls, examples: Examples, settings: ForestSettings) -> "Forest":
-        """Grow the trees with MLlib."""
-        # A leaf's size is its weight, which counts rows. Half a row less absorbs rounding.
-        leaf_share = min((settings.min_leaf_rows - 0.5) / examples.row_count, 0.49)
+        """Grow the trees with MLlib. Every grove learns from all examples."""
         low, high = examples.label_range
         can_split = low < high and examples.row_count >= 2 * settings.min_leaf_rows
-        estimator = RandomForestRegressor(
-            featuresCol="_inputs",
-            weightCol="weight",
-            numTrees=settings.trees,
-            maxDepth=settings.max_depth if can_split else 0,
-            maxBins=settings.max_bins,
-            minWeightFractionPerNode=leaf_share,
-            featureSubsetStrategy="all",
-            seed=settings.seed,
-            cacheNodeIds=True,
-            checkpointInterval=-1,
-        )
-        model = estimator.fit(examples.vectors())
-        return cls(model, examples.layout, examples.row_count, examples.label_range)
+        # A leaf's size is its weight, which counts rows. Half a row less absorbs rounding.
+        leaf_share = (settings.min_leaf_rows - 0.5) / examples.row_count
+        count, vectors = min(settings.groves, settings.trees), examples.vectors()
+
+        def grow(grove: int) -> RandomForestRegressionModel:
+            return RandomForestRegressor(
+                featuresCol="_inputs",
+                weightCol="weight",
+                predictionCol=f"_grove_{grove}",
+                numTrees=len(range(grove, settings.trees, count)),
+                maxDepth=settings.max_depth if can_split else 0,
+                maxBins=settings.max_bins,
+                minWeightFractionPerNode=leaf_share if can_split else 0.0,
+                featureSubsetStrategy="all",
+                seed=settings.seed + grove * _SEED_SPACING,
+                cacheNodeIds=True,
+                checkpointInterval=-1,
+            ).fit(vectors)
+
+        groves = side_by_side(vectors.sparkSession, grow, range(count), count)
+        return cls(groves, examples.layout, examples.row_count, examples.label_range)
+
+    @property
+    def trees(self) -> int:
+        """The number of trees in all groves."""
+        return sum(grove.getNumTrees for grove in self.groves)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `prediction` to a table or a stream. It is null where a numeric input is null."""
         require_columns(rows, self.layout.columns, "rows to score")
-        values, width = F.col("_values"), len(self.layout.names)
         is_complete = sum(map(F.col, self.layout.numeric), F.lit(0.0)).isNotNull()
-        usable = F.when(is_complete, values).otherwise(F.array_repeat(F.lit(0.0), width))
-        prepared = rows.withColumn("_values", self.layout.array())
-        scored = self.model.transform(prepared.withColumn("_inputs", array_to_vector(usable)))
+        zeros = F.array_repeat(F.lit(0.0), len(self.layout.names))
+        inputs = array_to_vector(F.when(is_complete, self.layout.array()).otherwise(zeros))
+        scored = rows.withColumn("_inputs", inputs)
+        for grove in self.groves:
+            scored = grove.transform(scored)
+        mean = sum(F.col(grove.getPredictionCol()) * grove.getNumTrees for grove in self.groves) / self.trees
         # A mean of labels leaves their range only by rounding.
-        prediction = F.when(is_complete, clamp(F.col("prediction"), *self.label_range))
-        return scored.withColumn("prediction", prediction).drop("_values", "_inputs")
+        prediction = F.when(is_complete, clamp(mean, *self.label_range))
+        return scored.select(*map(quoted, rows.columns), prediction.alias("prediction"))
 
     def predict_repeating(self, rows: DataFrame) -> DataFrame:
         """As `predict`, for a table in which inputs repeat a lot: each is scored only once."""
@@ -133,17 +153,22 @@ class Forest:
 
     def importances(self) -> list[tuple[str, float]]:
         """Each input's share of the fall in squared error, highest first, ties by name."""
-        shares = zip(self.layout.names, self.model.featureImportances.toArray().tolist(), strict=True)
-        return sorted(shares, key=lambda pair: (-pair[1], pair[0]))
+        falls = sum(grove.featureImportances.toArray() * grove.getNumTrees for grove in self.groves)
+        shares = (falls / (falls.sum() or 1.0)).tolist()
+        return sorted(zip(self.layout.names, shares, strict=True), key=lambda pair: (-pair[1], pair[0]))
 
     def save(self, spark: SparkSession, location: str, run: str | None = None) -> None:
         """Save in place of any earlier model, which stays usable until this one is complete."""
         versions = Versions(spark, location, "model")
-        trees = versions.new_part()
-        self.model.write().session(spark).save(f"{versions.location}/{trees}")
+        grove_in = {versions.new_part(): grove for grove in self.groves}
+
+        def write(part: str) -> None:
+            grove_in[part].write().session(spark).save(f"{versions.location}/{part}")
+
+        side_by_side(spark, write, grove_in, len(grove_in))
         versions.publish(
             {
-                "trees": trees,
+                "groves": list(grove_in),
                 "layout": self.layout.to_record(),
                 "training_rows": self.training_rows,
                 "label_range": self.label_range,
@@ -156,9 +181,12 @@ class Forest:
         """The model last saved in a folder. Raises `NothingSavedError` if there is none."""
         versions = Versions(spark, location, "model")
         record = versions.read()
-        reader = RandomForestRegressionModel.read().session(spark)
+
+        def read(part: str) -> RandomForestRegressionModel:
+            return RandomForestRegressionModel.read().session(spark).load(f"{versions.location}/{part}")
+
         return cls(
-            reader.load(f"{versions.location}/{record['trees']}"),
+            side_by_side(spark, read, record["groves"], len(record["groves"])),
             InputLayout.from_record(record["layout"]),
             record["training_rows"],
             tuple(record["label_range"]),

@@ -2,11 +2,9 @@
 
 import dataclasses
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from itertools import product
 from statistics import fmean
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Row
@@ -19,6 +17,7 @@ from ledgerloft.models.price import PRICE_FOREST, PRICE_INPUTS, error_columns, l
 from ledgerloft.operators.holdout import with_folds
 from ledgerloft.operators.scaling import Scaler
 from ledgerloft.operators.skew import join_lookup
+from ledgerloft.session import side_by_side
 from ledgerloft.sources.datasets import small_frame
 from ledgerloft.sources.folders import materialize
 
@@ -77,7 +76,7 @@ def cross_validate(
     leaf_sizes: Sequence[int] = (2, 20),
     folds: int = 3,
     settings: ForestSettings = PRICE_FOREST,
-    parallel_fits: int = 4,
+    parallel_fits: int = 6,
 ) -> DataFrame:
     """The R squared of each depth and leaf size on each fold, with the best setting marked.
 
@@ -97,17 +96,13 @@ def cross_validate(
 
     def errors_of(trial: tuple[int, int, int]) -> Row:
         depth, leaf, fold = trial
-        shape = dataclasses.replace(settings, max_depth=depth, min_leaf_rows=leaf)
-        forest = Forest.fit(examples[fold], shape)
+        shape = dataclasses.replace(settings, max_depth=depth, min_leaf_rows=leaf, groves=1)
+        forest = Forest.fit(examples[fold - 1], shape)
         return forest.predict(rows.where(F.col("fold") == fold)).agg(*error_columns()).first()
 
-    def side_by_side(job, arguments) -> dict:
-        with ThreadPoolExecutor(parallel_fits) as threads:
-            started = {key: threads.submit(inheritable_thread_target(spark)(job), key) for key in arguments}
-        return {key: future.result() for key, future in started.items()}
-
-    examples = side_by_side(examples_without, numbers)
-    errors = side_by_side(errors_of, product(sorted(depths, reverse=True), sorted(leaf_sizes), numbers))
+    examples = side_by_side(spark, examples_without, numbers, folds)
+    trials = list(product(sorted(depths, reverse=True), sorted(leaf_sizes), numbers))
+    errors = dict(zip(trials, side_by_side(spark, errors_of, trials, parallel_fits), strict=True))
     mean_r2 = {
         (depth, leaf): fmean(errors[depth, leaf, fold].r2 for fold in numbers)
         for depth, leaf in product(depths, leaf_sizes)

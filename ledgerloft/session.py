@@ -1,8 +1,10 @@
-"""Starting a Spark session, and asking any session about the settings that shape a plan."""
+"""Starting a Spark session, running jobs in one, and asking it about the settings that shape a plan."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 # Results depend on none of these, so jobs run just as well on a session of the caller's own.
@@ -22,6 +24,13 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def side_by_side(spark: SparkSession, job: Callable, arguments: Iterable, at_once: int) -> list:
+    """The results of `job` for each argument, in order, with the Spark jobs of several overlapping."""
+    with ThreadPoolExecutor(at_once) as threads:
+        started = [threads.submit(inheritable_thread_target(spark)(job), value) for value in arguments]
+    return [future.result() for future in started]
+
+
 @contextmanager
 def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change settings of the session for the time being."""

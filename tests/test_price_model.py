@@ -6,6 +6,7 @@ from unittest import mock
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from ledgerloft import workflows
@@ -19,7 +20,7 @@ from ledgerloft.sources.schemas import PRICE_REQUESTS
 from ledgerloft.sources.versions import Versions
 from tests import plain_listings
 from tests.compare import assert_same_rows, r_squared
-from tests.support import frame, stopped_before, values
+from tests.support import frame, plan_of, stopped_before, values
 
 SMALL_FOREST = ForestSettings(trees=5, max_depth=4, min_leaf_rows=2)
 GROUP = ["number_of_beds", "is_desert", "is_luxe"]
@@ -50,7 +51,7 @@ def test_the_forest_is_about_as_good_as_group_means_on_held_out_rows(training, s
     train, test = scored[scored.split == "train"], scored[scored.split == "test"]
     means = test.join(train.groupby(GROUP).label.mean().rename("baseline"), on=GROUP).baseline
     assert len(test) == math.ceil(len(scored) / 5)
-    assert training.forest.training_rows == len(train)
+    assert (training.forest.trees, training.forest.training_rows) == (100, len(train))
     assert training.metrics["test"].r2 >= r_squared(test.label, means.fillna(train.label.mean())) - 0.05
     assert scored.predicted_price.between(train.final_price.min(), train.final_price.max()).all()
 
@@ -216,6 +217,16 @@ def test_pooling_keeps_every_row_in_a_bounded_number_of_examples(rows, scored):
     assert (examples.row_count, total) == (len(scored), pytest.approx(scored.label.sum()))
 
 
+def test_a_prediction_is_the_mean_of_all_trees_and_each_is_asked_once(rows):
+    forest = price.fit(rows, SMALL_FOREST)
+    scored = forest.predict(rows)
+    inputs, prediction = scored.select(forest.layout.array(), "prediction").first()
+    votes = [tree.predict(Vectors.dense(inputs)) for grove in forest.groves for tree in grove.trees]
+    assert len(set(votes)) == SMALL_FOREST.trees
+    assert prediction == pytest.approx(np.mean(votes))
+    assert plan_of(scored).count("UDF(") == len(forest.groves) + 1
+
+
 def test_the_model_does_not_depend_on_the_order_of_the_listings(spark, odd_dir, tmp_path):
     listings = read_listings(spark, odd_dir)
     first = price.train(listings, str(tmp_path), SMALL_FOREST)
@@ -245,7 +256,7 @@ def test_a_stop_while_saving_leaves_the_old_model_whole(spark, rows, tmp_path):
     assert Forest.load(spark, str(tmp_path)).layout.to_record() == old.layout.to_record()
     new.save(spark, str(tmp_path))
     loaded = Forest.load(spark, str(tmp_path))
-    assert (loaded.layout.levels, loaded.model.numFeatures) == (["villa"], 5)
+    assert (loaded.layout.levels, loaded.groves[0].numFeatures, loaded.trees) == (["villa"], 5, 5)
 
 
 def test_the_chain_from_files_to_prices_repeats_no_finished_stage(spark, small_dir, tmp_path):
