@@ -47,6 +47,13 @@ def scored(training):
     return training.scored.toPandas()
 
 
+@pytest.fixture
+def run(spark, sample_dir, training):
+    """Runs a query on the sample data with the forest above, which it would only grow again."""
+    with mock.patch.object(price, "fit", return_value=training.forest):
+        yield lambda query: query(spark, sample_dir)
+
+
 def test_the_forest_is_about_as_good_as_group_means_on_held_out_rows(training, scored):
     train, test = scored[scored.split == "train"], scored[scored.split == "test"]
     means = test.join(train.groupby(GROUP).label.mean().rename("baseline"), on=GROUP).baseline
@@ -67,8 +74,8 @@ def test_training_is_repeatable_and_reports_the_errors_of_its_rows(spark, sample
         assert split.split_mae.to_numpy() == pytest.approx(error)
 
 
-def test_beds_matter_most(spark, training):
-    ranked = price_insights.ranked_importances(spark, training.forest).collect()
+def test_beds_matter_most(run):
+    ranked = run(prices.price_feature_importance).collect()
     assert (ranked[0].feature, ranked[0].importance_rank) == ("number_of_beds", 1)
     assert ranked[0].importance >= 0.5
     assert sum(row.importance for row in ranked) == pytest.approx(1)
@@ -101,7 +108,7 @@ def test_left_out_fields_mean_a_plain_house_but_beds_and_rating_are_needed(spark
     assert [row.predicted_price is not None for row in quotes] == [row.scored for row in quotes]
 
 
-def test_errors_by_segment_equal_those_of_the_scored_rows(training, rows, scored):
+def test_errors_by_segment_equal_those_of_the_scored_rows(run, scored):
     expected = []
     for (kind, desert, luxe), segment in scored.groupby(SEGMENT):
         test = segment[segment.split == "test"]
@@ -109,11 +116,11 @@ def test_errors_by_segment_equal_those_of_the_scored_rows(training, rows, scored
         errors = [miss.abs().mean(), miss.mean(), (test.prediction - test.label).mean()]
         sizes = (len(segment), segment.final_price.mean(), len(test))
         expected.append((kind, int(desert), int(luxe), *sizes, *(errors if len(test) else [None] * 3)))
-    assert_same_rows(price_insights.errors_by_segment(training.forest, rows), expected)
+    assert_same_rows(run(prices.price_errors_by_segment), expected)
 
 
-def test_what_if_equals_scoring_every_changed_row(training, rows, scored):
-    found = {row[:2]: row for row in price_insights.what_if(training.forest, rows).collect()}
+def test_what_if_equals_scoring_every_changed_row(run, training, rows, scored):
+    found = {row[:2]: row for row in run(prices.price_what_if).collect()}
     changed = training.forest.predict(rows.withColumn("is_luxe", F.lit(1)))
     means = {scenario: row.mean_predicted_price for scenario, row in found.items()}
     by_beds = [means["number_of_beds", beds] for beds in range(1, 6)]
@@ -124,14 +131,14 @@ def test_what_if_equals_scoring_every_changed_row(training, rows, scored):
     assert all(means[flag, 1] >= 1.1 * means[flag, 0] for flag in ("is_desert", "is_luxe"))
 
 
-def test_bargains_are_the_lowest_ratios_of_each_type(training, rows, scored):
+def test_bargains_are_the_lowest_ratios_of_each_type(run, scored):
     ratios = scored.assign(ratio=scored.final_price / scored.predicted_price.round(2))
     expected = [
         (kind, rank, listing_id)
         for kind, listings in ratios.sort_values(["ratio", "listing_id"]).groupby("property_type")
         for rank, listing_id in enumerate(listings.listing_id[:20], start=1)
     ]
-    found = price_insights.bargains(training.forest, rows)
+    found = run(prices.underpriced_listings)
     assert_same_rows(found.select("property_type", "bargain_rank", "listing_id"), expected)
 
 
@@ -157,6 +164,20 @@ def test_contributions_are_the_mean_price_changes_over_all_orders(spark, trainin
     )
 
 
+def test_quotes_ranges_and_explanations_agree_and_lie_near_similar_listings(spark, sample_dir, run, scored):
+    quotes, explained = run(prices.score_price_requests), run(prices.explain_price_predictions)
+    shared = ["request_id", "scored", "predicted_price"]
+    assert_same_rows(explained.select(shared), quotes.select(shared))
+    assert_same_rows(run(prices.price_request_ranges).select(shared), quotes.select(shared))
+    parts = explained.where("scored").toPandas()
+    assert (parts.drop(columns=shared).sum(axis=1) - parts.predicted_price).abs().max() < 0.0051
+
+    similar = scored.groupby(["property_type", *GROUP]).label.agg(["mean", "size"]).query("size >= 30")
+    inputs = price.request_inputs(prices.read_requests(spark, sample_dir)).distinct().toPandas()
+    matched = inputs.merge(parts[shared]).join(similar, on=similar.index.names, how="inner")
+    assert (np.log1p(matched.predicted_price) - matched["mean"]).abs().median() < 0.2
+
+
 def test_price_ranges_hold_most_prices_of_listings_that_the_model_never_saw(spark, small_dir, training, rows):
     unseen = price.labelled(read_listings(spark, small_dir)).selectExpr(
         "listing_id AS request_id",
@@ -193,13 +214,19 @@ def test_the_linear_model_solves_the_ridge_equations(spark, data_dir):
 
 
 def test_cross_validation_marks_the_setting_with_the_best_mean(spark, sample_dir, scored):
-    listings = read_listings(spark, sample_dir)
-    found = price_baselines.cross_validate(listings, depths=(1, 5), settings=SMALL_FOREST).toPandas()
+    found = prices.tune_price_forest(spark, sample_dir).toPandas()
     settings = found.groupby(["max_depth", "min_leaf_rows"])
     assert list(settings.fold_rows.sum()) == [len(scored)] * 4
     assert list(found.mean_r2) == pytest.approx(list(settings.r2.transform("mean")))
     assert list(found[found.best].mean_r2) == [found.mean_r2.max()] * 3
-    assert set(found[found.best].max_depth) == {5}
+    group_means = scored.groupby(GROUP).label.transform("mean")
+    assert found.mean_r2.max() == pytest.approx(r_squared(scored.label, group_means), abs=0.08)
+
+
+def test_cross_validation_prefers_a_forest_to_stumps(spark, small_dir):
+    listings = read_listings(spark, small_dir)
+    found = price_baselines.cross_validate(listings, depths=(1, 3), leaf_sizes=(20,), settings=SMALL_FOREST)
+    assert values(found.where("best"), "max_depth") == [3, 3, 3]
 
 
 def test_the_old_and_the_retrained_model_both_fit_the_new_delivery(spark, sample_dir, training):
@@ -259,19 +286,27 @@ def test_a_stop_while_saving_leaves_the_old_model_whole(spark, rows, tmp_path):
     assert (loaded.layout.levels, loaded.groves[0].numFeatures, loaded.trees) == (["villa"], 5, 5)
 
 
+def test_the_chain_from_files_prices_every_request_with_a_fitting_model(spark, sample_dir):
+    priced = prices.listing_files_to_prices(spark, sample_dir).toPandas()
+    asked = set(values(prices.read_requests(spark, sample_dir), "request_id"))
+    assert sorted(priced.request_id) == sorted(asked)
+    assert (priced.scored == priced.predicted_price.notna()).all()
+    assert priced.test_r2.min() >= 0.35
+
+
 def test_the_chain_from_files_to_prices_repeats_no_finished_stage(spark, small_dir, tmp_path):
     files, requests = read_listing_files(spark, small_dir), prices.read_requests(spark, small_dir)
 
-    def run():
+    def attempt():
         return workflows.files_to_prices(files, requests, str(tmp_path), "monday", SMALL_FOREST)
 
     with stopped_before(price, "fit"):
-        run()
+        attempt()
     with mock.patch.object(ListingStore, "replace_from_files", side_effect=AssertionError):
         with stopped_before(price, "quote"):
-            run()
+            attempt()
         with mock.patch.object(price, "fit", side_effect=AssertionError):
-            outcome = run()
+            outcome = attempt()
     assert outcome.loaded_rows == len(plain_listings.loaded_and_rejected(small_dir)[0])
     assert outcome.test_rows == math.ceil(outcome.usable_rows / 5)
     assert_same_rows(outcome.prices, price.score_requests(f"{tmp_path}/model", requests))

@@ -51,6 +51,16 @@ def test_the_chain_from_transactions_beats_the_mean(spark, sample_dir):
     assert error_against_the_mean(scored) <= 0.7
 
 
+def test_the_forecast_beats_the_mean(spark, sample_dir):
+    assert error_against_the_mean(spend_plans.forecast_customer_spend(spark, sample_dir).toPandas()) <= 0.9
+
+
+def test_every_customer_is_scored_once_and_closely(spark, sample_dir):
+    scored = spend_plans.score_customer_spend(spark, sample_dir).toPandas()
+    assert sorted(scored.customer_id) == sorted(set(values(read_store(spark, sample_dir), "customer_id")))
+    assert r_squared(scored.label, scored.prediction) >= 0.75
+
+
 def test_the_loaded_model_scores_newest_versions_as_the_trained_one_did(spark, odd_dir, tmp_path):
     store = read_store(spark, odd_dir)
     with pytest.raises(NothingSavedError):
