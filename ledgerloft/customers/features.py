@@ -20,7 +20,7 @@ from ledgerloft.customers.history import (
     rolling_name,
 )
 from ledgerloft.customers.profiles import profile_columns, tally_columns
-from ledgerloft.functions import moments
+from ledgerloft.functions.moments import Summary
 from ledgerloft.functions.names import named
 from ledgerloft.functions.times import whole_days
 from ledgerloft.operators.reshaping import union_all
@@ -43,10 +43,10 @@ def unscaled_features(
     ties_by_amount: bool = False,
 ) -> DataFrame:
     """All features in dollars, counts and days, with 0 for every undefined number."""
-    amounts = F.col("amounts")
+    amounts = Summary.unpack("amounts")
     blocks = [
         _Block(tally_columns(), profile_columns()),
-        _Block({}, pivot_columns(categories, amounts["count"], amounts["total"])),
+        _Block({}, pivot_columns(categories, amounts.count, amounts.total)),
         _rolling_block(sizes),
         _frequency_block(),
     ]
@@ -135,12 +135,12 @@ def _rolling_block(sizes: Sequence[int]) -> _Block:
     last_amount = last_defined("last_amount", F.col("amount"))
     std_of_pair = F.abs("amount_step") / math.sqrt(2)
     for size in sizes:
-        partial[f"frame_{size}"] = moments.summarize(F.when(F.col("rows_after") < size, F.col("amount")))
-        frame = moments.merge(F.col(f"frame_{size}"))
+        partial[f"frame_{size}"] = Summary.of(F.when(F.col("rows_after") < size, F.col("amount"))).pack()
+        frame = Summary.unpack(f"frame_{size}").merge()
         last_pair = last_defined(f"pair_{size}", F.when(F.col("rows_since_amount") < size, std_of_pair))
-        final[rolling_name(size, "mean")] = F.coalesce(moments.mean(frame), last_amount)
-        final[rolling_name(size, "std")] = F.coalesce(moments.sample_std(frame), last_pair)
-        final[rolling_name(size, "max")] = F.coalesce(frame["high"], last_amount)
+        final[rolling_name(size, "mean")] = F.coalesce(frame.mean, last_amount)
+        final[rolling_name(size, "std")] = F.coalesce(frame.sample_std, last_pair)
+        final[rolling_name(size, "max")] = F.coalesce(frame.high, last_amount)
     return _Block(partial, final)
 
 

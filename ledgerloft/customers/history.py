@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloft.functions import moments
+from ledgerloft.functions.moments import Summary
 from ledgerloft.functions.numbers import finite
 from ledgerloft.functions.times import is_business_hour, is_weekend, whole_days
 from ledgerloft.operators.slicing import Slices, slice_groups
@@ -99,11 +99,11 @@ def rolling_by_days(transactions: DataFrame, spans: Sequence[int] = ROLLING_SIZE
     )
     columns = []
     for name in frames:
-        frame = F.col(name)
+        frame = Summary.unpack(name)
         columns += [
-            frame["count"].alias(f"{name}_count"),
-            moments.mean(frame).alias(f"{name}_mean"),
-            moments.sample_std(frame).alias(f"{name}_std"),
-            frame["high"].alias(f"{name}_max"),
+            frame.count.alias(f"{name}_count"),
+            frame.mean.alias(f"{name}_mean"),
+            frame.sample_std.alias(f"{name}_std"),
+            frame.high.alias(f"{name}_max"),
         ]
     return rows.select("transaction_id", "customer_id", *columns)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloft.customers.history import customer_purchases
-from ledgerloft.functions import moments
+from ledgerloft.functions.moments import Summary
 from ledgerloft.functions.names import named
 from ledgerloft.functions.numbers import flag
 from ledgerloft.functions.times import is_business_hour, is_weekend, time_literal, whole_days
@@ -28,7 +28,7 @@ def tally_columns() -> dict[str, Column]:
         "in_business_hours": F.sum(is_business_hour(time)),
         "first_date": F.min(time),
         "last_date": F.max(time),
-        "amounts": moments.summarize(F.col("amount")),
+        "amounts": Summary.of(F.col("amount")).pack(),
     }
 
 
@@ -37,16 +37,16 @@ def profile_columns() -> dict[str, Column]:
 
     Of equally frequent categories, the lowest by code points is the favourite.
     """
-    amounts = moments.merge(F.col("amounts"))
+    amounts = Summary.unpack("amounts").merge()
     category = F.col("category")
     popularity = F.when(category.isNotNull(), F.struct(-F.col("purchases"), category))
     return {
-        "avg_transaction_amount": moments.mean(amounts),
-        "std_transaction_amount": moments.sample_std(amounts),
-        "min_transaction_amount": amounts["low"],
-        "max_transaction_amount": amounts["high"],
-        "transaction_count": amounts["count"],
-        "total_amount": amounts["total"],
+        "avg_transaction_amount": amounts.mean,
+        "std_transaction_amount": amounts.sample_std,
+        "min_transaction_amount": amounts.low,
+        "max_transaction_amount": amounts.high,
+        "transaction_count": amounts.count,
+        "total_amount": amounts.total,
         "most_frequent_category": F.min(popularity)["category"],
         "category_diversity": F.count(category),
         "customer_lifetime_days": whole_days(F.min("first_date"), F.max("last_date")),
@@ -122,7 +122,7 @@ def _merge_tallies(tallies: DataFrame, *keys: str) -> DataFrame:
         *[F.sum(name).alias(name) for name in counts],
         F.min("first_date").alias("first_date"),
         F.max("last_date").alias("last_date"),
-        moments.merge(F.col("amounts")).alias("amounts"),
+        Summary.unpack("amounts").merge().pack().alias("amounts"),
     )
 
 

@@ -1,108 +1,101 @@
 """A mergeable summary of numbers.
 
-A summary is a struct of `count`, `total`, `spread` (the sum of squared distances from the mean),
-`low` and `high`. Summaries of parts merge into the summary of the whole, so a job can aggregate
-early, keep the result, and add later rows without reading the earlier ones again. A null summary
-stands for no numbers.
+Summaries of parts merge into the summary of the whole, so a job can aggregate early, keep the
+result, and add later rows without reading the earlier ones again.
 """
 
-import operator
-from functools import reduce
+from dataclasses import dataclass
 
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-
-def summarize(value: Column, window: WindowSpec | None = None) -> Column:
-    """Aggregate the non-null values of a group, or of a window frame, into a summary."""
-    aggregates = [F.count(value), F.sum(value), F.regr_sxx(value, value), F.min(value), F.max(value)]
-    return _summary(*_over(aggregates, window))
-
-
-def repeated(value: Column, times: Column) -> Column:
-    """The summary of one value that occurs `times` times."""
-    return _summary(times, value * times, F.lit(0.0), value, value)
-
-
-def merge(part: Column, window: WindowSpec | None = None) -> Column:
-    """Aggregate the summaries of a group, or of a window frame, into one.
-
-    The spread between the parts, sum(count * (part mean - mean) ** 2), is written as a difference
-    of two co-moments. Spark accumulates those around running means, which keeps the precision that
-    a plain sum of squares loses on large values with small differences.
-    """
-    part_mean = F.try_divide(part["total"], part["count"])
-    count, total, within, by_total, by_count, low, high = _over(
-        [
-            F.sum(part["count"]),
-            F.sum(part["total"]),
-            F.sum(part["spread"]),
-            F.regr_sxy(part["total"], part_mean),
-            F.regr_sxy(part["count"], part_mean),
-            F.min(part["low"]),
-            F.max(part["high"]),
-        ],
-        window,
-    )
-    between = F.greatest(by_total - F.try_divide(total, count) * by_count, F.lit(0.0))
-    return _summary(count, total, within + between, low, high)
-
-
-def combine(*parts: Column) -> Column:
-    """Merge two or more non-null summaries that stand in the same row."""
-    count = reduce(operator.add, [part["count"] for part in parts])
-    total = reduce(operator.add, [part["total"] for part in parts])
-    overall = F.try_divide(total, count)
-
-    def spread_around_overall(part: Column) -> Column:
-        offset = F.coalesce(F.try_divide(part["total"], part["count"]) - overall, F.lit(0.0))
-        return part["spread"] + part["count"] * offset * offset
-
-    return _summary(
-        count,
-        total,
-        reduce(operator.add, map(spread_around_overall, parts)),
-        F.least(*[part["low"] for part in parts]),
-        F.greatest(*[part["high"] for part in parts]),
-    )
-
-
-def mean(summary: Column) -> Column:
-    """The mean: null without values, and free of rounding error if all are equal."""
-    return F.when(_all_equal(summary), summary["low"]).otherwise(
-        F.try_divide(summary["total"], summary["count"])
-    )
-
-
-def sample_std(summary: Column) -> Column:
-    """The sample standard deviation: null with fewer than two values, 0 if all are equal."""
-    return _std(summary, summary["count"] - 1)
-
-
-def population_std(summary: Column) -> Column:
-    """The population standard deviation: null without values, 0 if all are equal."""
-    return _std(summary, summary["count"])
-
-
-def _std(summary: Column, degrees: Column) -> Column:
-    deviation = F.sqrt(F.try_divide(summary["spread"], degrees))
-    return F.when(degrees > 0, F.when(_all_equal(summary), 0.0).otherwise(deviation))
-
-
-def _all_equal(summary: Column) -> Column:
-    return summary["low"] == summary["high"]
+_FIELDS = ("count", "total", "spread", "low", "high")
+
+
+@dataclass(frozen=True, eq=False)
+class Summary:
+    """Five expressions that describe some numbers. `spread` sums their squared distances from the mean."""
+
+    count: Column
+    total: Column
+    spread: Column
+    low: Column
+    high: Column
+
+    @classmethod
+    def of(cls, value: Column, window: WindowSpec | None = None) -> "Summary":
+        """Aggregate the non-null values of a group, or of a window frame."""
+        aggregates = [F.count(value), F.sum(value), F.regr_sxx(value, value), F.min(value), F.max(value)]
+        count, total, spread, low, high = _over(aggregates, window)
+        return cls(count, F.zeroifnull(total), F.zeroifnull(spread), low, high)
+
+    @classmethod
+    def repeated(cls, value: Column, times: Column) -> "Summary":
+        """The summary of one value that occurs `times` times."""
+        return cls(times, value * times, F.lit(0.0), value, value)
+
+    @classmethod
+    def unpack(cls, packed: Column | str) -> "Summary":
+        """The summary in a column made by `pack`. For `merge`, a null stands for no numbers."""
+        packed = F.col(packed) if isinstance(packed, str) else packed
+        return cls(*[packed[name] for name in _FIELDS])
+
+    def pack(self) -> Column:
+        """The summary as one struct column, to store or to pass to a later step."""
+        return F.struct(*[getattr(self, name).alias(name) for name in _FIELDS])
+
+    def merge(self, window: WindowSpec | None = None) -> "Summary":
+        """Aggregate the summaries of a group, or of a window frame, into one.
+
+        The spread between the parts, sum(count * (part mean - mean) ** 2), is written as a difference
+        of two co-moments. Spark accumulates those around running means, which keeps the precision
+        that a plain sum of squares loses on large values with small differences.
+        """
+        aggregates = [
+            F.sum(self.count),
+            F.sum(self.total),
+            F.sum(self.spread),
+            F.regr_sxy(self.total, self._quotient),
+            F.regr_sxy(self.count, self._quotient),
+            F.min(self.low),
+            F.max(self.high),
+        ]
+        count, total, within, by_total, by_count, low, high = _over(aggregates, window)
+        between = F.greatest(by_total - F.try_divide(total, count) * by_count, F.lit(0.0))
+        return Summary(F.zeroifnull(count), F.zeroifnull(total), F.zeroifnull(within + between), low, high)
+
+    def combine(self, *others: "Summary") -> "Summary":
+        """Merge this summary with others that stand in the same row."""
+        parts = (self, *others)
+        count, total = sum(part.count for part in parts), sum(part.total for part in parts)
+        overall = F.try_divide(total, count)
+        between = sum(part.count * F.pow(F.zeroifnull(part._quotient - overall), 2) for part in parts)
+        low, high = F.least(*[part.low for part in parts]), F.greatest(*[part.high for part in parts])
+        return Summary(count, total, sum(part.spread for part in parts) + between, low, high)
+
+    @property
+    def mean(self) -> Column:
+        """The mean: null without values, and free of rounding error if all are equal."""
+        return F.when(self.low == self.high, self.low).otherwise(self._quotient)
+
+    @property
+    def sample_std(self) -> Column:
+        """The sample standard deviation: null with fewer than two values, 0 if all are equal."""
+        return self._std(self.count - 1)
+
+    @property
+    def population_std(self) -> Column:
+        """The population standard deviation: null without values, 0 if all are equal."""
+        return self._std(self.count)
+
+    @property
+    def _quotient(self) -> Column:
+        return F.try_divide(self.total, self.count)
+
+    def _std(self, degrees: Column) -> Column:
+        deviation = F.sqrt(F.try_divide(self.spread, degrees))
+        return F.when(degrees > 0, F.when(self.low == self.high, 0.0).otherwise(deviation))
 
 
 def _over(aggregates: list[Column], window: WindowSpec | None) -> list[Column]:
     return aggregates if window is None else [aggregate.over(window) for aggregate in aggregates]
-
-
-def _summary(count: Column, total: Column, spread: Column, low: Column, high: Column) -> Column:
-    zero = F.lit(0)
-    return F.struct(
-        F.coalesce(count, zero).alias("count"),
-        F.coalesce(total, zero).alias("total"),
-        F.coalesce(spread, zero).alias("spread"),
-        low.alias("low"),
-        high.alias("high"),
-    )

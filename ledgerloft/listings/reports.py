@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField
 
-from ledgerloft.functions import moments
+from ledgerloft.functions.moments import Summary
 from ledgerloft.functions.names import named, quoted
 from ledgerloft.functions.numbers import finite, nan_to_null
 from ledgerloft.functions.text import lower_ascii
@@ -201,11 +201,11 @@ def clipped_price_ranges(listings: DataFrame, deviations: float = 3.0) -> DataFr
 
 
 def _log_price_statistics() -> list[Column]:
-    logs = moments.merge(moments.repeated(F.log1p("final_price"), F.col("count")))
+    logs = Summary.repeated(F.log1p("final_price"), F.col("count")).merge()
     return [
-        logs["count"].alias("listings"),
-        moments.mean(logs).alias("mean"),
-        moments.population_std(logs).alias("std"),
+        logs.count.alias("listings"),
+        logs.mean.alias("mean"),
+        logs.population_std.alias("std"),
         F.min("final_price").alias("cheapest"),
         F.max("final_price").alias("dearest"),
     ]

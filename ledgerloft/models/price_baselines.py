@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgerloft.errors import TrainingDataError
-from ledgerloft.functions import moments
+from ledgerloft.functions.moments import Summary
 from ledgerloft.models.forest import Examples, Forest, ForestSettings
 from ledgerloft.models.price import PRICE_FOREST, PRICE_INPUTS, error_columns, labelled
 from ledgerloft.operators.holdout import with_folds
@@ -32,10 +32,11 @@ def group_mean_errors(rows: DataFrame) -> DataFrame:
     groups = materialize(
         rows.where("split = 'train'")
         .groupBy(*BASELINE_GROUP)
-        .agg(moments.summarize(F.col("label")).alias("labels"))
+        .agg(Summary.of(F.col("label")).pack().alias("labels"))
     )
-    overall = groups.agg(moments.mean(moments.merge(F.col("labels")))).scalar()
-    means = groups.select(*BASELINE_GROUP, moments.mean(F.col("labels")).alias("group_mean"))
+    labels = Summary.unpack("labels")
+    overall = groups.agg(labels.merge().mean).scalar()
+    means = groups.select(*BASELINE_GROUP, labels.mean.alias("group_mean"))
     return (
         join_lookup(rows, means, BASELINE_GROUP)
         .withColumn("prediction", F.coalesce("group_mean", overall, F.lit(0.0)))

@@ -15,7 +15,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloft.functions import moments
+from ledgerloft.functions.moments import Summary
 from ledgerloft.functions.times import DAY_MICROS, MINUTE_MICROS, epoch_micros
 from ledgerloft.operators.reshaping import union_all
 from ledgerloft.operators.skew import hot_keys, join_lookup
@@ -32,7 +32,7 @@ def with_trailing_summaries(
     spans: Mapping[str, int],
     busy_rows: int = BUSY_KEY_ROWS,
 ) -> DataFrame:
-    """Add a summary of `value` for each entry of `spans`, column name to number of days.
+    """Add a packed `Summary` of `value` for each entry of `spans`, column name to number of days.
 
     The frame of a row at time t holds the key's rows after t minus that many times 24 hours, up
     to and including t. Keys and times are not null.
@@ -42,7 +42,7 @@ def with_trailing_summaries(
     history = Window.partitionBy(key).orderBy("_at")
     summarized = quiet.withColumns(
         {
-            name: moments.summarize(F.col(value), history.rangeBetween(1 - days * DAY_MICROS, 0))
+            name: Summary.of(F.col(value), history.rangeBetween(1 - days * DAY_MICROS, 0)).pack()
             for name, days in spans.items()
         }
     )
@@ -65,15 +65,16 @@ def _split_by_size(rows: DataFrame, key: str, busy_rows: int) -> tuple[DataFrame
 
 
 def _frames_per_instant(rows: DataFrame, key: str, value: str, spans: Mapping[str, int]) -> DataFrame:
-    instants = rows.groupBy(key, "_at").agg(moments.summarize(F.col(value)).alias("_own"))
+    instants = rows.groupBy(key, "_at").agg(Summary.of(F.col(value)).pack().alias("_own"))
     minutes = _coarsen(instants, key, MINUTE_MICROS)
     days = _coarsen(minutes, key, DAY_MICROS)
+    day = Summary.unpack("_own")
     calendar = Window.partitionBy(key).orderBy("_at")
     frames = days.select(
         key,
         "_at",
         *[
-            moments.merge(F.col("_own"), calendar.rangeBetween(1 - span * DAY_MICROS, -1)).alias(name)
+            day.merge(calendar.rangeBetween(1 - span * DAY_MICROS, -1)).pack().alias(name)
             for name, span in spans.items()
         ],
     )
@@ -83,7 +84,7 @@ def _frames_per_instant(rows: DataFrame, key: str, value: str, spans: Mapping[st
 
 def _coarsen(units: DataFrame, key: str, period: int) -> DataFrame:
     by_period = units.groupBy(key, _start_of(F.col("_at"), period).alias("_at"))
-    return by_period.agg(moments.merge(F.col("_own")).alias("_own"))
+    return by_period.agg(Summary.unpack("_own").merge().pack().alias("_own"))
 
 
 def _add_ends(
@@ -108,23 +109,19 @@ def _add_ends(
     earlier = within.orderBy("_at").rangeBetween(Window.unboundedPreceding, 0 if include_own else -1)
     later = within.orderBy(F.desc("_at")).rangeBetween(Window.unboundedPreceding, -1)
 
-    def copied(days: int) -> Column:
-        return F.when(F.col("_ahead") == days, F.col("_own"))
+    def copied(days: int) -> Summary:
+        return Summary.unpack(F.when(F.col("_ahead") == days, F.col("_own")))
 
-    far_ends = {f"_far_{name}": moments.merge(copied(days), later) for name, days in spans.items()}
+    def whole_frame(name: str) -> Summary:
+        return Summary.unpack(name).combine(Summary.unpack(f"_far_{name}"), Summary.unpack("_near"))
+
+    far_ends = {f"_far_{name}": copied(days).merge(later).pack() for name, days in spans.items()}
     return (
         copies.withColumns(far_ends)
         .where("_ahead = 0")
-        .withColumn("_near", moments.merge(F.col("_own"), earlier))
+        .withColumn("_near", Summary.unpack("_own").merge(earlier).pack())
         .join(middles.withColumnRenamed("_at", "_period"), [key, "_period"])
-        .select(
-            key,
-            "_at",
-            *[
-                moments.combine(F.col(f"_far_{name}"), F.col(name), F.col("_near")).alias(name)
-                for name in spans
-            ],
-        )
+        .select(key, "_at", *[whole_frame(name).pack().alias(name) for name in spans])
     )
 
 

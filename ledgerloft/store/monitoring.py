@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloft.functions import moments
+from ledgerloft.functions.moments import Summary
 from ledgerloft.functions.numbers import finite, flag
 from ledgerloft.operators.reshaping import numeric_columns, stack_columns
 from ledgerloft.operators.skew import join_lookup
@@ -20,24 +20,24 @@ DRIFT_CUTS = (-2.0, -1.0, 0.0, 1.0, 2.0)
 
 def audit_runs(store: DataFrame) -> DataFrame:
     """Per run and numeric feature: whether it is complete and a z-score, and repeated customers."""
-    values = F.col("values")
-    per_feature = _per_run_and_feature(store, finite, moments.summarize(F.col("value")).alias("values"))
+    values = Summary.unpack("values")
+    per_feature = _per_run_and_feature(store, finite, Summary.of(F.col("value")).pack().alias("values"))
     per_run = store.groupBy("created_at").agg(
         F.count("*").alias("row_count"),
         (F.count("*") - F.count_distinct("customer_id")).alias("repeated_customers"),
     )
-    deviation = moments.population_std(values)
-    all_zero = (values["low"] == 0) & (values["high"] == 0)
-    distance = F.greatest(F.abs(moments.mean(values)), F.abs(deviation - 1))
+    deviation = values.population_std
+    all_zero = (values.low == 0) & (values.high == 0)
+    distance = F.greatest(F.abs(values.mean), F.abs(deviation - 1))
     standardized = all_zero | (distance <= STANDARDIZED_TOLERANCE)
     return per_feature.join(per_run, "created_at").select(
         "created_at",
         "feature",
         "row_count",
         "repeated_customers",
-        (F.col("row_count") - values["count"]).alias("missing_values"),
-        values["low"].alias("min_value"),
-        values["high"].alias("max_value"),
+        (F.col("row_count") - values.count).alias("missing_values"),
+        values.low.alias("min_value"),
+        values.high.alias("max_value"),
         deviation.alias("std_value"),
         F.coalesce(standardized, F.lit(False)).alias("standardized"),
     )

@@ -13,7 +13,7 @@ from ledgerloft.customers.history import ROLLING_SIZES, customer_purchases, roll
 from ledgerloft.customers.loading import append_purchases
 from ledgerloft.customers.profiles import ProfileStore
 from ledgerloft.customers.reports import daily_spend
-from ledgerloft.functions import moments
+from ledgerloft.functions.moments import Summary
 from ledgerloft.operators.ordering import top_per_key
 from ledgerloft.session import changed_settings
 from ledgerloft.sources.folders import materialize
@@ -87,11 +87,11 @@ def maintain_rolling_features(
 def _rolling_statistics(last: DataFrame, sizes: Sequence[int]) -> DataFrame:
     columns = [F.max("transaction_date").alias("last_transaction_date")]
     for size in sizes:
-        frame = moments.summarize(F.when(F.col("age") <= size, F.col("amount")))
+        frame = Summary.of(F.when(F.col("age") <= size, F.col("amount")))
         columns += [
-            moments.mean(frame).alias(rolling_name(size, "mean")),
-            moments.sample_std(frame).alias(rolling_name(size, "std")),
-            frame["high"].alias(rolling_name(size, "max")),
+            frame.mean.alias(rolling_name(size, "mean")),
+            frame.sample_std.alias(rolling_name(size, "std")),
+            frame.high.alias(rolling_name(size, "max")),
         ]
     recent = F.collect_list(F.struct(*_PURCHASE)).alias("recent")
     return last.groupBy("customer_id").agg(*columns, recent)

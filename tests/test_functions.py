@@ -6,7 +6,8 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloft.functions import metrics, moments, numbers, parsing, text, times
+from ledgerloft.functions import metrics, numbers, parsing, text, times
+from ledgerloft.functions.moments import Summary
 from ledgerloft.listings.training_set import property_type
 from tests.support import at, frame
 
@@ -90,9 +91,9 @@ def test_metrics(spark, labels, predictions, expected):
 
 def merged_statistics(spark, numbers_by_part):
     rows = frame(spark, "part int, value double", numbers_by_part).repartition(3)
-    parts = rows.groupBy("part").agg(moments.summarize(F.col("value")).alias("summary"))
-    whole = moments.merge(F.col("summary"))
-    return tuple(parts.agg(whole["count"], moments.mean(whole), moments.sample_std(whole)).first())
+    parts = rows.groupBy("part").agg(Summary.of(F.col("value")).pack().alias("summary"))
+    whole = Summary.unpack("summary").merge()
+    return tuple(parts.agg(whole.count, whole.mean, whole.sample_std).first())
 
 
 def test_merged_summaries_keep_small_differences_between_large_values(spark):

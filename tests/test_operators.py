@@ -14,7 +14,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerloft.errors import NothingSavedError
-from ledgerloft.functions import moments
+from ledgerloft.functions.moments import Summary
 from ledgerloft.operators import clustering, holdout
 from ledgerloft.operators.binning import with_bin
 from ledgerloft.operators.ordering import exact_median
@@ -122,7 +122,7 @@ def test_trailing_summaries_of_quiet_and_busy_keys_equal_a_search_of_all_rows(sp
         expected.append((key, end, len(inside), max(inside, default=None), deviation))
     timed = frame(spark, "key string, time timestamp_ntz, value double", rows)
     found = with_trailing_summaries(timed, "key", "time", "value", {"recent": 3}, busy_rows=50)
-    columns = ["recent.count", "recent.high", moments.sample_std(F.col("recent"))]
+    columns = ["recent.count", "recent.high", Summary.unpack("recent").sample_std]
     assert_same_rows(found.select("key", "time", *columns), expected)
 
 
