@@ -132,6 +132,7 @@ def request_skew(rows: DataFrame, requests: DataFrame) -> DataFrame:
     value = F.col("value")
     found = stack_columns(rows, inputs).groupBy("place").agg(F.avg(value), F.min(value), F.max(value))
     ranges = {place: statistics for place, *statistics in found.collect()}
+    # One row per model input, so it is always small enough to broadcast.
     trained = small_frame(
         rows.sparkSession,
         [(place, name, *ranges.get(place, [None] * 3)) for place, name in enumerate(layout.names)],
