@@ -42,11 +42,15 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> bool:
+        """As `create_bytes`, for UTF-8 text."""
+        return self.create_bytes(name, text.encode())
+
+    def create_bytes(self, name: str, content: bytes) -> bool:
         """Make a file appear whole or not at all. False if the name is taken."""
         draft = self._child(f".draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         return not self.has(name) and self._files.rename(draft, self._child(name))
