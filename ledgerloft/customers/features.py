@@ -2,7 +2,7 @@
 
 Features come in blocks: profile, category pivot, latest rolling statistics and purchase frequency.
 A block is a set of aggregates, not a table, so all blocks share one shuffle and one sort of the
-transactions and nothing is joined.
+transactions and nothing is joined. A huge customer's purchases are first set apart and sliced.
 """
 
 import math
@@ -13,12 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloft.customers.categories import CATEGORIES, pivot_columns
-from ledgerloft.customers.history import (
-    ROLLING_SIZES,
-    customer_purchases,
-    in_time_order,
-    rolling_name,
-)
+from ledgerloft.customers.history import ROLLING_SIZES, in_time_order, rolling_name
 from ledgerloft.customers.profiles import profile_columns, tally_columns
 from ledgerloft.functions.moments import Summary
 from ledgerloft.functions.names import named
@@ -50,7 +45,7 @@ def unscaled_features(
         _rolling_block(sizes),
         _frequency_block(),
     ]
-    history = in_time_order(customer_purchases(transactions), max(sizes), ties_by_amount)
+    history = in_time_order(transactions, ["amount", "category"], max(sizes), ties_by_amount)
     return _per_customer(history, blocks, max(sizes), "category").drop("gap_count").fillna(0)
 
 
@@ -71,13 +66,13 @@ def scaled_features(
 
 def latest_rolling(transactions: DataFrame, sizes: Sequence[int] = ROLLING_SIZES) -> DataFrame:
     """The last defined value of each rolling statistic in the customer's history, if any."""
-    history = in_time_order(customer_purchases(transactions), max(sizes))
+    history = in_time_order(transactions, ["amount"], max(sizes))
     return _per_customer(history, [_rolling_block(sizes)], max(sizes), SLICE)
 
 
 def purchase_frequency(transactions: DataFrame) -> DataFrame:
     """The number and mean of the gaps between purchases, each first cut down to whole days."""
-    history = in_time_order(customer_purchases(transactions))
+    history = in_time_order(transactions)
     return _per_customer(history, [_frequency_block()], 1, SLICE)
 
 

@@ -30,8 +30,14 @@ def customer_purchases(transactions: DataFrame) -> DataFrame:
     return transactions.where("customer_id IS NOT NULL").withColumn("amount", usable_amount())
 
 
-def in_time_order(purchases: DataFrame, reach: int = 0, ties_by_amount: bool = False) -> Slices:
-    """Each customer's purchases by date, undated ones last, and then by id.
+def in_time_order(
+    transactions: DataFrame,
+    columns: Sequence[str] = (),
+    reach: int = 0,
+    ties_by_amount: bool = False,
+    dated_only: bool = False,
+) -> Slices:
+    """Each customer's purchases by date, undated ones last, and then by id, with further `columns`.
 
     Ids that were generated within one load say nothing about order. `ties_by_amount` puts the
     amount before them, missing amounts last, which makes results independent of the ids.
@@ -40,7 +46,11 @@ def in_time_order(purchases: DataFrame, reach: int = 0, ties_by_amount: bool = F
     for name in ["transaction_date", "amount"] if ties_by_amount else ["transaction_date"]:
         marks[f"_no_{name}"] = F.col(name).isNull()
         order += [f"_no_{name}", name]
-    return slice_groups(purchases.withColumns(marks), ["customer_id"], [*order, "transaction_id"], reach)
+    purchases = customer_purchases(transactions)
+    if dated_only:
+        purchases = purchases.where("transaction_date IS NOT NULL")
+    rows = purchases.select("transaction_id", "customer_id", "transaction_date", *columns).withColumns(marks)
+    return slice_groups(rows, ["customer_id"], [*order, "transaction_id"], reach, transactions.count())
 
 
 def with_calendar_parts(transactions: DataFrame) -> DataFrame:
@@ -59,10 +69,10 @@ def with_calendar_parts(transactions: DataFrame) -> DataFrame:
 
 def gaps(transactions: DataFrame) -> DataFrame:
     """Number each customer's dated transactions and give the whole days since the one before."""
-    history = in_time_order(customer_purchases(transactions).where("transaction_date IS NOT NULL"))
+    history = in_time_order(transactions, dated_only=True)
     previous = F.lag("transaction_date").over(history.window)
     rows = history.with_columns({"previous_date": previous}, before=1)
-    return history.with_running_sum(rows, "sequence_no", F.lit(1)).select(
+    return history.with_running(rows, sums={"sequence_no": F.lit(1)}).select(
         "transaction_id",
         "customer_id",
         "sequence_no",
@@ -76,7 +86,7 @@ def rolling_by_rows(transactions: DataFrame, sizes: Sequence[int] = ROLLING_SIZE
 
     A row without a usable amount takes a place in the frame but adds no value.
     """
-    history = in_time_order(customer_purchases(transactions), reach=max(sizes))
+    history = in_time_order(transactions, ["amount"], max(sizes))
     columns = {
         rolling_name(size, statistic): aggregate("amount").over(history.window.rowsBetween(1 - size, 0))
         for size in sizes

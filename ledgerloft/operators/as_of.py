@@ -36,7 +36,7 @@ def match_as_of(questions: Timeline, versions: Timeline, key: str) -> DataFrame:
     slices = slice_groups(merged, [key], ["_time", "_is_question", "_id"])
     version = F.when(~F.col("_is_question"), F.struct("_time", "_id"))
     return (
-        slices.with_running_max(slices.rows, "_version", version)
+        slices.with_running(slices.rows, highest={"_version": version})
         .where("_is_question")
         .select(
             F.col("_id").alias(questions.id),

@@ -41,7 +41,7 @@ def exact_median(
     """
     slices = slice_groups(counts, keys, [value])
     totals = counts.groupBy(*keys).agg(F.sum(weight).alias("_total"))
-    ranked = slices.with_running_sum(slices.rows, "_reached", F.col(weight)).join(totals, list(keys))
+    ranked = slices.with_running(slices.rows, sums={"_reached": F.col(weight)}).join(totals, list(keys))
     reached, total = F.col("_reached"), F.col("_total")
     in_middle = (2 * reached >= total) & (2 * (reached - F.col(weight)) <= total)
     return ranked.where(in_middle).groupBy(*keys).agg(F.avg(value).alias(name))

@@ -10,6 +10,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 from ledgerloft.session import fits_broadcast, shuffle_partitions
 
@@ -20,14 +21,15 @@ SHARES_PER_PARTITION = 4
 PROBES_PER_SHARE = 32
 
 
-def probe(rows: DataFrame, per_share: int = PROBES_PER_SHARE) -> DataFrame | None:
+def probe(rows: DataFrame, per_share: int = PROBES_PER_SHARE, total: int | None = None) -> DataFrame | None:
     """About `per_share` random rows for each share, or None if all rows fit into two shares.
 
     A share is a quarter of an even shuffle partition. So the probe's size follows the number of
-    shuffle partitions and not the size of the data.
+    shuffle partitions and not the size of the data. `total` is roughly the number of rows. It saves
+    a scan where that is known for less, as from the footers of the table before it was filtered.
     """
     spark = rows.sparkSession
-    total = rows.count()
+    total = rows.count() if total is None else total
     share = max(
         total // (SHARES_PER_PARTITION * shuffle_partitions(spark)),
         int(spark.conf.get(MIN_SHARE_ROWS_SETTING, str(MIN_SHARE_ROWS))),
@@ -41,9 +43,22 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     probed = probe(rows.select(*keys))
     if probed is None:
         return None
-    sizes = probed.groupBy(F.xxhash64(*keys).alias("hash")).count()
-    hashes = [row.hash for row in sizes.where(F.col("count") >= 2 * PROBES_PER_SHARE).collect()]
-    return F.xxhash64(*keys).isin(hashes) if hashes else None
+    return among(probed.groupBy(*keys).count().where(F.col("count") >= 2 * PROBES_PER_SHARE), keys)
+
+
+def among(few: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A condition, never null, that holds for the keys of a few rows; None if there are none.
+
+    A single text or integer key is compared by value, so that the condition reaches the scan.
+    """
+    key = F.col(keys[0])
+    if len(keys) > 1 or not isinstance(few.schema[keys[0]].dataType, StringType | IntegralType):
+        key = F.xxhash64(*keys)
+    values = [value for (value,) in few.select(key).collect()]
+    if not values:
+        return None
+    listed = key.isin(sorted(set(values) - {None}))
+    return key.isNull() | listed if None in values else key.isNotNull() & listed
 
 
 def join_lookup(

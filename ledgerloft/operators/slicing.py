@@ -4,6 +4,8 @@ A plain window sorts each group in a single task, and adaptive execution cannot
 large group is cut into consecutive slices of its order, and windows run per slice. What a slice
 needs from its neighbours is small: a few borrowed rows for `lag`, `lead` and row frames, and one
 value per slice for running totals. If no group is large, the plan is that of a plain window.
+Otherwise the source is read twice after the probe: for the whole groups, and for the cut ones, which
+are stored with their slice for all steps that need them.
 """
 
 import dataclasses
@@ -13,8 +15,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from ledgerloft.functions.names import named
 from ledgerloft.operators.binning import with_bin
-from ledgerloft.operators.skew import PROBES_PER_SHARE, probe
+from ledgerloft.operators.skew import PROBES_PER_SHARE, among, probe
 from ledgerloft.sources.folders import materialize
 
 SLICE = "_slice"
@@ -24,11 +27,12 @@ _BORROWED = "_borrowed"
 
 @dataclass(frozen=True)
 class _Cuts:
-    """The sorted keys and order values at which a new slice starts, and the rows they concern."""
+    """The sorted keys and order values at which a new slice starts, and the rows apart by kind of group."""
 
     starts: Column
-    count: int
     applies: Column
+    whole_groups: DataFrame
+    cut_groups: DataFrame
 
 
 @dataclass(frozen=True)
@@ -76,15 +80,40 @@ class Slices:
             rows = rows.unionByName(self._lent(after, F.asc, -1))
         return step(rows).where(~F.col(_BORROWED)).drop(_BORROWED)
 
-    def with_running_sum(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
-        """Add the sum of `value` from the start of the group, to `self.rows` or an extension."""
-        return self._with_running(
-            rows, name, value, F.sum, lambda own, earlier: own + F.coalesce(earlier, F.lit(0))
+    def with_running(
+        self,
+        rows: DataFrame,
+        sums: Mapping[str, Column] | None = None,
+        highest: Mapping[str, Column] | None = None,
+        lowest: Mapping[str, Column] | None = None,
+    ) -> DataFrame:
+        """Add sums, maxima and minima from the start of the group, to `self.rows` or an extension."""
+        kinds = ((sums, F.sum, _plus), (highest, F.max, F.greatest), (lowest, F.min, F.least))
+        running = {
+            name: (aggregate, combine, value)
+            for values, aggregate, combine in kinds
+            for name, value in (values or {}).items()
+        }
+        totals = {name: aggregate(value) for name, (aggregate, _, value) in running.items()}
+        so_far = self.window.rowsBetween(Window.unboundedPreceding, 0)
+        rows = rows.withColumns({name: total.over(so_far) for name, total in totals.items()})
+        if self.cuts is None:
+            return rows
+        group = F.struct(*self.keys)
+        earlier = Window.partitionBy("_group").orderBy("_of").rowsBetween(Window.unboundedPreceding, -1)
+        before = {name: aggregate(name).over(earlier) for name, (aggregate, _, _) in running.items()}
+        # One row per slice of a cut group: at most twice the number of cuts.
+        carried = (
+            self.cuts.cut_groups.groupBy(group.alias("_group"), F.col(SLICE).alias("_of"))
+            .agg(*named(totals))
+            .select("_group", "_of", F.struct(*named(before)).alias("_earlier"))
         )
-
-    def with_running_max(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
-        """Add the highest `value` from the start of the group, to `self.rows` or an extension."""
-        return self._with_running(rows, name, value, F.max, F.greatest)
+        same_slice = (group == F.col("_group")) & (F.col(SLICE) == F.col("_of"))
+        combined = {
+            name: combine(F.col(name), F.col("_earlier")[name]) for name, (_, combine, _) in running.items()
+        }
+        joined = rows.join(F.broadcast(carried), same_slice, "left")
+        return joined.withColumns(combined).drop(*carried.columns)
 
     def parts(self) -> list["Slices"]:
         """The whole groups and the cut groups apart.
@@ -93,80 +122,59 @@ class Slices:
         """
         if self.cuts is None:
             return [self]
-        whole = self.rows.where(~self.cuts.applies).withColumn(SLICE, F.lit(0))
         return [
-            dataclasses.replace(self, rows=whole, cuts=None),
-            dataclasses.replace(self, rows=self.rows.where(self.cuts.applies)),
+            dataclasses.replace(self, rows=self.cuts.whole_groups, cuts=None),
+            dataclasses.replace(self, rows=self.cuts.cut_groups),
         ]
 
     def _lent(self, count: int, direction: Callable, shift: int) -> DataFrame:
         """Copies of the rows at one end of each slice, moved into the neighbouring slice."""
         from_end = Window.partitionBy(*self.keys, SLICE).orderBy(*map(direction, self.order))
         return (
-            self.rows.where(self.cuts.applies)
-            .withColumn(_BORROWED, F.row_number().over(from_end))
+            self.cuts.cut_groups.withColumn(_BORROWED, F.row_number().over(from_end))
             .where(F.col(_BORROWED) <= count)
             .withColumns({SLICE: F.col(SLICE) + shift, _BORROWED: F.lit(True)})
         )
 
-    def _with_running(
-        self, rows: DataFrame, name: str, value: Column, aggregate: Callable, combine: Callable
-    ) -> DataFrame:
-        own = aggregate(value).over(self.window.rowsBetween(Window.unboundedPreceding, 0))
-        rows = rows.withColumn(name, own)
-        if self.cuts is None:
-            return rows
-        group = F.struct(*self.keys)
-        earlier = Window.partitionBy("_group").orderBy("_of").rowsBetween(Window.unboundedPreceding, -1)
-        # One row per slice of a cut group: at most twice the number of cuts.
-        carried = (
-            self.rows.where(self.cuts.applies)
-            .groupBy(group.alias("_group"), F.col(SLICE).alias("_of"))
-            .agg(aggregate(value).alias("_earlier"))
-            .withColumn("_earlier", aggregate("_earlier").over(earlier))
-        )
-        same_slice = (group == F.col("_group")) & (F.col(SLICE) == F.col("_of"))
-        return (
-            rows.join(F.broadcast(carried), same_slice, "left")
-            .withColumn(name, combine(F.col(name), F.col("_earlier")))
-            .drop(*carried.columns)
-        )
-
 
 def slice_groups(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], reach: int = 0
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], reach: int = 0, total: int | None = None
 ) -> Slices:
     """Cut the large groups of `rows` along `order`: ascending, nulls first, ending in a unique id.
 
     Every slice of a cut group has at least `reach` rows, because that many probed rows lie between
     two cuts. So borrowing never has to pass over a slice. There are at most about four cuts per
     shuffle partition, and they are fixed here, so a task that is run again slices the same way.
+    Give `rows` only the columns that are needed. For `total`, see `probe`.
     """
     reach = max(reach, PROBES_PER_SHARE)
-    probed = probe(rows.select(*keys, *order), reach)
-    cuts = None if probed is None else _find_cuts(probed, keys, order, reach)
-    if cuts is None:
-        return Slices(rows.withColumn(SLICE, F.lit(0)), keys, order, reach)
-    position = F.when(cuts.applies, F.struct(*keys, *order))
-    return Slices(with_bin(rows, SLICE, position, cuts.starts, cuts.count), keys, order, reach, cuts)
-
-
-def _find_cuts(probed: DataFrame, keys: Sequence[str], order: Sequence[str], spacing: int) -> _Cuts | None:
-    """Cut at every `spacing`-th probed row of a group, as long as that many are still to come."""
+    uncut = Slices(rows.withColumn(SLICE, F.lit(0)), keys, order, reach)
+    probed = probe(rows.select(*keys, *order), reach, total)
+    if probed is None:
+        return uncut
+    starts = materialize(_slice_starts(probed, keys, order, reach))
+    (count,) = starts.select(F.size("starts")).first()
+    if not count:
+        return uncut
+    applies = among(starts.select(F.inline("starts")), keys)
+    whole = uncut.rows.where(~applies)
+    cut = materialize(with_bin(rows.where(applies), SLICE, F.struct(*keys, *order), starts.scalar(), count))
+    return Slices(whole.unionByName(cut), keys, order, reach, _Cuts(starts.scalar(), applies, whole, cut))
+
+
+def _slice_starts(probed: DataFrame, keys: Sequence[str], order: Sequence[str], spacing: int) -> DataFrame:
+    """As one sorted array: every `spacing`-th probed row of a group, while that many are still to come."""
     group = Window.partitionBy(*keys)
     passed, size = F.col("_passed"), F.col("_size")
-    chosen = (
+    return (
         probed.repartition(*keys)
         .distinct()
         .withColumn("_passed", F.row_number().over(group.orderBy(*order)) - 1)
         .withColumn("_size", F.count("*").over(group))
         .where((passed > 0) & (passed % spacing == 0) & (size - passed >= spacing))
-        .select(*probed.columns, F.xxhash64(*keys).alias("_hash"))
+        .agg(F.sort_array(F.collect_list(F.struct(*probed.columns))).alias("starts"))
     )
-    found = chosen.toArrow()
-    if not found.num_rows:
-        return None
-    in_order = F.sort_array(F.collect_list(F.struct(*probed.columns))).alias("starts")
-    starts = materialize(probed.sparkSession.createDataFrame(found, chosen.schema).agg(in_order))
-    hashes = found["_hash"].unique().to_pylist()
-    return _Cuts(starts.scalar(), found.num_rows, F.xxhash64(*keys).isin(hashes))
+
+
+def _plus(own: Column, earlier: Column) -> Column:
+    return own + F.coalesce(earlier, F.lit(0))

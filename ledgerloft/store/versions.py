@@ -85,7 +85,7 @@ def validity_periods(store: DataFrame) -> DataFrame:
         before=1,
         after=1,
     )
-    return history.with_running_sum(rows, "version_no", F.lit(1)).select(
+    return history.with_running(rows, sums={"version_no": F.lit(1)}).select(
         "feature_id",
         "customer_id",
         "version_no",

@@ -54,8 +54,7 @@ def test_sliced_windows_equal_plain_windows(skewed, as_if_large):
     running = {"total": F.sum("value").over(plain), "record": F.max("id").over(plain)}
     slices = slice_groups(skewed, ["key"], ["time", "id"], reach=40)
     found = slices.with_columns(neighbours(slices.window), before=40, after=2)
-    found = slices.with_running_sum(found, "total", F.col("value"))
-    found = slices.with_running_max(found, "record", F.col("id"))
+    found = slices.with_running(found, sums={"total": F.col("value")}, highest={"record": F.col("id")})
     assert_same_rows(found.drop(SLICE), skewed.withColumns(neighbours(plain) | running))
 
 
