@@ -75,18 +75,15 @@ class ProfileStore:
         """
         if self.profiles.holds(batch):
             return
-        new = _tally(purchases)
-        if self.tallies.holds(batch):
-            touched = self._stored_tallies(new)
-        elif self.tallies.exists():
-            merged = _merge_tallies(self._stored_tallies(new).unionByName(new))
-            touched = self.tallies.upsert(merged, batch).rows
+        tallies = _tally(purchases)
+        if self.tallies.exists():
+            new = materialize(tallies)
+            tallies = self.tallies.lookup(new)
+            if not self.tallies.holds(batch):
+                tallies = self.tallies.upsert(_merge_tallies(tallies.unionByName(new)), batch).rows
         else:
-            touched = self.tallies.upsert(new, batch).rows
-        self.profiles.upsert(_profiles(touched), batch)
-
-    def _stored_tallies(self, customers: DataFrame) -> DataFrame:
-        return self.tallies.read().join(customers, "customer_id", "left_semi")
+            tallies = self.tallies.upsert(tallies, batch).rows
+        self.profiles.upsert(_profiles(tallies), batch)
 
 
 def profiles_as_of(transactions: DataFrame, cutoffs: Sequence[date]) -> DataFrame:

@@ -17,6 +17,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def sql_text(text: str) -> str:
+    """A string literal of Spark SQL. `$` is escaped too, as `${...}` would be taken for a setting."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
+
+
 def fingerprint(text: str) -> str:
     """A short, stable suffix that tells apart texts which would share a column name."""
     return hashlib.sha256(text.encode()).hexdigest()[:8]

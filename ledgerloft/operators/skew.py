@@ -12,13 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
-from ledgerloft.session import fits_broadcast, shuffle_partitions
+from ledgerloft.session import estimated_bytes, fits_broadcast, shuffle_partitions
 
 # Session setting: groups are never cut into shares of fewer rows than this.
 MIN_SHARE_ROWS_SETTING = "spark.ledgerloft.minShareRows"
 MIN_SHARE_ROWS = 50_000
 SHARES_PER_PARTITION = 4
 PROBES_PER_SHARE = 32
+SMALL_BYTES_PER_CORE = 4 << 20
 
 
 def probe(rows: DataFrame, per_share: int = PROBES_PER_SHARE, total: int | None = None) -> DataFrame | None:
@@ -95,3 +96,9 @@ def join_lookup(
 def for_every_core(rows: DataFrame, *keys: str) -> DataFrame:
     """Spread rows that are few in bytes but costly to process, which Spark would give to one task."""
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
+def spread_if_small(rows: DataFrame, *keys: str) -> DataFrame:
+    """As `for_every_core`, but only for input that is too small for Spark to split by itself."""
+    small = SMALL_BYTES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    return for_every_core(rows, *keys) if estimated_bytes(rows) < small else rows

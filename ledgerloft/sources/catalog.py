@@ -1,38 +1,72 @@
 """Giving a table a name in the Spark catalog, so that SQL users can query it."""
 
+from collections.abc import Mapping, Sequence
+from itertools import groupby
+
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
-from ledgerloft.functions.names import quoted
-from ledgerloft.sources.tables import Table
+from ledgerloft.functions.names import quoted, sql_text
 
 
-def table_location(spark: SparkSession, name: str, namespace_location: str | None = None) -> str:
-    """The folder for the table `namespace.table`, after creating the namespace if it is missing.
+def is_name(location: str) -> bool:
+    """Whether a text names a catalog table. One with a slash is a path."""
+    return "/" not in location
 
-    A new namespace goes to `namespace_location`, or else into the session's warehouse.
-    """
-    namespace, _, table = name.rpartition(".")
-    namespace = _quote_parts(namespace or spark.catalog.currentDatabase())
-    place = f" LOCATION '{_escape(namespace_location)}'" if namespace_location else ""
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}{place}")
-    details = dict(spark.sql(f"DESCRIBE NAMESPACE {namespace}").collect())
-    return f"{details['Location']}/{table}"
+
+def create_namespace(spark: SparkSession, namespace: str, location: str | None = None) -> None:
+    """Create a namespace if it is missing: in `location`, or else in the session's warehouse."""
+    place = f" LOCATION {sql_text(location)}" if location else ""
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quote_parts(namespace)}{place}")
+
+
+def namespace_of(spark: SparkSession, name: str) -> str:
+    """The namespace in `namespace.table`, or the current one."""
+    return name.rpartition(".")[0] or spark.catalog.currentDatabase()
+
+
+def has_table(spark: SparkSession, name: str) -> bool:
+    """Whether the catalog knows a table or view."""
+    return spark.catalog.tableExists(_quote_parts(name))
 
 
-def register(table: Table, name: str) -> None:
-    """Point a catalog name at a table that has just been replaced.
+def table_location(spark: SparkSession, name: str) -> str:
+    """The folder of a named table: in that of its namespace, or where a new namespace would get one."""
+    namespace = namespace_of(spark, name)
+    if spark.catalog.databaseExists(_quote_parts(namespace)):
+        parent = dict(spark.sql(f"DESCRIBE NAMESPACE {_quote_parts(namespace)}").collect())["Location"]
+    else:
+        parent = f"{spark.conf.get('spark.sql.warehouse.dir')}/{namespace.rpartition('.')[2].lower()}.db"
+    return f"{parent}/{name.rpartition('.')[2].lower()}"
 
-    The name is a view, because redefining a view switches files and columns in one step.
+
+def register(
+    spark: SparkSession,
+    name: str,
+    schema: StructType,
+    location: str,
+    parts: Sequence[str],
+    derived: Mapping[str, str],
+) -> None:
+    """Point a name at the Parquet folders `parts` below `location`. `derived` has SQL for some columns.
+
+    The name is a view, because redefining a view switches files and columns in one step. Folders
+    that were written before a column was added show null there.
     """
-    (folder,) = table.folders()
-    name = _quote_parts(name)
-    verb = "ALTER" if table.spark.catalog.tableExists(name) else "CREATE"
-    table.spark.sql(f"{verb} VIEW {name} AS SELECT * FROM parquet.{quoted(folder)}")
 
+    def selected(stored: Sequence[str]) -> str:
+        nulls = {field.name: f"CAST(NULL AS {field.dataType.simpleString()})" for field in schema}
+        known = {column: quoted(column) for column in stored} | dict(derived if stored else {})
+        return ", ".join(f"{known.get(column, null)} AS {quoted(column)}" for column, null in nulls.items())
 
-def _quote_parts(name: str) -> str:
-    return ".".join(map(quoted, name.split(".")))
+    queries = []
+    for stored, alike in groupby(parts, lambda part: spark.read.parquet(f"{location}/{part}").columns):
+        folders = location + "/{" + ",".join(alike) + "}"
+        queries.append(f"SELECT {selected(stored)} FROM parquet.{quoted(folders)}")
+    query = " UNION ALL ".join(queries) or f"SELECT {selected([])} WHERE false"
+    create_namespace(spark, namespace_of(spark, name))
+    spark.sql(f"{'ALTER' if has_table(spark, name) else 'CREATE'} VIEW {_quote_parts(name)} AS {query}")
 
 
-def _escape(text: str) -> str:
-    return text.replace("\\", "\\\\").replace("'", "\\'")
+def _quote_parts(name: str) -> str:
+    return ".".join(map(quoted, name.split(".")))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ledgerloft.sources import catalog
 from ledgerloft.sources.tables import Table
 
 
@@ -17,10 +18,11 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def open_input(spark: SparkSession, location: str) -> DataFrame:
     """Read a catalog name or, if `location` holds a slash, a table folder or plain Parquet."""
-    if "/" not in location:
-        return spark.table(location)
-    table = Table(spark, location)
-    return table.read() if table.exists() else spark.read.parquet(location)
+    is_name = catalog.is_name(location)
+    table = Table(spark, catalog.table_location(spark, location) if is_name else location)
+    if table.exists():
+        return table.read()
+    return spark.table(location) if is_name else spark.read.parquet(location)
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:

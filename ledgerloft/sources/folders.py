@@ -87,6 +87,11 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/ledgerloft/{purpose}-{uuid.uuid4().hex}"
 
 
+def new_step_folder(spark: SparkSession) -> str:
+    """An empty folder in the shared one, which lasts until the application ends."""
+    return Folder(spark, f"{shared_folder(spark)}/ledgerloft/steps").new_temporary_folder()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into Parquet in the shared folder, and read them from there.
 
@@ -94,7 +99,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     the optimizer its real size. It lasts until the application ends.
     """
     spark = rows.sparkSession
-    location = Folder(spark, f"{shared_folder(spark)}/ledgerloft/steps").new_temporary_folder()
+    location = new_step_folder(spark)
     rows.write.mode("append").parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
 

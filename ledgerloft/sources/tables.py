@@ -5,6 +5,7 @@ finished Parquet folders belong to it, its schema, its highest id, and the batch
 """
 
 import dataclasses
+import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
@@ -12,8 +13,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerloft.errors import RowCountError, SchemaMismatchError
+from ledgerloft.errors import LedgerloftError, RowCountError, SchemaMismatchError
 from ledgerloft.functions.names import quoted
+from ledgerloft.operators.matching import matching
+from ledgerloft.reporting import report_list
+from ledgerloft.session import estimated_bytes
+from ledgerloft.sources import catalog
 from ledgerloft.sources.folders import Folder
 from ledgerloft.sources.schemas import require_schema
 from ledgerloft.sources.versions import Versions
@@ -52,15 +57,32 @@ class _State:
 
 
 class Table:
-    """A table in a folder. Rows written without `id_column` get ids that no row has had before."""
+    """A table in a folder or, if `location` holds no slash, under a name in the catalog.
+
+    A name shows every finished write to SQL. Rows written without `id_column` get ids that no row
+    has had before. With `sorted_by`, files are sorted, so that lookups skip most of their pages.
+    """
 
     KIND = "table"
+    MAX_PARTS = 16
+    # Rewriting a folder of this size would cost more than listing it ever does.
+    SETTLED_BYTES: float = 16 << 30
 
-    def __init__(self, spark: SparkSession, location: str, id_column: str | None = None):
+    def __init__(
+        self, spark: SparkSession, location: str, id_column: str | None = None, sorted_by: Sequence[str] = ()
+    ):
         self.spark = spark
         self.id_column = id_column
-        self.versions = Versions(spark, location, self.KIND)
+        self.sorted_by = list(sorted_by)
+        self.name = location if catalog.is_name(location) else None
+        folder = catalog.table_location(spark, location) if self.name else location
+        self.versions = Versions(spark, folder, self.KIND)
         self.location = self.versions.location
+        if self.name and self.exists():
+            # A run may have stopped just before this step, or the catalog may not outlast a session.
+            self._register(self._state())
+        elif self.name and catalog.has_table(spark, self.name):
+            raise LedgerloftError(f"{self.name} exists, but is not kept in {self.location}")
 
     def exists(self) -> bool:
         """Whether any version has been published."""
@@ -85,14 +107,13 @@ class Table:
         state = self._state(version)
         return self._scan(state.schema, state.parts)
 
-    def pending(self, batches: Iterable[Batch]) -> list[Batch]:
-        """Those of the batches that have not been written yet."""
-        state = self._state_or_empty()
-        return [batch for batch in batches if not state.holds(batch)]
+    def last_batch(self, name: str) -> int:
+        """The number of the last batch written under a name, or -1."""
+        return self._state_or_empty().batches.get(name, -1)
 
     def holds(self, batch: Batch) -> bool:
         """Whether the batch has been written."""
-        return not self.pending([batch])
+        return self._state_or_empty().holds(batch)
 
     def create_if_missing(self, schema: StructType) -> None:
         """Start an empty table, unless there is one."""
@@ -110,6 +131,7 @@ class Table:
         """Add rows with exactly the table's columns, or nothing if the batches are already held."""
         if self.id_column in rows.columns:
             raise SchemaMismatchError(f"{self.id_column} is generated and cannot be appended")
+        self._merge_small_folders()
         state = self._state_or_empty()
         rows = self._with_generated(rows, state)
         if state.version:
@@ -122,30 +144,62 @@ class Table:
         return self._write(self._with_generated(rows, state), state, batches)
 
     def consolidate(self, keep: int = 0) -> None:
-        """After many small writes, rewrite all but the first `keep` folders into one."""
+        """Rewrite all but the first `keep` folders into one."""
         state = self._state()
         rows = self._scan(state.schema, state.parts[keep:])
+        if self.sorted_by:
+            rows = rows.repartitionByRange(*self.sorted_by)
         self._write(rows, dataclasses.replace(state, parts=state.parts[:keep]), [])
 
+    def _merge_small_folders(self) -> None:
+        """Keep the folders after the last settled one below `MAX_PARTS`.
+
+        A folder is rewritten only together with newer ones of at least its size. So a row is
+        rewritten a logarithmic number of times, however long a stream runs.
+        """
+        state = self._state_or_empty()
+        if len(state.parts) < self.MAX_PARTS:
+            return
+        sizes = [estimated_bytes(self._scan(state.schema, [part])) for part in state.parts[-self.MAX_PARTS :]]
+        if max(sizes) < self.SETTLED_BYTES:
+            while len(sizes) > 2 and sizes[0] > sum(sizes[1:]):
+                sizes.pop(0)
+            self.consolidate(keep=len(state.parts) - len(sizes))
+
     def _write(self, rows: DataFrame, state: _State, batches: Sequence[Batch]) -> Written:
         if batches and all(map(state.holds, batches)):
             return Written(self._scan(rows.schema, []), 0)
+        if self.sorted_by:
+            rows = rows.sortWithinPartitions(*self.sorted_by)
         observation = Observation()
         highest_id = F.max(self.id_column or F.lit(0)).alias("highest_id")
-        parts = self._write_files(rows.observe(observation, F.count("*").alias("rows"), highest_id))
-        stored = self._scan(rows.schema, parts)
-        sent, count = observation.get, stored.count()
-        if count != sent["rows"]:
-            raise RowCountError(f"sent {sent['rows']} rows to {self.location}, found {count}")
+        parts = self._write_files(rows.observe(observation, F.count("*").alias("sent"), highest_id))
+        return self._commit(state, rows.schema, parts, batches, **observation.get)
+
+    def _commit(
+        self,
+        state: _State,
+        schema: StructType,
+        parts: Sequence[str],
+        batches: Sequence[Batch],
+        sent: int,
+        highest_id: int | None,
+    ) -> Written:
+        stored = self._scan(schema, parts)
+        count = stored.count()
+        if count != sent:
+            raise RowCountError(f"sent {sent} rows to {self.location}, found {count}")
         self._publish(
             dataclasses.replace(
                 state,
                 columns=stored.schema.jsonValue(),
                 parts=[*state.parts, *parts],
-                highest_id=max(state.highest_id, sent["highest_id"] or 0),
+                highest_id=max(state.highest_id, highest_id or 0),
                 batches=state.batches | {batch.name: batch.number for batch in batches},
             )
         )
+        if state.version and not state.parts and (unused := self.unused_folders()):
+            report_list(f"folders that {self.location} no longer uses", unused)
         return Written(stored, count)
 
     def _write_files(self, rows: DataFrame) -> list[str]:
@@ -179,32 +233,45 @@ class Table:
     def _publish(self, state: _State) -> None:
         record = dataclasses.asdict(state) | {"version": state.version + 1}
         self.versions.publish(record, after=state.version)
+        if self.name:
+            self._register(state)
+
+    def _register(self, state: _State) -> None:
+        derived = self._derived(state.schema)
+        catalog.register(self.spark, self.name, state.schema, self.location, state.parts, derived)
+
+    def _derived(self, schema: StructType) -> dict[str, str]:
+        """The columns that are not read from the files, with the SQL that computes them."""
+        return {}
 
 
 class KeyedTable(Table):
-    """A table that is changed by key. Keys are never null.
+    """A table in a folder that is changed by key. Keys are never null.
 
-    An upsert writes only the changed rows, and reading hides the rows that they supersede. The
-    changes are folded into the rest after `MAX_PARTS` upserts, which bounds the cost of reading.
+    An upsert writes only the changed rows, and reading hides the rows that they supersede.
     """
 
     KIND = "keyed table"
-    MAX_PARTS = 16
+    # Superseded rows go only when their folder is rewritten.
+    SETTLED_BYTES = math.inf
     _WRITTEN_IN = "_written_in"
 
     def __init__(self, spark: SparkSession, location: str, keys: Sequence[str]):
-        super().__init__(spark, location)
+        super().__init__(spark, Folder(spark, location).location, sorted_by=keys)
         self.keys = list(keys)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The newest rows of every key."""
         return super().read(version).drop(self._WRITTEN_IN)
 
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The newest rows of the keys in `wanted`. Only those rows are shuffled; see `matching`."""
+        state = self._state()
+        found = matching(super()._scan(state.schema, state.parts), wanted, self.keys)
+        return self._newest(found).drop(self._WRITTEN_IN)
+
     def upsert(self, rows: DataFrame, *batches: Batch) -> Written:
         """Put `rows` in the place of all stored rows with the same keys."""
-        state = self._state_or_empty()
-        if len(state.parts) >= self.MAX_PARTS:
-            self.consolidate()
         written = self.append(rows, *batches)
         return Written(written.rows.drop(self._WRITTEN_IN), written.count)
 
@@ -229,10 +296,11 @@ class KeyedTable(Table):
             return base
         changes = super()._scan(schema, parts[1:])
         unchanged = base.join(changes, self.keys, "left_anti")
-        if len(parts) > 2:
-            age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(self._WRITTEN_IN)))
-            changes = changes.withColumn("_age", age).where("_age = 1").drop("_age")
-        return changes.unionByName(unchanged)
+        return (self._newest(changes) if len(parts) > 2 else changes).unionByName(unchanged)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(self._WRITTEN_IN)))
+        return rows.withColumn("_age", age).where("_age = 1").drop("_age")
 
 
 class SnapshotTable(Table):

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloft.operators.skew import join_lookup
+from ledgerloft.sources.folders import materialize
 from ledgerloft.sources.tables import KeyedTable, Written
 from ledgerloft.store.versions import VERSION_ORDER, latest
 
@@ -18,8 +19,8 @@ class ServingTable(KeyedTable):
         """Take in the versions that are newer than those held, so order and replays do not matter."""
         offered = latest(store_rows)
         if self.exists():
-            version = F.struct(*VERSION_ORDER)
-            held = self.read().select("customer_id", version.alias("_held"))
+            offered, version = materialize(offered), F.struct(*VERSION_ORDER)
+            held = self.lookup(offered).select("customer_id", version.alias("_held"))
             is_newer = F.col("_held").isNull() | (version > F.col("_held"))
             offered = offered.join(held, "customer_id", "left").where(is_newer).drop("_held")
         return self.upsert(offered)

@@ -1,7 +1,8 @@
 """Streams of questions, each answered once however often and however late it is retried.
 
 The table of answers is the memory of what has been answered. `dropDuplicates` would need either a
-watermark, which drops late questions, or a second copy of every id in the state store.
+watermark, which drops late questions, or a second copy of every id in the state store. Give the table
+the id as `sorted_by`, so that a small batch reads only a few of its pages.
 """
 
 from collections.abc import Callable
@@ -12,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloft.models import price
 from ledgerloft.models.forest import Forest
+from ledgerloft.operators.matching import matching
 from ledgerloft.sources.folders import materialize
 from ledgerloft.sources.tables import Batch, Table
 from ledgerloft.store.serving import answer_lookups
@@ -38,6 +40,14 @@ def price_requests(
     return start(quotes, schedule, _once_per_id(answers, "request_id", lambda new: new))
 
 
+def unanswered(questions: DataFrame, answers: DataFrame, key: str) -> DataFrame:
+    """The questions of a batch that have no answer yet. Of the answers, only ids are read, in place."""
+    # The range lets the scan skip answers by their Parquet statistics when ids rise.
+    low, high = questions.agg(F.min(key), F.max(key)).first()
+    answered = matching(answers.select(key).where(F.col(key).between(low, high)), questions, [key])
+    return questions.join(answered, key, "left_anti")
+
+
 def _once_per_id(
     answers: Table, key: str, answer: Callable[[DataFrame], DataFrame]
 ) -> Callable[[DataFrame, Batch], None]:
@@ -46,9 +56,7 @@ def _once_per_id(
             return
         new = materialize(rows.distinct())
         if answers.exists():
-            # The range lets the scan skip answers by their Parquet statistics when ids rise.
-            low, high = new.agg(F.min(key), F.max(key)).first()
-            new = new.join(answers.read().where(F.col(key).between(low, high)), key, "left_anti")
+            new = unanswered(new, answers.read(), key)
         answers.append(answer(new), batch)
 
     return write

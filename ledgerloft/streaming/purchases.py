@@ -77,7 +77,7 @@ def maintain_rolling_features(
         purchases = customer_purchases(rows).select("customer_id", *_PURCHASE).dropna()
         if table.exists():
             purchases = materialize(last_purchases(purchases).drop("age"))
-            stored = table.read().join(purchases, "customer_id", "left_semi")
+            stored = table.lookup(purchases)
             purchases = purchases.unionByName(stored.select("customer_id", F.inline("recent")))
         table.upsert(_rolling_statistics(last_purchases(purchases), sizes), batch)
 

@@ -116,6 +116,23 @@ def test_upserts_replace_all_rows_of_a_key_and_survive_consolidation(spark, tmp_
         Table(spark, str(tmp_path)).read()
 
 
+def test_a_hundred_batches_leave_few_folders_and_never_rewrite_a_large_one(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table.upsert(spark.range(300_000).withColumn("batch", F.lit(-1)))
+    (large,) = table.folders()
+    for number in range(100):
+        table.upsert(frame(spark, "id long, batch int", [(number % 7, number)]), Batch("feed", number))
+        assert len(table.folders()) <= table.MAX_PARTS
+    assert table.folders()[0] == large and table.read().count() == 300_000
+    assert_same_rows(table.lookup(frame(spark, "id long", [(1,), (7,), (-1,), (None,)])), [(1, 99), (7, -1)])
+
+
+def test_the_name_of_someone_elses_table_is_refused(spark):
+    spark.sql("CREATE VIEW default.not_ours AS SELECT 1 AS id")
+    with pytest.raises(LedgerloftError, match="exists, but"):
+        Table(spark, "default.not_ours")
+
+
 def test_replacing_snapshots_leaves_the_others_alone(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path), "day")
     days = [date(2024, month, 1) for month in (1, 2, 3)]
