@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from ledgerloft.customers.categories import CATEGORIES
 from ledgerloft.customers.history import usable_amount
 from ledgerloft.errors import LedgerloftError
-from ledgerloft.functions.numbers import nan_to_null
+from ledgerloft.functions.numbers import flag, nan_to_null
 from ledgerloft.functions.times import more_than_hours, time_literal
+from ledgerloft.operators.matching import matching
+from ledgerloft.operators.reshaping import union_all
 from ledgerloft.operators.skew import join_lookup
 from ledgerloft.reporting import report
 from ledgerloft.sources.folders import materialize
@@ -18,11 +20,12 @@ from ledgerloft.sources.schemas import DELIVERED_PURCHASES, PURCHASES, TRANSACTI
 from ledgerloft.sources.tables import Batch, Table, Written
 
 LATE_AFTER_HOURS = 48
-MAX_BATCHES_PER_RUN = 100_000
+
+_LOAD_STEP = "load step"
 
 
 def transactions_table(spark: SparkSession, location: str) -> Table:
-    """The transactions table in a folder."""
+    """The transactions table in a folder or under a catalog name."""
     return Table(spark, location, id_column="transaction_id")
 
 
@@ -46,30 +49,33 @@ def load_batches(table: Table, delivery: DataFrame, save_points: int = 4) -> int
     """Load each batch, the rows that share a `delivered_at`, exactly once. Returns the rows added.
 
     The missing batches are written, oldest first, in at most `save_points` steps of whole batches.
-    More steps lose less work in a stop, and fewer scan the delivery less often.
+    More steps lose less work in a stop, and fewer scan the delivery less often. A ledger beside the
+    table gives each batch its step, and the table notes the last step with that step's rows.
     """
     require_schema(delivery, DELIVERED_PURCHASES, "delivery")
-    found = delivery.select("delivered_at").distinct().take(MAX_BATCHES_PER_RUN + 1)
-    times = [row.delivered_at for row in found]
-    if None in times or len(times) > MAX_BATCHES_PER_RUN:
-        raise LedgerloftError(f"delivered_at must be set and name at most {MAX_BATCHES_PER_RUN} batches")
+    ledger, done = Table(table.spark, f"{table.location}/ledger"), table.last_batch(_LOAD_STEP)
+    delivered_at, step = F.col("delivered_at"), F.col("step")
+    pending, earlier = delivery.select(delivered_at).distinct(), []
+    if ledger.exists():
+        earlier.append(ledger.read().where(step <= done))
+        pending = pending.join(earlier[0], "delivered_at", "left_anti")
+    pending = materialize(pending)
+    count, timed = pending.agg(F.count("*"), F.count(delivered_at)).first()
+    if timed < count:
+        raise LedgerloftError("delivered_at must be set")
     table.create_if_missing(TRANSACTIONS)
-    time_of = {Batch(f"delivery {time.isoformat()}"): time for time in sorted(times)}
-    pending = table.pending(time_of)
-    loaded = set(times) - {time_of[batch] for batch in pending}
-    delivered_at = F.col("delivered_at")
-    step, added = max(1, math.ceil(len(pending) / save_points)), 0
-    for start in range(0, len(pending), step):
-        batches = pending[start : start + step]
-        first, last = time_of[batches[0]], time_of[batches[-1]]
-        rows = (
-            _without_nan(delivery)
-            .where(delivered_at.between(time_literal(first), time_literal(last)))
-            .where(~delivered_at.isin([time_literal(time) for time in loaded if first < time < last]))
-            .select(*PURCHASES.names, delivered_at.alias("created_at"))
-        )
-        added += table.append(rows, *batches).count
-    report("loaded %d of %d batches, %d rows, into %s", len(pending), len(times), added, table.location)
+    added = 0
+    if count:
+        firsts = range(0, count, math.ceil(count / save_points))
+        ranks = [(first + 0.5) / count for first in firsts]
+        (starts,) = pending.agg(F.percentile_approx(delivered_at, ranks)).first()
+        number = done + sum(flag(delivered_at >= time_literal(start)) for start in starts[1:]) + F.lit(1)
+        plan = ledger.replace(union_all([*earlier, pending.withColumn("step", number)])).rows
+        for current in range(done + 1, done + 1 + len(starts)):
+            batches = matching(_without_nan(delivery), plan.where(step == current), ["delivered_at"])
+            rows = batches.select(*PURCHASES.names, delivered_at.alias("created_at"))
+            added += table.append(rows, Batch(_LOAD_STEP, current)).count
+    report("loaded %d new batches, %d rows, into %s", count, added, table.location)
     return added
 
 
