@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 UTF_8 = "UTF-8"
 LATIN_1 = "ISO-8859-1"
 
-# A quote is special only at the start of a field. The possessive quantifiers keep matching linear
-# and off the call stack, however long a field is.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+# A quote is special only at the start of a field, and only if it is ever closed. The possessive
+# quantifiers keep matching linear and off the call stack, however long a field is.
+_IN_QUOTES = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_IN_QUOTES}")?+(?:[^,\r\n]++|\r(?!\n|\z))*+'
+_RECORD = rf"({_FIELD}(?:,{_FIELD})*+)\r?(?:\n|\z)"
+# The byte order mark, and its three bytes as Latin-1 reads them.
+_MARKS = ("\N{BYTE ORDER MARK}", "\xef\xbb\xbf")
 
 
 def encoding_name(is_valid_utf8: Column) -> Column:
@@ -29,10 +31,21 @@ def decode(data: Column, encoding: Column) -> Column:
 
 def split_records(text: Column) -> Column:
     """The records of a whole file, the header first, without a byte order mark or empty lines."""
-    body = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+    unmarked = [F.when(text.startswith(mark), F.substr(text, F.lit(len(mark) + 1))) for mark in _MARKS]
+    body = F.coalesce(*unmarked, text)
     return F.array_remove(F.regexp_extract_all(body, F.lit(_RECORD), 1), "")
 
 
+def ends_in_quotes(line: Column) -> Column:
+    """Whether a line that starts a record leaves a quoted field open."""
+    return line.rlike(rf'\A(?:(?:"{_IN_QUOTES}"|(?!"))[^,]*+,)*+"{_IN_QUOTES}\z')
+
+
+def has_lone_quote(line: Column) -> Column:
+    """Whether a line holds a quote that is not doubled, and so could close a quoted field."""
+    return ~line.rlike(rf"\A{_IN_QUOTES}\z")
+
+
 def split_fields(record: Column) -> Column:
     """The fields of a record, still in their quotes."""
     return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)

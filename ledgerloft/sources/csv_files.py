@@ -2,7 +2,8 @@
 
 Spark's CSV reader takes one header layout and one encoding per call. Here a delivery is a table of
 `file_id`, `file_name` and `file_bytes`, and column expressions split the bytes, so any mix of files
-is read at once. A row without bytes stands for a large file that is read in splits from its name.
+is read at once. A delivery that comes from a folder also has `byte_count`. Where that is null, the
+row stands for a large file that is read in splits from its name.
 """
 
 from collections.abc import Mapping
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerloft.errors import LedgerloftError
 from ledgerloft.functions.csv_text import decode, encoding_name, split_fields, split_records, unquote
 from ledgerloft.functions.parsing import marker_to_null
-from ledgerloft.operators.skew import for_every_core, join_lookup
+from ledgerloft.operators.skew import for_every_core, join_lookup, spread_if_small
 from ledgerloft.sources.folders import materialize
 from ledgerloft.sources.large_csv import read_large_files
 
@@ -34,7 +35,8 @@ def as_delivery(binary_files: DataFrame, max_whole_bytes: int = MAX_WHOLE_FILE_B
     """Turn a table or stream from Spark's `binaryFile` source into a delivery with stable ids."""
     names = [F.xxhash64("path").alias("file_id"), F.col("path").alias("file_name")]
     fits = F.col("length") <= max_whole_bytes
-    whole = binary_files.where(fits).select(*names, F.col("content").alias("file_bytes"))
+    contents = [F.col("content").alias("file_bytes"), F.col("length").alias("byte_count")]
+    whole = binary_files.where(fits).select(*names, *contents)
     return whole.unionByName(binary_files.where(~fits).select(*names), allowMissingColumns=True)
 
 
@@ -58,7 +60,7 @@ def read_records(files: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """One row per record, with a text column for each entry of `columns`, header to column name.
 
     Headers match exactly, case included. Absent fields and missing markers are null. Each row
-    also has `file_id`, `record_no` from 1, `too_long` for a record with more fields than headers,
+    also has `file_id`, `file_name`, `record_no` from 1, `too_long` for more fields than headers,
     the map `other_fields` for the remaining headers, and the unparsed `record_text`.
     """
     headers = F.col("headers")
@@ -79,6 +81,7 @@ def read_records(files: DataFrame, columns: Mapping[str, str]) -> DataFrame:
         .withColumn("fields", fields)
         .select(
             "file_id",
+            "file_name",
             "record_no",
             *[F.expr(f"get(fields, places[{at}])").alias(name) for at, name in enumerate(columns.values())],
             (F.size("fields") > F.size(headers)).alias("too_long"),
@@ -93,7 +96,9 @@ def _records(files: DataFrame, layout: Mapping[str, Column]) -> DataFrame:
 
     The header is record 0, and an empty file gives one row without a record.
     """
-    size = F.octet_length("file_bytes")
+    if "byte_count" not in files.columns:
+        return _records_from_bytes(spread_if_small(files, "file_id"), layout)
+    size = F.col("byte_count")
     per_task = files.groupBy(F.spark_partition_id()).agg(
         F.sum(size).alias("bytes"), F.max(size).alias("largest"), F.count_if(size.isNull()).alias("unread")
     )
@@ -120,7 +125,7 @@ def _records_from_bytes(files: DataFrame, layout: Mapping[str, Column]) -> DataF
     split = (
         files.withColumn("encoding", encoding_name(F.is_valid_utf8(data.cast("string"))))
         .withColumn("text", decode(data, F.col("encoding")))
-        .select("file_id", "encoding", split_records(F.col("text")).alias("records"))
+        .select("file_id", "file_name", "encoding", split_records(F.col("text")).alias("records"))
     )
     described = _with_layout(split, F.get("records", 0), layout)
     exploded = described.select("*", F.posexplode_outer("records").alias("record_no", "record_text"))
@@ -133,7 +138,7 @@ def _records_from_splits(files: DataFrame, layout: Mapping[str, Column]) -> Data
     records = read_large_files(files.sparkSession, sorted({row.file_name for row in files.collect()}))
     firsts = files.join(records.where("record_no = 0"), "file_name")
     layouts = _with_layout(firsts, F.col("record_text"), layout).select(*files.columns, "headers", *layout)
-    return join_lookup(records, materialize(layouts), ["file_name"], "inner").drop("file_name")
+    return join_lookup(records, materialize(layouts), ["file_name"], "inner")
 
 
 def _with_layout(files: DataFrame, header_record: Column, layout: Mapping[str, Column]) -> DataFrame:

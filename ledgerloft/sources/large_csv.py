@@ -1,18 +1,18 @@
-"""Records of CSV files that are too large for one task.
+"""Records of CSV files that are too large for one task, by the same rules as for whole files.
 
 Spark cannot split a CSV file whose quoted fields may hold line feeds, because a task cannot tell
 whether its first line starts inside quotes. Here the files are split as plain lines. Each split
-counts its records under both assumptions, and the number of quotes in the splits before it then
-decides which one holds. This relies on quotes occurring only in quoted fields.
+counts its records under both assumptions, and the splits before it then decide which one holds.
+The lines after a split's last lone quote, its tail, are inside quotes only if a later one follows.
 """
 
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ledgerloft.functions.csv_text import decode, encoding_name
+from ledgerloft.functions.csv_text import decode, encoding_name, ends_in_quotes, has_lone_quote
 from ledgerloft.functions.numbers import flag
 from ledgerloft.sources.folders import materialize
 
@@ -22,12 +22,11 @@ _SPLIT = ["file_name", "split_start"]
 def read_large_files(spark: SparkSession, file_names: Sequence[str]) -> DataFrame:
     """`file_name`, `encoding`, `record_no` and `record_text` of every record; the header is 0."""
     lines = materialize(_count_within_splits(_read_lines(spark, file_names)))
-    opens_quoted = F.col("opens_quoted")
-    records_so_far = F.when(opens_quoted == 1, F.col("records_if_1")).otherwise(F.col("records_if_0"))
+    in_quotes = F.when(F.col("in_tail"), F.col("tail_quoted")).otherwise(_quoted(F.col("opens_quoted")))
     placed = lines.join(_place_splits(lines), _SPLIT).withColumns(
         {
-            "record_no": F.col("records_before") + records_so_far - 1,
-            "is_whole": (F.col("parity") == opens_quoted) & (F.col("is_odd") == 0),
+            "record_no": F.col("records_before") + _records_begun() - 1,
+            "is_whole": (in_quotes == 0) & (F.col("flips") == 0),
             "text": decode(F.col("data"), F.col("encoding")),
         }
     )
@@ -40,53 +39,59 @@ def read_large_files(spark: SparkSession, file_names: Sequence[str]) -> DataFram
 
 
 def _read_lines(spark: SparkSession, file_names: Sequence[str]) -> DataFrame:
+    """Each line. If it `resets`, earlier quotes do not matter; then it `flips` in or out of quotes."""
     literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name) for name in file_names]
-    encoded_name = F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))
-    data = F.col("value").cast("binary")
-    quotes = F.regexp_count(F.decode(data, "ISO-8859-1"), F.lit('"'))
+    text = F.decode(F.col("value").cast("binary"), "ISO-8859-1")
     return spark.read.text(literal_paths, lineSep="\n").select(
-        F.url_decode(encoded_name).alias("file_name"),
+        F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("line"),
-        data.alias("data"),
-        quotes.bitwiseAND(1).alias("is_odd"),
+        F.col("value").cast("binary").alias("data"),
+        (ends_in_quotes(text) == ends_in_quotes(F.concat(F.lit('"'), text))).alias("resets"),
+        flag(ends_in_quotes(text)).alias("flips"),
+        has_lone_quote(text).alias("has_lone_quote"),
         (~F.col("value").isin("", "\r")).alias("has_text"),
     )
 
 
 def _count_within_splits(lines: DataFrame) -> DataFrame:
-    """Add the `parity` of the split's earlier quotes, and the records begun under either parity."""
     so_far = Window.partitionBy(*_SPLIT).orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
-
-    def records_if(parity: int) -> Column:
-        return F.sum(flag(F.col("has_text") & (F.col("parity") == parity))).over(so_far)
-
-    parity = (F.sum("is_odd").over(so_far) - F.col("is_odd")).bitwiseAND(1)
-    return lines.withColumn("parity", parity).withColumns(
-        {"records_if_0": records_if(0), "records_if_1": records_if(1)}
-    )
+    has_text, in_tail = F.col("has_text"), F.col("in_tail")
+    begun = [F.count_if(has_text & ~in_tail & (_quoted(F.lit(start)) == 0)).over(so_far) for start in (0, 1)]
+    counts = {"records_if": F.array(*begun), "tail_lines": F.count_if(has_text & in_tail).over(so_far)}
+    return _with_quote_state(lines, so_far).withColumns(counts)
 
 
 def _place_splits(lines: DataFrame) -> DataFrame:
-    """Per split: whether it opens inside quotes, the records before it, and its file's encoding."""
+    """Per split, taken as one long line: its quotes, the records before it, and its file's encoding."""
     splits = lines.groupBy(*_SPLIT).agg(
-        F.sum("is_odd").alias("odd_lines"),
-        F.max("records_if_0").alias("records_if_0"),
-        F.max("records_if_1").alias("records_if_1"),
+        *[F.max(name).alias(name) for name in ("resets", "has_lone_quote", "records_if", "tail_lines")],
+        (F.sum("flips") - F.max(F.when(F.col("resets"), F.col("earlier_flips")).otherwise(0))).alias("flips"),
         F.bool_and(F.is_valid_utf8(F.col("data").cast("string"))).alias("is_utf8"),
     )
     file = Window.partitionBy("file_name")
     so_far = file.orderBy("split_start")
-    unclosed = F.raise_error(F.concat("file_name", F.lit(" has a quote that is never closed")))
-    opens_quoted = F.when(F.sum("odd_lines").over(file).bitwiseAND(1) == 1, unclosed).otherwise(
-        (F.sum("odd_lines").over(so_far) - F.col("odd_lines")).bitwiseAND(1)
-    )
-    records = F.when(F.col("opens_quoted") == 1, F.col("records_if_1")).otherwise(F.col("records_if_0"))
-    return materialize(
-        splits.withColumn("opens_quoted", opens_quoted).select(
-            *_SPLIT,
-            "opens_quoted",
-            (F.sum(records).over(so_far) - records).alias("records_before"),
-            encoding_name(F.bool_and("is_utf8").over(file)).alias("encoding"),
-        )
-    )
+    opens_quoted = F.when(F.col("in_tail"), 0).otherwise(_quoted(F.lit(0)))
+    splits = _with_quote_state(splits, so_far).withColumn("opens_quoted", opens_quoted)
+    splits = splits.withColumn("tail_quoted", F.lead("opens_quoted", 1, 0).over(so_far))
+    before = (F.sum(_records_begun()).over(so_far) - _records_begun()).alias("records_before")
+    encoding = encoding_name(F.bool_and("is_utf8").over(file)).alias("encoding")
+    return materialize(splits.select(*_SPLIT, "opens_quoted", "tail_quoted", before, encoding))
+
+
+def _with_quote_state(rows: DataFrame, so_far: WindowSpec) -> DataFrame:
+    earlier = so_far.rowsBetween(Window.unboundedPreceding, -1)
+    every = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    in_tail = F.count_if("has_lone_quote").over(earlier) == F.count_if("has_lone_quote").over(every)
+    earlier_flips = F.zeroifnull(F.sum("flips").over(earlier))
+    rows = rows.withColumns({"earlier_flips": earlier_flips, "in_tail": in_tail})
+    return rows.withColumn("void_flips", F.max(F.when(F.col("resets"), F.col("earlier_flips"))).over(earlier))
+
+
+def _quoted(at_first_row: Column) -> Column:
+    """1 if a row starts inside quotes, else 0."""
+    return (F.col("earlier_flips") - F.coalesce("void_flips", at_first_row)).bitwiseAND(1).cast("int")
+
+
+def _records_begun() -> Column:
+    return F.get("records_if", F.col("opens_quoted")) + (1 - F.col("tail_quoted")) * F.col("tail_lines")

@@ -1,5 +1,6 @@
 """Reading CSV files, whole and in splits. The damaged contents are made up for these tests."""
 
+import random
 from unittest import mock
 
 import pyarrow.parquet as pq
@@ -16,6 +17,8 @@ from tests import plain_listings
 from tests.compare import assert_same_rows
 from tests.support import frame, plan_of, values
 
+STRAY_QUOTES = b'A,B\n5" nail,1\nlone\rreturn,2\n"never closed,3\nfine,4'
+
 
 def records_of(spark, content: bytes):
     return read_records(frame(spark, DELIVERED_FILES, [(1, "a.csv", content)]), {"A": "a", "B": "b"})
@@ -49,7 +52,7 @@ def test_a_field_of_a_million_characters_is_read_whole(spark):
 
 
 def test_stray_quotes_damage_no_other_record(spark):
-    records = records_of(spark, b'A,B\n5" nail,1\nlone\rreturn,2\n"never closed,3\nfine,4')
+    records = records_of(spark, STRAY_QUOTES)
     expected = [('5" nail', "1"), ("lone\rreturn", "2"), ('"never closed', "3"), ("fine", "4")]
     assert_same_rows(records.select("a", "b"), expected)
 
@@ -59,11 +62,23 @@ def test_other_headers_are_kept_even_if_they_repeat(spark):
     assert values(records, "other_fields") == [{"x": "1", "x_3": "3", "a": None}]
 
 
-def test_the_records_of_an_outsized_file_are_shared_out(spark, odd_dir):
+def test_the_records_of_an_outsized_file_are_shared_out(spark, odd_dir, tmp_path):
+    (tmp_path / "long.csv").write_bytes(b"A\n" + b"text\n" * 500)
+    delivered = listings.read_listing_files(spark, odd_dir).withColumn("byte_count", F.length("file_bytes"))
     with mock.patch.object(csv_files, "MIN_SHARE_BYTES", 10):
-        content = b"A\n" + b"text\n" * 500
-        assert records_of(spark, content).select(F.spark_partition_id()).distinct().count() > 1
-        assert_same_rows(listings.union_listing_files(spark, odd_dir), plain_listings.raw_rows(odd_dir))
+        outsized = read_records(read_files(spark, str(tmp_path)), {"A": "a"})
+        records = read_records(delivered, STANDARD_COLUMNS).drop("file_name", "other_fields", "record_text")
+    assert outsized.select(F.spark_partition_id()).distinct().count() > 1
+    assert_same_rows(records, plain_listings.raw_rows(odd_dir))
+
+
+def test_no_bytes_are_read_to_plan_the_work(spark, odd_dir):
+    delivered = listings.read_listing_files(spark, odd_dir)
+    unreadable = delivered.withColumn("file_bytes", F.raise_error("bytes were read").cast("binary"))
+    for files in (unreadable, unreadable.withColumn("byte_count", F.lit(9))):
+        records = read_records(files, STANDARD_COLUMNS)
+        with pytest.raises(Exception, match="bytes were read"):
+            records.collect()
 
 
 def test_files_read_in_splits_equal_files_read_whole(spark, odd_dir, tmp_path):
@@ -81,7 +96,18 @@ def test_files_read_in_splits_equal_files_read_whole(spark, odd_dir, tmp_path):
     assert_same_rows(described, describe_files(whole))
 
 
-def test_a_large_file_with_an_unclosed_quote_is_refused(spark, tmp_path):
-    (tmp_path / "broken.csv").write_text('A\n"open\nrest\n')
-    with pytest.raises(Exception, match="broken.csv has a quote that is never closed"):
-        read_records(read_files(spark, str(tmp_path), max_whole_bytes=1), {"A": "a"})
+@pytest.mark.parametrize("split_bytes", ["7", "23", "1m"])
+def test_damaged_files_give_the_same_records_at_any_size(spark, tmp_path, split_bytes):
+    rng = random.Random(1)
+    fragments = [b'"', b'"', b'""', b',"', b'",', b",", b"\n", b"\n", b"\r\n", b"\r", b"x", b"\xe9"]
+    contents = [STRAY_QUOTES, b'A,B\n55" TV,1\nplain,2\n40" TV,3\nlast,4', b'\xef\xbb\xbf"A\n",B\n\xe9,1\r']
+    contents += [b"A,B\n" + b"".join(rng.choices(fragments, k=rng.randint(1, 45))) for _ in range(120)]
+    for number, content in enumerate(contents):
+        (tmp_path / f"{number}.csv").write_bytes(content)
+    whole = read_records(read_files(spark, str(tmp_path)), {"A": "a", "B": "b"})
+    settings = {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.maxPartitionNum": "8"}
+    with changed_settings(spark, settings):
+        split = read_records(read_files(spark, str(tmp_path), max_whole_bytes=0), {"A": "a", "B": "b"})
+    assert_same_rows(split, whole)
+    televisions = values(split.where("file_name LIKE '%/1.csv'"), "a")
+    assert sorted(televisions) == ['40" TV', '55" TV', "last", "plain"]
