@@ -1,6 +1,7 @@
 """Run the listing and customer jobs.
 
-An input is a catalog name or, if it holds a slash, a table folder or a Parquet path.
+A table, read or written, is a catalog name or, if it holds a slash, a folder. Inputs may also be
+plain Parquet.
 """
 
 import argparse
@@ -17,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloft import workflows
 from ledgerloft.customers.loading import load_batches, transactions_table
 from ledgerloft.errors import LedgerloftError
-from ledgerloft.listings.loading import ListingStore, ingest_files
+from ledgerloft.functions.dates import DEFAULT_DATE_FORMATS, DateFormat
+from ledgerloft.listings.loading import ListingStore
 from ledgerloft.models import price, spend
 from ledgerloft.reporting import LOGGER, report
 from ledgerloft.session import build_session
@@ -34,12 +36,11 @@ from ledgerloft.streaming.purchases import append_transactions
 from ledgerloft.streaming.runner import Schedule, csv_file_stream, parquet_stream
 
 
-def ingest_listings(spark: SparkSession, files: str, listings: str) -> None:
+def ingest_listings(
+    spark: SparkSession, files: str, listings: str, date_formats: list[str] | None, year: int | None
+) -> None:
     """Replace the listings table with the cleaned records of CSV files."""
-    if "/" in listings:
-        ListingStore(spark, listings).replace_from_files(read_files(spark, files))
-    else:
-        ingest_files(read_files(spark, files), listings)
+    ListingStore(spark, listings, _declared(date_formats, year)).replace_from_files(read_files(spark, files))
 
 
 def train_price(spark: SparkSession, listings: str, model: str) -> None:
@@ -100,11 +101,17 @@ def transactions_to_model(spark: SparkSession, transactions: str, output: str, r
 
 
 def stream_listings(
-    spark: SparkSession, inbox: str, listings: str, progress: str, interval: str | None
+    spark: SparkSession,
+    inbox: str,
+    listings: str,
+    progress: str,
+    interval: str | None,
+    date_formats: list[str] | None,
+    year: int | None,
 ) -> None:
     """Append the cleaned records of arriving CSV files, each file once."""
-    store, schedule = ListingStore(spark, listings), Schedule(progress, interval)
-    load_files(csv_file_stream(spark, inbox), store, schedule).awaitTermination()
+    store = ListingStore(spark, listings, _declared(date_formats, year))
+    load_files(csv_file_stream(spark, inbox), store, Schedule(progress, interval)).awaitTermination()
 
 
 def stream_transactions(
@@ -119,7 +126,7 @@ def stream_prices(
     spark: SparkSession, inbox: str, model: str, output: str, progress: str, interval: str | None
 ) -> None:
     """Price the requests in arriving Parquet files, each once."""
-    table, schedule = Table(spark, output), Schedule(progress, interval)
+    table, schedule = Table(spark, output, sorted_by=["request_id"]), Schedule(progress, interval)
     price_requests(parquet_stream(spark, inbox, PRICE_REQUESTS), model, table, schedule).awaitTermination()
 
 
@@ -175,6 +182,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _declared(patterns: list[str] | None, year: int | None) -> Sequence[DateFormat]:
+    return [DateFormat(pattern, year) for pattern in patterns] if patterns else DEFAULT_DATE_FORMATS
+
+
 def _find_query(name: str) -> Callable[..., DataFrame]:
     try:
         return pkgutil.resolve_name(f"ledgerloft.plans.{name.replace('.', ':')}")
@@ -186,6 +197,8 @@ def _parser() -> argparse.ArgumentParser:
     options = {name: {"help": text, "required": True} for name, text in _REQUIRED_OPTIONS.items()}
     options["customers"] = {"help": "customer ids; all if none is given", "nargs": "*"}
     options["interval"] = {"help": "how often to look, as in '1 minute'; by default just once"}
+    options["date_formats"] = {"help": "patterns such as dd.MM.yyyy; the first that fits wins", "nargs": "+"}
+    options["year"] = {"help": "the year of dates whose pattern has none", "type": int}
     options["query"] = {"help": "as in store.feature_store_audit", "type": _find_query, "required": True}
     options["run_at"] = {
         "help": "the time that names this run, as in 2025-02-01T00:00; by default now",

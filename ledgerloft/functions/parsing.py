@@ -10,8 +10,6 @@ MISSING_MARKERS = (
 )
 
 _DECIMAL = r"\A *[+-]?[0-9]+(\.[0-9]+)? *\z"
-_ISO_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
-_MONTH_FIRST_DATE = r"\A([0-9]{2})/([0-9]{2})/([0-9]{4})\z"
 
 
 def marker_to_null(text: Column) -> Column:
@@ -32,9 +30,3 @@ def parse_dollars(text: Column) -> Column:
 def parse_first_number(text: Column) -> Column:
     """The first run of ASCII digits: 2 for `2 queen beds, 1 cot`."""
     return F.regexp_extract(text, "[0-9]+", 0).try_cast("double")
-
-
-def parse_time(text: Column) -> Column:
-    """A calendar date written exactly as yyyy-MM-dd, yyyy-MM-dd HH:mm:ss or MM/dd/yyyy."""
-    iso = F.regexp_replace(text, _MONTH_FIRST_DATE, "$3-$1-$2")
-    return F.regexp_extract(iso, _ISO_TIME, 0).try_cast("timestamp_ntz")

@@ -1,18 +1,13 @@
 """From the text of a listing to typed values, with defaults for what is missing."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloft.functions.parsing import (
-    marker_to_null,
-    parse_decimal,
-    parse_dollars,
-    parse_first_number,
-    parse_time,
-)
+from ledgerloft.functions.dates import DEFAULT_DATE_FORMATS, DateFormat, parse_time
+from ledgerloft.functions.parsing import marker_to_null, parse_decimal, parse_dollars, parse_first_number
 from ledgerloft.functions.times import time_literal
 from ledgerloft.operators.reshaping import union_all
 
@@ -72,7 +67,7 @@ def unite_feeds(feeds: Mapping[str, DataFrame]) -> DataFrame:
     return united.select(*united.drop(*LISTING_COLUMNS).columns, *map(text, LISTING_COLUMNS))
 
 
-def clean(texts: DataFrame) -> DataFrame:
+def clean(texts: DataFrame, date_formats: Sequence[DateFormat] = DEFAULT_DATE_FORMATS) -> DataFrame:
     """Type the standard columns and fill their defaults.
 
     Adds `reason`, which is null unless an unreadable price makes the row unfit to store.
@@ -82,7 +77,8 @@ def clean(texts: DataFrame) -> DataFrame:
         for name in PRICE_COLUMNS
     ]
     values = {name: F.col(name) for name in DEFAULTS}
-    values |= {name: parse(F.col(name)) for name, parse in _PARSERS.items()}
+    parsers = _PARSERS | {"listing_date": lambda text: parse_time(text, date_formats)}
+    values |= {name: parse(F.col(name)) for name, parse in parsers.items()}
     values |= {name: F.coalesce(values[name], default_value(name)) for name in DEFAULTS}
     return texts.withColumns(values | {"reason": F.coalesce(*complaints)})
 

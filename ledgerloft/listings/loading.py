@@ -6,24 +6,20 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ledgerloft.errors import RowCountError
-from ledgerloft.functions.names import fingerprint
+from ledgerloft.functions.dates import DEFAULT_DATE_FORMATS, DateFormat, fitting_format
 from ledgerloft.listings.cleaning import LISTING_COLUMNS, STANDARD_COLUMNS, clean, unite_feeds
+from ledgerloft.listings.table import ListingTable
 from ledgerloft.reporting import report, report_list
 from ledgerloft.sources import catalog
 from ledgerloft.sources.csv_files import describe_files, read_records
-from ledgerloft.sources.folders import materialize
-from ledgerloft.sources.tables import Batch, Table
+from ledgerloft.sources.tables import Batch, Table, Written
 
-MAX_EXTRA_COLUMNS = 200
 PREVIEW_ROWS = 5
 PREVIEW_COLUMNS = ("listing_id", "title", "regular_price", "number_of_beds", "rating")
 LOADED_COLUMNS = ("listing_id", "file_id", "record_no", *LISTING_COLUMNS)
 
-_OWN_COLUMNS = (*LOADED_COLUMNS, "other_fields")
-
 
 class Screened(NamedTuple):
     """Clean listings, and the rejected records with their `reason` and `record_text`."""
@@ -61,47 +57,66 @@ def preview(listings: DataFrame) -> DataFrame:
     return listings.select(*PREVIEW_COLUMNS).orderBy("listing_id").limit(PREVIEW_ROWS)
 
 
-def screen_feeds(feeds: Mapping[str, DataFrame]) -> Screened:
+def screen_feeds(
+    feeds: Mapping[str, DataFrame], date_formats: Sequence[DateFormat] = DEFAULT_DATE_FORMATS
+) -> Screened:
     """Clean feeds that are already split into standard text columns."""
     texts = unite_feeds(feeds)
     keys = texts.drop(*LISTING_COLUMNS).columns
-    return _screen(clean(texts.withColumn("record_text", F.to_json(F.struct(*LISTING_COLUMNS)))), keys)
+    cleaned = clean(texts.withColumn("record_text", F.to_json(F.struct(*LISTING_COLUMNS))), date_formats)
+    return Screened(
+        cleaned.where("reason IS NULL").drop("reason", "record_text"),
+        cleaned.where("reason IS NOT NULL").select(*keys, "reason", "record_text"),
+    )
 
 
 class ListingStore:
-    """The listings table and, beside it, its quarantine. Every record read ends up in one of them."""
+    """The listings table and, beside it, its quarantine. Every record read ends up in one of them.
+
+    `location` is a folder or a catalog name. Listings from files also keep their `date_text`, the
+    `format_no` of the first of `date_formats` that fits it, and each unknown header as a column.
+    """
 
-    def __init__(self, spark: SparkSession, location: str):
-        self.listings = Table(spark, location, id_column="listing_id")
-        self.quarantine = Table(spark, f"{self.listings.location}_quarantine")
+    def __init__(
+        self, spark: SparkSession, location: str, date_formats: Sequence[DateFormat] = DEFAULT_DATE_FORMATS
+    ):
+        self.listings = ListingTable(spark, location)
+        self.quarantine = Table(spark, f"{self.listings.name or self.listings.location}_quarantine")
+        self.date_formats = date_formats
 
     def replace_from_files(self, files: DataFrame, *batches: Batch) -> LoadReport:
-        """Replace both tables with the records of CSV files. Unknown headers become text columns."""
-        records = _clean_files(files)
-        accepted, rejected = _screen(records, ["file_id", "record_no"])
-        return self._replace(Screened(_with_extra_columns(accepted, []), rejected), batches)
+        """Replace both tables with the records of CSV files."""
+        loaded, quarantined = self.listings.load_records(
+            self._cleaned(files), self.quarantine.replace, batches, replace=True
+        )
+        counts = dict(loaded.rows.groupBy("format_no").count().collect())
+        names = {number: form.pattern for number, form in enumerate(self.date_formats, start=1)}
+        names[None] = "left at the default"
+        report_list("rows by date format", [f"{name}: {counts.get(key, 0)}" for key, name in names.items()])
+        return self._report(loaded, quarantined)
 
     def replace_from_feeds(self, feeds: Mapping[str, DataFrame]) -> LoadReport:
-        """Replace both tables with the rows of text feeds."""
-        return self._replace(screen_feeds(feeds), [])
+        """Replace both tables with the rows of text feeds, the listings last."""
+        accepted, rejected = screen_feeds(feeds, self.date_formats)
+        quarantined = self.quarantine.replace(rejected)
+        return self._report(self.listings.replace(accepted), quarantined)
 
     def append_files(self, files: DataFrame, batch: Batch) -> None:
         """Add the records of CSV files once, widening the table for headers that are new."""
-        if self.listings.holds(batch):
-            return
-        accepted, rejected = _screen(_clean_files(files), ["file_id", "record_no"])
-        self.quarantine.append(rejected, batch)
-        stored = self.listings.schema() if self.listings.exists() else StructType()
-        accepted = _with_extra_columns(accepted, stored.names)
-        if stored:
-            added = [field for field in accepted.schema if field.name not in stored.names]
-            self.listings.widen(StructType([*stored, *added]))
-        self.listings.append(accepted, batch)
-
-    def _replace(self, records: Screened, batches: Sequence[Batch]) -> LoadReport:
-        # The listings go last, so a finished listings table means a finished load.
-        quarantined = self.quarantine.replace(records.rejected, *batches)
-        loaded = self.listings.replace(records.accepted, *batches)
+        if not self.listings.holds(batch):
+            self.listings.load_records(
+                self._cleaned(files), lambda rows: self.quarantine.append(rows, batch), [batch], replace=False
+            )
+
+    def _cleaned(self, files: DataFrame) -> DataFrame:
+        date_text = F.col("listing_date")
+        origin = {"date_text": date_text, "format_no": fitting_format(date_text, self.date_formats)}
+        cleaned = clean(read_records(files, STANDARD_COLUMNS).withColumns(origin), self.date_formats)
+        reason = F.when(F.col("too_long"), "more fields than headers").otherwise(F.col("reason"))
+        evidence = F.when(reason.isNotNull(), F.col("record_text"))
+        return cleaned.withColumns({"reason": reason, "record_text": evidence}).drop("too_long")
+
+    def _report(self, loaded: Written, quarantined: Written) -> LoadReport:
         first_rows = preview(loaded.rows).collect()
         report("loaded and verified %d listings, quarantined %d", loaded.count, quarantined.count)
         report_list(f"first rows of {self.listings.location}", first_rows)
@@ -109,59 +124,16 @@ class ListingStore:
 
 
 def ingest_files(
-    files: DataFrame, table_name: str, namespace_location: str | None = None
+    files: DataFrame,
+    table_name: str,
+    namespace_location: str | None = None,
+    date_formats: Sequence[DateFormat] = DEFAULT_DATE_FORMATS,
 ) -> LoadReport:
     """Replace the catalog table `namespace.table`, and `namespace.table_quarantine`, from CSV files."""
     spark = files.sparkSession
-    store = ListingStore(spark, catalog.table_location(spark, table_name, namespace_location))
-    outcome = store.replace_from_files(files)
-    catalog.register(store.quarantine, f"{table_name}_quarantine")
-    catalog.register(store.listings, table_name)
+    catalog.create_namespace(spark, catalog.namespace_of(spark, table_name), namespace_location)
+    outcome = ListingStore(spark, table_name, date_formats).replace_from_files(files)
     visible = spark.table(table_name).count()
     if visible != outcome.loaded:
         raise RowCountError(f"loaded {outcome.loaded} rows, but {table_name} shows {visible}")
     return outcome
-
-
-def _clean_files(files: DataFrame) -> DataFrame:
-    """Parse the files once. The later passes read only the columns that they need."""
-    cleaned = clean(read_records(files, STANDARD_COLUMNS))
-    reason = F.when(F.col("too_long"), "more fields than headers").otherwise(F.col("reason"))
-    evidence = F.when(reason.isNotNull(), F.col("record_text"))
-    return materialize(cleaned.withColumns({"reason": reason, "record_text": evidence}).drop("too_long"))
-
-
-def _screen(cleaned: DataFrame, keys: Sequence[str]) -> Screened:
-    return Screened(
-        cleaned.where("reason IS NULL").drop("reason", "record_text"),
-        cleaned.where("reason IS NOT NULL").select(*keys, "reason", "record_text"),
-    )
-
-
-def _with_extra_columns(listings: DataFrame, stored_columns: Sequence[str]) -> DataFrame:
-    """Move entries of the `other_fields` map into columns, beside the extra ones stored already.
-
-    Once a table has `MAX_EXTRA_COLUMNS` of them, the values of further headers stay in the map.
-    """
-    names = {_header_of(name): name for name in stored_columns if name not in _OWN_COLUMNS}
-    found = listings.select(F.explode(F.map_keys("other_fields")).alias("header"))
-    new = found.where(~F.col("header").isin(list(names))).groupBy("header").count()
-    for header, _ in new.orderBy(F.desc("count"), "header").take(max(MAX_EXTRA_COLUMNS - len(names), 0)):
-        names[header] = _column_name(header, [*_OWN_COLUMNS, *names.values()])
-    fields = F.col("other_fields")
-    return listings.select(
-        *listings.drop("other_fields").columns,
-        F.map_filter(fields, lambda header, _: ~header.isin(list(names))).alias("other_fields"),
-        *[fields[header].alias(name) for header, name in names.items()],
-    )
-
-
-def _column_name(header: str, taken: Sequence[str]) -> str:
-    """The header itself, unless it is empty or Spark would confuse it with another column."""
-    is_free = header and header.lower() not in map(str.lower, taken)
-    return header if is_free else f"{header}__{fingerprint(header)}"
-
-
-def _header_of(column_name: str) -> str:
-    header, _, suffix = column_name.rpartition("__")
-    return header if suffix == fingerprint(header) else column_name

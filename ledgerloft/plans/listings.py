@@ -1,9 +1,11 @@
 """Queries that load, clean and describe rental listings."""
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloft.functions.dates import DEFAULT_DATE_FORMATS, DateFormat
 from ledgerloft.listings import cleaning, loading, reports
 from ledgerloft.listings.training_set import training_set
 from ledgerloft.models.price import PRICE_INPUTS
@@ -13,6 +15,13 @@ from ledgerloft.sources.folders import new_work_folder
 from ledgerloft.sources.tables import Table
 
 FEEDS = ("main", "luxe", "desert")
+# Beyond the usual ones: the day first, ISO 8601, and the first night of a stay such as `Jun 9 - 13`.
+FEED_DATE_FORMATS = (
+    *DEFAULT_DATE_FORMATS,
+    DateFormat("dd/MM/yyyy"),
+    DateFormat("yyyy-MM-ddTHH:mm:ss"),
+    DateFormat("MMM d - #", year=2024),
+)
 
 
 def read_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,9 +41,15 @@ def read_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard columns of the catalog table that the delivered files are loaded into."""
-    name = f"ledgerloft_{uuid.uuid4().hex}.listings"
-    loading.ingest_files(read_listing_files(spark, data_dir), name, new_work_folder(spark, "namespace"))
-    return spark.table(name).select(*loading.LOADED_COLUMNS)
+    return _ingested(spark, data_dir, DEFAULT_DATE_FORMATS).select(*loading.LOADED_COLUMNS)
+
+
+def ingest_with_date_formats(
+    spark: SparkSession, data_dir: str, date_formats: Sequence[DateFormat] = FEED_DATE_FORMATS
+) -> DataFrame:
+    """Each loaded listing's date as delivered and as read, with the number of the format that read it."""
+    loaded = _ingested(spark, data_dir, date_formats)
+    return loaded.select("file_id", "record_no", "date_text", "format_no", "listing_date")
 
 
 def quarantined_listing_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +72,7 @@ def listing_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 def union_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all delivered files, as text under the standard column names."""
     records = read_records(read_listing_files(spark, data_dir), cleaning.STANDARD_COLUMNS)
-    return records.drop("other_fields", "record_text")
+    return records.drop("file_name", "other_fields", "record_text")
 
 
 def clean_listing_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,3 +115,9 @@ def listing_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def clip_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price bounds per property type as the data suggests them, to check the fixed ones against."""
     return reports.clipped_price_ranges(read_listings(spark, data_dir))
+
+
+def _ingested(spark: SparkSession, data_dir: str, date_formats: Sequence[DateFormat]) -> DataFrame:
+    name, folder = f"ledgerloft_{uuid.uuid4().hex}.listings", new_work_folder(spark, "namespace")
+    loading.ingest_files(read_listing_files(spark, data_dir), name, folder, date_formats)
+    return spark.table(name)

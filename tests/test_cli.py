@@ -7,7 +7,7 @@ import pytest
 
 from ledgerloft.cli import main
 from ledgerloft.sources.datasets import open_input
-from tests.support import values
+from tests.support import at, values
 
 
 def run(command: str, **options) -> int:
@@ -41,6 +41,27 @@ def test_from_purchases_to_exported_features(spark, small_dir, tmp_path):
     assert values(open_input(spark, str(export)), "customer_id") == [customer] * 2
 
 
+def test_the_customer_jobs_share_catalog_names(spark, small_dir, tmp_path):
+    purchases = f"{small_dir}/incoming_transactions.parquet"
+    customers = len(set(values(open_input(spark, purchases), "customer_id")) - {None})
+    assert run("load-transactions", purchases=purchases, transactions="shop.transactions") == 0
+    assert spark.table("shop.transactions").count() == open_input(spark, purchases).count()
+    for runs, day in enumerate(("2025-02-01", "2025-02-02"), start=1):
+        names = {"transactions": "shop.transactions", "store": "shop.features"}
+        assert run("publish-features", **names, run_at=day) == 0
+        assert spark.table("shop.features").count() == runs * customers
+    # Without a metastore, the next command starts with a catalog that has forgotten the name.
+    spark.sql("DROP VIEW shop.features")
+    assert run("train-spend", store="shop.features", model=tmp_path) == 0
+
+
+def test_date_formats_can_be_declared(spark, tmp_path):
+    (tmp_path / "feed.csv").write_text("Date\n11 Jun")
+    options = {"date_formats": "d MMM", "year": 2024}
+    assert run("ingest-listings", files=tmp_path, listings="rentals.dated", **options) == 0
+    assert values(spark.table("rentals.dated"), "listing_date") == [at("2024-06-11")]
+
+
 def test_a_stream_command_takes_only_what_is_new_each_time(spark, small_dir, tmp_path):
     inbox, table, progress = (tmp_path / name for name in ("inbox", "transactions", "progress"))
     purchases = pq.read_table(f"{small_dir}/incoming_transactions.parquet")

@@ -6,7 +6,7 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloft.functions import metrics, numbers, parsing, text, times
+from ledgerloft.functions import dates, metrics, numbers, parsing, text, times
 from ledgerloft.functions.moments import Summary
 from ledgerloft.listings.training_set import property_type
 from tests.support import at, frame
@@ -25,7 +25,7 @@ CASES = {
         "string",
         {"2 queen beds, 1 sofa": 2.0, "1.5 beds": 1.0, "Studio": None, "２ beds": None, None: None},
     ),
-    parsing.parse_time: (
+    dates.parse_time: (
         "string",
         {
             "2023-06-11": at("2023-06-11"),

@@ -1,13 +1,20 @@
 """Loading listings and deriving price bounds. The damaged records are made up for these tests."""
 
+import logging
 import math
+import re
 import statistics
 import uuid
 from collections import defaultdict
+from contextlib import suppress
+from datetime import datetime
 from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from ledgerloft.errors import LedgerloftError
+from ledgerloft.functions.dates import DateFormat
 from ledgerloft.listings import loading
 from ledgerloft.listings.training_set import training_set
 from ledgerloft.plans import listings
@@ -15,7 +22,7 @@ from ledgerloft.sources.schemas import DELIVERED_FILES
 from ledgerloft.sources.tables import Batch
 from tests import plain_listings
 from tests.compare import assert_same_rows
-from tests.support import frame, stopped_before, values
+from tests.support import at, frame, stopped_before, values
 
 
 @pytest.fixture
@@ -55,22 +62,79 @@ def test_a_second_ingest_replaces_the_rows_and_columns_of_a_catalog_table(spark,
     )
     assert_same_rows(
         spark.table(f"{name}_quarantine"),
-        [(0, 2, "unreadable regular_price: ask", "ask,2"), (0, 3, "more fields than headers", "1,2,3,4,5")],
+        [
+            (0, "0.csv", 2, "unreadable regular_price: ask", "ask,2"),
+            (0, "0.csv", 3, "more fields than headers", "1,2,3,4,5"),
+        ],
     )
 
 
-def test_later_files_widen_the_table_and_headers_beyond_the_limit_stay_in_a_map(spark, store):
-    texts = ["Title,Note\na,1", "Title,note\nb,2", "Title,note,Note,More\nc,3,4,5"]
-    with mock.patch.object(loading, "MAX_EXTRA_COLUMNS", 2):
-        for number, text in enumerate(texts):
-            store.append_files(delivery(spark, text), Batch("files", number))
-    table = store.listings.read()
+def test_later_files_widen_a_named_table(spark):
+    name = f"rentals_{uuid.uuid4().hex}.arrivals"
+    texts = ["Title,Note\na,1", "Title\nbad,0", "Title,note\nb,2", "Title,note,Note,It's `more`\nc,3,4,5"]
+    for number, text in enumerate(texts):
+        loading.ListingStore(spark, name).append_files(delivery(spark, text), Batch("files", number))
+    table = spark.table(name)
     assert_same_rows(
-        table.select("title", "Note", table.colRegex("`note__.*`"), "other_fields"),
-        [("a", "1", None, {}), ("b", None, "2", {}), ("c", "4", "3", {"More": "5"})],
+        table.select("title", "Note", table.colRegex("`note__.*`"), "`It's ``more```"),
+        [("a", "1", None, None), ("b", None, "2", None), ("c", "4", "3", "5")],
     )
 
 
+@pytest.mark.parametrize("order", [None, [0, 1], [1, 0]])
+def test_every_one_of_many_unknown_headers_gets_a_column(spark, store, order):
+    headers = [f"note {number}" for number in range(250)]
+    texts = [f"{','.join(own)}\n{','.join(own).upper()}" for own in (headers[:210], headers[190:])]
+    if order is None:
+        store.replace_from_files(delivery(spark, *texts))
+    for number, place in enumerate(order or ()):
+        store.append_files(delivery(spark, texts[place]), Batch("files", number))
+    rows = store.listings.read().collect()
+    assert all({row[header] for row in rows} - {None} == {header.upper()} for header in headers)
+
+
+def test_listings_are_written_once_and_the_replaced_copy_is_reported(spark, store, caplog):
+    files = delivery(spark, "Title\ngood\nbad,record")
+    store.replace_from_files(files)
+    parquet = DataFrameWriter.parquet
+    with mock.patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=parquet) as write:
+        with caplog.at_level(logging.INFO, "ledgerloft"):
+            store.replace_from_files(files)
+    tables = [call.args[1].partition("/data/")[0] for call in write.call_args_list]
+    assert tables == [store.listings.location, store.quarantine.location]
+    (unused,) = store.listings.unused_folders()
+    assert unused in caplog.text
+
+
+def test_declared_date_formats_read_what_a_plain_reader_does(spark, data_dir):
+    def expected(text):
+        stay = re.fullmatch("([A-Z][a-z]{2}) ([0-9]{1,2}) - [0-9]{1,2}", text or "")
+        text = f"{stay[1]} {int(stay[2]):02} in 2024" if stay else text or ""
+        forms = ["%Y-%m-%d", "%Y-%m-%d %H:%M:%S", "%m/%d/%Y", "%d/%m/%Y", "%Y-%m-%dT%H:%M:%S", "%b %d in %Y"]
+        for number, form in enumerate(forms, start=1):
+            with suppress(ValueError):
+                if (time := datetime.strptime(text, form)).strftime(form) == text:
+                    return number, time
+        return None, at("1900-01-01")
+
+    rows = listings.ingest_with_date_formats(spark, data_dir).collect()
+    assert len(rows) == len(plain_listings.loaded_and_rejected(data_dir)[0])
+    assert [row[3:] for row in rows] == [expected(row.date_text) for row in rows]
+
+
+def test_the_first_fitting_date_format_wins_and_each_is_reported(spark, tmp_path, caplog):
+    formats = [DateFormat("d.M.yyyy"), DateFormat("M.d.yyyy"), DateFormat("yyyy-MM-ddTHH:mm:ss")]
+    store = loading.ListingStore(spark, str(tmp_path / "listings"), formats)
+    texts = ["3.4.2024", "4.13.2024", "2024-03-10T02:30:00", "2024-06-11", "3x4x2024", "2024-06-11T08:30:60"]
+    with caplog.at_level(logging.INFO, "ledgerloft"):
+        store.replace_from_files(delivery(spark, "\n".join(["Date", *texts])))
+    expected = ["2024-04-03", "2024-04-13", "2024-03-10 02:30", *["1900-01-01"] * 3]
+    assert values(store.listings.read().orderBy("record_no"), "listing_date") == list(map(at, expected))
+    assert "M.d.yyyy: 1" in caplog.text and "left at the default: 3" in caplog.text
+    with pytest.raises(LedgerloftError, match="lacks a year"):
+        DateFormat("MMM d")
+
+
 def test_a_stopped_reload_leaves_the_old_table_and_a_rerun_finishes(spark, odd_dir, store):
     old, feeds = listings.read_listings(spark, odd_dir), listings.read_feeds(spark, odd_dir)
     store.listings.replace(old)
