@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloft.customers.history import customer_purchases
-from ledgerloft.functions.names import fingerprint, named
+from ledgerloft.functions.names import fingerprint, named, sql_text
 from ledgerloft.functions.numbers import flag
 from ledgerloft.functions.text import lower_ascii
 from ledgerloft.sources.datasets import small_frame
@@ -17,18 +17,15 @@ from ledgerloft.sources.folders import materialize
 # The categories that a new feature store has columns for, in column order.
 CATEGORIES = ("clothing", "electronics", "entertainment", "grocery")
 
-MAX_PIVOT_CATEGORIES = 200
-
 _COUNT_SUFFIX = "_count_amount"
 _MAX_STEM_LENGTH = 40
 
 
 class DiscoveredPivot(NamedTuple):
-    """The wide table, the categories in it, and one row per customer for each other category."""
+    """The wide table, and the categories in it."""
 
     wide: DataFrame
     categories: list[str]
-    overflow: DataFrame
 
 
 def column_stem(category: str) -> str:
@@ -69,29 +66,24 @@ def category_pivot(transactions: DataFrame, categories: Sequence[str] = CATEGORI
     return customer_purchases(transactions).groupBy("customer_id").agg(*named(columns))
 
 
-def pivot_all_categories(
-    transactions: DataFrame, max_categories: int = MAX_PIVOT_CATEGORIES
-) -> DiscoveredPivot:
-    """Pivot on whichever categories customers have bought in.
+def pivot_all_categories(transactions: DataFrame) -> DiscoveredPivot:
+    """Pivot on every category that customers have bought in, however many there are.
 
-    A table cannot be arbitrarily wide. The `max_categories` with the most customers get columns,
-    and the same three numbers for any others are returned as rows, so that none is lost.
+    A customer's filled cells are shuffled as one map, and only then spread over the columns.
     """
-    cells = materialize(
-        customer_purchases(transactions)
-        .groupBy("customer_id", "category")
-        .agg(
-            F.count("amount").alias("count_amount"),
-            F.coalesce(F.avg("amount"), F.lit(0.0)).alias("mean_amount"),
-            F.coalesce(F.sum("amount"), F.lit(0.0)).alias("sum_amount"),
-        )
-    )
-    labelled = cells.where("category IS NOT NULL")
-    widest = labelled.groupBy("category").count().orderBy(F.desc("count"), "category")
-    categories = sorted(row.category for row in widest.take(max_categories))
-    columns = pivot_columns(categories, F.col("count_amount"), F.col("sum_amount"))
-    wide = cells.groupBy("customer_id").agg(F.count("category").alias("category_diversity"), *named(columns))
-    return DiscoveredPivot(wide, categories, labelled.where(~F.col("category").isin(categories)))
+    aggregates = {"count": F.count("amount"), "mean": F.avg("amount"), "sum": F.sum("amount")}
+    grouped = customer_purchases(transactions).groupBy("customer_id", "category")
+    cells = materialize(grouped.agg(F.struct(*named(aggregates)).alias("amounts")))
+    categories = sorted(category for (category,) in cells.select("category").dropna().distinct().collect())
+    entry = F.when(F.col("category").isNotNull(), F.struct("category", "amounts"))
+    customers = cells.groupBy("customer_id").agg(F.map_from_entries(F.collect_list(entry)).alias("cells"))
+    columns = [
+        f"coalesce(cells[{sql_text(category)}].{kind}, 0) AS `{column_stem(category)}_{kind}_amount`"
+        for kind in aggregates
+        for category in categories
+    ]
+    wide = customers.selectExpr("customer_id", "bigint(size(cells)) AS category_diversity", *columns)
+    return DiscoveredPivot(wide, categories)
 
 
 def compare_with_store(delivery: DataFrame, store_columns: Sequence[str]) -> DataFrame:

@@ -11,6 +11,7 @@ from ledgerloft.functions.times import time_literal
 from ledgerloft.operators.scaling import Scaler
 from ledgerloft.plans.run_times import MONTHLY_CUTOFFS, SCALER_SAVED_AT
 from ledgerloft.plans.transactions import read_delivery, read_transactions
+from ledgerloft.reporting import report
 from ledgerloft.sources.datasets import small_frame
 from ledgerloft.sources.folders import new_work_folder
 from ledgerloft.sources.tables import Batch, SnapshotTable, Table
@@ -47,13 +48,13 @@ def customer_category_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 def pivot_discovered_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """A written table with count, mean and sum columns for every category found in the history.
 
-    Beside it go the category behind each column stem, and the rows of any that did not fit.
+    Beside it goes a table of the category behind each column stem.
     """
     location = new_work_folder(spark, "category-pivot")
     pivot = categories.pivot_all_categories(read_transactions(spark, data_dir))
     stems = [(name, categories.column_stem(name)) for name in pivot.categories]
     Table(spark, f"{location}/stems").replace(small_frame(spark, stems, "category string, stem string"))
-    Table(spark, f"{location}/overflow").replace(pivot.overflow)
+    report("writing the pivot of %d categories, and their column stems, to %s", len(stems), location)
     return Table(spark, f"{location}/wide").replace(pivot.wide).rows
 
 

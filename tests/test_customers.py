@@ -122,11 +122,13 @@ def test_every_discovered_category_gets_columns_of_its_own(spark, odd_dir):
     assert_same_rows(unpivoted(wide, {row[1] for row in expected}), expected)
 
 
-def test_categories_beyond_the_width_limit_are_kept_as_rows(spark, odd_dir):
-    pivot = categories.pivot_all_categories(transactions.read_transactions(spark, odd_dir), max_categories=4)
-    assert pivot.categories == list(categories.CATEGORIES)
-    found = unpivoted(pivot.wide, pivot.categories) + pivot.overflow.where("count_amount > 0").collect()
-    assert_same_rows(found, category_cells(odd_dir).fetchall())
+def test_the_pivot_is_complete_however_many_categories_there_are(spark):
+    names = [f"kind{number}" for number in range(247)] + ["it's", "back\\slash", "${spark.master}"]
+    purchases = [(f"C{number % 3}", None, float(number), name) for number, name in enumerate(names)]
+    pivot = categories.pivot_all_categories(history(spark, purchases * 2))
+    assert len(pivot.wide.columns) == 2 + 750
+    expected = [(customer, name, 2, amount, 2 * amount) for customer, _, amount, name in purchases]
+    assert_same_rows(unpivoted(pivot.wide, names), expected)
 
 
 def test_estimated_quantiles_stand_near_their_true_rank(spark, data_dir):
