@@ -1,10 +1,10 @@
 """A random regression forest, together with everything needed to apply it to new rows."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +19,10 @@ from ledgerloft.sources.folders import materialize
 from ledgerloft.sources.schemas import require_columns
 from ledgerloft.sources.versions import Versions
 
-POOLS_PER_INPUT = 16
-
-# Every task shuffles a histogram for every node of a grove, so training uses few, large tasks.
-_USUAL_TASKS = 8
-_POOLS_PER_TASK = (10_000, 500_000)
+# Every task shuffles a histogram for every node of a grove, so tasks grow both in number and in
+# size, each with the square root of the examples, until they are this large.
+_MAX_EXAMPLES_PER_TASK = 500_000
+_FIRST_TASK_EXAMPLES = 5_000
 # MLlib adds the partition number to the seed, so groves with nearby seeds would share samples.
 _SEED_SPACING = 1_000_003
 
@@ -34,6 +33,11 @@ class ForestSettings:
 
     MLlib leaves the executors idle between the levels of its trees. Trees are independent of each
     other, so they are dealt into `groves` that grow side by side and fill each other's pauses.
+
+    `pools_per_input` is for data whose inputs repeat a lot. Rows with equal inputs are then merged
+    into at most that many weighted examples: no split can part them, and its gain depends only on
+    their count and mean. Every row still counts, but the bootstrap draws pools. With None it draws
+    single rows.
     """
 
     trees: int = 100
@@ -42,51 +46,62 @@ class ForestSettings:
     max_bins: int = 32
     seed: int = 42
     groves: int = 4
+    pools_per_input: int | None = None
 
 
 @dataclass(frozen=True)
 class Examples:
-    """Training rows, pre-aggregated into weighted pools of rows with equal inputs.
-
-    No split can part such rows, and the gain of a split depends only on their count and mean. So a
-    table of any size shrinks to at most `POOLS_PER_INPUT` rows per distinct input, and every row
-    still counts. There are several pools per input so that each tree's bootstrap sample varies
-    within an input, as it would over single rows.
-    """
+    """What trees learn from: `rows` with inputs, a `label`, the `weight` in input rows, and a `lot`."""
 
-    pools: DataFrame
+    rows: DataFrame
     layout: InputLayout
-    pool_count: int
+    count: int
     row_count: int
     label_range: tuple[float, float]
 
     @classmethod
-    def of(cls, rows: DataFrame, layout: InputLayout, key: str) -> "Examples":
-        """Pool rows that have the layout's columns, a finite `label` and an identifying `key`."""
-        pool = F.pmod(F.xxhash64(key), F.lit(POOLS_PER_INPUT)).alias("pool")
-        # Unlike a sum of doubles, a decimal sum does not depend on the order of the rows.
-        total = F.sum(F.col("label").cast("decimal(28,12)")).cast("double")
-        pools = materialize(
-            rows.groupBy(*layout.columns, pool).agg(
-                F.count("*").alias("weight"),
-                (total / F.count("*")).alias("label"),
-                F.min("label").alias("low"),
-                F.max("label").alias("high"),
-            )
-        )
-        totals = pools.agg(F.count("*"), F.sum("weight"), F.min("low"), F.max("high"))
+    def of(cls, rows: DataFrame, layout: InputLayout, key: str, pools_per_input: int | None) -> "Examples":
+        """Take rows that have the layout's columns, a finite `label` and an identifying `key`."""
+        rows = rows.select(*layout.columns, F.xxhash64(key).alias("lot"), "label")
+        if pools_per_input:
+            rows = materialize(_pooled(rows, layout, pools_per_input))
+        else:
+            rows = rows.withColumns({"weight": F.lit(1), "low": F.col("label"), "high": F.col("label")})
+        totals = rows.agg(F.count("*"), F.sum("weight"), F.min("low"), F.max("high"))
         count, weight, low, high = totals.first()
         if not count:
             raise TrainingDataError("there are no rows to train on")
-        return cls(pools, layout, count, weight, (low, high))
+        return cls(rows, layout, count, weight, (low, high))
 
-    def vectors(self) -> DataFrame:
-        """The pools for MLlib, placed by their values so that a retried task draws the same sample."""
-        fewest, most = _POOLS_PER_TASK
-        tasks = math.ceil(self.pool_count / min(max(self.pool_count / _USUAL_TASKS, fewest), most))
-        identity = [*self.layout.columns, "pool"]
-        placed = self.pools.repartition(tasks, *identity).sortWithinPartitions(*identity)
-        return placed.select(array_to_vector(self.layout.array()).alias("_inputs"), "label", "weight")
+    @property
+    def tasks(self) -> int:
+        """The partitions to train on. They depend on the data alone, so the model does too."""
+        growing = math.sqrt(self.count / _FIRST_TASK_EXAMPLES)
+        return math.ceil(max(growing, self.count / _MAX_EXAMPLES_PER_TASK))
+
+    @contextmanager
+    def vectors(self) -> Iterator[DataFrame]:
+        """The examples for MLlib, prepared once. A task that is run again gets the same in the same order."""
+        identity = [*self.layout.columns, "lot"]
+        placed = self.rows.repartition(self.tasks, *identity).sortWithinPartitions(*identity, "label")
+        vectors = self.layout.with_vector(placed, "_inputs").select("_inputs", "label", "weight").persist()
+        try:
+            vectors.count()
+            yield vectors
+        finally:
+            vectors.unpersist()
+
+
+def _pooled(rows: DataFrame, layout: InputLayout, pools_per_input: int) -> DataFrame:
+    # Unlike a sum of doubles, a decimal sum does not depend on the order of the rows.
+    exact = F.col("label").try_cast("decimal(28,12)")
+    total = F.when(F.count(exact) == F.count("*"), F.try_sum(exact).cast("double"))
+    return rows.groupBy(*layout.columns, F.pmod("lot", F.lit(pools_per_input)).alias("lot")).agg(
+        F.count("*").alias("weight"),
+        F.coalesce(total / F.count("*"), F.avg("label")).alias("label"),
+        F.min("label").alias("low"),
+        F.max("label").alias("high"),
+    )
 
 
 @dataclass(frozen=True)
@@ -105,7 +120,7 @@ class Forest:
         can_split = low < high and examples.row_count >= 2 * settings.min_leaf_rows
         # A leaf's size is its weight, which counts rows. Half a row less absorbs rounding.
         leaf_share = (settings.min_leaf_rows - 0.5) / examples.row_count
-        count, vectors = min(settings.groves, settings.trees), examples.vectors()
+        count = min(settings.groves, settings.trees)
 
         def grow(grove: int) -> RandomForestRegressionModel:
             return RandomForestRegressor(
@@ -122,7 +137,8 @@ class Forest:
                 checkpointInterval=-1,
             ).fit(vectors)
 
-        groves = side_by_side(vectors.sparkSession, grow, range(count), count)
+        with examples.vectors() as vectors:
+            groves = side_by_side(vectors.sparkSession, grow, range(count), count)
         return cls(groves, examples.layout, examples.row_count, examples.label_range)
 
     @property
@@ -134,9 +150,7 @@ class Forest:
         """Add `prediction` to a table or a stream. It is null where a numeric input is null."""
         require_columns(rows, self.layout.columns, "rows to score")
         is_complete = sum(map(F.col, self.layout.numeric), F.lit(0.0)).isNotNull()
-        zeros = F.array_repeat(F.lit(0.0), len(self.layout.names))
-        inputs = array_to_vector(F.when(is_complete, self.layout.array()).otherwise(zeros))
-        scored = rows.withColumn("_inputs", inputs)
+        scored = self.layout.with_vector(rows, "_inputs")
         for grove in self.groves:
             scored = grove.transform(scored)
         mean = sum(F.col(grove.getPredictionCol()) * grove.getNumTrees for grove in self.groves) / self.trees

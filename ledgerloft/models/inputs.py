@@ -1,18 +1,19 @@
 """How a row becomes the list of numbers that a model reads, the same in training and in scoring."""
 
 import dataclasses
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloft.errors import TrainingDataError
+from ledgerloft.functions.names import named
 from ledgerloft.operators.scaling import Scaler
 from ledgerloft.sources.versions import Versions
 
-MAX_LEVELS = 5_000
-
 
 @dataclass(frozen=True)
 class InputLayout:
@@ -39,11 +40,8 @@ class InputLayout:
 
     def with_levels_of(self, rows: DataFrame) -> "InputLayout":
         """This layout with the distinct values in `rows` as its levels, in code point order."""
-        found = rows.select(self.category).dropna().distinct().orderBy(self.category)
-        levels = [level for (level,) in found.take(MAX_LEVELS + 1)]
-        if len(levels) > MAX_LEVELS:
-            raise TrainingDataError(f"{self.category} has more than {MAX_LEVELS} distinct values")
-        return dataclasses.replace(self, levels=levels)
+        found = rows.select(self.category).dropna().distinct()
+        return dataclasses.replace(self, levels=sorted(level for (level,) in found.collect()))
 
     def with_scaling_of(self, rows: DataFrame) -> "InputLayout":
         """This layout with every input, indicators included, standardized over `rows`."""
@@ -57,7 +55,9 @@ class InputLayout:
 
     def raw_array(self) -> Column:
         """The unscaled inputs as one array."""
-        return F.array(*self.values().values())
+        zero, width, level = F.lit(0.0), len(self.levels), self._level_number()
+        indicators = F.concat(F.array_repeat(zero, level), F.lit([1.0]), F.array_repeat(zero, width))
+        return F.concat(F.array(*self.numeric).cast("array<double>"), F.slice(indicators, 1, width))
 
     def array(self) -> Column:
         """The inputs as the model reads them."""
@@ -65,6 +65,20 @@ class InputLayout:
             return self.raw_array()
         return F.array(*[self.scaler.scale(name, value) for name, value in self.values().items()])
 
+    def with_vector(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the inputs as an MLlib vector, with 0 for a null number. It is sparse unless scaled."""
+        if self.scaler or not self.levels:
+            inputs = self.array()
+            filled = [F.coalesce(inputs[place], F.lit(0.0)) for place in range(len(self.names))]
+            return rows.withColumn(name, array_to_vector(F.array(*filled)))
+        numbers = {f"_{column}": F.coalesce(column, F.lit(0.0)) for column in self.numeric}
+        # The encoder takes the number of values from this note, and gives the last one no indicator.
+        note = {"ml_attr": {"type": "nominal", "num_vals": len(self.levels) + 1}}
+        rows = rows.select("*", *named(numbers), self._level_number().alias("_level", metadata=note))
+        rows = OneHotEncoder(inputCol="_level", outputCol="_indicators").fit(rows).transform(rows)
+        rows = VectorAssembler(inputCols=[*numbers, "_indicators"], outputCol=name).transform(rows)
+        return rows.drop(*numbers, "_level", "_indicators")
+
     def to_record(self) -> dict:
         """The layout as JSON-ready values."""
         return {
@@ -90,3 +104,9 @@ class InputLayout:
     def load(cls, spark: SparkSession, location: str) -> "InputLayout":
         """The layout last saved in a folder."""
         return cls.from_record(Versions(spark, location, "input layout").read())
+
+    def _level_number(self) -> Column:
+        """The place of a row's level from 0, or the number of levels if it has none of them."""
+        levels = F.from_json(F.lit(json.dumps(list(self.levels))), "array<string>")
+        place = F.coalesce(F.array_position(levels, F.col(self.category)), F.lit(0))
+        return F.pmod(place - 1, F.lit(len(self.levels) + 1)).cast("int")

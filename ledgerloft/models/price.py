@@ -21,7 +21,7 @@ PRICE_INPUTS = InputLayout(
     category="property_type",
     prefix="PROPERTY_",
 )
-PRICE_FOREST = ForestSettings(min_leaf_rows=2)
+PRICE_FOREST = ForestSettings(min_leaf_rows=2, pools_per_input=16)
 
 DEFAULT_PROPERTY_TYPE = "house"
 REPORTED_IMPORTANCE = 0.01
@@ -54,8 +54,8 @@ def learn_layout(rows: DataFrame) -> InputLayout:
 
 def fit(rows: DataFrame, settings: ForestSettings = PRICE_FOREST) -> Forest:
     """Grow the forest on the training part of split rows."""
-    examples = Examples.of(rows.where("split = 'train'"), learn_layout(rows), "listing_id")
-    return Forest.fit(examples, settings)
+    training, layout = rows.where("split = 'train'"), learn_layout(rows)
+    return Forest.fit(Examples.of(training, layout, "listing_id", settings.pools_per_input), settings)
 
 
 def dollars() -> Column:

@@ -93,7 +93,7 @@ def cross_validate(
 
     def examples_without(fold: int) -> Examples:
         others = rows.where(F.col("fold") != fold)
-        return Examples.of(others, layout.with_scaling_of(others), "listing_id")
+        return Examples.of(others, layout.with_scaling_of(others), "listing_id", settings.pools_per_input)
 
     def errors_of(trial: tuple[int, int, int]) -> Row:
         depth, leaf, fold = trial

@@ -74,8 +74,8 @@ def fit(
     inputs: InputLayout = SPEND_INPUTS,
 ) -> Forest:
     """Grow the forest on the training part of split rows, with the categories of all of them."""
-    examples = Examples.of(rows.where("split = 'train'"), inputs.with_levels_of(rows), key)
-    return Forest.fit(examples, settings)
+    training, layout = rows.where("split = 'train'"), inputs.with_levels_of(rows)
+    return Forest.fit(Examples.of(training, layout, key, settings.pools_per_input), settings)
 
 
 def train(

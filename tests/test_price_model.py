@@ -1,5 +1,6 @@
 """The price model: held-out accuracy on sample data, and exact properties on small forests."""
 
+import dataclasses
 import math
 from itertools import permutations
 from unittest import mock
@@ -13,7 +14,7 @@ from ledgerloft import workflows
 from ledgerloft.errors import NothingSavedError, TrainingDataError
 from ledgerloft.listings.loading import ListingStore
 from ledgerloft.models import price, price_baselines, price_insights
-from ledgerloft.models.forest import POOLS_PER_INPUT, Examples, Forest, ForestSettings
+from ledgerloft.models.forest import Examples, Forest, ForestSettings
 from ledgerloft.plans import prices
 from ledgerloft.plans.listings import read_listing_files, read_listings
 from ledgerloft.sources.schemas import PRICE_REQUESTS
@@ -238,12 +239,26 @@ def test_the_old_and_the_retrained_model_both_fit_the_new_delivery(spark, sample
 
 def test_pooling_keeps_every_row_in_a_bounded_number_of_examples(rows, scored):
     alike = rows.withColumns(dict.fromkeys(price.PRICE_INPUTS.numeric, F.lit(1.0)))
-    examples = Examples.of(alike, price.PRICE_INPUTS, "listing_id")
-    (total,) = examples.pools.agg(F.sum(F.col("weight") * F.col("label"))).first()
-    assert examples.pool_count <= POOLS_PER_INPUT * scored.property_type.nunique()
+    examples = Examples.of(alike, price.PRICE_INPUTS, "listing_id", pools_per_input=16)
+    (total,) = examples.rows.agg(F.sum(F.col("weight") * F.col("label"))).first()
+    assert examples.count <= 16 * scored.property_type.nunique()
     assert (examples.row_count, total) == (len(scored), pytest.approx(scored.label.sum()))
 
 
+def test_pooling_changes_neither_the_fit_nor_what_matters(training, rows):
+    by_row = price.fit(rows, dataclasses.replace(price.PRICE_FOREST, pools_per_input=None))
+    r2 = price.evaluate(by_row, rows).metrics["test"].r2
+    assert r2 == pytest.approx(training.metrics["test"].r2, abs=0.01)
+    assert dict(by_row.importances()) == pytest.approx(dict(training.forest.importances()), abs=0.03)
+
+
+def test_training_tasks_grow_with_the_examples(rows):
+    examples = Examples.of(rows, price.PRICE_INPUTS, "listing_id", pools_per_input=None)
+    assert examples.count == examples.row_count == rows.count()
+    tasks = [dataclasses.replace(examples, count=10**power).tasks for power in range(4, 11)]
+    assert all(more >= 2.5 * fewer for fewer, more in zip(tasks, tasks[1:], strict=False))
+
+
 def test_a_prediction_is_the_mean_of_all_trees_and_each_is_asked_once(rows):
     forest = price.fit(rows, SMALL_FOREST)
     scored = forest.predict(rows)

@@ -1,5 +1,6 @@
 """The spend model, the forecast and the segments, measured on held-out rows."""
 
+import dataclasses
 import math
 
 import numpy as np
@@ -72,6 +73,27 @@ def test_the_loaded_model_scores_newest_versions_as_the_trained_one_did(spark, o
     assert_same_rows(spend.score_customers(str(tmp_path), store), expected)
 
 
+@pytest.mark.parametrize("pools", [None, 4])
+def test_a_huge_label_can_be_learned(spark, small_dir, tmp_path, pools):
+    label = F.when(F.col("feature_id") % 3 == 0, 1e17).otherwise(1.0)
+    store = read_store(spark, small_dir).withColumn(spend.SPEND_LABEL, label)
+    training = spend.train(store, str(tmp_path), dataclasses.replace(SMALL_FOREST, pools_per_input=pools))
+    assert training.forest.label_range == (1.0, 1e17)
+    assert 1e16 < max(values(training.scored, "prediction")) <= 1e17
+
+
+def test_thousands_of_categories_each_get_an_indicator(spark, tmp_path):
+    number = F.col("id")
+    columns = dict.fromkeys(["feature_id", "customer_id", "created_at"], number)
+    columns |= dict.fromkeys(spend.SPEND_INPUTS.numeric, F.lit(0.0))
+    columns["most_frequent_category"] = F.format_string("kind %04d", F.least(number, F.lit(5099)))
+    columns[spend.SPEND_LABEL] = (number >= 5099).cast("double")
+    training = spend.train(spark.range(5300).withColumns(columns), str(tmp_path), ForestSettings(1, 1))
+    assert training.forest.importances()[0] == ("MOST_FREQUENT_CATEGORY_kind 5099", 1.0)
+    (inputs,) = training.scored.where("feature_id = 5050").select(training.forest.layout.array()).first()
+    assert (len(inputs), np.flatnonzero(inputs).tolist(), training.test_r2) == (5106, [5056], 1.0)
+
+
 def test_a_store_without_a_needed_column_fails_clearly(spark, odd_dir, tmp_path):
     with pytest.raises(SchemaMismatchError, match="rolling_7d_std_amount"):
         spend.train(read_store(spark, odd_dir).drop("rolling_7d_std_amount"), str(tmp_path))
