@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloft.customers import categories, history, loading, reports
+from ledgerloft.customers import categories, history, loading, reports, screening
 from ledgerloft.plans.run_times import RUN_AT
 from ledgerloft.sources.datasets import read_dataset
 from ledgerloft.sources.folders import new_work_folder
@@ -47,6 +47,11 @@ def remove_reloaded_transactions(spark: SparkSession, data_dir: str) -> DataFram
     return table.replace(loading.without_reloads(read_transactions(spark, data_dir))).rows
 
 
+def flag_unusual_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each delivered purchase, judged against the amounts that its customer has spent before."""
+    return screening.judge_purchases(read_delivery(spark, data_dir), read_transactions(spark, data_dir))
+
+
 def validate_incoming_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, odd, late and repeated rows in each delivered batch."""
     return loading.check_delivery(read_delivery(spark, data_dir))

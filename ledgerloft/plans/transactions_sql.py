@@ -138,3 +138,18 @@ FROM customer_transactions WHERE customer_id IS NOT NULL
 GROUP BY customer_id
 QUALIFY estimated_rows * 1000 >= total_rows
 """
+
+JUDGED_PURCHASES = f"""
+WITH histories AS (
+    SELECT customer_id, count(amount) AS amounts,
+           if(min(amount) = max(amount), min(amount), avg(amount)) AS history_mean,
+           stddev_samp(amount) * (min(amount) < max(amount))::INT AS history_std
+    FROM (SELECT customer_id, {AMOUNT} AS amount FROM customer_transactions) GROUP BY customer_id
+)
+SELECT {_PURCHASE}, delivered_at, coalesce(amounts, 0) AS history_count, history_mean, history_std,
+       CASE WHEN {AMOUNT} IS NULL THEN 'no_amount'
+            WHEN history_count < 7 THEN 'short_history'
+            WHEN abs(transaction_amount - history_mean) > 3 * history_std THEN 'unusual'
+            ELSE 'usual' END AS status
+FROM incoming_transactions LEFT JOIN histories USING (customer_id)
+"""
