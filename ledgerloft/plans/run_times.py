@@ -3,6 +3,7 @@
 from datetime import date, datetime
 
 RUN_AT = datetime(2025, 2, 1)
+DAILY_RUNS = (RUN_AT, datetime(2025, 2, 2))
 SCALER_SAVED_AT = date(2024, 7, 1)
 SERVING_STARTS_AT = date(2023, 9, 1)
 BASELINE_TESTS_FROM = date(2023, 10, 1)

@@ -1,19 +1,37 @@
 """Queries that publish to, read from and look after the feature store."""
 
+import uuid
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloft.customers.loading import transactions_table
 from ledgerloft.functions.times import time_literal
-from ledgerloft.plans.run_times import RUN_AT, SERVING_STARTS_AT
+from ledgerloft.operators.reshaping import union_all
+from ledgerloft.plans.run_times import DAILY_RUNS, RUN_AT, SERVING_STARTS_AT
 from ledgerloft.plans.transactions import copy_transactions, read_delivery, read_transactions
+from ledgerloft.sources import catalog
 from ledgerloft.sources.datasets import read_dataset
-from ledgerloft.sources.folders import new_work_folder
+from ledgerloft.sources.folders import new_step_folder, new_work_folder
 from ledgerloft.store import monitoring, publishing, versions
 from ledgerloft.store.feature_store import FeatureStore
 from ledgerloft.store.serving import ServingTable
 
+CUSTOMER_TOTALS = """
+SELECT customer_id, coalesce(transaction_rows, 0) AS transaction_rows,
+       coalesce(stored_amount, 0) AS stored_amount, coalesce(versions, 0) AS versions,
+       features_at, avg_transaction_amount
+FROM (SELECT customer_id, count(*) AS transaction_rows,
+             sum(transaction_amount) FILTER (WHERE abs(transaction_amount) < double('inf')) AS stored_amount
+      FROM IDENTIFIER(:purchases) GROUP BY customer_id)
+FULL JOIN (SELECT customer_id, count(*) AS versions, max(created_at) AS features_at,
+                  max_by(avg_transaction_amount, (created_at, feature_id)) AS avg_transaction_amount
+           FROM IDENTIFIER(:store) GROUP BY customer_id) USING (customer_id)
+WHERE customer_id IS NOT NULL
+"""
+
 
 def read_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored version of every customer's features."""
@@ -42,6 +60,29 @@ def load_and_publish_features(spark: SparkSession, data_dir: str, run_at: dateti
     return snapshot.join(counts, "customer_id").select(*snapshot.columns, "versions")
 
 
+def publish_named_customer_tables(
+    spark: SparkSession, data_dir: str, namespace: str | None = None, runs: Sequence[datetime] = DAILY_RUNS
+) -> DataFrame:
+    """What SQL sees per customer in two named tables, at the start and after each run of the job."""
+    namespace = namespace or f"ledgerloft_{uuid.uuid4().hex}"
+    catalog.create_namespace(spark, namespace, new_work_folder(spark, "namespace"))
+    transactions = transactions_table(spark, f"{namespace}.customer_transactions")
+    store = FeatureStore(spark, f"{namespace}.customer_features")
+    for table, start in ((transactions, read_transactions), (store, read_store)):
+        if not table.exists():
+            table.replace(start(spark, data_dir))
+
+    def seen(run_no: int) -> DataFrame:
+        names = {"purchases": transactions.name, "store": store.name}
+        return spark.sql(CUSTOMER_TOTALS, names).select(F.lit(run_no).alias("run_no"), "*")
+
+    stages = [seen(0)]
+    for run_at in runs:
+        publishing.load_and_publish(read_delivery(spark, data_dir), transactions, store, run_at)
+        stages.append(seen(len(stages)))
+    return union_all(stages)
+
+
 def widen_feature_store(
     spark: SparkSession, data_dir: str, category: str = "travel", run_at: datetime = RUN_AT
 ) -> DataFrame:
@@ -77,10 +118,9 @@ def upsert_current_features(
 
 
 def retrieve_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of the customers that were looked up, numbered and newest first."""
+    """Every version of the customers that were looked up; `row_position` numbers them newest first."""
     wanted = versions.of_customers(read_store(spark, data_dir), read_lookups(spark, data_dir))
-    numbered = versions.export_newest_first(wanted, new_work_folder(spark, "retrieved-features"))
-    return numbered.orderBy("row_position")
+    return versions.export_newest_first(wanted, f"{new_step_folder(spark)}/versions")
 
 
 def export_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,6 +154,11 @@ def feature_drift_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.drift_between_runs(read_store(spark, data_dir))
 
 
+def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair of current features, to find those that repeat each other or give a label away."""
+    return monitoring.correlations(read_store(spark, data_dir))
+
+
 def stale_feature_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whose features are missing, stale or current: the work list for the next run."""
     return monitoring.freshness(read_transactions(spark, data_dir), read_store(spark, data_dir))

@@ -114,3 +114,41 @@ SELECT *, CASE WHEN features_at IS NULL THEN 'missing'
                WHEN pending_rows > 0 THEN 'stale' ELSE 'current' END AS status
 FROM counted
 """
+
+FEATURE_CORRELATIONS = f"""
+WITH cells AS (
+    SELECT customer_id, feature, CASE WHEN isfinite(number) THEN number END AS value
+    FROM (FROM feature_store QUALIFY row_number() OVER (PARTITION BY customer_id {_NEWEST_FIRST}) = 1)
+    UNPIVOT INCLUDE NULLS (number FOR feature IN (
+        COLUMNS(* EXCLUDE (feature_id, customer_id, most_frequent_category, created_at))))
+)
+SELECT a.feature AS feature_a, b.feature AS feature_b, count(a.value + b.value) AS customers,
+       CASE WHEN count(DISTINCT a.value + 0 * b.value) > 1 AND count(DISTINCT b.value + 0 * a.value) > 1
+            THEN corr(a.value, b.value) END AS correlation
+FROM cells a JOIN cells b ON a.customer_id = b.customer_id AND a.feature < b.feature
+GROUP BY ALL
+"""
+
+CUSTOMER_TOTALS_BY_RUN = f"""
+WITH purchases AS (
+    SELECT run_no, customer_id, count(*) AS transaction_rows,
+           sum(transaction_amount) FILTER (isfinite(transaction_amount)) AS stored_amount
+    FROM (SELECT unnest([0, 1, 2]) AS run_no, customer_id, transaction_amount FROM customer_transactions
+          UNION ALL
+          SELECT unnest([1, 2, 2]), customer_id, transaction_amount FROM incoming_transactions)
+    WHERE customer_id IS NOT NULL GROUP BY ALL
+), features AS (
+    SELECT run_no, customer_id, count(*) AS versions, max(created_at) AS features_at,
+           first(avg_transaction_amount {_NEWEST_FIRST}) AS avg_transaction_amount
+    FROM (SELECT unnest([0, 1, 2]) AS run_no, * FROM feature_store
+          UNION ALL BY NAME
+          SELECT unnest([1, 2, 2]) AS run_no, customer_id, avg_transaction_amount,
+                 unnest(['2025-02-01', '2025-02-01', '2025-02-02']::TIMESTAMP[]) AS created_at
+          FROM ({scaled_features_of("incoming_transactions", ties="amount")}))
+    GROUP BY ALL
+)
+SELECT run_no, customer_id, coalesce(transaction_rows, 0) AS transaction_rows,
+       coalesce(stored_amount, 0) AS stored_amount, coalesce(versions, 0) AS versions,
+       features_at, avg_transaction_amount
+FROM purchases FULL JOIN features USING (run_no, customer_id)
+"""

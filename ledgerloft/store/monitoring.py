@@ -4,15 +4,18 @@ A run is the rows that share a `created_at`.
 """
 
 from collections.abc import Callable, Sequence
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloft.functions.moments import Summary
-from ledgerloft.functions.numbers import finite, flag
+from ledgerloft.functions.numbers import clamp, finite, flag
 from ledgerloft.operators.reshaping import numeric_columns, stack_columns
 from ledgerloft.operators.skew import join_lookup
+from ledgerloft.sources.datasets import small_frame
 from ledgerloft.sources.folders import materialize
+from ledgerloft.store.versions import latest
 
 STANDARDIZED_TOLERANCE = 0.001
 DRIFT_CUTS = (-2.0, -1.0, 0.0, 1.0, 2.0)
@@ -93,6 +96,34 @@ def freshness(transactions: DataFrame, store: DataFrame) -> DataFrame:
     )
 
 
+def correlations(store: DataFrame) -> DataFrame:
+    """The Pearson correlation of every two numeric features, over each customer's newest version.
+
+    A customer counts for a pair if both values are finite. The correlation is null if a feature
+    does not vary over those customers. Each task passes on one row of sums per pair.
+    """
+    names = sorted(numeric_columns(store, exclude=["feature_id", "customer_id"]))
+    x, y = F.col("x"), F.col("y")
+    varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    pearson = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x)) * F.sqrt(F.regr_syy(y, x)))
+    return (
+        latest(store)
+        .select(F.array(*[finite(F.col(name)) for name in names]).alias("values"))
+        .select("values", F.posexplode("values").alias("a", "x"))
+        .select("a", x, F.posexplode("values").alias("b", "y"))
+        .where("a < b AND x IS NOT NULL AND y IS NOT NULL")
+        .groupBy("a", "b")
+        .agg(F.count("*").alias("customers"), F.when(varies, clamp(pearson, -1.0, 1.0)).alias("correlation"))
+        .join(_name_pairs(store, names), ["a", "b"], "right")
+        .select("feature_a", "feature_b", F.zeroifnull("customers").alias("customers"), "correlation")
+    )
+
+
+def _name_pairs(store: DataFrame, names: Sequence[str]) -> DataFrame:
+    pairs = [(*first, *second) for first, second in combinations(enumerate(names), 2)]
+    return small_frame(store.sparkSession, pairs, "a int, feature_a string, b int, feature_b string")
+
+
 def _per_run_and_feature(
     store: DataFrame, prepare: Callable[[Column], Column], aggregate: Column
 ) -> DataFrame:

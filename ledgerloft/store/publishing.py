@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloft.customers.categories import column_stem
@@ -12,12 +12,11 @@ from ledgerloft.customers.loading import append_purchases
 from ledgerloft.errors import SchemaMismatchError
 from ledgerloft.functions.times import time_literal
 from ledgerloft.operators.scaling import Scaler
-from ledgerloft.reporting import report, report_list
+from ledgerloft.reporting import report
 from ledgerloft.sources.tables import Table
 from ledgerloft.store.feature_store import FeatureStore, run_batch
 
 PREVIEW_CUSTOMERS = 5
-PREVIEW_ROWS = 50
 PREVIEW_COLUMNS = (
     "customer_id",
     "avg_transaction_amount",
@@ -28,11 +27,11 @@ PREVIEW_COLUMNS = (
 
 @dataclass(frozen=True)
 class DeliveryRun:
-    """The rows that a run added to each table, and a few customers as the store returns them."""
+    """The rows that a run added to each table, and every stored version of a few customers."""
 
     purchases: int
     customers: int
-    preview: list[Row]
+    preview: DataFrame
 
 
 def publish_history(
@@ -77,9 +76,10 @@ def publish_with_category(
     return store.publish(features, run_at, scaler).count
 
 
-def _preview(store: FeatureStore, run_at: datetime) -> list[Row]:
+def _preview(store: FeatureStore, run_at: datetime) -> DataFrame:
     first = store.read_run(run_at).select("customer_id").orderBy("customer_id")
     ids = [row.customer_id for row in first.take(PREVIEW_CUSTOMERS)]
-    preview = store.retrieve(ids).select(*PREVIEW_COLUMNS).take(PREVIEW_ROWS) if ids else []
-    report_list("stored features of the first customers", preview)
+    preview = store.retrieve(ids).where(F.lit(bool(ids))).select(*PREVIEW_COLUMNS)
+    for row in preview.toLocalIterator():
+        report("stored features: %s", row)
     return preview

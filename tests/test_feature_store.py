@@ -1,5 +1,7 @@
 """Publishing to the store, reading from it and serving it."""
 
+import uuid
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from ledgerloft.customers.loading import transactions_table
 from ledgerloft.errors import SchemaMismatchError
 from ledgerloft.plans.store import copy_store, read_lookups, read_store
 from ledgerloft.plans.transactions import read_delivery, read_transactions
+from ledgerloft.sources import catalog
 from ledgerloft.store import publishing, versions
 from ledgerloft.store.feature_store import FeatureStore
 from ledgerloft.store.serving import ServingTable
@@ -49,6 +52,19 @@ def test_a_wider_snapshot_is_rejected_until_the_store_is_widened(store, snapshot
     assert values(store.retrieve(["a"]), "travel_count_amount") == [5.0, None]
 
 
+def test_a_named_store_shows_each_append_and_new_column_to_sql(spark, snapshot):
+    name = f"shop_{uuid.uuid4().hex}.features"
+    store, wider = FeatureStore(spark, name), snapshot.withColumn("travel_count_amount", F.lit(5))
+    store.publish(snapshot, MONDAY)
+    store.widen_for(wider)
+    with stopped_before(catalog, "register"):
+        store.publish(wider, TUESDAY)
+    assert values(spark.table(name), "travel_count_amount") == [None] * 3
+    assert FeatureStore(spark, name).publish(wider, TUESDAY).count == 0
+    assert spark.table(name).dtypes == store.read().dtypes
+    assert_same_rows(spark.table(name), store.read())
+
+
 def test_retrieval_takes_ids_literally_and_no_ids_as_everyone(spark, store, snapshot):
     store.publish(snapshot, TUESDAY)
     store.publish(snapshot, MONDAY)
@@ -66,10 +82,18 @@ def test_a_delivery_run_that_stopped_before_publishing_does_not_load_twice(spark
     run = publishing.load_and_publish(delivery, table, store, MONDAY)
     customers = set(values(delivery, "customer_id")) - {None}
     assert (run.purchases, run.customers) == (0, len(customers))
-    assert {row.customer_id for row in run.preview} == set(sorted(customers)[:5])
+    assert {row.customer_id for row in run.preview.collect()} == set(sorted(customers)[:5])
     assert table.read().count() == delivery.count()
 
 
+def test_the_report_of_a_run_shows_every_version_of_its_customers(spark, small_dir, store, tmp_path):
+    delivery, table = read_delivery(spark, small_dir), transactions_table(spark, str(tmp_path / "table"))
+    old = store.replace(read_store(spark, small_dir).withColumn("customer_id", F.lit("regular")))
+    delivery = delivery.withColumn("customer_id", F.lit("regular"))
+    run = publishing.load_and_publish(delivery, table, store, MONDAY)
+    assert run.preview.count() == old.count + 1 > 100
+
+
 def test_a_published_run_can_be_read_back_in_its_own_units(spark, odd_dir, store):
     history = read_transactions(spark, odd_dir)
     publishing.publish_history(history, store, MONDAY)

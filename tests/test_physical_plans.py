@@ -1,11 +1,19 @@
 """The shapes of plans that decide how the jobs scale."""
 
 import re
+from pathlib import Path
+from unittest import mock
+from urllib.parse import urlparse
 
 import pytest
 
+from ledgerloft.operators import slicing
 from ledgerloft.plans import customers, listings, store, transactions
+from ledgerloft.session import changed_settings
+from ledgerloft.sources.folders import short_lived_steps
+from ledgerloft.sources.tables import KeyedTable, Table
 from ledgerloft.store.versions import of_customers
+from ledgerloft.streaming.answers import unanswered
 from tests.support import plan_of
 
 PER_CUSTOMER_QUERIES = [
@@ -32,6 +40,39 @@ def test_a_hot_customer_is_shuffled_by_slice_and_lends_only_a_few_rows(spark, od
     assert not re.search("SinglePartition|Cartesian|NestedLoop|Python", plan)
 
 
+@each_query
+def test_a_hot_customer_costs_a_probe_and_two_filtered_scans(spark, odd_dir, as_if_large, query):
+    with mock.patch.object(slicing, "materialize", wraps=slicing.materialize) as stored:
+        result = query(spark, odd_dir)
+    with changed_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        plans = [plan_of(rows) for rows in (*(call.args[0] for call in stored.call_args_list), result)]
+    [probe], [hot], [others] = ([line for line in plan.splitlines() if odd_dir in line] for plan in plans)
+    assert "Sample" in plans[0] and "category" not in probe
+    assert re.search(r"PushedFilters: [^\]]*(EqualTo|In)\(customer_id", hot)
+    assert re.search(r"PushedFilters: [^\]]*Not\((EqualTo|In)\(customer_id", others)
+
+
+def test_retrieval_leaves_no_lasting_copy_and_sorts_no_second_time(spark, odd_dir):
+    with short_lived_steps():
+        retrieved = store.retrieve_customer_features(spark, odd_dir)
+        files = retrieved.inputFiles()
+        assert "rangepartitioning" not in plan_of(retrieved)
+    assert files and not any(Path(urlparse(file).path).exists() for file in files)
+
+
+@pytest.mark.parametrize("batch_size", [5, 500])
+def test_a_batch_with_unordered_ids_does_not_shuffle_what_is_stored(spark, tmp_path, as_if_large, batch_size):
+    answers, state = Table(spark, f"{tmp_path}/answers"), KeyedTable(spark, f"{tmp_path}/state", ["id"])
+    for table in (answers, state, state):
+        table.append(spark.range(0, 10_000, 2))
+    batch = spark.range(batch_size).selectExpr("id * 7919 % 10000 AS id")
+    for rows in (unanswered(batch, answers.read(), "id"), state.lookup(batch)):
+        before_any_shuffle = plan_of(rows).partition("FileScan")[0].rpartition("Exchange")[2]
+        assert plan_of(rows).count("FileScan") == 1
+        assert re.search("BroadcastHashJoin .* LeftSemi", before_any_shuffle)
+        assert abs(rows.count() - batch_size / 2) < 1
+
+
 def test_files_are_split_once_and_without_python(spark, odd_dir):
     plan = plan_of(listings.union_listing_files(spark, odd_dir))
     assert plan.count("array_remove") == 1

@@ -24,6 +24,7 @@ SQL_OF = {
     transactions.merge_new_transactions: transactions_sql.MERGED_PURCHASES,
     transactions.remove_reloaded_transactions: transactions_sql.FIRST_LOADS,
     transactions.validate_incoming_transactions: transactions_sql.DELIVERY_FLAWS,
+    transactions.flag_unusual_purchases: transactions_sql.JUDGED_PURCHASES,
     transactions.check_store_categories: transactions_sql.CATEGORY_STATUS,
     transactions.transaction_calendar_flags: transactions_sql.CALENDAR_FLAGS,
     transactions.transaction_gaps: transactions_sql.GAPS,
@@ -43,6 +44,7 @@ SQL_OF = {
     customers.apply_saved_feature_scaler: customers_sql.FEATURES_ON_SAVED_SCALE,
     store.load_and_publish_features: store_sql.DELIVERY_SNAPSHOT,
     store.widen_feature_store: store_sql.WIDENED_STORE,
+    store.publish_named_customer_tables: store_sql.CUSTOMER_TOTALS_BY_RUN,
     store.compact_feature_store: store_sql.CHANGED_VERSIONS,
     store.upsert_current_features: store_sql.SERVED_FEATURES,
     store.retrieve_customer_features: store_sql.VERSIONS_OF_WANTED_CUSTOMERS,
@@ -52,6 +54,7 @@ SQL_OF = {
     store.feature_version_history: store_sql.VALIDITY_PERIODS,
     store.feature_store_audit: store_sql.RUN_AUDIT,
     store.feature_drift_by_run: store_sql.RUN_DRIFT,
+    store.feature_correlations: store_sql.FEATURE_CORRELATIONS,
     store.stale_feature_customers: store_sql.FEATURE_FRESHNESS,
     listings.preview_listings: listings_sql.FIRST_LISTINGS,
     listings.clean_listing_feeds: listings_sql.CLEAN_FEEDS,
