@@ -9,7 +9,7 @@ from ledgerloft import workflows
 from ledgerloft.functions.times import time_literal
 from ledgerloft.listings.loading import screen_feeds
 from ledgerloft.listings.training_set import training_set
-from ledgerloft.models import price, price_baselines, price_insights
+from ledgerloft.models import comparables, price, price_baselines, price_insights
 from ledgerloft.plans.listings import read_feeds, read_listing_files, read_listings
 from ledgerloft.plans.run_times import BASELINE_TESTS_FROM, RUN_AT
 from ledgerloft.sources.datasets import read_dataset, small_frame
@@ -75,6 +75,11 @@ def price_request_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_insights.price_ranges(price.fit(rows), rows, read_requests(spark, data_dir))
 
 
+def comparable_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five stored listings most like each request, as real prices to set beside an estimate."""
+    return comparables.comparable_listings(read_listings(spark, data_dir), read_requests(spark, data_dir))
+
+
 def retrain_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model and its replacement, trained on the new feeds, on the same held-out rows."""
     delivered = screen_feeds(read_feeds(spark, data_dir)).accepted
