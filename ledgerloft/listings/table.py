@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from ledgerloft.functions.names import fingerprint, quoted, sql_text
+from ledgerloft.functions.names import fingerprint, sql_text
 from ledgerloft.sources.folders import Folder
 from ledgerloft.sources.schemas import require_schema
 from ledgerloft.sources.tables import Batch, Table, Written
