@@ -15,5 +15,6 @@ def tokenizer():
 @pytest.fixture(scope="session")
 def merged(tokenizer):
     """A function from text to ids that really runs the merges."""
-    encoding = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=tokenizer.ranks, special_tokens={})
+    ranks = tokenizer.ranks
+    encoding = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     return encoding.encode_ordinary

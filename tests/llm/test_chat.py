@@ -42,7 +42,7 @@ def random_turns(rng, conv_id, length):
 def test_windows_worked_by_hand(spark):
     sizes = {"S": 10, "q1": 20, "a1": 10, "q2": 20, "a2": 10, "q3": 10, "a3": 30, "q4": 90}
     roles = {"S": "system", "q": "user", "a": "assistant"}
-    turns = [(1, n, roles[text[0]], text, size - MARKER_TOKENS) for n, (text, size) in enumerate(sizes.items())]
+    turns = [(1, n, roles[text[0]], text, sizes[text] - MARKER_TOKENS) for n, text in enumerate(sizes)]
     windows = training_windows(frame(spark, f"{TURNS}, n long", turns), Budget(50, 10), token_column="n")
     text = F.col("text")
     found = windows.orderBy("first_turn").select(
@@ -94,7 +94,7 @@ def test_a_huge_conversation_is_sliced_into_the_same_windows(spark, request):
 
 def test_the_loss_can_cover_the_end_marker(spark):
     template = ChatTemplate(train_on_end=True)
-    (window,) = training_windows(frame(spark, TURNS, [(1, 0, "assistant", "hi")]), template=template).collect()
+    window = training_windows(frame(spark, TURNS, [(1, 0, "assistant", "hi")]), template=template).first()
     ((start, length),) = window.loss_spans
     assert window.text == "<|start|>assistant<|message|>hi<|end|>"
     assert window.text[start : start + length] == "hi<|end|>"

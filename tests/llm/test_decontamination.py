@@ -37,7 +37,8 @@ def test_every_overlap_is_found_however_full_the_filter_is(spark, monkeypatch, f
     items = [prose(rng, length) for length in (3, 6, 7, 10, 11, 12, 13, 14, 30, 60)] + [["a"] * 15]
     texts = ODD_TEXTS[:-2] + ["a " * 30]
     for _ in range(300):
-        passage = [word if rng.random() > 0.15 else "other" for word in rng.choice(items)[rng.randint(0, 3) :]]
+        quoted = rng.choice(items)[rng.randint(0, 3) :]
+        passage = [word if rng.random() > 0.15 else "other" for word in quoted]
         texts.append(" ".join(prose(rng, rng.randint(0, 9)) + passage + prose(rng, rng.randint(0, 9))))
     expected = {
         (doc_id, item_id, *found)
@@ -61,7 +62,7 @@ def test_sample_documents_are_flagged_exactly_if_they_quote_an_item(spark, sampl
         return {row[0]: f" {' '.join(normal_words(row.text))} " for row in rows}
 
     items = spelled("benchmark").values()
-    expected = [(doc_id, any(item in text for item in items)) for doc_id, text in spelled("documents").items()]
+    expected = [(key, any(item in text for item in items)) for key, text in spelled("documents").items()]
     with mock.patch.object(decontamination, "materialize", wraps=decontamination.materialize) as stored:
         found = queries.benchmark_contamination(spark, sample_dir)
     assert_same_rows(found.select("doc_id", "contaminated"), expected)

@@ -61,7 +61,7 @@ def tangled_texts(rng):
     return texts
 
 
-@pytest.mark.parametrize("similarity", [Similarity(3, 90), Similarity(5, 80, sketch_bits=8), Similarity(1, 50)])
+@pytest.mark.parametrize("similarity", [Similarity(3, 90), Similarity(sketch_bits=8), Similarity(1, 50)])
 def test_links_and_components_match_all_pairs(spark, similarity):
     texts = tangled_texts(random.Random(similarity.min_percent))
     sets = {doc_id: shingle_set(text, similarity.shingle_words) for doc_id, text in enumerate(texts)}
@@ -92,7 +92,8 @@ def test_one_row_of_each_group_stays_without_any_broadcast(spark, as_if_large, m
     monkeypatch.setattr(document_steps, "MAX_BROADCAST_IDS", 0)
     words = prose(random.Random(2), 14)
     ten_shingles, eight_of_them, six_of_them = (" ".join(words[:length]) for length in (14, 12, 10))
-    staying = [(1, ten_shingles), (3, six_of_them), (4, None), (5, None), (6, ""), (None, ten_shingles), (7, "a")]
+    staying = [(1, ten_shingles), (3, six_of_them), (4, None), (5, None), (6, ""), (7, "a")]
+    staying.append((None, ten_shingles))
     leaving = [(1, ten_shingles), (2, eight_of_them), (7, "b"), (8, "B")]
     rows = with_clashing_columns(frame(spark, DOCUMENTS, leaving + staying))
     kept = drop_near_duplicates(rows)

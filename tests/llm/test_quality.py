@@ -35,7 +35,8 @@ def test_features_of_a_text_worked_by_hand():
     assert found["mean_word_length"] == pytest.approx(17 / 7)
     assert found["distinct_word_share"] == pytest.approx(4 / 7)
     assert found["repeated_line_share"] == pytest.approx(1 / 3)
-    assert [found[f"{kind}_share"] * 23 for kind in ("capital", "digit", "symbol")] == pytest.approx([2, 2, 1])
+    shares = [found[f"{kind}_share"] for kind in ("capital", "digit", "symbol")]
+    assert shares == pytest.approx([2 / 23, 2 / 23, 1 / 23])
     assert not text_features(pa.array([""])).any()
 
 
@@ -45,7 +46,8 @@ def test_held_out_documents_are_classified_well(spark, sample_dir):
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in rows)
     assert all(row.predicted == (row.score >= 0.3) for row in rows)
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in rows if row.held_out and row.quality == label]) > 0.85
+        right = [row.predicted == label for row in rows if row.held_out and row.quality == label]
+        assert np.mean(right) > 0.85
 
 
 def test_held_out_labels_never_reach_a_model(spark, sample_dir):

@@ -16,7 +16,9 @@ from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns, words_of
 from tests.support import values
 
-COLUMNS = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed kept covered_chars".split()
+COLUMNS = (
+    "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed kept covered_chars"
+).split()
 
 
 def in_repeated_windows(words, width):
@@ -46,7 +48,8 @@ def test_suffixes_are_sorted_and_their_common_prefixes_exact(symbols):
 
 
 def test_sample_documents_match_brute_force(spark, sample_dir):
-    expected = [judged(row.doc_id, row.text) for row in read_dataset(spark, sample_dir, "documents").collect()]
+    rows = read_dataset(spark, sample_dir, "documents").collect()
+    expected = [judged(row.doc_id, row.text) for row in rows]
     assert_same_rows(queries.repetition_verdicts(spark, sample_dir).select(COLUMNS), expected)
 
 

@@ -28,7 +28,7 @@ def classifier(spark):
 def test_the_penalty_leaves_few_weights_and_the_largest_on_the_cause():
     rng = np.random.default_rng(1)
     labels = (rng.random(1000) < 0.2).astype(int)
-    rows = [np.append(rng.choice(np.arange(1, 3000), 20, replace=False), [0] * label).astype(int) for label in labels]
+    rows = [np.array([*rng.choice(np.arange(1, 3000), 20, replace=False), *[0] * label]) for label in labels]
     weights, intercept = Ftrl().fit(rows, labels, 3000)
     assert weights.argmax() == 0 and weights[0] > -intercept > 0
     assert np.count_nonzero(weights) < 30 < np.count_nonzero(Ftrl(l1=0).fit(rows, labels, 3000)[0])

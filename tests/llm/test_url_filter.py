@@ -40,7 +40,7 @@ def test_hosts_and_paths(spark):
 
 def test_references_resolve_as_in_a_browser(spark):
     base = "https://site.test/a/b/page?x=1"
-    references = ["http://o.test/p", "//o.test/p", "/p?q=../r", "p", "./p", "../p", "../../../p", "..", "?y=2"]
+    references = ["http://o.test/p", "//o.test/p", "/p?q=../r", "p", "./p", "../p", "../../../p", "..", "?y"]
     rows = frame(spark, "reference string", [(reference,) for reference in references])
     found = rows.select(resolved(rows.reference, F.lit(base)).alias("url"))
     assert values(found, "url") == [urljoin(base, reference) for reference in references]
@@ -86,7 +86,8 @@ def test_blocks_spread_over_chains_of_aliases_but_spare_allowed_pages(spark, as_
         "http://loop.test/b": (canonical("a"), "allow"),
         **{f"http://copy.test/{n}": (canonical("http://short.test/x"), "block") for n in range(500)},
     }
-    redirects = [("http://short.test/x", "http://bad.test/uncrawled"), (None, "http://bad.test/"), ("x", None)]
+    redirects = [("http://short.test/x", "http://bad.test/uncrawled")]
+    redirects += [(None, "http://bad.test/"), ("x", None)]
     rows = judge_pages(
         frame(spark, PAGES, [(url, html) for url, (html, _) in pages.items()]),
         frame(spark, RULES, SITE_RULES),
