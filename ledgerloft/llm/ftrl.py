@@ -16,9 +16,9 @@ class Ftrl:
     a feature keeps a weight only if it corrects about `l1` whole mistakes per pass.
     """
 
-    alpha: float = 4.0
+    alpha: float = 2.0
     beta: float = 1.0
-    l1: float = 0.4
+    l1: float = 0.2
     l2: float = 0.0
     passes: int = 10
 

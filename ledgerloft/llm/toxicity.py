@@ -25,6 +25,10 @@ SEPARATORS = r"[^\pL\pM\pN]+"
 GRAM_SHAPES = ((0,), (0, 1), (0, 2), (0, 3))
 # Single words also count by their first letters, which covers inflections that no label has shown.
 STEM_LETTERS = 5
+# A feature gets a coordinate only if this many toxic texts hold it, and either no other text does or
+# the toxic ones exceed chance by this many standard deviations. Most of the others would be noise.
+MIN_TOXIC_TEXTS = 3
+MIN_DEVIATIONS = 4
 FILTER_BITS = 22
 
 
@@ -127,13 +131,23 @@ def _fit_shard(examples: pa.Table, ftrl: Ftrl) -> pa.Table:
     for piece in pieces(texts):
         owners, places = features.found_in(texts[piece])
         rows += np.split(places, np.searchsorted(owners, np.arange(1, piece.stop - piece.start)))
-    weights, intercept = ftrl.fit(rows, labels, len(features.hashes))
+    telling = _is_telling(rows, labels, len(features.hashes))
+    weights, intercept = ftrl.fit([row[telling[row]] for row in rows], labels, len(telling))
     kept = np.flatnonzero(weights)
     hashes = pa.array([None, *features.hashes[kept].view(np.int64).tolist()], pa.int64())
     return pa.table({"hash": hashes, "weight": np.append(intercept, weights[kept])})
 
 
 def _recurring_features(toxic_texts: pa.Array) -> FeatureSet:
-    """The features that toxic texts show more than once. No others are worth a coordinate."""
-    hashes = np.sort(np.concatenate([text_grams(toxic_texts[piece])[1] for piece in pieces(toxic_texts)]))
-    return FeatureSet(distinct(hashes[1:][hashes[1:] == hashes[:-1]]))
+    hashes = np.concatenate([text_grams(toxic_texts[piece])[1] for piece in pieces(toxic_texts)])
+    hashes, times = np.unique(hashes, return_counts=True)
+    return FeatureSet(hashes[times >= MIN_TOXIC_TEXTS])
+
+
+def _is_telling(rows: list[np.ndarray], labels: np.ndarray, width: int) -> np.ndarray:
+    clean, toxic = counts = np.zeros((2, width))
+    for row, label in zip(rows, labels, strict=True):
+        counts[label, row] += 1
+    expected = (clean + toxic) * labels.mean()
+    beyond_chance = toxic - expected >= MIN_DEVIATIONS * np.sqrt(expected * (1 - labels.mean()))
+    return (toxic >= MIN_TOXIC_TEXTS) & ((clean == 0) | beyond_chance)
