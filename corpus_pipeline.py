@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloft.llm import tokens
 from ledgerloft.llm.bpe import Tokenizer
 from ledgerloft.llm.decontamination import drop_contaminated
-from ledgerloft.llm.documents import on_all_cores
 from ledgerloft.llm.jaccard import drop_near_duplicates
 from ledgerloft.llm.language import LanguageIdentifier
 from ledgerloft.llm.quality import QualityClassifier
 from ledgerloft.llm.queries import MIN_QUALITY, read_documents, training_labels
 from ledgerloft.llm.shingles import Similarity
+from ledgerloft.operators.skew import spread_if_small
 from ledgerloft.reporting import report
 from ledgerloft.sources.datasets import read_dataset
 from ledgerloft.sources.folders import materialize
@@ -28,28 +28,28 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Drop the documents that the quality classifier rejects."""
     labels = training_labels(spark, sf_dir, "quality")
     classifier = QualityClassifier.fit(read_documents(spark, sf_dir), labels)
-    return classifier.keep(on_all_cores(docs), MIN_QUALITY)
+    return classifier.keep(docs, MIN_QUALITY)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents without a letter, and those for which no language is likelier than not."""
     identifier = LanguageIdentifier.fit(read_documents(spark, sf_dir))
-    return identifier.keep(on_all_cores(docs), MIN_LANGUAGE_SCORE)
+    return identifier.keep(docs, MIN_LANGUAGE_SCORE)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of exact and near copies, keep the document with the smallest id."""
-    return drop_near_duplicates(on_all_cores(docs), NEAR_DUPLICATES)
+    return drop_near_duplicates(docs, NEAR_DUPLICATES)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of the benchmark."""
-    return drop_contaminated(on_all_cores(docs), read_dataset(spark, sf_dir, "benchmark"))
+    return drop_contaminated(docs, read_dataset(spark, sf_dir, "benchmark"))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, with digests of them and of the bytes that they decode to."""
-    encoded = tokens.round_trip(on_all_cores(docs), Tokenizer.load())
+    encoded = tokens.round_trip(docs, Tokenizer.load())
     return encoded.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "token_ids")
 
 
@@ -66,6 +66,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each result goes to the shared folder and is read from there."""
     docs = read_dataset(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize(stage(spark, spread_if_small(docs, "doc_id"), sf_dir))
         report("%s left %d documents", name, docs.count())
     return docs
