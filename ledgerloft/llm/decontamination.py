@@ -11,7 +11,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloft.llm.documents import filter_by_ids, plain_text
+from ledgerloft.llm.documents import plain_text
+from ledgerloft.operators.matching import matching
 from ledgerloft.sources.folders import materialize
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
@@ -64,7 +65,7 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame, overlap: Overlap =
     items = benchmark.select("item_id", F.xxhash64("text").alias("version"), "text").distinct()
     items = materialize(items.select("item_id", "version", _word_hashes().alias("words")))
     alignments = materialize(_alignments(documents, items, overlap))
-    suspects = filter_by_ids(documents, alignments).select("doc_id", _word_hashes().alias("doc_words"))
+    suspects = matching(documents, alignments, ["doc_id"]).select("doc_id", _word_hashes().alias("doc_words"))
     lined_up = alignments.join(items, "version").join(suspects, "doc_id")
     # Stored before the filter, which Spark would push down and so compare again for every word.
     return materialize(_compared(lined_up, overlap)).dropna(subset="first_word").distinct()
@@ -92,7 +93,7 @@ def contamination(documents: DataFrame, benchmark: DataFrame, overlap: Overlap =
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """The documents, with all their columns, whose id has no overlap with the benchmark."""
-    return filter_by_ids(documents, find_overlaps(documents, benchmark, overlap), keep=False)
+    return matching(documents, find_overlaps(documents, benchmark, overlap), ["doc_id"], keep=False)
 
 
 def _word_hashes() -> Column:

@@ -3,37 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloft.operators.skew import for_every_core
-from ledgerloft.session import estimated_bytes
-
-MAX_BROADCAST_IDS = 2_000_000
-SMALL_BYTES_PER_CORE = 4 << 20
-
 
 def plain_text(name: str = "text") -> Column:
     """A text column in which null is the empty text and invalid UTF-8 is U+FFFD."""
     return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))
 
 
-def on_all_cores(documents: DataFrame) -> DataFrame:
-    """Deal out a corpus that is too small for Spark to split by itself. A larger one stays put."""
-    small = SMALL_BYTES_PER_CORE * documents.sparkSession.sparkContext.defaultParallelism
-    return for_every_core(documents, "doc_id") if estimated_bytes(documents) < small else documents
-
-
-def filter_by_ids(documents: DataFrame, ids: DataFrame, keep: bool = True) -> DataFrame:
-    """The documents whose `doc_id` is among `ids`, or with `keep=False` the others.
-
-    The ids are counted, so they should be cheap to read. Up to `MAX_BROADCAST_IDS` are broadcast,
-    which leaves the texts where they are. More take a shuffle join.
-    """
-    wanted = ids.select(F.col("doc_id").alias("wanted_id"))
-    if wanted.count() <= MAX_BROADCAST_IDS:
-        wanted = F.broadcast(wanted)
-    is_wanted = documents["doc_id"] == wanted["wanted_id"]
-    return documents.join(wanted, is_wanted, "left_semi" if keep else "left_anti")
-
-
 def in_fold(folds: int, fold: int) -> Column:
     """Whether a document lies in one of several folds, which depend on nothing but its id."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from ledgerloft.llm import prefix_groups, shingles
 from ledgerloft.llm.components import connected_components
-from ledgerloft.llm.documents import filter_by_ids, plain_text
+from ledgerloft.llm.documents import plain_text
 from ledgerloft.llm.shingles import Similarity
+from ledgerloft.operators.matching import matching
 from ledgerloft.sources.folders import materialize
 
 
@@ -71,7 +72,7 @@ class JaccardJoin:
     def _verified(self, candidates: DataFrame) -> DataFrame:
         pairs = materialize(candidates)
         ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
-        texts = materialize(filter_by_ids(self.texts, ids).distinct())
+        texts = materialize(matching(self.texts, ids, ["doc_id"]).distinct())
         for end in ("a", "b"):
             pairs = pairs.join(texts.toDF(end, f"{end}_text"), end)
         return shingles.where_linked(pairs, "a_text", "b_text", self.similarity).select("a", "b")
@@ -85,6 +86,6 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     components = JaccardJoin.of(documents, similarity).components()
     per_id = components.groupBy("doc_id", (F.col("doc_id") == F.col("component_id")).alias("stays")).count()
     surplus = materialize(per_id.where(~F.col("stays") | (F.col("count") > 1)))
-    repeated = filter_by_ids(documents, surplus.where("stays"))
+    repeated = matching(documents, surplus.where("stays"), ["doc_id"])
     once = repeated.groupBy("doc_id").agg(F.min_by(F.struct("*"), plain_text()).alias("row")).select("row.*")
-    return filter_by_ids(documents, surplus, keep=False).union(once)
+    return matching(documents, surplus, ["doc_id"], keep=False).union(once)

@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from ledgerloft.llm import tokens
 from ledgerloft.llm.bpe import Tokenizer
 from ledgerloft.llm.decontamination import contamination
-from ledgerloft.llm.documents import in_fold, on_all_cores
+from ledgerloft.llm.documents import in_fold
 from ledgerloft.llm.jaccard import JaccardJoin
 from ledgerloft.llm.language import LanguageIdentifier
 from ledgerloft.llm.quality import QualityClassifier
 from ledgerloft.llm.repetition import apply_rules
 from ledgerloft.llm.shingles import Similarity
 from ledgerloft.llm.toxicity import ToxicityClassifier
+from ledgerloft.operators.skew import spread_if_small
 from ledgerloft.sources.datasets import read_dataset
 
 MIN_QUALITY = 0.3
@@ -69,7 +70,7 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents of a data folder."""
-    return on_all_cores(read_dataset(spark, data_dir, "documents"))
+    return spread_if_small(read_dataset(spark, data_dir, "documents"), "doc_id")
 
 
 def training_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

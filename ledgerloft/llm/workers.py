@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterator
+from contextvars import Context
 from itertools import pairwise
 from pathlib import Path
 
@@ -15,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 import ledgerloft
-from ledgerloft.sources.folders import Folder, shared_folder
+from ledgerloft.sources.folders import Folder, new_step_folder
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 8 << 20
@@ -35,7 +36,8 @@ def prepare_workers(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
         for module in sorted(package.rglob("*.py")):
             archive.write(module, module.relative_to(package.parent))
-    location = Folder(spark, f"{shared_folder(spark)}/ledgerloft/code").new_temporary_folder()
+    # Outside any `short_lived_steps`, because executors that start later need the archive too.
+    location = Context().run(new_step_folder, spark)
     Folder(spark, location).create_bytes(ARCHIVE_NAME, content.getvalue())
     spark.sparkContext.addPyFile(f"{location}/{ARCHIVE_NAME}")
 

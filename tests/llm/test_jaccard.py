@@ -6,10 +6,10 @@ from unittest import mock
 
 import pytest
 
-from ledgerloft.llm import documents as document_steps
 from ledgerloft.llm import queries, shingles
 from ledgerloft.llm.jaccard import JaccardJoin, drop_near_duplicates
 from ledgerloft.llm.shingles import Similarity
+from ledgerloft.operators import matching
 from ledgerloft.sources.datasets import read_dataset
 from tests.compare import assert_same_rows
 from tests.llm.corpus import (
@@ -89,7 +89,7 @@ def test_a_huge_family_of_near_copies_takes_a_linear_number_of_comparisons(spark
 
 
 def test_one_row_of_each_group_stays_without_any_broadcast(spark, as_if_large, monkeypatch):
-    monkeypatch.setattr(document_steps, "MAX_BROADCAST_IDS", 0)
+    monkeypatch.setattr(matching, "MAX_BROADCAST_KEYS", 0)
     words = prose(random.Random(2), 14)
     ten_shingles, eight_of_them, six_of_them = (" ".join(words[:length]) for length in (14, 12, 10))
     staying = [(1, ten_shingles), (3, six_of_them), (4, None), (5, None), (6, ""), (7, "a")]
