@@ -5,6 +5,8 @@ holds `documents`, from which the two classifiers learn, their `labels`, and the
 filtering stages return rows of `docs` unchanged, whatever further columns they have.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloft.llm import tokens
@@ -17,6 +19,7 @@ from ledgerloft.llm.queries import MIN_QUALITY, read_documents, training_labels
 from ledgerloft.llm.shingles import Similarity
 from ledgerloft.operators.skew import spread_if_small
 from ledgerloft.reporting import report
+from ledgerloft.session import build_session
 from ledgerloft.sources.datasets import read_dataset
 from ledgerloft.sources.folders import materialize
 
@@ -69,3 +72,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         docs = materialize(stage(spark, spread_if_small(docs, "doc_id"), sf_dir))
         report("%s left %d documents", name, docs.count())
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate and encode a text corpus.")
+    parser.add_argument("data", help="the folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="a new folder for the encoded documents")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
