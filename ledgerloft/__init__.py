@@ -1,3 +1,3 @@
-"""Customer features, a feature store and rental price models on Apache Spark."""
+"""Customer features, a feature store, rental price models and text corpus preparation on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
