@@ -1,9 +1,8 @@
 """Cutting conversations into formatted training windows that keep a token budget.
 
-Prefix sums give each turn its offsets in the conversation. Frames of the budget's width then slide
-over those offsets and overlap by the allowed history, so every turn can tell from its own offsets
-which frames it belongs to. No step needs a whole conversation at once, and all are DataFrame
-expressions.
+Prefix sums give each turn its token offsets in the conversation. A window takes turns for as long as
+their offsets fit the budget, and the next one starts with some history. Conversations are packed a
+page of offsets at a time, so no step needs a whole one at once. All steps are DataFrame expressions.
 """
 
 from dataclasses import dataclass
@@ -20,6 +19,10 @@ SYSTEM, ASSISTANT = "system", "assistant"
 TOKEN_ESTIMATE = r"\p{L}{1,4}|\p{N}{1,3}|\S"
 # The three markers and the role of a turn.
 MARKER_TOKENS = 4
+# A page spans this many budgets. Its first turn always opens a window.
+PAGE_BUDGETS = 64
+
+_WINDOWS = "array<struct<first_turn: long, new_from: long, shown_from: long>>"
 
 
 @dataclass(frozen=True)
@@ -43,7 +46,9 @@ def training_windows(
     """Format rows of `conv_id`, `turn`, `role` and `text` into windows of whole turns.
 
     Every turn is new in exactly one window. A window starts with the system turn, if the
-    conversation does, and with some history. Such repeated turns are never under the loss. Returns:
+    conversation does, and with as many earlier turns as the history and the budget allow. Such
+    repeated turns are never under the loss. A question moves on with its answer if only a new
+    window can hold both. Returns:
     - `conv_id`, and `first_turn`: the place, from 1, of the first new turn, which orders the windows;
     - `n_repeated_turns`: how many turns stand before that one;
     - `text`, and `loss_spans` over the new assistant texts;
@@ -54,14 +59,15 @@ def training_windows(
     estimated. Null roles and texts are empty. Null turn numbers come last, ties go by role and then
     text, and repeated rows are turns of their own. Rows without `conv_id` form one conversation.
     """
-    frames = _frames(_placed_turns(turns, template, token_column), budget)
-    windows = frames.select("conv_id", "system", F.inline(_windows_of_frame(budget)))
+    pages = _pages(_placed_turns(turns, template, token_column), budget)
+    windows = pages.select("conv_id", "system", F.inline(_windows_of_page(budget)))
     first_turn, shown = F.col("first_turn"), F.col("shown")
 
     def with_target(turn: Column) -> Column:
         return turn.withField("target", turn["is_answer"] & (turn["place"] >= first_turn))
 
-    with_system = F.concat(F.array_compact(F.array("system")), F.filter("turns", _takes_room))
+    system = F.array_compact(F.array(F.col("system").withField("reach", F.col("system.end"))))
+    with_system = F.concat(system, F.filter("turns", lambda turn: turn["end"] > 0))
     n_tokens = F.aggregate(shown, F.lit(0).cast("long"), lambda total, turn: total + turn["tokens"])
     return windows.withColumn("shown", F.transform(with_system, with_target)).select(
         "conv_id",
@@ -119,47 +125,46 @@ def _placed_turns(turns: DataFrame, template: ChatTemplate, token_column: str |
     )
 
 
-def _frames(placed: DataFrame, budget: Budget) -> DataFrame:
-    """One row per frame with the `turns` that lie in it, and perhaps one that fits into no frame.
+def _pages(placed: DataFrame, budget: Budget) -> DataFrame:
+    """One row per page: the `turns` that begin in it, after those that could serve them as history.
 
-    A frame is `room` tokens wide and ends at `limit`. Turns that end by `shown_until` were wholly
-    inside the frame before.
+    `room` is what the system turn leaves of the budget. A turn's `reach` is its end, or the end of
+    its answer if one window can hold both.
     """
-    begin, end = F.col("turn.begin"), F.col("turn.end")
-    room, frame, limit = F.col("room"), F.col("frame"), F.col("limit")
-    stride = room - F.least(F.lit(budget.history), F.floor(room / 2))
-    first, last = F.greatest(F.floor((begin - room) / stride) + 1, F.lit(0)), F.floor(begin / stride)
+    size, begin = PAGE_BUDGETS * budget.tokens, F.col("turn.begin")
+    numbers = F.sequence(F.floor(begin / size), F.floor((begin + min(budget.history, budget.tokens)) / size))
+    room = budget.tokens - F.zeroifnull("system.tokens")
+
+    def with_reach(turn: Column, following: Column) -> Column:
+        together = following["is_answer"] & ~turn["is_answer"] & (following["end"] - turn["begin"] <= room)
+        return turn.withField("reach", F.when(together, following["end"]).otherwise(turn["end"]))
+
+    turns = F.zip_with("turns", F.slice("turns", 2, F.size("turns")), with_reach)
     return (
-        placed.withColumn("room", F.greatest(budget.tokens - F.coalesce("system.tokens", F.lit(0)), F.lit(1)))
-        .withColumn("frame", F.explode(F.sequence(first, last)))
-        .withColumn("limit", frame * stride + room)
-        .where((end <= limit) | (frame == last))
-        .groupBy("conv_id", room, limit, F.when(frame > 0, limit - stride).otherwise(-1).alias("shown_until"))
+        placed.withColumn("page", F.explode(numbers))
+        .groupBy("conv_id", (F.col("page") * size).alias("page_begin"))
         .agg(F.sort_array(F.collect_list("turn")).alias("turns"), F.first("system").alias("system"))
+        .withColumns({"turns": turns, "room": room})
     )
 
 
-def _windows_of_frame(budget: Budget) -> Column:
-    """`first_turn` and `turns` of a frame's windows: for what lies inside, and for what sticks out."""
-    last = F.element_at("turns", -1)
-    sticks_out = last["end"] > F.col("limit")
-    opens_conversation = sticks_out & (last["begin"] == 0)
+def _windows_of_page(budget: Budget) -> Column:
+    """`first_turn` and `turns` of each window of a page."""
+    room = F.col("room")
 
-    inside = F.filter("turns", lambda turn: turn["end"] <= F.col("limit"))
-    first_new = F.get(F.filter(inside, lambda turn: turn["end"] > F.col("shown_until")), 0)["place"]
-    earliest = F.greatest(last["begin"] - budget.history, last["end"] - F.col("room"))
-    trailing = F.filter("turns", lambda turn: turn["begin"] >= F.least(earliest, last["begin"]))
+    def holds(window: Column, turn: Column) -> Column:
+        fits = (turn["begin"] <= window["new_from"]) | (turn["reach"] - window["shown_from"] <= room)
+        return fits & (turn["begin"] >= window["shown_from"])
 
-    def window(wanted: Column, first_turn: Column, turns: Column) -> Column:
-        return F.when(wanted, F.struct(first_turn.alias("first_turn"), turns.alias("turns")))
-
-    return F.array_compact(
-        F.array(
-            window(first_new.isNotNull() & ~opens_conversation, first_new, inside),
-            window(sticks_out, F.when(opens_conversation, 1).otherwise(last["place"]), trailing),
-        )
-    )
+    def place(windows: Column, turn: Column) -> Column:
+        earliest = F.least(F.greatest(turn["begin"] - budget.history, turn["reach"] - room), turn["begin"])
+        shown_from = F.array_min(F.filter("turns.begin", lambda begin: begin >= earliest))
+        opened = F.array(F.struct(turn["place"], turn["begin"], shown_from)).cast(_WINDOWS)
+        is_placed = (turn["begin"] < F.col("page_begin")) | holds(F.try_element_at(windows, F.lit(-1)), turn)
+        return F.when(is_placed, windows).otherwise(F.concat(windows, opened))
 
+    def filled(window: Column) -> Column:
+        turns = F.filter("turns", lambda turn: holds(window, turn))
+        return F.struct(window["first_turn"].alias("first_turn"), turns.alias("turns"))
 
-def _takes_room(turn: Column) -> Column:
-    return turn["end"] > 0
+    return F.transform(F.aggregate("turns", F.array().cast(_WINDOWS), place), filled)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerloft.llm.chat import MARKER_TOKENS, Budget, training_windows
 from ledgerloft.llm.chat_audit import read_back
 from ledgerloft.llm.chat_template import ESCAPE, ChatTemplate
+from ledgerloft.sources.folders import materialize
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, with_clashing_columns
 from tests.support import frame, plan_of
@@ -40,7 +41,7 @@ def random_turns(rng, conv_id, length):
 
 
 def test_windows_worked_by_hand(spark):
-    sizes = {"S": 10, "q1": 20, "a1": 10, "q2": 20, "a2": 10, "q3": 10, "a3": 30, "q4": 90}
+    sizes = {"S": 10, "q1": 15, "a1": 10, "q2": 15, "a2": 10, "q3": 10, "a3": 30, "q4": 90}
     roles = {"S": "system", "q": "user", "a": "assistant"}
     turns = [(1, n, roles[text[0]], text, sizes[text] - MARKER_TOKENS) for n, text in enumerate(sizes)]
     windows = training_windows(frame(spark, f"{TURNS}, n long", turns), Budget(50, 10), token_column="n")
@@ -53,9 +54,9 @@ def test_windows_worked_by_hand(spark):
         "over_budget",
     )
     assert list(map(tuple, found.collect())) == [
-        ("S q1 a1", "a1", 0, 40, False),
-        ("S q2 a2 q3", "a2", 1, 50, False),
-        ("S q3 a3", "a3", 2, 50, False),
+        ("S q1 a1", "a1", 0, 35, False),
+        ("S a1 q2 a2", "a2", 2, 45, False),
+        ("S q3 a3", "a3", 1, 50, False),
         ("S q4", "", 1, 100, True),
     ]
 
@@ -84,8 +85,9 @@ def test_every_turn_is_new_once_and_every_answer_trained_once(spark, budget):
 def test_a_huge_conversation_is_sliced_into_the_same_windows(spark, request):
     rng = random.Random(1)
     turns = [(0, -1, "system", "rules"), *random_turns(rng, 0, 3000), *random_turns(rng, 1, 9)]
-    rows = frame(spark, TURNS, turns)
-    plain = training_windows(rows, Budget(200, 50)).collect()
+    rows = materialize(frame(spark, TURNS, turns))
+    plain = training_windows(rows, Budget(200, 50))
+    assert plan_of(plain).count("Exchange") == 1
     request.getfixturevalue("as_if_large")
     sliced = training_windows(rows, Budget(200, 50))
     assert "Union" in plan_of(sliced) and not re.search("Python|Arrow", plan_of(sliced))
