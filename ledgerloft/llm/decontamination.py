@@ -140,14 +140,17 @@ def _compared(lined_up: DataFrame, overlap: Overlap) -> DataFrame:
     needed = F.least(F.lit(overlap.window - overlap.substitutions), F.size("words"))
 
     def place_if_equal(word: Column, index: Column) -> Column:
-        return F.when(F.get("doc_words", shift + index) == word, shift + index)
+        return F.when(F.get("passage", F.least(shift, F.lit(0)) + index) == word, shift + index)
 
     def stretch(first: Column, index: Column) -> Column:
         last = F.get(equal, index + needed - 1)
         return F.when(last - first < overlap.window, F.array(first, last))
 
+    # As a generator, the slice is cut within the join, and a long text is not copied for every hit.
+    passage = F.explode(F.array(F.slice("doc_words", F.greatest(shift, F.lit(0)) + 1, F.size("words"))))
     return (
-        lined_up.withColumn("equal", F.array_compact(F.transform("words", place_if_equal)))
+        lined_up.withColumn("passage", passage)
+        .withColumn("equal", F.array_compact(F.transform("words", place_if_equal)))
         .withColumn("ends", F.flatten(F.array_compact(F.transform(equal, stretch))))
         .select(
             "doc_id",

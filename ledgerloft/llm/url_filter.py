@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloft.functions.text import lower_ascii
 from ledgerloft.llm.components import connected_components
 from ledgerloft.llm.urls import address_of, declared_targets, domains_of, host_of, path_of, resolved
 from ledgerloft.sources.folders import materialize
@@ -63,7 +64,7 @@ def alias_links(pages: DataFrame, redirects: DataFrame | None = None) -> DataFra
 def _deciding_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """`rule` and `verdict` of each `url` that some rule fits."""
     rules = rules.where(F.col("verdict").isin(ALLOW, BLOCK)).select(
-        "verdict", F.lower("host").alias("domain"), F.coalesce("path", F.lit("")).alias("start")
+        "verdict", lower_ascii(F.col("host")).alias("domain"), F.coalesce("path", F.lit("")).alias("start")
     )
     url, rule = F.col("url"), F.concat("domain", "start")
     fitting = (

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ledgerloft.functions.text import lower_ascii
+
 URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 # Comments and scripts are matched too, so that tags inside them are passed over.
 TAGS = r"(?is)<!--.*?(?:-->|\z)|<script\b.*?(?:</script|\z)|<(?:link|meta)\b[^<>]*>"
@@ -16,7 +18,7 @@ REFRESH_TARGET = (
 
 def host_of(url: Column) -> Column:
     """What follows the first `://` up to `/`, `?` or `#`, with A to Z in lower case; else empty."""
-    return F.translate(_part(url, 1), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    return lower_ascii(_part(url, 1))
 
 
 def path_of(url: Column) -> Column:
