@@ -103,9 +103,10 @@ def _with_neighbours(history: Slices, lookback: int) -> DataFrame:
         "gap_days": whole_days(F.lag(time).over(window), time),
         "recency": F.shiftleft(F.col(SLICE).cast("long"), 32) + place,
         "rows_after": F.when(history.is_last, F.count("*").over(whole_slice) - place),
-        "rows_since_amount": place - at_previous_amount(place),
-        "amount_step": amount - at_previous_amount(amount),
     }
+    if "amount" in history.rows.columns:
+        columns["rows_since_amount"] = place - at_previous_amount(place)
+        columns["amount_step"] = amount - at_previous_amount(amount)
     return history.transform(
         lambda rows: rows.withColumn("place", F.row_number().over(window)).withColumns(columns),
         before=lookback,
