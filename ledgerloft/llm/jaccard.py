@@ -51,7 +51,7 @@ class JaccardJoin:
 
         A family of near copies can have a quadratic number of these. `components` never lists them.
         """
-        return self._verified(prefix_groups.candidate_pairs(self.sets, self.similarity))
+        return self._links_across(self.sets)
 
     def components(self) -> DataFrame:
         """Per row: `doc_id`, `n_shingles`, and as `component_id` the smallest id that links reach.
@@ -59,9 +59,11 @@ class JaccardJoin:
         Sets are first tried against a few hubs. The full join then skips the pairs that those links
         have connected, since they could change no component.
         """
-        stars = connected_components(self._verified(prefix_groups.hub_pairs(self.sets, self.similarity)))
+        spokes = materialize(prefix_groups.hub_pairs(self.sets, self.similarity))
+        texts = materialize(self._texts_of(spokes.unpivot([], ["a", "b"], "end", "doc_id")))
+        stars = connected_components(self._verified(spokes, texts))
         placed = self.sets.drop("component").join(stars.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        bridges = self._verified(prefix_groups.candidate_pairs(materialize(placed), self.similarity))
+        bridges = self._links_across(materialize(placed))
         components = connected_components(bridges.union(stars).union(self.copies))
         return self.signatures.join(components, F.col("doc_id") == F.col("node"), "left").select(
             "doc_id",
@@ -69,10 +71,18 @@ class JaccardJoin:
             F.coalesce("component", "doc_id").alias("component_id"),
         )
 
-    def _verified(self, candidates: DataFrame) -> DataFrame:
-        pairs = materialize(candidates)
-        ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
-        texts = materialize(matching(self.texts, ids, ["doc_id"]).distinct())
+    def _links_across(self, sets: DataFrame) -> DataFrame:
+        """Every link between two sets that are not known to share a `component`."""
+        pairs, members = prefix_groups.group_pairs(sets, self.similarity)
+        texts = materialize(shingles.with_parities(self._texts_of(members), self.similarity))
+        members = materialize(members.join(texts.drop("text"), "doc_id"))
+        candidates = prefix_groups.member_pairs(pairs, members, self.similarity)
+        return self._verified(candidates, texts.select("doc_id", "text"))
+
+    def _texts_of(self, ids: DataFrame) -> DataFrame:
+        return matching(self.texts, ids, ["doc_id"]).distinct()
+
+    def _verified(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
         for end in ("a", "b"):
             pairs = pairs.join(texts.toDF(end, f"{end}_text"), end)
         return shingles.where_linked(pairs, "a_text", "b_text", self.similarity).select("a", "b")

@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloft.llm.components import distinct_links
-from ledgerloft.llm.shingles import Similarity
+from ledgerloft.llm.shingles import Similarity, parities_allow
 from ledgerloft.sources.folders import materialize
 
 MAX_HUBS = 4
-GROUPS_PER_TILE = 1_000
+TILE_SIZE = 1_000
 _GROUP_COLUMNS = ("size", "suffix_length", "prefix", "support", "component")
 
 
@@ -53,24 +53,44 @@ def hub_pairs(sets: DataFrame, similarity: Similarity) -> DataFrame:
         .agg(F.count("*").alias("votes"), F.bool_or(_may_link(itself, hub, similarity)).alias("may_link"))
         .where(F.col("may_link") & (F.col("votes") * MAX_HUBS >= F.col("prefix_length")))
     )
-    return distinct_links(chosen.join(_members(sets, "a", "group"), "group"))
+    return distinct_links(chosen.join(_members(sets), "group").withColumnRenamed("doc_id", "a"))
 
 
-def candidate_pairs(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """All pairs `a` < `b` that might link, except those known to be in the same `component`."""
+def group_pairs(sets: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """The pairs of groups whose members might link, and the members of those groups.
+
+    Groups that are known to be in the same `component` are not paired.
+    """
     groups = _groups(sets)
-    pairs = _group_pairs(_postings(groups), similarity)
-    details = F.struct("size", "suffix_length", F.col("prefix.shingle").alias("shingles"))
+    pairs = _meeting_groups(_postings(groups), similarity)
+    tiles = F.ceil(F.col("members") / TILE_SIZE).alias("tiles")
+    details = F.struct("size", "suffix_length", F.col("prefix.shingle").alias("shingles"), tiles)
     for side, key in (("x", "x_group"), ("y", "y_group")):
         pairs = pairs.join(groups.select(F.col("group").alias(key), details.alias(side)), key)
     # Beyond what the prefixes share, only the suffix of the one that ends first can add overlap.
-    at_most = F.size(F.array_intersect("x.shingles", "y.shingles")) + F.greatest(
-        "x.suffix_length", "y.suffix_length"
-    )
+    in_prefixes = F.size(F.array_intersect("x.shingles", "y.shingles"))
+    at_most = in_prefixes + F.greatest("x.suffix_length", "y.suffix_length")
+    pairs = pairs.where(similarity.suffices(at_most, F.col("x.size"), F.col("y.size")))
+    pairs = materialize(pairs.select("x_group", "y_group", "y.tiles"))
+    paired = groups.join(pairs.unpivot([], ["x_group", "y_group"], "side", "group"), "group", "left_semi")
+    return pairs, materialize(_members(sets).join(paired.select("group", tiles), "group"))
+
+
+def member_pairs(pairs: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Expand pairs of groups into the pairs `a` < `b` of members whose `parities` allow a link.
+
+    The members of a large group are dealt over tiles.
+    """
+    member = F.struct("doc_id", "size", "parities")
+    firsts = members.select(F.col("group").alias("x_group"), member.alias("x"))
+    tile = F.pmod(F.xxhash64("doc_id"), "tiles").alias("tile")
+    seconds = members.select(F.col("group").alias("y_group"), tile, member.alias("y"))
     return distinct_links(
-        pairs.where(similarity.suffices(at_most, F.col("x.size"), F.col("y.size")))
-        .join(_members(sets, "a", "x_group"), "x_group")
-        .join(_members(sets, "b", "y_group"), "y_group")
+        pairs.join(firsts, "x_group")
+        .withColumn("tile", _every_tile())
+        .join(seconds, ["y_group", "tile"])
+        .where(parities_allow(F.col("x"), F.col("y"), similarity))
+        .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
     )
 
 
@@ -79,8 +99,12 @@ def _groups(sets: DataFrame) -> DataFrame:
     return materialize(groups.withColumn("group", F.xxhash64(*_GROUP_COLUMNS)))
 
 
-def _members(sets: DataFrame, member_name: str, group_name: str) -> DataFrame:
-    return sets.select(F.col("doc_id").alias(member_name), F.xxhash64(*_GROUP_COLUMNS).alias(group_name))
+def _members(sets: DataFrame) -> DataFrame:
+    return sets.select("doc_id", F.xxhash64(*_GROUP_COLUMNS).alias("group"))
+
+
+def _every_tile() -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
 
 
 def _postings(groups: DataFrame) -> DataFrame:
@@ -93,7 +117,7 @@ def _may_link(x: Column, y: Column, similarity: Similarity) -> Column:
     return similarity.suffices(at_most, x["size"], y["size"])
 
 
-def _group_pairs(postings: DataFrame, similarity: Similarity) -> DataFrame:
+def _meeting_groups(postings: DataFrame, similarity: Similarity) -> DataFrame:
     """`x_group` and `y_group` of the groups that meet in a shingle and are not yet connected.
 
     Only groups outside the component of the shingle's hub look for partners, so a family that is
@@ -101,13 +125,12 @@ def _group_pairs(postings: DataFrame, similarity: Similarity) -> DataFrame:
     """
     per_shingle = postings.groupBy("shingle").agg(
         F.max_by("component", "support").alias("settled"),
-        F.ceil(F.count("*") / GROUPS_PER_TILE).alias("tiles"),
+        F.ceil(F.count("*") / TILE_SIZE).alias("tiles"),
     )
     postings = postings.join(materialize(per_shingle), "shingle")
     posting = F.struct("group", "size", "position", "component", "members")
-    every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
     seeking = postings.where(_apart(F.col("component"), F.col("settled")))
-    seeking = seeking.select("shingle", every_tile.alias("tile"), posting.alias("x"))
+    seeking = seeking.select("shingle", _every_tile().alias("tile"), posting.alias("x"))
     sought = postings.select("shingle", F.pmod("group", "tiles").alias("tile"), posting.alias("y"))
     x, y = F.col("x"), F.col("y")
     return (

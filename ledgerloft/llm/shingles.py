@@ -14,6 +14,7 @@ from ledgerloft.llm.arrays import Words, distinct, offsets_of
 from ledgerloft.llm.workers import computed, pieces, prepare_workers, with_computed
 
 SKETCH_BLOCKS = 256
+PARITY_BITS_PER_PREFIX_SHINGLE = 8
 
 
 @dataclass(frozen=True)
@@ -76,6 +77,33 @@ def signatures(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return signed.drop("text").withColumn("suffix_length", F.col("size") - F.size("prefix"))
 
 
+def with_parities(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add the `size` of each set and its `parities`: bitmaps in which every shingle flips one bit.
+
+    They are those of 1, 2, 4 and more 64-bit words in a row, as far as the set's size calls for.
+    """
+
+    def flip(piece: pa.Array) -> list:
+        sets, parities = similarity.sets(piece), []
+        for shingles in sets:
+            wanted = PARITY_BITS_PER_PREFIX_SHINGLE * similarity.prefix_length(len(shingles))
+            widths = [64 << level for level in range((wanted // 64).bit_length() + 1)]
+            flips = [np.bincount(shingles.view(np.int64) % width, minlength=width) for width in widths]
+            parities.append(np.packbits(np.concatenate(flips) % 2).view(np.int64))
+        return [list(map(len, sets)), parities]
+
+    return with_computed(texts, flip, "size long, parities array<long>", texts["text"])
+
+
+def parities_allow(x: Column, y: Column, similarity: Similarity) -> Column:
+    """Whether two sets can link, given that each bit in which they differ takes a shingle that does."""
+    words = F.ceil(F.least(F.size(x["parities"]), F.size(y["parities"])) / 2).cast("int")
+    bitmaps = [F.slice(side["parities"], words, words) for side in (x, y)]
+    counts = F.zip_with(*bitmaps, lambda first, second: F.bit_count(first.bitwiseXOR(second)))
+    unshared = F.aggregate(counts, F.lit(0), lambda total, count: total + count)
+    return similarity.suffices((x["size"] + y["size"] - unshared) / 2, x["size"], y["size"])
+
+
 def where_linked(pairs: DataFrame, first: str, second: str, similarity: Similarity) -> DataFrame:
     """The rows whose two text columns link, by a comparison of their whole sets."""
 
