@@ -11,6 +11,9 @@ from ledgerloft.llm.bpe import ID_BYTES, Tokenizer
 from ledgerloft.llm.documents import plain_text
 from ledgerloft.llm.workers import with_computed
 
+ENCODED = "token_ids array<int>, n_tokens long, packed_ids binary"
+DECODED = "decoded binary"
+
 
 def encode(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Add `token_ids`, `n_tokens`, and `packed_ids`: the ids as little-endian 32-bit integers.
@@ -19,14 +22,7 @@ def encode(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     special tokens, so their spellings are ordinary text. Repeated rows stay.
     """
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
-
-    def encode_texts(texts: pa.Array) -> list:
-        packed = [shared.value.encode(text) for text in texts.to_pylist()]
-        counts = np.fromiter(map(len, packed), np.int64, len(packed)) // ID_BYTES
-        return [as_lists(np.frombuffer(b"".join(packed), "<i4"), counts), counts, packed]
-
-    fields = "token_ids array<int>, n_tokens long, packed_ids binary"
-    return with_computed(documents, encode_texts, fields, plain_text())
+    return with_computed(documents, lambda texts: _encoded(texts, shared.value), ENCODED, plain_text())
 
 
 def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -34,18 +30,31 @@ def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
     They are bytes because a slice of a text's ids may end inside a character.
     """
-    spellings = rows.sparkSession.sparkContext.broadcast(tokenizer.spellings)
+    shared = rows.sparkSession.sparkContext.broadcast(tokenizer)
+    return with_computed(rows, lambda lists: [_decoded(lists, shared.value)], DECODED, F.col("token_ids"))
 
-    def decode_lists(lists: pa.ListArray) -> list:
-        ids = lists.flatten().fill_null(-1).to_numpy()
-        tokens = spellings.value.take(pa.array(ids, mask=(ids < 0) | (ids >= len(spellings.value))))
-        joined = pc.binary_join(as_lists(tokens, lists.value_lengths().fill_null(0).to_numpy()), b"")
-        return [pc.if_else(lists.is_valid(), joined, None)]
 
-    return with_computed(rows, decode_lists, "decoded binary", F.col("token_ids").cast("array<int>"))
+def round_trip(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """`encode` and then `decode` within one worker, with `ids_sha256` and `decoded_sha256` as well."""
+    shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
 
+    def there_and_back(texts: pa.Array) -> list:
+        encoded = _encoded(texts, shared.value)
+        return [*encoded, _decoded(encoded[0], shared.value)]
 
-def round_trip(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Encode and decode again. Adds the columns of both, `ids_sha256` and `decoded_sha256`."""
     digests = {"ids_sha256": F.sha2("packed_ids", 256), "decoded_sha256": F.sha2("decoded", 256)}
-    return decode(encode(documents, tokenizer), tokenizer).withColumns(digests)
+    rows = with_computed(documents, there_and_back, f"{ENCODED}, {DECODED}", plain_text())
+    return rows.withColumns(digests)
+
+
+def _encoded(texts: pa.Array, tokenizer: Tokenizer) -> tuple[pa.ListArray, np.ndarray, list[bytes]]:
+    packed = [tokenizer.encode(text) for text in texts.to_pylist()]
+    counts = np.fromiter(map(len, packed), np.int64, len(packed)) // ID_BYTES
+    return as_lists(np.frombuffer(b"".join(packed), "<i4"), counts), counts, packed
+
+
+def _decoded(lists: pa.ListArray, tokenizer: Tokenizer) -> pa.Array:
+    ids = lists.flatten().fill_null(-1).to_numpy()
+    tokens = tokenizer.spellings.take(pa.array(ids, mask=(ids < 0) | (ids >= len(tokenizer.spellings))))
+    joined = pc.binary_join(as_lists(tokens, lists.value_lengths().fill_null(0).to_numpy()), b"")
+    return pc.if_else(lists.is_valid(), joined, None)

@@ -66,12 +66,15 @@ def test_odd_texts_survive_a_round_trip(spark, tokenizer, merged):
     rows = tokens.round_trip(with_clashing_columns(documents(spark, ODD_TEXTS * 2)), tokenizer)
     expected = [(merged(text or ""), (text or "").encode()) for text in ODD_TEXTS * 2]
     assert [(row.token_ids, row.decoded) for row in rows.orderBy("doc_id").collect()] == expected
-    assert plan_of(rows).count("in_pieces(") == 2 and "Exchange" not in plan_of(rows)
+    assert plan_of(rows).count("in_pieces(") == 1 and "Exchange" not in plan_of(rows)
+    in_two_steps = tokens.decode(tokens.encode(documents(spark, ODD_TEXTS * 2), tokenizer), tokenizer)
+    assert in_two_steps.select("token_ids", "decoded").collect() == expected
 
 
 def test_ids_that_spell_nothing_decode_to_null(spark, tokenizer):
-    rows = frame(spark, "token_ids array<long>", [([64],), ([],), (None,), ([64, None],), ([-1],), ([10**6],)])
-    assert values(tokens.decode(rows.coalesce(1), tokenizer), "decoded") == [b"a", b"", None, None, None, None]
+    lists = [[64], [], None, [64, None], [-1], [10**12]]
+    rows = frame(spark, "token_ids array<long>", [(ids,) for ids in lists]).coalesce(1)
+    assert values(tokens.decode(rows, tokenizer), "decoded") == [b"a", b"", None, None, None, None]
 
 
 def test_an_empty_table(spark, tokenizer):
