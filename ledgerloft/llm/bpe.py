@@ -43,7 +43,7 @@ class Tokenizer:
         self.encode_piece: Callable[[str], bytes] = _RecentPieces(self._encode_piece).__getitem__
 
     def __reduce__(self) -> tuple:
-        return Tokenizer, (self.ranks, self.pattern.pattern)
+        return _tokenizer_of_process, (tuple(self.ranks.items()), self.pattern.pattern)
 
     @classmethod
     def load(cls, path: str | None = None, pattern: str = SPLIT_PATTERN) -> "Tokenizer":
@@ -52,9 +52,13 @@ class Tokenizer:
         entries = (line.split() for line in lines if line)
         return cls({base64.b64decode(token): int(rank) for token, rank in entries}, pattern)
 
+    def split(self, text: str) -> list[str]:
+        """The pre-tokens of a text. They are too short to be worth releasing the interpreter lock."""
+        return self.pattern.findall(text, concurrent=False)
+
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers."""
-        return b"".join(map(self.encode_piece, self.pattern.findall(text)))
+        return b"".join(map(self.encode_piece, self.split(text)))
 
     @cached_property
     def spellings(self) -> pa.Array:
@@ -138,6 +142,12 @@ class Tokenizer:
         return [*history, (inf, token, token)]
 
 
+@lru_cache(1)
+def _tokenizer_of_process(ranks: tuple[tuple[bytes, int], ...], pattern: str) -> Tokenizer:
+    """A worker keeps one tokenizer, with all that it remembers, however often it is sent the same."""
+    return Tokenizer(dict(ranks), pattern)
+
+
 class _RecentPieces(dict):
     """Encodings of pre-tokens, forgotten together once they hold `REMEMBERED_CHARACTERS`."""
 

@@ -24,7 +24,7 @@ class TokenTree:
     @classmethod
     def of(cls, text: str, tokenizer: Tokenizer) -> "TokenTree":
         """Encode a whole text once."""
-        pieces = tokenizer.pattern.findall(text)
+        pieces = tokenizer.split(text)
         return cls(*map(_summed_up, _leaves(pieces, _leaves_needed(pieces), tokenizer)))
 
     @property
