@@ -42,8 +42,8 @@ class JaccardJoin:
         firsts = materialize(firsts.where(F.col("n") > 1))
         copies = filled.join(firsts, "fingerprint").where(F.col("doc_id") != F.col("original"))
         copies = materialize(copies.select("doc_id", "fingerprint", "original"))
-        originals = filled.join(copies, ["doc_id", "fingerprint"], "left_anti")
-        sets = prefix_groups.joinable_sets(originals)
+        originals = matching(filled, copies, ["doc_id", "fingerprint"], keep=False)
+        sets = prefix_groups.joinable_sets(originals, similarity)
         return cls(similarity, texts, signatures, copies.drop("fingerprint"), sets)
 
     def links(self) -> DataFrame:

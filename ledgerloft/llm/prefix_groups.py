@@ -17,8 +17,8 @@ TILE_SIZE = 1_000
 _GROUP_COLUMNS = ("size", "suffix_length", "prefix", "support", "component")
 
 
-def joinable_sets(signatures: DataFrame) -> DataFrame:
-    """The sets whose prefix meets another. `prefix` keeps `position` and `shingle` of where it does.
+def joinable_sets(signatures: DataFrame, similarity: Similarity) -> DataFrame:
+    """The sets whose prefix meets others often enough. It keeps `position` and `shingle` of where.
 
     `support` sums over those shingles how many prefixes hold them, so it is highest for the set in
     the middle of a family. `component` is null: nothing is known about links yet.
@@ -32,6 +32,7 @@ def joinable_sets(signatures: DataFrame) -> DataFrame:
         .join(shared, "shingle")
         .groupBy(*keys)
         .agg(prefix.alias("prefix"), F.sum("count").alias("support"))
+        .where(similarity.meets_enough(F.size("prefix").cast("long"), F.col("size")))
     )
     return materialize(sets).withColumn("component", F.lit(None).cast(sets.schema["doc_id"].dataType))
 

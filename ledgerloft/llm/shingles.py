@@ -16,6 +16,9 @@ from ledgerloft.llm.workers import computed, pieces, prepare_workers, with_compu
 SKETCH_BLOCKS = 256
 PARITY_BITS_PER_PREFIX_SHINGLE = 8
 
+# Lengthens a prefix by about three tenths.
+_SPARE_DIVISOR = 3 * 100 * 100
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -51,8 +54,16 @@ class Similarity:
         return shared * (100 + self.min_percent) >= (size + other_size) * self.min_percent
 
     def prefix_length(self, size: int) -> int:
-        """One more shingle than a set can lack in a partner. So the prefixes of partners meet."""
-        return size * (100 - self.min_percent) // 100 + 1
+        """One more shingle than a partner can lack, so that the prefixes of partners meet, and spares.
+
+        Each spare one makes them meet in one more shingle (Wang, Li and Feng, SIGMOD 2012).
+        """
+        lacking = 100 - self.min_percent
+        return size * lacking // 100 + 1 + size * lacking * self.min_percent // _SPARE_DIVISOR
+
+    def meets_enough(self, shared: Column, size: Column) -> Column:
+        """Whether `shared` prefix shingles are more than the spares of a set's smallest partner."""
+        return shared * 100 * _SPARE_DIVISOR > size * (100 - self.min_percent) * self.min_percent**2
 
     def counters_of(self, shingles: np.ndarray) -> np.ndarray:
         """The place of each shingle in the table of frequencies."""
