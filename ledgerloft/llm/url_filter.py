@@ -62,16 +62,24 @@ def alias_links(pages: DataFrame, redirects: DataFrame | None = None) -> DataFra
 
 
 def _deciding_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """`rule` and `verdict` of each `url` that some rule fits."""
+    """`rule` and `verdict` of each `url` that some rule fits.
+
+    A URL looks up the start of its path once for each length that its domain has rules of. So the
+    pages of a large host are never paired with all of that host's rules.
+    """
     rules = rules.where(F.col("verdict").isin(ALLOW, BLOCK)).select(
         "verdict", lower_ascii(F.col("host")).alias("domain"), F.coalesce("path", F.lit("")).alias("start")
     )
+    rules = materialize(rules.distinct())
+    lengths = rules.select("domain", F.length("start").alias("length")).distinct()
     url, rule = F.col("url"), F.concat("domain", "start")
     fitting = (
         urls.select(url, path_of(url).alias("path"))
         .withColumn("domain", F.explode(domains_of(host_of(url))))
-        .join(rules, "domain")
-        .where(F.startswith("path", "start"))
+        .join(lengths, "domain")
+        .where(F.col("length") <= F.length("path"))
+        .select(url, "domain", F.left("path", "length").alias("start"))
+        .join(rules, ["domain", "start"])
     )
     precedence = F.struct(F.length(rule), F.col("verdict") == ALLOW, rule.alias("rule"), "verdict")
     return fitting.groupBy(url).agg(F.max(precedence).alias("best")).select(url, "best.rule", "best.verdict")

@@ -74,6 +74,14 @@ def test_the_longest_rule_decides_and_allow_wins_a_tie(spark):
     assert {row.url: (row.rule, row.verdict) for row in rows} == expected
 
 
+def test_a_host_with_many_pages_and_as_many_rules(spark, as_if_large):
+    pages = spark.range(60_000).selectExpr("id", "format_string('http://big.test/%d/', id) url", "'' html")
+    rules = spark.range(0, 120_000, 2)
+    rules = rules.selectExpr("'block' verdict", "'big.test' host", "format_string('/%d/', id) path")
+    judged = judge_pages(pages, rules).groupBy(F.col("id") % 2, "verdict").count()
+    assert sorted(judged.collect()) == [(0, "block", 30_000), (1, "allow", 30_000)]
+
+
 def test_blocks_spread_over_chains_of_aliases_but_spare_allowed_pages(spark, as_if_large):
     pages = {
         "https://mirror.test/1#top": (canonical("//short.test/x"), "block"),
