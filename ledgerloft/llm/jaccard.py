@@ -14,6 +14,7 @@ from ledgerloft.llm.components import connected_components
 from ledgerloft.llm.documents import plain_text
 from ledgerloft.llm.shingles import Similarity
 from ledgerloft.operators.matching import matching
+from ledgerloft.operators.skew import join_lookup
 from ledgerloft.sources.folders import materialize
 
 
@@ -76,15 +77,16 @@ class JaccardJoin:
         pairs, members = prefix_groups.group_pairs(sets, self.similarity)
         texts = materialize(shingles.with_parities(self._texts_of(members), self.similarity))
         members = materialize(members.join(texts.drop("text"), "doc_id"))
-        candidates = prefix_groups.member_pairs(pairs, members, self.similarity)
+        candidates = materialize(prefix_groups.member_pairs(pairs, members, self.similarity))
         return self._verified(candidates, texts.select("doc_id", "text"))
 
     def _texts_of(self, ids: DataFrame) -> DataFrame:
         return matching(self.texts, ids, ["doc_id"]).distinct()
 
     def _verified(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
-        for end in ("a", "b"):
-            pairs = pairs.join(texts.toDF(end, f"{end}_text"), end)
+        # Bare ids weigh too little for adaptive execution to notice a hub. With one text each, they do not.
+        pairs = join_lookup(pairs, texts.toDF("a", "a_text"), ["a"], "inner")
+        pairs = pairs.join(texts.toDF("b", "b_text"), "b")
         return shingles.where_linked(pairs, "a_text", "b_text", self.similarity).select("a", "b")
 
 
