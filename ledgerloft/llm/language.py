@@ -86,35 +86,39 @@ class LanguageIdentifier:
         return cls(grams, tuple(sizes), np.log(list(sizes.values())), log_probabilities)
 
     def predict(self, documents: DataFrame) -> DataFrame:
-        """Add `lang_pred` and its probability `score`, from the whole text alone.
+        """Add `lang_pred`, its probability `score` among the learned languages, and `recognised`.
 
-        A null text, one without a letter, and any text under a model that saw no language get `und`
-        and 0. A tie goes to the language that sorts first. Repeated rows stay.
+        A text is recognised if that language explains it better than chance does, which is not so
+        for a foreign script. A null text, one without a letter, and any text under a model that saw
+        no language get `und`, 0 and false. A tie goes to the language that sorts first. Only the
+        whole text counts, and repeated rows stay.
         """
         return documents.withColumns(self._predictions(documents.sparkSession))
 
     def keep(self, documents: DataFrame, min_score: float, languages: Sequence[str] = ()) -> DataFrame:
-        """The rows, unchanged, that reach `min_score` for one of `languages`, or else for any."""
+        """The recognised rows, unchanged, that reach `min_score` for one of `languages`, or else any."""
         predicted = self._predictions(documents.sparkSession)
         is_wanted = predicted["lang_pred"].isin(list(languages or self.languages))
-        return documents.where(is_wanted & (predicted["score"] >= min_score))
+        return documents.where(is_wanted & predicted["recognised"] & (predicted["score"] >= min_score))
 
-    def identify(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The likeliest language of each text, and its probability."""
+    def identify(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The likeliest language of each text, its probability, and whether it beats chance."""
         buckets, starts = self.grams.of(texts)
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
-        lettered = np.flatnonzero(np.diff(starts))
+        recognised, lettered = np.zeros(len(texts), bool), np.flatnonzero(np.diff(starts))
         if self.languages and len(lettered):
             sums = [np.add.reduceat(row.take(buckets), starts[lettered]) for row in self.log_probabilities]
             # Every character is counted in n-grams of each length, which would overstate the evidence.
             evidence = np.stack(sums, axis=1) / self.grams.longest + self.log_priors
             names[lettered] = np.array(self.languages, object)[evidence.argmax(axis=1)]
             scores[lettered] = 1 / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
-        return names, scores
+            by_chance = np.diff(starts)[lettered] * -np.log(1 << self.grams.bucket_bits)
+            recognised[lettered] = np.max(sums, axis=0) > by_chance
+        return names, scores, recognised
 
     def _predictions(self, spark: SparkSession) -> dict[str, Column]:
         shared = spark.sparkContext.broadcast(self)
-        fields = "lang_pred string, score double"
+        fields = "lang_pred string, score double, recognised boolean"
         return computed(spark, lambda texts: shared.value.identify(texts), fields, plain_text())
 
 

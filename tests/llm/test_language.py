@@ -45,6 +45,15 @@ def test_held_out_documents_are_identified(spark, sample_dir):
     assert np.mean([row.lang_pred == row.lang for row in rows if row.held_out]) > 0.97
 
 
+def test_a_foreign_script_is_not_recognised_though_some_language_is_likeliest(spark, sample_dir):
+    known = read_dataset(spark, sample_dir, "documents")
+    model = LanguageIdentifier.fit(known)
+    foreign = documents(spark, [" ".join(prose(random.Random(1), 80, "абвгдежз")), "漢字かな" * 50])
+    assert "und" not in values(model.predict(foreign), "lang_pred")
+    assert model.keep(foreign, min_score=0).isEmpty()
+    assert model.predict(known).where("lang_pred != 'und' AND NOT recognised").isEmpty()
+
+
 def test_odd_rows_and_filtering(spark):
     rng = random.Random(1)
     alphabets = {"el": "αβγδεζ", "la": "abcdef"}
