@@ -21,7 +21,7 @@ from ledgerloft.operators.skew import spread_if_small
 from ledgerloft.reporting import report
 from ledgerloft.session import build_session
 from ledgerloft.sources.datasets import read_dataset
-from ledgerloft.sources.folders import materialize
+from ledgerloft.sources.folders import new_step_folder, short_lived_steps
 
 MIN_LANGUAGE_SCORE = 0.5
 NEAR_DUPLICATES = Similarity(shingle_words=5, min_percent=80)
@@ -35,7 +35,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents without a letter, and those for which no language is likelier than not."""
+    """Drop the documents without a letter, in a foreign script, or with no language likelier than not."""
     identifier = LanguageIdentifier.fit(read_documents(spark, sf_dir))
     return identifier.keep(docs, MIN_LANGUAGE_SCORE)
 
@@ -66,10 +66,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result goes to the shared folder and is read from there."""
+    """Apply the stages to `documents`. Each result goes to the shared folder and is read from there.
+
+    What a stage stores on the way to its result is removed before the next one starts.
+    """
     docs = read_dataset(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, spread_if_small(docs, "doc_id"), sf_dir))
+        location = new_step_folder(spark)
+        with short_lived_steps():
+            stage(spark, spread_if_small(docs, "doc_id"), sf_dir).write.mode("append").parquet(location)
+        docs = spark.read.parquet(location)
         report("%s left %d documents", name, docs.count())
     return docs
 
