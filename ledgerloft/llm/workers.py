@@ -19,9 +19,10 @@ import ledgerloft
 from ledgerloft.sources.folders import Folder, new_step_folder
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 8 << 20
+# A batch's results can be four times its size, and workers keep the memory that they once needed.
+BATCH_BYTES = 2 << 20
 # Array code needs tens of bytes for each byte of text, so a batch is worked through in pieces.
-PIECE_LENGTH = 1 << 19
+PIECE_LENGTH = 1 << 18
 ARCHIVE_NAME = f"ledgerloft-{ledgerloft.__version__}.zip"
 
 
