@@ -12,7 +12,7 @@ import base64
 import os
 import struct
 from collections.abc import Callable
-from functools import cached_property, lru_cache
+from functools import cached_property, lru_cache, partial
 from itertools import pairwise
 from math import inf
 from pathlib import Path
@@ -25,8 +25,9 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 # The pre-tokens of GPT-2: contractions, letters, digits, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ID_BYTES = 4
-REMEMBERED_CHARACTERS = 4_000_000
-REMEMBERED_PAIRS = 1 << 18
+# Together these hold a worker's memory of pre-tokens and token pairs to about 60 MB.
+REMEMBERED_CHARACTERS = 3_000_000
+REMEMBERED_PAIRS = 300_000
 
 
 class Tokenizer:
@@ -38,9 +39,10 @@ class Tokenizer:
         self.ranks = ranks
         self.pattern = regex.compile(pattern)
         self._ids = {token.decode("latin-1"): rank for token, rank in ranks.items()}
-        self._history = lru_cache(None)(self._merge_history)
-        self._compatible = lru_cache(REMEMBERED_PAIRS)(self._stay_apart)
-        self.encode_piece: Callable[[str], bytes] = _RecentPieces(self._encode_piece).__getitem__
+        self._histories = _Memo(self._merge_history)
+        self._compatible = _Memo(lambda left: _Memo(partial(self._stay_apart, left)), REMEMBERED_PAIRS)
+        self._pieces = _Memo(self._encode_piece, REMEMBERED_CHARACTERS)
+        self.encode_piece: Callable[[str], bytes] = self._pieces.__getitem__
 
     def __reduce__(self) -> tuple:
         return _tokenizer_of_process, (tuple(self.ranks.items()), self.pattern.pattern)
@@ -84,6 +86,7 @@ class Tokenizer:
         }
 
     def _encode_piece(self, piece: str) -> bytes:
+        self._pieces.spend(len(piece))
         data = piece.encode().decode("latin-1")
         tokens = [data] if data in self._ids else self._backtrack(data)
         return struct.pack(f"<{len(tokens)}I", *map(self._ids.__getitem__, tokens))
@@ -93,11 +96,11 @@ class Tokenizer:
         for last, (reach, token) in self._automaton.iter(data):
             longest[last - reach] = token
         compatible, next_shorter = self._compatible, self._next_shorter
-        tokens, dead_ends = [], set()
+        tokens, dead_ends = [""], set()
         position, token = 0, longest[0]
         while token:
             end = position + len(token)
-            if end not in dead_ends and (compatible(tokens[-1], token) if tokens else self._history(token)):
+            if end not in dead_ends and compatible[tokens[-1]][token]:
                 tokens.append(token)
                 position, token = end, longest[end]
             elif token in next_shorter:
@@ -106,13 +109,19 @@ class Tokenizer:
                 dead_ends.add(position)
                 token = tokens.pop()
                 position -= len(token)
-        return tokens
+        return tokens[1:]
 
     def _stay_apart(self, left: str, right: str) -> bool:
-        """Replay how two tokens are merged side by side, and watch for a merge across their border."""
-        lefts, rights = self._history(left), self._history(right)
+        """Replay how two tokens are merged side by side, and watch for a merge across their border.
+
+        An empty `left` stands for the start of a pre-token.
+        """
+        self._compatible.spend(1)
+        lefts, rights = self._histories[left], self._histories[right]
         if not lefts or not rights:
             return False
+        if not left:
+            return True
         on_left = on_right = 0
         while True:
             left_rank, _, before = lefts[on_left]
@@ -148,18 +157,22 @@ def _tokenizer_of_process(ranks: tuple[tuple[bytes, int], ...], pattern: str) ->
     return Tokenizer(dict(ranks), pattern)
 
 
-class _RecentPieces(dict):
-    """Encodings of pre-tokens, forgotten together once they hold `REMEMBERED_CHARACTERS`."""
+class _Memo(dict):
+    """The results of `compute`, forgotten together once more than `capacity` has been spent on them."""
+
+    __slots__ = ("_capacity", "_compute", "_spent")
 
-    def __init__(self, encode: Callable[[str], bytes]):
+    def __init__(self, compute: Callable[[str], object], capacity: float = inf):
         super().__init__()
-        self._encode = encode
-        self._characters = 0
+        self._compute, self._capacity, self._spent = compute, capacity, 0
+
+    def __missing__(self, key: str) -> object:
+        result = self[key] = self._compute(key)
+        return result
 
-    def __missing__(self, piece: str) -> bytes:
-        if self._characters > REMEMBERED_CHARACTERS:
+    def spend(self, amount: int) -> None:
+        """Make room for a result of that weight."""
+        if self._spent > self._capacity:
             self.clear()
-            self._characters = 0
-        self._characters += len(piece)
-        encoded = self[piece] = self._encode(piece)
-        return encoded
+            self._spent = 0
+        self._spent += amount

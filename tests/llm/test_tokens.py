@@ -11,11 +11,11 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ledgerloft.llm import queries, tokens
+from ledgerloft.llm import bpe, queries, tokens
 from ledgerloft.llm.bpe import SPLIT_PATTERN, Tokenizer
 from ledgerloft.sources.datasets import read_dataset
 from tests.compare import assert_same_rows
-from tests.llm.corpus import ODD_TEXTS, documents, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import frame, plan_of, values
 
 
@@ -48,6 +48,13 @@ def test_vocabularies_with_shuffled_ranks_and_unreachable_tokens(seed):
         assert tokenizer.encode(text) == packed(real.encode_ordinary(text))
 
 
+def test_forgetting_changes_no_id(tokenizer, merged, monkeypatch):
+    monkeypatch.setattr(bpe, "REMEMBERED_CHARACTERS", 50)
+    monkeypatch.setattr(bpe, "REMEMBERED_PAIRS", 5)
+    text = " ".join(prose(random.Random(1), 2000))
+    assert Tokenizer(tokenizer.ranks).encode(text) == packed(merged(text))
+
+
 def test_a_vocabulary_must_cover_every_byte():
     with pytest.raises(ValueError, match="256 bytes"):
         Tokenizer({b"a": 0})
