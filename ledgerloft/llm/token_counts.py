@@ -39,7 +39,7 @@ def apply_edits(counted: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     shared = counted.sparkSession.sparkContext.broadcast(tokenizer)
 
     def edit(texts: pa.Array, trees: pa.Array, edits: pa.Array) -> list:
-        rows = zip(texts.to_pylist(), trees.to_pylist(), edits.to_pylist(), strict=True)
+        rows = zip(texts.to_pylist(), _restored(trees), edits.to_pylist(), strict=True)
         results = [_edit_one(*row, shared.value) for row in rows]
         return [[result[field] for result in results] for field in range(4)]
 
@@ -47,10 +47,14 @@ def apply_edits(counted: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return with_computed(counted, edit, fields, plain_text(), F.col("token_tree"), F.col("edits"))
 
 
-def _edit_one(text: str, stored: dict | None, edits: list | None, tokenizer: Tokenizer) -> tuple:
-    if stored and stored["chars"][1] == len(text):
-        tree, reencoded = TokenTree(**stored), 0
-    else:
+def _restored(trees: pa.StructArray) -> list[TokenTree | None]:
+    sums = zip(*(field.to_numpy(zero_copy_only=False) for field in trees.flatten()), strict=True)
+    return [None if chars is None else TokenTree(chars.tolist(), tokens.tolist()) for chars, tokens in sums]
+
+
+def _edit_one(text: str, tree: TokenTree | None, edits: list | None, tokenizer: Tokenizer) -> tuple:
+    reencoded = 0
+    if tree is None or tree.n_chars != len(text):
         tree, reencoded = TokenTree.of(text, tokenizer), len(text)
     for edit in edits or ():
         if edit is None or edit["start"] is None:

@@ -27,6 +27,11 @@ class TokenTree:
         pieces = tokenizer.split(text)
         return cls(*map(_summed_up, _leaves(pieces, _leaves_needed(pieces), tokenizer)))
 
+    @property
+    def n_chars(self) -> int:
+        """The code points of the whole text."""
+        return self.chars[1]
+
     @property
     def n_tokens(self) -> int:
         """The tokens of the whole text."""
@@ -42,7 +47,7 @@ class TokenTree:
         last, border = self._leaf_at(start + removed)
         border += self.chars[last] + inserted - removed
         pieces = []
-        for match in tokenizer.pattern.finditer(edited, begin):
+        for match in tokenizer.pattern.finditer(edited, begin, concurrent=False):
             pieces.append(match[0])
             while border < match.end():
                 last += 1
@@ -54,7 +59,7 @@ class TokenTree:
 
     def _leaf_at(self, position: int) -> tuple[int, int]:
         """The leaf that holds a character, or the last character, and where that leaf starts."""
-        position = min(position, self.chars[1] - 1)
+        position = min(position, self.n_chars - 1)
         node, begin = 1, 0
         while 2 * node < len(self.chars):
             node *= 2
