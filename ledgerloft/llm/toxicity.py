@@ -70,21 +70,26 @@ class ToxicityClassifier:
         labels: DataFrame,
         max_training_rows: int = 60_000,
         shard_rows: int = 10_000,
+        max_weights: int = 1 << 18,
         ftrl: Ftrl = Ftrl(),
     ) -> "ToxicityClassifier":
         """Learn from the documents that `labels` (`doc_id`, `label`) marks as toxic (1) or not (0).
 
         At most `max_training_rows` labels are used. Executors fit one model per shard of about
-        `shard_rows` examples, and the models are averaged. Null labels and repeated rows are left
-        out, and without any example every score is 0.1.
+        `shard_rows` examples, and the models are averaged. Should the L1 penalty leave more than
+        `max_weights`, the largest stay, which bounds the broadcast at 16 bytes each. Null labels
+        are left out, of rows with one id the lowest text counts, and without any example every
+        score is 0.1.
         """
         prepare_workers(documents.sparkSession)
         examples, count = labelled_texts(documents, labels, max_training_rows)
         shard = F.pmod(F.hash("doc_id"), F.lit(max(-(-count // shard_rows), 1)))
-        shards = examples.distinct().withColumn("shard", shard).groupBy("shard")
+        examples = examples.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+        shards = examples.withColumn("shard", shard).groupBy("shard")
         fitted = shards.applyInArrow(lambda rows: _fit_shard(rows, ftrl), "hash long, weight double")
         sums = fitted.groupBy("hash").agg(F.sum("weight").alias("weight"), F.count("*").alias("shards"))
-        return cls._averaged(sums.toArrow())
+        largest = sums.orderBy(F.col("hash").isNotNull(), F.desc("weight"), "hash").limit(max_weights + 1)
+        return cls._averaged(largest.toArrow())
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Add `score`, the probability that the whole text is toxic; lowest for null and empty texts."""

@@ -51,6 +51,14 @@ def test_odd_rows_get_a_low_score(spark, classifier):
     assert classifier.score(documents(spark, [])).collect() == []
 
 
+def test_a_full_model_keeps_its_intercept_and_its_largest_weights(spark):
+    texts = ["oaf"] * 40 + ["lout"] * 4 + ["pal"] * 200
+    labels = frame(spark, LABELS, [(n, int(text != "pal")) for n, text in enumerate(texts)])
+    whole, full = (ToxicityClassifier.fit(documents(spark, texts), labels, max_weights=n) for n in (9, 1))
+    assert len(whole.weights) == 2
+    assert (full.intercept, list(full.weights)) == (whole.intercept, [whole.weights.max()])
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 0), (1, 0)]])
 def test_without_toxic_examples_nothing_is_toxic(spark, labels):
     rows = documents(spark, ["some words", None])
