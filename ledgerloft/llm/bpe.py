@@ -13,7 +13,7 @@ import os
 import struct
 from collections.abc import Callable
 from functools import cached_property, lru_cache, partial
-from itertools import pairwise
+from itertools import count, pairwise
 from math import inf
 from pathlib import Path
 
@@ -40,9 +40,9 @@ class Tokenizer:
         self.pattern = regex.compile(pattern)
         self._ids = {token.decode("latin-1"): rank for token, rank in ranks.items()}
         self._histories = _Memo(self._merge_history)
-        self._compatible = _Memo(lambda left: _Memo(partial(self._stay_apart, left)), REMEMBERED_PAIRS)
-        self._pieces = _Memo(self._encode_piece, REMEMBERED_CHARACTERS)
-        self.encode_piece: Callable[[str], bytes] = self._pieces.__getitem__
+        self._compatible = _Memo(lambda left: _Memo(partial(self._stay_apart, left)))
+        self._pair_numbers = count(1)
+        self.encode_piece: Callable[[str], bytes] = _PieceMemo(self._encode_piece).__getitem__
 
     def __reduce__(self) -> tuple:
         return _tokenizer_of_process, (tuple(self.ranks.items()), self.pattern.pattern)
@@ -70,8 +70,9 @@ class Tokenizer:
 
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
+        """Finds the tokens of several bytes. Single bytes match everywhere, but it needs some word."""
         automaton = ahocorasick.Automaton()
-        for token in self._ids:
+        for token in self._next_shorter or self._ids:
             automaton.add_word(token, (len(token) - 1, token))
         automaton.make_automaton()
         return automaton
@@ -86,13 +87,12 @@ class Tokenizer:
         }
 
     def _encode_piece(self, piece: str) -> bytes:
-        self._pieces.spend(len(piece))
         data = piece.encode().decode("latin-1")
         tokens = [data] if data in self._ids else self._backtrack(data)
         return struct.pack(f"<{len(tokens)}I", *map(self._ids.__getitem__, tokens))
 
     def _backtrack(self, data: str) -> list[str]:
-        longest = [""] * (len(data) + 1)
+        longest = [*data, ""]
         for last, (reach, token) in self._automaton.iter(data):
             longest[last - reach] = token
         compatible, next_shorter = self._compatible, self._next_shorter
@@ -116,7 +116,8 @@ class Tokenizer:
 
         An empty `left` stands for the start of a pre-token.
         """
-        self._compatible.spend(1)
+        if next(self._pair_numbers) % REMEMBERED_PAIRS == 0:
+            self._compatible.clear()
         lefts, rights = self._histories[left], self._histories[right]
         if not lefts or not rights:
             return False
@@ -158,21 +159,26 @@ def _tokenizer_of_process(ranks: tuple[tuple[bytes, int], ...], pattern: str) ->
 
 
 class _Memo(dict):
-    """The results of `compute`, forgotten together once more than `capacity` has been spent on them."""
+    """The results of a function, each computed when it is first looked up."""
 
-    __slots__ = ("_capacity", "_compute", "_spent")
-
-    def __init__(self, compute: Callable[[str], object], capacity: float = inf):
+    def __init__(self, compute: Callable[[str], object]):
         super().__init__()
-        self._compute, self._capacity, self._spent = compute, capacity, 0
+        self._compute = compute
 
     def __missing__(self, key: str) -> object:
         result = self[key] = self._compute(key)
         return result
 
-    def spend(self, amount: int) -> None:
-        """Make room for a result of that weight."""
-        if self._spent > self._capacity:
-            self.clear()
-            self._spent = 0
-        self._spent += amount
+
+class _PieceMemo(_Memo):
+    """Beyond `REMEMBERED_CHARACTERS` it forgets its newer half, since common words are met early."""
+
+    _characters = 0
+
+    def __missing__(self, piece: str) -> bytes:
+        if self._characters > REMEMBERED_CHARACTERS:
+            while self._characters > REMEMBERED_CHARACTERS // 2:
+                self._characters -= len(self.popitem()[0])
+        self._characters += len(piece)
+        encoded = self[piece] = self._compute(piece)
+        return encoded
