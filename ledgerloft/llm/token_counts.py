@@ -9,7 +9,7 @@ from ledgerloft.llm.documents import plain_text
 from ledgerloft.llm.token_tree import TokenTree
 from ledgerloft.llm.workers import with_computed
 
-TREE = "struct<chars: array<int>, tokens: array<int>>"
+TREE = "struct<chars:array<int>,tokens:array<int>>"
 EDITS = "array<struct<start: long, length: long, text: string>>"
 
 
@@ -27,24 +27,28 @@ def count_tokens(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return with_computed(documents, count, f"n_tokens long, token_tree {TREE}", plain_text())
 
 
-def apply_edits(counted: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Apply the column `edits` to rows of `count_tokens`: update `text`, `n_tokens` and `token_tree`.
+def apply_edits(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """Apply the column `edits`: update `text`, `n_tokens` and the `token_tree` of `count_tokens`.
 
     An edit (see `EDITS`) replaces `length` code points from `start`, counted from 0, with its
     `text`. Edits apply in list order, each to the result of the one before. Positions outside the
     text are moved to its nearest end. A null length or text is empty, and a null list, edit or
-    start changes nothing. A null text becomes empty. A tree that is null, or was made for a text of
-    another length, is built anew. `reencoded_chars` tells how much text was encoded again.
+    start changes nothing. A null text becomes empty, and repeated rows stay.
+
+    A tree that is absent, null, or was made for a text of another length is built first, in the
+    same pass. `token_change` is what the edits added to the count, and `reencoded_chars` how much
+    text had to be encoded again for them.
     """
-    shared = counted.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = rows.sparkSession.sparkContext.broadcast(tokenizer)
 
     def edit(texts: pa.Array, trees: pa.Array, edits: pa.Array) -> list:
-        rows = zip(texts.to_pylist(), _restored(trees), edits.to_pylist(), strict=True)
-        results = [_edit_one(*row, shared.value) for row in rows]
-        return [[result[field] for result in results] for field in range(4)]
+        inputs = zip(texts.to_pylist(), _restored(trees), edits.to_pylist(), strict=True)
+        results = [_edit_one(*row, shared.value) for row in inputs]
+        return [[result[field] for result in results] for field in range(5)]
 
-    fields = f"text string, n_tokens long, token_tree {TREE}, reencoded_chars long"
-    return with_computed(counted, edit, fields, plain_text(), F.col("token_tree"), F.col("edits"))
+    fields = f"text string, n_tokens long, token_tree {TREE}, token_change long, reencoded_chars long"
+    trees = F.col("token_tree") if ("token_tree", TREE) in rows.dtypes else F.lit(None).cast(TREE)
+    return with_computed(rows, edit, fields, plain_text(), trees, F.col("edits"))
 
 
 def _restored(trees: pa.StructArray) -> list[TokenTree | None]:
@@ -53,9 +57,9 @@ def _restored(trees: pa.StructArray) -> list[TokenTree | None]:
 
 
 def _edit_one(text: str, tree: TokenTree | None, edits: list | None, tokenizer: Tokenizer) -> tuple:
-    reencoded = 0
     if tree is None or tree.n_chars != len(text):
-        tree, reencoded = TokenTree.of(text, tokenizer), len(text)
+        tree = TokenTree.of(text, tokenizer)
+    before, reencoded = tree.n_tokens, 0
     for edit in edits or ():
         if edit is None or edit["start"] is None:
             continue
@@ -64,4 +68,4 @@ def _edit_one(text: str, tree: TokenTree | None, edits: list | None, tokenizer:
         inserted = edit["text"] or ""
         text = text[:start] + inserted + text[start + removed :]
         reencoded += tree.update(text, start, removed, len(inserted), tokenizer)
-    return text, tree.n_tokens, vars(tree), reencoded
+    return text, tree.n_tokens, vars(tree), tree.n_tokens - before, reencoded

@@ -1,8 +1,7 @@
 """A segment tree over the pre-tokens of one text, which keeps its token count right under edits."""
 
-from collections.abc import Iterable
 from dataclasses import dataclass
-from itertools import accumulate, pairwise
+from itertools import pairwise
 
 from ledgerloft.llm.bpe import ID_BYTES, Tokenizer
 
@@ -87,14 +86,10 @@ def _leaves_needed(pieces: list[str]) -> int:
 
 def _leaves(pieces: list[str], count: int, tokenizer: Tokenizer) -> tuple[list[int], list[int]]:
     """The characters and the tokens of `count` even runs of the pieces."""
-
-    def by_run(sizes: Iterable[int]) -> list[int]:
-        before = list(accumulate(sizes, initial=0))
-        cuts = (before[run * len(pieces) // count] for run in range(count + 1))
-        return [end - begin for begin, end in pairwise(cuts)]
-
-    id_bytes = by_run(map(len, map(tokenizer.encode_piece, pieces)))
-    return by_run(map(len, pieces)), [size // ID_BYTES for size in id_bytes]
+    cuts = [run * len(pieces) // count for run in range(count + 1)]
+    runs = [pieces[begin:end] for begin, end in pairwise(cuts)]
+    tokens = [len(b"".join(map(tokenizer.encode_piece, run))) // ID_BYTES for run in runs]
+    return [len("".join(run)) for run in runs], tokens
 
 
 def _summed_up(leaves: list[int]) -> list[int]:

@@ -9,7 +9,7 @@ from ledgerloft.llm import token_tree
 from ledgerloft.llm.token_counts import EDITS, TREE, apply_edits, count_tokens
 from ledgerloft.llm.token_tree import TokenTree
 from ledgerloft.sources.folders import materialize
-from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, prose, with_clashing_columns
 from tests.support import frame, values
 
 FRAGMENTS = ["'", "r", "e", "l", "'ll", "s", " ", "  ", "\n", "the", "7", "!", "é", "🙂"]
@@ -51,10 +51,18 @@ def test_odd_texts_and_odd_edits(spark, tokenizer, merged):
 
 
 def test_a_missing_or_outdated_tree_is_built_anew(spark, tokenizer):
-    counted = count_tokens(documents(spark, ["one"]), tokenizer).withColumn("edits", F.lit(None).cast(EDITS))
-    changed = counted.withColumn("text", F.lit("one two"))
-    rows = changed.union(changed.withColumn("token_tree", F.lit(None).cast(TREE)))
-    assert apply_edits(rows, tokenizer).select("n_tokens", "reencoded_chars").collect() == [(2, 7)] * 2
+    counted = count_tokens(frame(spark, f"text string, edits {EDITS}", [("one", [(9, 0, "!")])]), tokenizer)
+    outdated = counted.withColumn("text", F.lit("one two"))
+    others = [outdated.withColumn("token_tree", value) for value in (F.lit(None).cast(TREE), F.lit("extra"))]
+    for rows in (outdated, outdated.drop("token_tree"), *others):
+        (row,) = apply_edits(rows, tokenizer).collect()
+        assert (row.text, row.n_tokens, row.token_change, row.reencoded_chars) == ("one two!", 3, 1, 8)
+
+
+def test_a_stored_tree_is_trusted_away_from_the_edits(spark, tokenizer):
+    rows = frame(spark, f"text string, edits {EDITS}", [("a" + " a" * 31, [(0, 0, "! ")])])
+    marked = F.struct(F.lit([0, 63, 31, 32]), F.lit([0, 1016, 16, 1000])).cast(TREE)
+    assert values(apply_edits(rows.withColumn("token_tree", marked), tokenizer), "n_tokens") == [1017]
 
 
 def test_an_empty_table(spark, tokenizer):
