@@ -42,7 +42,7 @@ class Tokenizer:
         self._histories = _Memo(self._merge_history)
         self._compatible = _Memo(lambda left: _Memo(partial(self._stay_apart, left)))
         self._pair_numbers = count(1)
-        self.encode_piece: Callable[[str], bytes] = _PieceMemo(self._encode_piece).__getitem__
+        self.encode_piece: Callable[[str], bytes] = PieceMemo(self._encode_piece).__getitem__
 
     def __reduce__(self) -> tuple:
         return _tokenizer_of_process, (tuple(self.ranks.items()), self.pattern.pattern)
@@ -170,15 +170,15 @@ class _Memo(dict):
         return result
 
 
-class _PieceMemo(_Memo):
+class PieceMemo(_Memo):
     """Beyond `REMEMBERED_CHARACTERS` it forgets its newer half, since common words are met early."""
 
     _characters = 0
 
-    def __missing__(self, piece: str) -> bytes:
+    def __missing__(self, piece: str) -> object:
         if self._characters > REMEMBERED_CHARACTERS:
             while self._characters > REMEMBERED_CHARACTERS // 2:
                 self._characters -= len(self.popitem()[0])
         self._characters += len(piece)
-        encoded = self[piece] = self._compute(piece)
-        return encoded
+        result = self[piece] = self._compute(piece)
+        return result

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from ledgerloft.llm.bpe import Tokenizer
 from ledgerloft.llm.documents import plain_text
-from ledgerloft.llm.token_tree import TokenTree
+from ledgerloft.llm.token_tree import PieceCounter, TokenTree
 from ledgerloft.llm.workers import with_computed
 
 TREE = "struct<chars:array<int>,tokens:array<int>>"
@@ -18,7 +18,7 @@ def count_tokens(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
     Null and empty texts have no tokens. Repeated rows stay.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = documents.sparkSession.sparkContext.broadcast(PieceCounter(tokenizer))
 
     def count(texts: pa.Array) -> list:
         trees = [TokenTree.of(text, shared.value) for text in texts.to_pylist()]
@@ -39,7 +39,7 @@ def apply_edits(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     same pass. `token_change` is what the edits added to the count, and `reencoded_chars` how much
     text had to be encoded again for them.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = rows.sparkSession.sparkContext.broadcast(PieceCounter(tokenizer))
 
     def edit(texts: pa.Array, trees: pa.Array, edits: pa.Array) -> list:
         inputs = zip(texts.to_pylist(), _restored(trees), edits.to_pylist(), strict=True)
@@ -56,9 +56,9 @@ def _restored(trees: pa.StructArray) -> list[TokenTree | None]:
     return [None if chars is None else TokenTree(chars.tolist(), tokens.tolist()) for chars, tokens in sums]
 
 
-def _edit_one(text: str, tree: TokenTree | None, edits: list | None, tokenizer: Tokenizer) -> tuple:
+def _edit_one(text: str, tree: TokenTree | None, edits: list | None, counter: PieceCounter) -> tuple:
     if tree is None or tree.n_chars != len(text):
-        tree = TokenTree.of(text, tokenizer)
+        tree = TokenTree.of(text, counter)
     before, reencoded = tree.n_tokens, 0
     for edit in edits or ():
         if edit is None or edit["start"] is None:
@@ -67,5 +67,5 @@ def _edit_one(text: str, tree: TokenTree | None, edits: list | None, tokenizer:
         removed = min(max(edit["length"] or 0, 0), len(text) - start)
         inserted = edit["text"] or ""
         text = text[:start] + inserted + text[start + removed :]
-        reencoded += tree.update(text, start, removed, len(inserted), tokenizer)
+        reencoded += tree.update(text, start, removed, len(inserted), counter)
     return text, tree.n_tokens, vars(tree), tree.n_tokens - before, reencoded

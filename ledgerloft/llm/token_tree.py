@@ -1,13 +1,39 @@
 """A segment tree over the pre-tokens of one text, which keeps its token count right under edits."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
-from ledgerloft.llm.bpe import ID_BYTES, Tokenizer
+import tiktoken
+
+from ledgerloft.llm.bpe import ID_BYTES, PieceMemo, Tokenizer
 
 PIECES_PER_LEAF = 16
 # The split pattern never looks behind a pre-token, and at most this many characters beyond it.
 LOOKAHEAD = 2
+# Compiled merges count a short pre-token sooner than backtracking does, but take quadratic time.
+LONGEST_MERGED_PIECE = 100
+
+
+@dataclass(frozen=True)
+class PieceCounter:
+    """Counts the tokens of single pre-tokens, and remembers the counts of common ones."""
+
+    tokenizer: Tokenizer
+
+    @cached_property
+    def count(self) -> Callable[[str], int]:
+        """A function from a pre-token to its number of tokens, built where it is first used."""
+        ranks = self.tokenizer.ranks
+        merges = tiktoken.Encoding("pieces", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
+
+        def count(piece: str) -> int:
+            if len(piece) <= LONGEST_MERGED_PIECE:
+                return len(merges.encode_ordinary(piece))
+            return len(self.tokenizer.encode_piece(piece)) // ID_BYTES
+
+        return PieceMemo(count).__getitem__
 
 
 @dataclass
@@ -21,10 +47,10 @@ class TokenTree:
     tokens: list[int]
 
     @classmethod
-    def of(cls, text: str, tokenizer: Tokenizer) -> "TokenTree":
+    def of(cls, text: str, counter: PieceCounter) -> "TokenTree":
         """Encode a whole text once."""
-        pieces = tokenizer.split(text)
-        return cls(*map(_summed_up, _leaves(pieces, _leaves_needed(pieces), tokenizer)))
+        pieces = counter.tokenizer.split(text)
+        return cls(*map(_summed_up, _leaves(pieces, _leaves_needed(pieces), counter)))
 
     @property
     def n_chars(self) -> int:
@@ -36,7 +62,7 @@ class TokenTree:
         """The tokens of the whole text."""
         return self.tokens[1]
 
-    def update(self, edited: str, start: int, removed: int, inserted: int, tokenizer: Tokenizer) -> int:
+    def update(self, edited: str, start: int, removed: int, inserted: int, counter: PieceCounter) -> int:
         """Follow an edit that gave the text `edited`. Returns how many characters were encoded again.
 
         Splitting starts again at the first leaf that could see the edit. It stops where a pre-token
@@ -46,14 +72,14 @@ class TokenTree:
         last, border = self._leaf_at(start + removed)
         border += self.chars[last] + inserted - removed
         pieces = []
-        for match in tokenizer.pattern.finditer(edited, begin, concurrent=False):
+        for match in counter.tokenizer.pattern.finditer(edited, begin, concurrent=False):
             pieces.append(match[0])
             while border < match.end():
                 last += 1
                 border += self.chars[last]
             if border == match.end():
                 break
-        self._replace(range(first, last + 1), pieces, tokenizer)
+        self._replace(range(first, last + 1), pieces, counter)
         return border - begin
 
     def _leaf_at(self, position: int) -> tuple[int, int]:
@@ -67,10 +93,10 @@ class TokenTree:
                 node += 1
         return node, begin
 
-    def _replace(self, leaves: range, pieces: list[str], tokenizer: Tokenizer) -> None:
+    def _replace(self, leaves: range, pieces: list[str], counter: PieceCounter) -> None:
         """Share out the pieces over those leaves. If they would overflow, the tree gets more leaves."""
         fits = _leaves_needed(pieces) <= 2 * len(leaves)
-        new = _leaves(pieces, len(leaves) if fits else _leaves_needed(pieces), tokenizer)
+        new = _leaves(pieces, len(leaves) if fits else _leaves_needed(pieces), counter)
         for sums, values in zip((self.chars, self.tokens), new, strict=True):
             first_leaf = len(sums) // 2
             sums[leaves.start : leaves.stop] = values
@@ -84,12 +110,11 @@ def _leaves_needed(pieces: list[str]) -> int:
     return max(-(-len(pieces) // PIECES_PER_LEAF), 1)
 
 
-def _leaves(pieces: list[str], count: int, tokenizer: Tokenizer) -> tuple[list[int], list[int]]:
+def _leaves(pieces: list[str], count: int, counter: PieceCounter) -> tuple[list[int], list[int]]:
     """The characters and the tokens of `count` even runs of the pieces."""
     cuts = [run * len(pieces) // count for run in range(count + 1)]
     runs = [pieces[begin:end] for begin, end in pairwise(cuts)]
-    tokens = [len(b"".join(map(tokenizer.encode_piece, run))) // ID_BYTES for run in runs]
-    return [len("".join(run)) for run in runs], tokens
+    return [len("".join(run)) for run in runs], [sum(map(counter.count, run)) for run in runs]
 
 
 def _summed_up(leaves: list[int]) -> list[int]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloft.llm import token_tree
 from ledgerloft.llm.token_counts import EDITS, TREE, apply_edits, count_tokens
-from ledgerloft.llm.token_tree import TokenTree
+from ledgerloft.llm.token_tree import PieceCounter, TokenTree
 from ledgerloft.sources.folders import materialize
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashing_columns
 from tests.support import frame, values
@@ -18,16 +18,16 @@ FRAGMENTS = ["'", "r", "e", "l", "'ll", "s", " ", "  ", "\n", "the", "7", "!", "
 @pytest.mark.parametrize("pieces_per_leaf", [1, 2, 16])
 def test_counts_stay_right_through_random_edits(tokenizer, merged, monkeypatch, pieces_per_leaf):
     monkeypatch.setattr(token_tree, "PIECES_PER_LEAF", pieces_per_leaf)
-    rng = random.Random(pieces_per_leaf)
+    rng, counter = random.Random(pieces_per_leaf), PieceCounter(tokenizer)
     for _ in range(150):
         text = "".join(rng.choices(FRAGMENTS, k=rng.choice([0, 1, 20, 150])))
-        tree = TokenTree.of(text, tokenizer)
+        tree = TokenTree.of(text, counter)
         for _ in range(40):
             start = rng.randint(0, len(text))
             removed = min(rng.choice([0, 1, 1, 2, 5, 400]), len(text) - start)
             inserted = "".join(rng.choices(FRAGMENTS, k=rng.choice([0, 0, 1, 1, 3, 90])))
             text = text[:start] + inserted + text[start + removed :]
-            tree.update(text, start, removed, len(inserted), tokenizer)
+            tree.update(text, start, removed, len(inserted), counter)
             assert (tree.chars[1], tree.n_tokens) == (len(text), len(merged(text)))
 
 
