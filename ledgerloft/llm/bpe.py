@@ -70,8 +70,9 @@ class Tokenizer:
 
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
-        """Finds the tokens of several bytes. Single bytes match everywhere, but it needs some word."""
+        """Finds the tokens of several bytes. Single bytes match everywhere and need no search."""
         automaton = ahocorasick.Automaton()
+        # An empty automaton cannot search, so a vocabulary without merges gives it the bytes.
         for token in self._next_shorter or self._ids:
             automaton.add_word(token, (len(token) - 1, token))
         automaton.make_automaton()

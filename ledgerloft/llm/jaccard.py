@@ -84,7 +84,11 @@ class JaccardJoin:
         return matching(self.texts, ids, ["doc_id"]).distinct()
 
     def _verified(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
-        # Bare ids weigh too little for adaptive execution to notice a hub. With one text each, they do not.
+        """The pairs whose whole texts link.
+
+        Adaptive execution finds hot keys by their bytes, and so would miss a hub among bare ids. The
+        first join therefore looks for hubs itself; in the second, every pair already carries a text.
+        """
         pairs = join_lookup(pairs, texts.toDF("a", "a_text"), ["a"], "inner")
         pairs = pairs.join(texts.toDF("b", "b_text"), "b")
         return shingles.where_linked(pairs, "a_text", "b_text", self.similarity).select("a", "b")

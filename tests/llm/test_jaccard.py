@@ -88,6 +88,14 @@ def test_a_huge_family_of_near_copies_takes_a_linear_number_of_comparisons(spark
     assert sum(call.args[0].count() for call in compared.call_args_list) < 3 * len(texts)
 
 
+def test_a_hub_of_most_pairs_is_verified_on_the_path_for_large_data(spark, as_if_large):
+    rng = random.Random(3)
+    original = prose(rng, 200)
+    texts = [original, *(edited(rng, original, 1) for _ in range(600)), original[:100]]
+    components = JaccardJoin.of(documents(spark, map(" ".join, texts))).components()
+    assert values(components.orderBy("doc_id"), "component_id") == [0] * 601 + [601]
+
+
 def test_one_row_of_each_group_stays_without_any_broadcast(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(matching, "MAX_BROADCAST_KEYS", 0)
     words = prose(random.Random(2), 14)

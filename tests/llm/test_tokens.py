@@ -60,6 +60,10 @@ def test_a_vocabulary_must_cover_every_byte():
         Tokenizer({b"a": 0})
 
 
+def test_a_vocabulary_without_merges_gives_one_id_per_byte():
+    assert Tokenizer({bytes([byte]): byte for byte in range(256)}).encode("aé") == packed("aé".encode())
+
+
 def test_sample_documents_have_the_digests_of_real_merges(spark, sample_dir, merged):
     def digests(doc_id, text):
         ids = merged(text)
