@@ -19,7 +19,7 @@ import ledgerloft
 from ledgerloft.sources.folders import Folder, new_step_folder
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-# A batch's results can be four times its size, and workers keep the memory that they once needed.
+# A batch's results can be four times its size.
 BATCH_BYTES = 2 << 20
 # Array code needs tens of bytes for each byte of text, so a batch is worked through in pieces.
 PIECE_LENGTH = 1 << 18
@@ -44,12 +44,17 @@ def prepare_workers(spark: SparkSession) -> None:
 
 
 def pieces(values: pa.Array) -> Iterator[slice]:
-    """Runs of whole texts or lists that together have about `PIECE_LENGTH` bytes or items."""
+    """Runs of whole texts or lists that together have about `PIECE_LENGTH` bytes or items.
+
+    Afterwards, freed memory goes back to the system. A reused worker would else keep it for good.
+    """
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
     lengths = measure(values).fill_null(0).to_numpy()
     piece = (np.cumsum(lengths, dtype=np.int64) - lengths) // PIECE_LENGTH
     cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), len(values)]
-    return (slice(start, stop) for start, stop in pairwise(cuts))
+    yield from (slice(start, stop) for start, stop in pairwise(cuts))
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def computed(spark: SparkSession, compute: Callable, fields: str, *inputs: Column) -> dict[str, Column]:
