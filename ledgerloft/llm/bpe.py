@@ -12,7 +12,7 @@ import base64
 import os
 import struct
 from collections.abc import Callable
-from functools import cached_property, lru_cache, partial
+from functools import cached_property, partial
 from itertools import count, pairwise
 from math import inf
 from pathlib import Path
@@ -45,7 +45,7 @@ class Tokenizer:
         self.encode_piece: Callable[[str], bytes] = PieceMemo(self._encode_piece).__getitem__
 
     def __reduce__(self) -> tuple:
-        return _tokenizer_of_process, (tuple(self.ranks.items()), self.pattern.pattern)
+        return Tokenizer, (self.ranks, self.pattern.pattern)
 
     @classmethod
     def load(cls, path: str | None = None, pattern: str = SPLIT_PATTERN) -> "Tokenizer":
@@ -153,12 +153,6 @@ class Tokenizer:
         return [*history, (inf, token, token)]
 
 
-@lru_cache(1)
-def _tokenizer_of_process(ranks: tuple[tuple[bytes, int], ...], pattern: str) -> Tokenizer:
-    """A worker keeps one tokenizer, with all that it remembers, however often it is sent the same."""
-    return Tokenizer(dict(ranks), pattern)
-
-
 class _Memo(dict):
     """The results of a function, each computed when it is first looked up."""
 
