@@ -15,9 +15,13 @@ from ledgerloft.functions.moments import Summary
 from ledgerloft.functions.names import named
 from ledgerloft.functions.numbers import flag
 from ledgerloft.functions.times import is_business_hour, is_weekend, time_literal, whole_days
+from ledgerloft.operators.skew import spread_by_load
 from ledgerloft.sources.folders import materialize
 from ledgerloft.sources.tables import Batch, KeyedTable, SnapshotTable, Written
 
+# A task that rebuilds past profiles holds about this many tallies, at some 700 bytes each.
+TALLIES_PER_TASK = 500_000
+
 
 def tally_columns() -> dict[str, Column]:
     """Aggregates that turn purchases into a tally."""
@@ -90,16 +94,23 @@ class ProfileStore:
 def profiles_as_of(transactions: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
     """The profiles at midnight of each cutoff, in `as_of`, from the rows loaded before it.
 
-    The history is read once. A row is tallied under the first cutoff that knows it. Only tallies
-    are repeated for the later cutoffs, and only after the last shuffle.
+    A row is tallied once, under the first cutoff that knows it. Only tallies are repeated for the
+    later cutoffs, and only after the last shuffle. A narrow scan first estimates how many that
+    makes, so that more customers or cutoffs mean more tasks, not larger ones.
     """
     cutoffs = sorted(set(cutoffs))
     loaded = F.col("created_at")
     missed = sum((flag(loaded >= time_literal(cutoff)) for cutoff in cutoffs[:-1]), F.lit(0))
     known = transactions.where(loaded < time_literal(cutoffs[-1])).withColumn("missed", missed)
     reached = F.slice(F.lit(cutoffs), F.col("missed") + 1, len(cutoffs))
-    tallies = _tally(known, "missed").repartition("customer_id").withColumn("as_of", F.explode(reached))
-    return _profiles(_merge_tallies(tallies, "as_of"), "as_of")
+    (per_cutoff,) = known.agg(F.approx_count_distinct(F.xxhash64("customer_id", "category"))).first()
+    tallies, load = _tally(known, "missed"), per_cutoff * len(cutoffs)
+    if load > TALLIES_PER_TASK:
+        tallies = spread_by_load(tallies, load, TALLIES_PER_TASK, "customer_id")
+    else:
+        # Spark may merge these tasks, so that a short history makes few files.
+        tallies = tallies.repartition("customer_id")
+    return _profiles(_merge_tallies(tallies.withColumn("as_of", F.explode(reached)), "as_of"), "as_of")
 
 
 def backfill_profiles(

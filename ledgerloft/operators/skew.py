@@ -4,6 +4,7 @@ A small probe of the rows only decides how the work is laid out. Every row is pr
 the probe finds, so results never depend on it.
 """
 
+import math
 import operator
 from collections.abc import Sequence
 from functools import reduce
@@ -98,6 +99,15 @@ def for_every_core(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
+def spread_by_load(rows: DataFrame, load: int, per_task: int, *keys: str) -> DataFrame:
+    """As `for_every_core`, but over more tasks if each would get more than `per_task` of the `load`.
+
+    Spark sizes tasks by the bytes that it shuffles, which misleads it where rows multiply afterwards.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, math.ceil(load / per_task)), *keys)
+
+
 def spread_if_small(rows: DataFrame, *keys: str) -> DataFrame:
     """As `for_every_core`, but only for input that is too small for Spark to split by itself."""
     small = SMALL_BYTES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism

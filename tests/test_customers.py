@@ -98,6 +98,19 @@ def test_rerunning_a_cutoff_replaces_only_its_snapshot(spark, two_customers, tmp
     assert_same_rows(found, [(march, "B"), (april, "A"), (april, "B")])
 
 
+@pytest.mark.parametrize(("customer_count", "months"), [(1_000, 3), (4_000, 3), (1_000, 12)])
+def test_backfill_tasks_stay_small_with_more_customers_or_cutoffs(spark, monkeypatch, customer_count, months):
+    monkeypatch.setattr(profiles, "TALLIES_PER_TASK", 1_000, raising=False)
+    purchases = history(spark, [("A", at("2024-01-05"), 10.0, name) for name in ("grocery", "clothing")])
+    everyone = spark.range(customer_count).selectExpr("string(id) AS customer_id")
+    cutoffs = [date(2025, month + 1, 1) for month in range(months)]
+    found = profiles.profiles_as_of(everyone.crossJoin(purchases.drop("customer_id")), cutoffs)
+    tasks = found.select(F.spark_partition_id().alias("task"), "category_diversity").toPandas()
+    tallies = tasks.groupby("task").category_diversity.sum()
+    assert tallies.sum() == 2 * customer_count * months
+    assert tallies.max() <= 2_000
+
+
 def category_cells(data_dir):
     return duckdb_over(data_dir).sql(
         f"""SELECT customer_id, category, count({AMOUNT}), avg({AMOUNT}), sum({AMOUNT})
