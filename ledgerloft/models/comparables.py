@@ -1,21 +1,29 @@
 """The stored listings nearest to each request: an exact search that never compares all pairs.
 
 Listings of one kind, that is of one type with the same flags, lie in a plane of beds and rating.
-A few listings from ever larger grid cells around a request give a radius that is sure to hold its
-neighbours. Then only the cells within that radius are searched, on a grid as wide as the radius.
+Ever finer grids divide those planes, and each cell knows the box around its listings. A request goes
+from grid to grid and keeps only the cells that can hold its neighbours. So it meets few listings,
+even if it lies far from all of them or is of a kind that none has.
 """
 
-from pyspark.sql import Column, DataFrame
+import operator
+from collections.abc import Iterable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloft.listings.training_set import training_set
 from ledgerloft.models.price import PRICE_INPUTS, can_be_scored, request_inputs
 from ledgerloft.operators.ordering import top_per_key
-from ledgerloft.operators.skew import for_every_core, join_lookup
+from ledgerloft.operators.skew import join_lookup, spread_by_load
 from ledgerloft.sources.folders import materialize
 
-# Cell widths in standard deviations. In the last grid, the whole plane is one cell.
-CELL_WIDTHS = (1 / 64, 1 / 16, 1 / 4, 1.0, 4.0, float("inf"))
+# Cell widths in standard deviations. In the first grid, the whole plane is one cell.
+CELL_WIDTHS = (float("inf"), *[16 / 4**step for step in range(20)])
+# No finer grid is made once the fullest cell holds at most this many times the wanted neighbours.
+CELL_FILL = 16
+POINTS_PER_TASK = 20_000
 
 
 def comparable_listings(listings: DataFrame, requests: DataFrame, count: int = 5) -> DataFrame:
@@ -25,69 +33,76 @@ def comparable_listings(listings: DataFrame, requests: DataFrame, count: int = 5
     near listings, the lowest ids come first.
     """
     rows = materialize(training_set(listings))
-    point = PRICE_INPUTS.with_levels_of(rows).with_scaling_of(rows).array()
-    known = rows.select("listing_id", "final_price", point.alias("place"))
-    known = materialize(top_per_key(known, "place", [F.col("listing_id")], count, "rank").drop("rank"))
+    layout = PRICE_INPUTS.with_levels_of(rows).with_scaling_of(rows)
+    point, axes = layout.array(), range(len(layout.names))
+    known = top_per_key(rows, layout.columns, [F.col("listing_id")], count, "rank")
+    known = materialize(known.select("listing_id", "final_price", point.alias("place")))
     asked = request_inputs(requests).where(can_be_scored()).select("request_id", point.alias("point"))
     asked = materialize(asked.distinct())
-    points = for_every_core(asked.select("point").distinct(), "point")
+    points = asked.select("point").distinct()
+    points = materialize(points.withColumn("point_id", F.monotonically_increasing_id()))
 
-    in_cells = known.withColumn("cell", F.explode(_cells_around(F.col("place"))))
-    # At most six types with two flags each.
-    kinds = [kind for (kind,) in known.select(_kind(F.col("place"))).distinct().collect()]
-    searched = _cells_within(_radii(points, in_cells, count), kinds).join(in_cells, "cell")
-    near = searched.withColumn("feature_distance", _distance()).where("feature_distance <= radius")
+    grids, in_cells = _grids(known, axes, CELL_FILL * count)
+    near = _cells_in_reach(points, grids, axes, count).join(in_cells, "cell")
+    distance = _length(F.col("point")[axis] - F.col("place")[axis] for axis in axes)
+    near = near.withColumn("feature_distance", distance)
     order = [F.col("feature_distance"), F.col("listing_id")]
     found = F.struct("comparable_rank", "listing_id", "feature_distance", "final_price")
-    nearest = top_per_key(near, "point", order, count, "comparable_rank").groupBy("point")
+    nearest = top_per_key(near, "point_id", order, count, "comparable_rank").groupBy("point_id", "point")
     lists = materialize(nearest.agg(F.collect_list(found).alias("found")))
     return join_lookup(asked, lists, ["point"], "inner").select("request_id", F.inline("found"))
 
 
-def _radii(points: DataFrame, in_cells: DataFrame, count: int) -> DataFrame:
-    """Each `point` with a `radius` that holds `count` listings, or else all."""
-    few = top_per_key(in_cells, "cell", [F.col("listing_id")], count, "rank")
-    met = points.withColumn("cell", F.explode(_cells_around(F.col("point")))).join(few, "cell")
-    met = met.select("point", "listing_id", _distance().alias("distance")).distinct()
-    closest = top_per_key(met, "point", [F.col("distance")], count, "rank")
-    return closest.groupBy("point").agg(F.max("distance").alias("radius"))
-
-
-def _cells_within(radii: DataFrame, kinds: list[list[float]]) -> DataFrame:
-    """Each `cell`, of any kind, that the radius around a point can touch."""
-    point, kind, steps = F.col("point"), F.col("kind"), F.lit([-1, 0, 1])
-    # What is left of the squared radius after the step to that kind, with room for rounding.
-    left = F.pow("radius", 2) * (1 + 1e-9) - _squared_distance(_kind(point), kind)
-    width = F.coalesce(*[F.when(left <= width**2, width) for width in CELL_WIDTHS])
-    return (
-        for_every_core(radii, "point")
-        .withColumn("kind", F.explode(F.lit(kinds).cast("array<array<double>>")))
-        .where(left >= 0)
-        .withColumn("width", width)
-        .withColumn("across", F.explode(steps))
-        .withColumn("up", F.explode(steps))
-        .select(point, "radius", _cell(point, kind, F.col("width"), (F.col("across"), F.col("up"))))
-    )
-
-
-def _cells_around(point: Column) -> Column:
-    """A point's own cell in every grid, and one that all points share."""
-    return F.array(*[_cell(point, _kind(point), F.lit(width)) for width in CELL_WIDTHS], F.lit(0))
-
-
-def _cell(point: Column, kind: Column, width: Column, steps: tuple = (0, 0)) -> Column:
-    place = [F.floor(point[axis] / width).cast("double") + step for axis, step in enumerate(steps)]
-    return F.xxhash64(kind, width, *place).alias("cell")
-
-
-def _kind(point: Column) -> Column:
-    return F.slice(point, 3, F.size(point))
-
-
-def _distance() -> Column:
-    return F.sqrt(_squared_distance(F.col("point"), F.col("place")))
-
-
-def _squared_distance(first: Column, second: Column) -> Column:
-    squares = F.zip_with(first, second, lambda a, b: (a - b) * (a - b))
-    return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+def _grids(known: DataFrame, axes: range, per_cell: int) -> tuple[list[DataFrame], DataFrame]:
+    """The occupied cells of ever finer grids, and the listings with their `cell` in the finest."""
+    corners = [
+        F.array(*[end(F.col("place")[axis]) for axis in axes]).alias(name)
+        for name, end in (("low", F.min), ("high", F.max))
+    ]
+    grids, cell = [], F.lit(0)
+    for width in CELL_WIDTHS:
+        outer, cell = cell, _cell(F.col("place"), width)
+        cells = known.groupBy(outer.alias("cell"), cell.alias("subcell"))
+        grids.append(materialize(cells.agg(F.count("*").alias("listings"), *corners)))
+        if grids[-1].where(F.col("listings") > per_cell).isEmpty():
+            break
+    return grids, known.withColumn("cell", cell)
+
+
+def _cells_in_reach(points: DataFrame, grids: list[DataFrame], axes: range, count: int) -> DataFrame:
+    """Each `point` with every `cell` of the finest grid that can hold one of its nearest listings.
+
+    The far corners of the closest boxes give a radius that is sure to hold `count` listings, and a
+    box that begins beyond it is left out. Rounding cannot lose a listing, since boxes and listings
+    are measured by the same arithmetic.
+    """
+    point, low, high = F.col("point"), F.col("low"), F.col("high")
+    sides = [(point[axis] - low[axis], high[axis] - point[axis]) for axis in axes]
+    reach = {
+        "begins": _length(F.greatest(-below, -above, F.lit(0.0)) for below, above in sides),
+        "ends": _length(F.greatest(below, above) for below, above in sides),
+    }
+    own = Window.partitionBy("point_id")
+    held = F.sum("listings").over(own.orderBy("ends"))
+    radius = F.min(F.when(F.col("held") >= count, F.col("ends"))).over(own)
+
+    def in_reach(met: DataFrame) -> DataFrame:
+        measured = met.withColumns(reach).withColumn("held", held).withColumn("radius", radius)
+        kept = measured.where("radius IS NULL OR begins <= radius")
+        return kept.select("point_id", "point", F.col("subcell").alias("cell"))
+
+    points = spread_by_load(points, points.count(), POINTS_PER_TASK, "point_id")
+    # The first grid has one cell per kind: at most six types with two flags each.
+    reached = in_reach(points.crossJoin(F.broadcast(grids[0])))
+    for grid in grids[1:]:
+        reached = in_reach(reached.join(grid, "cell"))
+    return reached
+
+
+def _cell(place: Column, width: float) -> Column:
+    kind = F.slice(place, 3, F.size(place))
+    return F.xxhash64(kind, F.floor(place[0] / width), F.floor(place[1] / width))
+
+
+def _length(steps: Iterable[Column]) -> Column:
+    return F.sqrt(reduce(operator.add, [step * step for step in steps]))

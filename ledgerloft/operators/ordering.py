@@ -21,7 +21,7 @@ def last_per_key(
 
 
 def top_per_key(
-    rows: DataFrame, key: str, order: Sequence[Column], count: int, rank_name: str
+    rows: DataFrame, key: str | list[str], order: Sequence[Column], count: int, rank_name: str
 ) -> DataFrame:
     """Each key's first `count` rows by `order`, ranked from 1.
 

@@ -1,12 +1,16 @@
 """The grid search for comparable listings against measuring every distance."""
 
+from unittest import mock
+
 import numpy as np
 import pytest
 
 from ledgerloft.listings.training_set import training_set
+from ledgerloft.models import comparables
 from ledgerloft.models.comparables import comparable_listings
 from ledgerloft.plans import prices
 from ledgerloft.plans.listings import read_listings
+from tests.support import frame
 
 
 def test_the_nearest_listings_are_those_of_a_full_search(spark, data_dir):
@@ -34,3 +38,44 @@ def test_with_fewer_listings_than_wanted_each_request_gets_them_all(spark, odd_d
     few = listings.where(listings.listing_id.isin(ids))
     found = comparable_listings(few, prices.read_requests(spark, odd_dir))
     assert found.count() == size * prices.align_price_requests(spark, odd_dir).dropna().count()
+
+
+def assert_exact_after_ranking_few(spark, beds, ratings):
+    """Search houses and cabins from inside them, from far away, and for kinds that no listing has."""
+    is_cabin = np.arange(len(beds)) % 4 == 0
+    stored = zip(range(len(beds)), np.where(is_cabin, "cabin", "house"), beds, ratings, strict=True)
+    listings = frame(spark, "listing_id long, title string, number_of_beds double, rating double", stored)
+    listings = listings.selectExpr(
+        "*", "100d AS regular_price", "double(NULL) AS desert_price", "string(NULL) AS luxe_name"
+    )
+    asked = [
+        (0, 3, 4.5, "house", False),
+        (1, 3, 4.5, "yurt", False),
+        (2, 2, 4.0, "cabin", True),
+        (3, 999, 4.5, "house", False),
+        (4, -1, -1.0, "yurt", True),
+    ]
+    columns = "request_id long, beds int, rating double, property_type string, is_luxe boolean"
+    requests = frame(spark, columns, asked)
+    with mock.patch.object(comparables, "top_per_key", wraps=comparables.top_per_key) as ranking:
+        found = comparable_listings(listings, requests).orderBy("comparable_rank").toPandas()
+    inputs = np.column_stack([beds, ratings, np.zeros(len(beds)), is_cabin, ~is_cabin])
+    scales = np.where(inputs.std(axis=0) > 0, inputs.std(axis=0), 1)
+    for request_id, bed_count, rating, kind, is_luxe in asked:
+        own = found[found.request_id == request_id]
+        point = [bed_count, rating, is_luxe, kind == "cabin", kind == "house"]
+        distances = np.linalg.norm((inputs - point) / scales, axis=1)
+        assert list(own.listing_id) == list(np.argsort(distances, kind="stable")[:5])
+        assert list(own.feature_distance) == pytest.approx(np.sort(distances)[:5], abs=1e-9)
+    assert ranking.call_args.args[0].count() <= 400 * len(asked)
+
+
+@pytest.mark.parametrize("size", [4_000, 40_000])
+def test_requests_meet_few_listings_however_many_there_are(spark, size):
+    random = np.random.default_rng(0)
+    assert_exact_after_ranking_few(spark, random.uniform(1, 8, size), random.uniform(1, 5, size))
+
+
+def test_requests_meet_few_listings_when_an_outlier_crowds_the_others_together(spark, as_if_large):
+    ratings = np.append(np.random.default_rng(0).uniform(4, 5, 8_000), 5_000)
+    assert_exact_after_ranking_few(spark, np.full(len(ratings), 3.0), ratings)
